@@ -17,6 +17,30 @@ from chalkline.rules import ModelingRules
 from chalkline.storage.scratch import settle
 from chalkline.students import bands, proficiency
 
+_ELPA_RULES = {
+    "proficiency",
+    "elpa_min_n",
+    "elpa_exit_scale",
+    "elpa_growth_scale",
+    "legacy_hispanic_label",
+}
+_GRADING_RULES = {
+    "quintile_scale",
+    "grad_scale",
+    "ready_grad_scale",
+    "ready_grad_subgroup_scale",
+    "absence_scale",
+    "score_scale",
+    "final_scale",
+    "weights",
+    "elpa_reallocation",
+    "all_students_pct",
+    "support_subgroups",
+    "support_min_weight",
+    "legacy_absence_targets",
+    "legacy_bottom_five_last",
+}
+
 
 class ModelingRun(Run):
     """A run under the modeling rules."""
@@ -34,6 +58,12 @@ class ModelingRun(Run):
         "student_bands",
     )
     OUTPUTS = outputs.ALL
+    UNAFFECTED_BY = {
+        "unranked_rates": _GRADING_RULES | _ELPA_RULES,
+        "bottom_five": _GRADING_RULES | _ELPA_RULES,
+        "subgroup_growth": _GRADING_RULES | _ELPA_RULES,
+        "elpa_indicator": _GRADING_RULES,
+    }
 
     rules: ModelingRules
 

@@ -2,10 +2,11 @@
 
 import hashlib
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, wraps
 from threading import Lock
+from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,8 @@ class Run:
     PREFIX = ""
     SOURCES: Sequence[str] = ()
     OUTPUTS: Sequence[Output] = ()
+    # Costly results, each with the rules that are known not to change it.
+    UNAFFECTED_BY: Mapping[str, set[str]] = {}
 
     def __init__(
         self,
@@ -56,6 +59,21 @@ class Run:
         self._run_id: str | None = None
         self._results: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = {}
+        self._lenders: dict[str, Run] = {}
+
+    def under(
+        self, rules: Rules, folder: OutputFolder | None = None, publish: Collection[Output] = ()
+    ) -> Self:
+        """The same run under other rules. The two share what the change leaves alone."""
+        variant = type(self)(self.sources, rules, folder, publish)
+        changed = self.rules.differences(rules)
+        published = {self._step_of(output) for output in publish}
+        variant._lenders = {
+            name: self
+            for name, harmless in self.UNAFFECTED_BY.items()
+            if changed <= harmless and name not in published
+        }
+        return variant
 
     def prepare(self, *names: str) -> list[DataFrame]:
         """Compute several results at the same time."""
@@ -63,7 +81,7 @@ class Run:
 
     def result_of(self, output: Output) -> DataFrame:
         """The rows of one of the run's outputs."""
-        return getattr(self, output.name.removeprefix(self.PREFIX))
+        return getattr(self, self._step_of(output))
 
     def complete(self) -> DataFrame:
         """Check the sources, publish every output and count what was written.
@@ -76,6 +94,9 @@ class Run:
         side_by_side(self.sources.spark, *(partial(self.result_of, each) for each in self.OUTPUTS))
         return _count_outputs(self._folder, self.OUTPUTS)
 
+    def _step_of(self, output: Output) -> str:
+        return output.name.removeprefix(self.PREFIX)
+
     def _check_sources(self) -> str:
         sources = self.sources
         *_, files = side_by_side(
@@ -102,6 +123,8 @@ def step(build: Callable[[Run], DataFrame]) -> property:
 
     @wraps(build)
     def result(run: Run) -> DataFrame:
+        if name in run._lenders:
+            return getattr(run._lenders[name], name)
         with run._locks.setdefault(name, Lock()):
             if name not in run._results:
                 run._results[name] = build(run)

@@ -1,6 +1,6 @@
 """The folder of source tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,13 +15,15 @@ class Sources:
     """Source tables by name: `sources["school_base"]`.
 
     A table is the file or folder `<name>.parquet`, `<name>.csv` or `<name>.tsv` in `source_dir`,
-    looked for in that order.
+    looked for in that order. DataFrames given in `tables` take the place of stored ones.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str) -> None:
+    def __init__(
+        self, spark: SparkSession, source_dir: str, tables: Mapping[str, DataFrame] | None = None
+    ) -> None:
         self.spark = spark
         self._folder = Folder(spark, source_dir)
-        self._tables: dict[str, DataFrame] = {}
+        self._tables = dict(tables or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:

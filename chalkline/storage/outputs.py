@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.storage.scratch import scratch_dir
+from chalkline.storage.scratch import output_or_scratch
 from chalkline.storage.tables import StoredTable
 
 
@@ -41,7 +41,7 @@ class OutputFolder:
         date_all: bool = False,
     ) -> None:
         self.spark = spark
-        self.path = path or scratch_dir(spark, "outputs")
+        self.path = output_or_scratch(spark, path)
         self.run_date = run_date or datetime.now(UTC).date()
         self._date_all = date_all
 

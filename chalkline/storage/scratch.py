@@ -22,6 +22,11 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/chalkline/{purpose}-{uuid4().hex}"
 
 
+def output_or_scratch(spark: SparkSession, output_dir: str) -> str:
+    """`output_dir`, or a fresh scratch folder for a job that was given none."""
+    return output_dir or scratch_dir(spark, "outputs")
+
+
 @cache
 def _local_root() -> str:
     return tempfile.mkdtemp(prefix="chalkline-")

@@ -6,8 +6,7 @@ leaves the earlier table intact and a reader keeps the rows that it started with
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,8 +107,11 @@ class StoredTable:
     def _version_numbers(self) -> list[int]:
         return [_number_of(name) for name in self._folder.entries() if name.startswith(_VERSION)]
 
+    def _next_number(self) -> int:
+        return max(self._version_numbers(), default=0) + 1
+
     def _write(self, rows: DataFrame) -> str:
-        version = f"{_VERSION}{max(self._version_numbers(), default=0) + 1}"
+        version = f"{_VERSION}{self._next_number()}"
         conform(rows, self.schema, self._folder.path).write.save(
             self._folder.path_of(version),
             self._format,
@@ -136,73 +138,3 @@ class StoredTable:
 
 def _number_of(part: str) -> int:
     return int(part.partition("/")[0].removeprefix(_VERSION))
-
-
-class MergingTable(StoredTable):
-    """A keyed table that takes inserts and updates in named batches, each exactly once.
-
-    `merge` folds any rows of one key into a single row, in whatever order and grouping they come.
-    A batch therefore costs only a write of its own keys; readers fold the parts. When there are
-    `max_parts` of them, they are folded into one on disk.
-
-    All batch names are remembered unless `replays_last_only` is set, which suits a stream: it never
-    offers an older batch again, and may run for millions of them.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame],
-        *,
-        max_parts: int = 8,
-        replays_last_only: bool = False,
-    ) -> None:
-        super().__init__(spark, path, schema)
-        self._merge = merge
-        self._max_parts = max_parts
-        self._replays_last_only = replays_last_only
-
-    def read(self) -> DataFrame:
-        """The table as of now, with one row per key."""
-        parts = self.manifest().parts
-        rows = self._read(parts)
-        return self._merge(rows).selectExpr(*rows.columns) if len(parts) > 1 else rows
-
-    def read_unmerged(self) -> DataFrame:
-        """The rows of all parts, for callers that narrow them down before folding them."""
-        return super().read()
-
-    def has(self, batch: str) -> bool:
-        """Whether `batch` is already part of the table."""
-        return batch in self.manifest().batches
-
-    def upsert(self, rows: DataFrame, batch: str) -> None:
-        """Merge in `rows`, one per key, unless `batch` has been merged before."""
-        earlier = self.manifest()
-        if batch in earlier.batches:
-            return
-        kept = earlier.parts
-        if len(kept) >= self._max_parts:
-            rows, kept = self._merge(self._read(kept).unionByName(rows)), []
-        version = self._write(rows)
-        self._commit(version, Manifest([*kept, version], self._batches_after(earlier, batch)))
-
-    @contextmanager
-    def upserting(self, rows: DataFrame, batch: str) -> Iterator[DataFrame]:
-        """Write the `rows` of a new batch and yield them; they join the table when the block ends.
-
-        Inside the block the table still reads as before the batch, and stays so if the block fails.
-        """
-        earlier = self.manifest()
-        if len(earlier.parts) >= self._max_parts:
-            self.replace(self.read(), earlier.batches)
-            earlier = self.manifest()
-        version = self._write(rows)
-        yield self._read([version])
-        batches = self._batches_after(earlier, batch)
-        self._commit(version, Manifest([*earlier.parts, version], batches))
-
-    def _batches_after(self, earlier: Manifest, batch: str) -> list[str]:
-        return [batch] if self._replays_last_only else [*earlier.batches, batch]
