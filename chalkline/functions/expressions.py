@@ -1,6 +1,5 @@
 """General-purpose pieces of Spark SQL expressions."""
 
-from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from datetime import date
 
@@ -58,11 +57,9 @@ def first_match(*cases: tuple[str, str], otherwise: str = "NULL") -> str:
 
 def lookup(key: str, table: Mapping[object, object], otherwise: str = "NULL") -> str:
     """Translate `key` through a small table of literals."""
-    keys_by_value = defaultdict(list)
-    for entry, value in table.items():
-        keys_by_value[value].append(entry)
-    cases = ((one_of(key, keys), literal(value)) for value, keys in keys_by_value.items())
-    return first_match(*cases, otherwise=otherwise)
+    entries = ", ".join(f"{literal(entry)}, {literal(value)}" for entry, value in table.items())
+    found = f"map({entries})[{key}]" if entries else "NULL"
+    return found if otherwise == "NULL" else f"coalesce({found}, {otherwise})"
 
 
 def row_total(*values: str) -> str:

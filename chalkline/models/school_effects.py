@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.functions.expressions import double, row_total
 from chalkline.models.fitting import NotConverged
 from chalkline.operators.frames import aggregate, project
-from chalkline.operators.joins import attach
+from chalkline.operators.joins import attach, per_student
 from chalkline.plans.run import side_by_side
 from chalkline.sources.tables import Sources
 from chalkline.storage.scratch import settle
@@ -69,8 +69,9 @@ def _links(bands: DataFrame) -> DataFrame:
     """Per student and school, the results and their summed deviation from the yearly mean."""
     best = settle(aggregate(bands, [*_LINK, "year"], **{band: f"max({band})" for band in _BANDS}))
     means = aggregate(best, ["year"], **{f"mean_{band}": f"avg({band})" for band in _BANDS})
+    # The means are one row per school year.
     results = project(
-        attach(best, means, ["year"]),
+        best.join(means.hint("broadcast"), "year"),
         *_LINK,
         n_results=row_total(*(f"int({band} IS NOT NULL)" for band in _BANDS)),
         band_sum=row_total(*_BANDS),
@@ -83,7 +84,7 @@ def _links(bands: DataFrame) -> DataFrame:
         student_results="sum(n_results)",
         student_deviation="sum(deviation)",
     )
-    return attach(aggregate(results, _LINK, **sums), students, ["student_key"])
+    return attach(aggregate(results, _LINK, **sums), per_student(students), ["student_key"])
 
 
 def _solve(equations: DataFrame, movers: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
@@ -119,7 +120,7 @@ def _solve(equations: DataFrame, movers: DataFrame, tolerance: float, max_steps:
 def _with_response(state: DataFrame, movers: DataFrame) -> DataFrame:
     """Add `response`, the system's matrix times the column `guess`."""
     guesses = movers.join(project(state, *SCHOOL, "guess"), list(SCHOOL))
-    students = aggregate(guesses, ["student_key"], carried="sum(loading * guess)")
+    students = per_student(aggregate(guesses, ["student_key"], carried="sum(loading * guess)"))
     shared = aggregate(
         attach(movers, students, ["student_key"], "inner"), SCHOOL, shared="sum(loading * carried)"
     )

@@ -25,6 +25,14 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*aliases.values())
 
 
+def per_student(table: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the students, so that it is never broadcast.
+
+    Student records compress so well that Spark's size estimate can be off a hundredfold.
+    """
+    return table.hint("merge")
+
+
 def align(
     keys: Sequence[str], leading: Mapping[str, DataFrame], attached: Mapping[str, DataFrame]
 ) -> DataFrame:

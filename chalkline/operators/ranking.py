@@ -47,12 +47,12 @@ def _places(frame: DataFrame, peers: Sequence[str], value: str, counted: str) ->
         n_tied="count(_value)",
         n_rows="count(_counted)",
     )
-    group = f"PARTITION BY {', '.join(peers)}"
+    upward = f"PARTITION BY {', '.join(peers)} ORDER BY _value ROWS BETWEEN UNBOUNDED PRECEDING"
     return project(
         histogram,
         "*",
-        n_up_to=f"sum(n_tied) OVER ({group} ORDER BY _value)",
-        n_counted=f"sum(n_rows) OVER ({group})",
+        n_up_to=f"sum(n_tied) OVER ({upward} AND CURRENT ROW)",
+        n_counted=f"sum(n_rows) OVER ({upward} AND UNBOUNDED FOLLOWING)",
     ).filter("_value IS NOT NULL")
 
 

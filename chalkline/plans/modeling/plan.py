@@ -17,29 +17,27 @@ from chalkline.rules import ModelingRules
 from chalkline.storage.scratch import settle
 from chalkline.students import bands, proficiency
 
-_ELPA_RULES = {
+# Rules that bear on a single indicator, or only on how indicators are combined.
+_ELPA = {
     "proficiency",
     "elpa_min_n",
     "elpa_exit_scale",
     "elpa_growth_scale",
     "legacy_hispanic_label",
 }
-_GRADING_RULES = {
-    "quintile_scale",
-    "grad_scale",
-    "ready_grad_scale",
-    "ready_grad_subgroup_scale",
-    "absence_scale",
-    "score_scale",
-    "final_scale",
+_ABSENCE = {"absence_scale", "district_moves", "legacy_absence_targets"}
+_GRADUATION = {"grad_scale", "ready_grad_scale", "ready_grad_subgroup_scale"}
+_COMBINING = {
     "weights",
     "elpa_reallocation",
     "all_students_pct",
+    "score_scale",
+    "final_scale",
     "support_subgroups",
     "support_min_weight",
-    "legacy_absence_targets",
     "legacy_bottom_five_last",
 }
+_NARROW = _ELPA | _ABSENCE | _GRADUATION | _COMBINING
 
 
 class ModelingRun(Run):
@@ -59,10 +57,12 @@ class ModelingRun(Run):
     )
     OUTPUTS = outputs.ALL
     UNAFFECTED_BY = {
-        "unranked_rates": _GRADING_RULES | _ELPA_RULES,
-        "bottom_five": _GRADING_RULES | _ELPA_RULES,
-        "subgroup_growth": _GRADING_RULES | _ELPA_RULES,
-        "elpa_indicator": _GRADING_RULES,
+        "accountability_file": _NARROW,
+        "bottom_five": _NARROW,
+        "subgroup_growth_quintiles": _NARROW,
+        "elpa_indicator": _NARROW - _ELPA,
+        "absenteeism_indicator": _NARROW - _ABSENCE,
+        "ready_graduate": _NARROW - _GRADUATION,
     }
 
     rules: ModelingRules
@@ -98,21 +98,12 @@ class ModelingRun(Run):
     def rates_with_targets(self) -> DataFrame:
         return accountability.with_targets(self.success_rates, self.rules)
 
-    @step
-    def unranked_rates(self) -> DataFrame:
-        """The accountability file but for its percentile ranks."""
-        rates = self.rates_with_targets
-        return settle(accountability.with_school_facts(rates, self.grade_pools, self.growth_levels))
-
     @output_step(outputs.ACCOUNTABILITY_FILE)
     def accountability_file(self) -> DataFrame:
-        return accountability.with_percentile_rank(self.unranked_rates)
-
-    @property
-    def _accountability_rates(self) -> DataFrame:
-        """The published file if there is one; steps that need no ranks can else skip them."""
-        published = outputs.ACCOUNTABILITY_FILE in self._publish
-        return self.accountability_file if published else self.unranked_rates
+        rates = accountability.with_school_facts(
+            self.rates_with_targets, self.grade_pools, self.growth_levels
+        )
+        return accountability.with_percentile_rank(settle(rates))
 
     @step
     def achievement_grades(self) -> DataFrame:
@@ -120,32 +111,29 @@ class ModelingRun(Run):
 
     @step
     def bottom_five(self) -> DataFrame:
-        return settle(achievement.bottom_five(self._accountability_rates, self.rules))
+        return settle(achievement.bottom_five(self.accountability_file, self.rules))
 
     @output_step(outputs.READY_GRADUATE)
     def ready_graduate(self) -> DataFrame:
-        return graduation.ready_graduate(self._accountability_rates, self.rules)
-
-    @step
-    def subgroup_growth(self) -> DataFrame:
-        moves = bands.band_moves(self.sources["student_bands"], self.rules.year)
-        demographics = self.sources["student_demographics"]
-        return settle(achievement.subgroup_growth(moves, demographics, self.grade_pools, self.rules))
+        return graduation.ready_graduate(self.accountability_file, self.rules)
 
     @output_step(outputs.SUBGROUP_GROWTH_QUINTILES)
     def subgroup_growth_quintiles(self) -> DataFrame:
-        return achievement.growth_quintiles(self.subgroup_growth, self.rules)
+        moves = bands.band_moves(self.sources["student_bands"], self.rules.year)
+        demographics = self.sources["student_demographics"]
+        growth = achievement.subgroup_growth(moves, demographics, self.grade_pools, self.rules)
+        return achievement.growth_quintiles(settle(growth), self.rules)
 
     @step
     def absence_targets(self) -> DataFrame:
         return absenteeism.absence_targets(self.sources["absence_counts"], self.rules)
 
-    @output_step(outputs.ABSENTEEISM_INDICATOR, settled=True)
+    @output_step(outputs.ABSENTEEISM_INDICATOR)
     def absenteeism_indicator(self) -> DataFrame:
         counts = self.sources["absence_counts"]
         return absenteeism.absenteeism_indicator(counts, self.absence_targets, self.rules)
 
-    @output_step(outputs.ELPA_INDICATOR, settled=True)
+    @output_step(outputs.ELPA_INDICATOR)
     def elpa_indicator(self) -> DataFrame:
         records = proficiency.current_records(
             self.sources["elpa_records"],
@@ -154,7 +142,7 @@ class ModelingRun(Run):
         )
         return elpa.elpa_indicator(proficiency.subgroup_counts(records, self.rules), self.rules)
 
-    @output_step(outputs.HEAT_MAP, settled=True)
+    @output_step(outputs.HEAT_MAP)
     def heat_map(self) -> DataFrame:
         indicators = self.prepare(
             "achievement_grades",

@@ -148,8 +148,10 @@ def school_evidence(
     )
 
 
-def with_final_grade(scored: DataFrame, rules: PreviewRules) -> DataFrame:
-    """Add `targeted_support` and `final_grade` to blended `school_evidence`.
+def grade_schools(
+    evidence: DataFrame, all_students_pct: int | str, rules: PreviewRules
+) -> DataFrame:
+    """Add the `blend`, `targeted_support` and `final_grade` to `school_evidence`.
 
     An average never fails a school by itself: F is for the bottom five percent, low participation
     and low graduation. Targeted support puts a minus on an A, B or C.
@@ -157,7 +159,7 @@ def with_final_grade(scored: DataFrame, rules: PreviewRules) -> DataFrame:
     fails = "bottom_five = 1 OR meet_all_participation = 0 OR priority_grad = 1"
     earns_minus = "targeted_support = 1 AND plain_grade IN ('A', 'B', 'C')"
     return project(
-        scored,
+        blend(evidence, all_students_pct),
         "*",
         plain_grade=first_match(
             ("designation_ineligible = 1", "NULL"),

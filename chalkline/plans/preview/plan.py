@@ -55,12 +55,12 @@ class PreviewRun(Run):
     def achievement_grades(self) -> DataFrame:
         return achievement.achievement_grades(settle(self.rate_pairs), self.rules)
 
-    @output_step(outputs.BOTTOM_FIVE, settled=True)
+    @output_step(outputs.BOTTOM_FIVE)
     def bottom_five(self) -> DataFrame:
         rates = success.multi_year_rates(self.sources["school_base"], self.directory, self.rules)
         return success.bottom_five(settle(rates), self.directory, self.rules)
 
-    @output_step(outputs.PARTICIPATION_SUBGROUPS, settled=True)
+    @output_step(outputs.PARTICIPATION_SUBGROUPS)
     def participation_subgroups(self) -> DataFrame:
         cells = participation.enrolment_cells(self.sources["school_base"], self.rules)
         return participation.subgroup_participation(cells, self.directory, self.rules)
@@ -79,7 +79,7 @@ class PreviewRun(Run):
             self.hs_growth_composites, self.sources["value_added"], self.directory, self.rules
         )
 
-    @output_step(outputs.ABSENTEEISM_TARGETS, settled=True)
+    @output_step(outputs.ABSENTEEISM_TARGETS)
     def absenteeism_targets(self) -> DataFrame:
         students = attendance.read_students(self.sources, self.rules.attendance)
         return reported.absenteeism_targets(attendance.school_absence_rates(students), self.rules)
@@ -125,11 +125,6 @@ class PreviewRun(Run):
         names = ("school_points", "participation_schools", "targeted_support", "bottom_five")
         return grades.school_evidence(*self.prepare(*names))
 
-    @step
-    def graded_schools(self) -> DataFrame:
-        scored = grades.blend(self.school_evidence, self.rules.all_students_pct)
-        return grades.with_final_grade(scored, self.rules)
-
     @output_step(outputs.FINAL_GRADES)
     def final_grades(self) -> DataFrame:
-        return self.graded_schools
+        return grades.grade_schools(self.school_evidence, self.rules.all_students_pct, self.rules)

@@ -85,7 +85,8 @@ def pool_subjects(cells: DataFrame, keys: Sequence[str], rules: PreviewRules) ->
 
 def success_rates(cells: DataFrame, directory: DataFrame, rules: PreviewRules) -> DataFrame:
     """The success rate and its upper bound per year, pooled school and subgroup."""
-    rates = pool_subjects(cells, ["year", *SCHOOL_SUBGROUP], rules)
+    # A school has a few hundred cells at most, and every later step groups or joins by school.
+    rates = pool_subjects(cells.repartition(*SCHOOL), ["year", *SCHOOL_SUBGROUP], rules)
     return project(
         with_pool(rates, pooled_schools(directory)),
         "year",

@@ -107,10 +107,9 @@ class Run:
         )
         return hashlib.sha256(f"{files} {self.rules!r}".encode()).hexdigest()
 
-    def _deliver(self, output: Output, build: Callable[[], DataFrame], settled: bool) -> DataFrame:
+    def _deliver(self, output: Output, build: Callable[[], DataFrame]) -> DataFrame:
         if output not in self._publish:
-            rows = conform(build(), output.schema, output.name)
-            return settle(rows) if settled else rows
+            return settle(conform(build(), output.schema, output.name))
         if self._run_id and self._folder.is_finished(output, self._run_id):
             log.info("keeping finished output %s", output.name)
             return self._folder.table(output).read()
@@ -133,14 +132,14 @@ def step(build: Callable[[Run], DataFrame]) -> property:
     return property(result)
 
 
-def output_step(output: Output, *, settled: bool = False) -> Callable[[Callable], property]:
+def output_step(output: Output) -> Callable[[Callable], property]:
     """Declare a step whose result can be published as `output` and is always held to its schema.
 
-    An unpublished result stays lazy, unless `settled` says that later steps read it repeatedly.
+    If it is not published it is settled, so later steps start from a written table either way.
     """
 
     def declare(build: Callable[[Run], DataFrame]) -> property:
-        return step(wraps(build)(lambda run: run._deliver(output, partial(build, run), settled)))
+        return step(wraps(build)(lambda run: run._deliver(output, partial(build, run))))
 
     return declare
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.functions.expressions import literal, lookup, only_if, row_total, rows_of, total
 from chalkline.operators.frames import aggregate, project, stack
-from chalkline.operators.joins import attach
+from chalkline.operators.joins import attach, per_student
 from chalkline.rules import MODELING, PREVIEW, ModelingRules, PreviewRules
 from chalkline.sources.tables import Sources
 from chalkline.students import attendance
@@ -116,7 +116,7 @@ def audit_attendance_funnel(
     known = aggregate(sources["student_demographics"], ["student_key"], is_known="true")
     half_year = attendance.is_enrolled_enough(rules.attendance.min_enrolled_pct)
     kept = aggregate(
-        attach(enrolments, known, ["student_key"]),
+        attach(enrolments, per_student(known), ["student_key"]),
         SCHOOL,
         n_spans="sum(n_spans)",
         n_kept_spans="sum(n_kept_spans)",

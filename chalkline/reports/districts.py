@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.functions.expressions import first_match, only_if, value_where
 from chalkline.functions.rates import from_tenths, percent, to_tenths
 from chalkline.operators.frames import aggregate, project
-from chalkline.operators.joins import attach
+from chalkline.operators.joins import attach, per_student
 from chalkline.operators.scopes import UNIT, in_district_and_state
 from chalkline.operators.subgroups import STUDENT_MEMBERSHIP, fan_out
 from chalkline.plans.preview import success
@@ -75,11 +75,11 @@ def elpa_growth_by_absence(
     )
     # Few students are learners, so the others' spans are dropped before the costly part.
     tested = project(sources["elpa_records"], student_key="statestudentid").distinct()
-    spans = attach(sources["attendance_spans"], tested, ["student_key"], "left_semi")
+    spans = attach(sources["attendance_spans"], per_student(tested), ["student_key"], "left_semi")
     enrolments = attendance.judge_enrolments(
         attendance.summarize_spans(spans), sources["school_calendars"], PREVIEW.attendance
     )
-    days = aggregate(enrolments, ["student_key"], **_SUMMED_DAYS)
+    days = per_student(aggregate(enrolments, ["student_key"], **_SUMMED_DAYS))
     status = first_match(
         (attendance.is_chronic(PREVIEW.attendance.absent_pct), "'chronic'"),
         ("isp_days > 0", "'regular'"),

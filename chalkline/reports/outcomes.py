@@ -17,9 +17,13 @@ from chalkline.storage.scratch import output_or_scratch
 from chalkline.storage.tables import StoredTable
 from chalkline.vocabulary import IS_ALL_STUDENTS, NAMES, SCHOOL
 
-DISTRICT_FILE_SCHEMA = """
+# `district` repeats `system`, because the column that names the folder is left out of the file.
+_FILE_SCHEMA = """
     system bigint, school bigint, system_name string, school_name string, pool string,
-    final_average double, final_grade string, targeted_support int"""
+    final_average double, final_grade string, targeted_support int, district bigint"""
+
+# The final grade without its minus.
+_LETTER = "left(final_grade, 1)"
 
 
 def district_grade_report(
@@ -32,14 +36,14 @@ def district_grade_report(
     run = PreviewRun(Sources(spark, source_dir), rules)
     sizes = absence_reports(run.sources["reported_rates"], rules).filter(IS_ALL_STUDENTS)
     return aggregate(
-        run.graded_schools.join(project(sizes, *SCHOOL, size="n_students"), list(SCHOOL), "left"),
+        run.final_grades.join(project(sizes, *SCHOOL, size="n_students"), list(SCHOOL), "left"),
         ["system"],
         n_schools="count(*)",
-        **{f"n_{grade.lower()}": f"count_if(plain_grade = '{grade}')" for grade in POINTS},
+        **{f"n_{grade.lower()}": f"count_if({_LETTER} = '{grade}')" for grade in POINTS},
         n_ungraded="count_if(final_grade IS NULL)",
         n_targeted_support="count_if(targeted_support = 1)",
         n_students=total("size"),
-        n_students_d_f=total(only_if("plain_grade IN ('D', 'F')", "size")),
+        n_students_d_f=total(only_if(f"{_LETTER} IN ('D', 'F')", "size")),
         mean_final_average="avg(final_average)",
     )
 
@@ -49,16 +53,19 @@ def failing_school_reasons(
 ) -> DataFrame:
     """The intervention list: every F school, why it failed and what its average would earn."""
     run = PreviewRun(Sources(spark, source_dir), rules)
-    failing = run.graded_schools.filter("final_grade = 'F'")
+    failing = run.final_grades.filter("final_grade = 'F'")
     # A school has at most six subgroups to list.
     low_participation = aggregate(
         run.participation_subgroups.filter("meet_95_participation = 0"),
         SCHOOL,
         subgroups="sort_array(collect_list(subgroup))",
     )
+    lowest = project(run.bottom_five, *SCHOOL, "bottom_five")
     funding = title_1_status(run.directory, run.sources["title_1_list"])
+    for facts in (low_participation, lowest, funding):
+        failing = failing.join(facts, list(SCHOOL), "left")
     return project(
-        failing.join(low_participation, list(SCHOOL), "left").join(funding, list(SCHOOL), "left"),
+        failing,
         *SCHOOL,
         in_bottom_five="bottom_five <=> 1",
         low_graduation="priority_grad <=> 1",
@@ -76,7 +83,7 @@ def grade_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
         lambda: ModelingRun(sources, MODELING).final_grades,
         lambda: PreviewRun(sources, PREVIEW).final_grades,
     )
-    grade = "coalesce(left(final_grade, 1), 'ungraded')"
+    grade = f"coalesce({_LETTER}, 'ungraded')"
     before = project(modeling, *SCHOOL, grade_from=grade, supported_before="targeted_support = 1")
     after = project(preview, *SCHOOL, grade_to=grade, supported_after="targeted_support = 1")
     moves = aggregate(
@@ -90,9 +97,9 @@ def grade_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def district_files(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The districts' grade files in `output_dir`, one folder `system=<district>` each."""
+    """The districts' grade files in `output_dir`, one folder `district=<number>` each."""
     path = f"{output_dir}/district_files"
-    return StoredTable(spark, path, DISTRICT_FILE_SCHEMA, file_format="csv", partition_by="system")
+    return StoredTable(spark, path, _FILE_SCHEMA, file_format="csv", partition_by="district")
 
 
 def publish_district_files(
@@ -101,7 +108,8 @@ def publish_district_files(
     """Write each district one CSV file of its schools' preview grades; return them as read back."""
     run = PreviewRun(Sources(spark, source_dir), rules)
     names = project(run.directory, *SCHOOL, **{name: f"nullif({name}, '')" for name in NAMES})
-    schools = run.final_grades.join(names, list(SCHOOL), "left")
+    schools = project(run.final_grades.join(names, list(SCHOOL), "left"), "*", district="system")
     # One file means one task per district. It streams a row per school through a spillable sort.
-    by_district = schools.repartition("system").sortWithinPartitions(*SCHOOL)
-    return district_files(spark, output_or_scratch(spark, output_dir)).replace(by_district)
+    by_district = schools.repartition("district").sortWithinPartitions("district", "school")
+    files = district_files(spark, output_or_scratch(spark, output_dir))
+    return files.replace(by_district).drop("district")

@@ -88,15 +88,15 @@ def blend_weight_sensitivity(
     all_students_pcts: Sequence[int] = (40, 50, 60, 80, 100),
 ) -> DataFrame:
     """Each school's preview grade under different weights for all students against subgroups."""
-    run = PreviewRun(Sources(spark, source_dir), rules)
+    evidence = PreviewRun(Sources(spark, source_dir), rules).school_evidence
     scenarios = project(
-        run.graded_schools,
-        *run.school_evidence.columns,
+        grades.grade_schools(evidence, rules.all_students_pct, rules),
+        *evidence.columns,
         standard_grade="final_grade",
         all_students_pct=f"explode({array_of(all_students_pcts)})",
     )
     return project(
-        grades.with_final_grade(grades.blend(scenarios, "all_students_pct"), rules),
+        grades.grade_schools(scenarios, "all_students_pct", rules),
         "all_students_pct",
         *SCHOOL,
         "final_average",

@@ -8,7 +8,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins carry no hints: Spark broadcasts a side that turns out small and splits hot keys.
+    # Spark broadcasts a join side that turns out small, and splits hot keys of the other joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A full run compiles several hundred stages, many of them alike.

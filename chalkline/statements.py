@@ -17,6 +17,11 @@ def _texts() -> dict[str, str]:
     return {file.stem: file.read_text(encoding="utf-8") for file in files}
 
 
+def statement_names() -> set[str]:
+    """The names of all statements, helpers included."""
+    return set(_texts())
+
+
 def statement(name: str) -> str:
     """The self-contained SQL of the statement `name`."""
     return with_inputs(_texts()[name])
@@ -39,4 +44,4 @@ def with_inputs(sql: str) -> str:
 
 
 def _names_in(sql: str) -> list[str]:
-    return sorted(set(re.findall(r"\b(?:FROM|JOIN) (\w+)", sql)) & set(_texts()))
+    return sorted(set(re.findall(r"\b(?:FROM|JOIN) (\w+)", sql)) & statement_names())

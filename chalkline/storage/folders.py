@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +12,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     def path_of(self, name: str) -> str:
         """The full path of an entry."""
@@ -44,5 +47,18 @@ class Folder:
         if not self._files.rename(draft, self._entry(name)):
             raise OSError(f"could not create {self.path_of(name)}")
 
+    def claim(self, name: str) -> str:
+        """The path of a subfolder that does not exist yet and that the caller is about to write."""
+        if self.holds(name):
+            raise FileExistsError(self.path_of(name))
+        self._own.add(name)
+        return self.path_of(name)
+
+    def discard_own(self, keep: Collection[str] = ()) -> None:
+        """Remove the subfolders claimed through this object, but for `keep`; never anything else."""
+        for name in self._own.difference(keep):
+            self._files.delete(self._entry(name), True)
+            self._own.remove(name)
+
     def _entry(self, name: str):
         return self._to_path(self.path_of(name))

@@ -1,25 +1,24 @@
 """Scratch space in the cluster's shared checkpoint folder."""
 
 import tempfile
-from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkline.storage.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[SparkSession, Folder] = WeakKeyDictionary()
+
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh path that every executor can reach, below the folder in `spark.checkpoint.dir`.
 
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = _local_root()
-    return f"{root.rstrip('/')}/chalkline/{purpose}-{uuid4().hex}"
+    return _scratch_folder(spark).claim(f"{purpose}-{uuid4().hex}")
 
 
 def output_or_scratch(spark: SparkSession, output_dir: str) -> str:
@@ -27,8 +26,25 @@ def output_or_scratch(spark: SparkSession, output_dir: str) -> str:
     return output_dir or scratch_dir(spark, "outputs")
 
 
-@cache
-def _local_root() -> str:
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove what `scratch_dir` handed out in this session, once its results are stored elsewhere."""
+    if spark in _folders:
+        _folders[spark].discard_own()
+
+
+def _scratch_folder(spark: SparkSession) -> Folder:
+    if spark not in _folders:
+        _folders.setdefault(spark, Folder(spark, f"{shared_root(spark)}/chalkline"))
+    return _folders[spark]
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder; if a local session has none, a new temporary one."""
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return tempfile.mkdtemp(prefix="chalkline-")
 
 

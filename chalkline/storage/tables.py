@@ -3,9 +3,14 @@
 Every write goes to a new folder `version=<n>` and counts only when a manifest appears in it. The
 newest manifest lists the folders that make up the table. Nothing is overwritten, so a stopped job
 leaves the earlier table intact and a reader keeps the rows that it started with.
+
+A long-lived writer, such as a stream, clears away versions that it wrote itself once they have been
+out of use for a while. What other runs wrote is never removed.
 """
 
 import json
+import logging
+from collections import deque
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -14,8 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.sources.schemas import column_types, conform
 from chalkline.storage.folders import Folder
 
+log = logging.getLogger(__name__)
+
 _MANIFEST = "_manifest.json"
 _VERSION = "version="
+# A reader may lag this many writes behind before its files can disappear.
+RETAINED_WRITES = 50
 
 _CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "lineSep": "\n"}
 _WRITE_OPTIONS = {
@@ -54,6 +63,7 @@ class StoredTable:
         self._folder = Folder(spark, path)
         self._format = file_format
         self._partition_by = partition_by
+        self._recent: deque[Manifest] = deque(maxlen=RETAINED_WRITES)
 
     def manifest(self) -> Manifest:
         """The newest manifest; an empty one before the first finished write."""
@@ -113,7 +123,7 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> str:
         version = f"{_VERSION}{self._next_number()}"
         conform(rows, self.schema, self._folder.path).write.save(
-            self._folder.path_of(version),
+            self._folder.claim(version),
             self._format,
             partitionBy=self._partition_by,
             **_WRITE_OPTIONS[self._format],
@@ -122,6 +132,10 @@ class StoredTable:
 
     def _commit(self, version: str, manifest: Manifest) -> None:
         self._folder.create_text(f"{version}/{_MANIFEST}", json.dumps(asdict(manifest)))
+        log.info("wrote %s", self._folder.path_of(version))
+        self._recent.append(manifest)
+        in_use = {part.partition("/")[0] for recent in self._recent for part in recent.parts}
+        self._folder.discard_own(keep={version, *in_use})
 
     def _read(self, parts: Sequence[str]) -> DataFrame:
         columns = column_types(self.schema)

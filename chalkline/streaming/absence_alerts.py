@@ -49,8 +49,8 @@ class AbsenceAlerts(StreamJob):
         return self._alerts.read()
 
     def _revise(self, stored: DataFrame, incoming: DataFrame) -> None:
-        history = _running_absences(stored.unionByName(incoming))
-        over_limit = history.join(self._school_years, list(SCHOOL)).filter(
+        reports = stored.unionByName(incoming).join(self._school_years, list(SCHOOL))
+        over_limit = _with_running_absences(reports).filter(
             f"100 * absences >= {self._absent_pct}L * instructional_days"
         )
         alerts = aggregate(
@@ -67,8 +67,8 @@ def _first_reports(rows: DataFrame) -> DataFrame:
     return aggregate(rows, [*SPAN, "n_absences"], received_at="min(received_at)")
 
 
-def _running_absences(reports: DataFrame) -> DataFrame:
-    """Each student's `absences` at every time at which a report raised them.
+def _with_running_absences(reports: DataFrame) -> DataFrame:
+    """The reports that raised a student's absences, with the total `absences` at that time.
 
     Resent rows are already folded away, so the calendar limits how many reports a student can have.
     """
@@ -78,9 +78,8 @@ def _running_absences(reports: DataFrame) -> DataFrame:
     )
     rises = project(
         reports.repartition(*_STUDENT),
-        *_STUDENT,
-        "received_at",
+        "*",
         rise=f"n_absences - coalesce(max(n_absences) {earlier_in_span}, 0)",
     ).filter("rise > 0")
     so_far = f"OVER (PARTITION BY {', '.join(_STUDENT)} ORDER BY received_at)"
-    return project(rises, *_STUDENT, "received_at", absences=f"sum(rise) {so_far}")
+    return project(rises, "*", absences=f"sum(rise) {so_far}")

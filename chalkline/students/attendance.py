@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.functions.expressions import one_of, only_if, total
+from chalkline.functions.expressions import one_of, only_if, total, value_where
 from chalkline.functions.rates import percent
 from chalkline.operators.frames import aggregate, project
 from chalkline.operators.subgroups import STUDENT_MEMBERSHIP, fan_out
@@ -37,25 +37,19 @@ SPAN_COLUMNS = (
     "n_absences",
     "instructional_program_num",
 )
+_REPORTED = ("isp_days", "n_absences", "instructional_program_num", "ethnic_origin")
 
 # Values of the span's best row, then what is needed to merge further rows and to judge the span.
 SPAN_SUMMARY_SCHEMA = """
     student_key bigint, system bigint, school bigint, grade string, begin_date date, end_date date,
     isp_days int, n_absences int, instructional_program_num int, received_at timestamp,
-    ethnic_origin string, n_tied bigint, tie_lacks_program boolean, lacks_days boolean,
+    ethnic_origin string, is_tied boolean, tie_lacks_program boolean, lacks_days boolean,
     n_versions bigint, first_received_at timestamp, last_received_at timestamp"""
 
 HAS_ENROLMENT_GRADE = one_of("grade", ENROLMENT_GRADES)
 
 # A span is unusable when a missing value makes it impossible to tell which of its rows is right.
-IS_USABLE = "(n_versions = 1 OR NOT (lacks_days OR (n_tied > 1 AND tie_lacks_program)))"
-
-_ALL_VERSIONS = {
-    "lacks_days": "bool_or(lacks_days)",
-    "n_versions": "sum(n_versions)",
-    "first_received_at": "min(first_received_at)",
-    "last_received_at": "max(last_received_at)",
-}
+IS_USABLE = "(n_versions = 1 OR NOT (lacks_days OR (is_tied AND tie_lacks_program)))"
 
 
 def graded_rows(attendance: DataFrame) -> DataFrame:
@@ -70,18 +64,22 @@ def graded_rows(attendance: DataFrame) -> DataFrame:
 
 
 def summarize_spans(attendance: DataFrame) -> DataFrame:
-    """One summary (`SPAN_SUMMARY_SCHEMA`) per span of the delivered rows."""
-    single_rows = project(
+    """One summary (`SPAN_SUMMARY_SCHEMA`) per span of the delivered rows.
+
+    Rows that say the same are folded first, on the map side, however often a span was resent.
+    """
+    distinct_versions = aggregate(
         graded_rows(attendance),
-        "*",
-        n_tied="1L",
+        [*SPAN, *_REPORTED],
+        received_at="min(received_at)",
+        is_tied="count(*) > 1",
         tie_lacks_program="instructional_program_num IS NULL",
         lacks_days="isp_days IS NULL",
-        n_versions="1L",
-        first_received_at="received_at",
-        last_received_at="received_at",
+        n_versions="count(*)",
+        first_received_at="min(received_at)",
+        last_received_at="max(received_at)",
     )
-    return merge_spans(single_rows)
+    return merge_spans(distinct_versions)
 
 
 def merge_spans(summaries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -90,38 +88,36 @@ def merge_spans(summaries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     The best row has the most days, then the most absences, then the highest program number; what
     is left goes to the earliest receipt and the smallest ethnic code. The result does not depend on
     how the rows were grouped before, so stored summaries can be merged with new ones.
+
+    A window partition holds a span's distinct versions, not its copies. The shuffle is by enrolment
+    so that `collapse_enrolments` needs none of its own.
     """
-    tie_break = """struct(
-        instructional_program_num IS NULL, -bigint(instructional_program_num) AS negated_program,
-        received_at, ethnic_origin IS NULL, ethnic_origin)"""
-    ties = aggregate(
-        summaries,
-        [*SPAN, *within, "isp_days", "n_absences"],
-        n_tied="sum(n_tied)",
-        tie_lacks_program="bool_or(tie_lacks_program)",
-        winner=f"min({tie_break})",
-        **_ALL_VERSIONS,
+    best_first = (
+        f"PARTITION BY {', '.join((*SPAN, *within))} ORDER BY days_then_absences DESC,"
+        " instructional_program_num DESC NULLS LAST, received_at, ethnic_origin NULLS LAST"
     )
-    # Copies are folded by now, so this one shuffle can serve the span and the enrolment level.
-    spans = aggregate(
-        ties.repartition(*ENROLMENT),
-        [*SPAN, *within],
-        best="max(struct(isp_days, n_absences, n_tied, tie_lacks_program, winner))",
-        **_ALL_VERSIONS,
+    in_span = f"OVER ({best_first} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    versions = project(
+        summaries.repartition(*ENROLMENT),
+        "*",
+        days_then_absences="shiftleft(coalesce(isp_days, -1L), 32) + n_absences",
     )
-    return project(
-        spans,
+    best_without_program = f"{value_where('tie_lacks_program', 'days_then_absences')} {in_span}"
+    ranked = project(
+        versions,
         *SPAN,
         *within,
-        "best.isp_days",
-        "best.n_absences",
-        "int(-best.winner.negated_program) AS instructional_program_num",
-        "best.winner.received_at",
-        "best.winner.ethnic_origin",
-        "best.n_tied",
-        "best.tie_lacks_program",
-        *_ALL_VERSIONS,
+        *_REPORTED,
+        "received_at",
+        place=f"row_number() OVER ({best_first})",
+        is_tied=f"is_tied OR days_then_absences <=> lead(days_then_absences) OVER ({best_first})",
+        tie_lacks_program=f"days_then_absences <=> {best_without_program}",
+        lacks_days=f"bool_or(lacks_days) {in_span}",
+        n_versions=f"sum(n_versions) {in_span}",
+        first_received_at=f"min(first_received_at) {in_span}",
+        last_received_at=f"max(last_received_at) {in_span}",
     )
+    return ranked.filter("place = 1").drop("place")
 
 
 def collapse_enrolments(spans: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.functions.expressions import literal, one_of, only_if, rows_of
 from chalkline.operators.frames import aggregate, project
-from chalkline.operators.joins import attach
+from chalkline.operators.joins import attach, per_student
 from chalkline.rules import MODELING, ModelingRules
 from chalkline.sources.tables import Sources
 from chalkline.vocabulary import RACE_CODES, SCHOOL
@@ -36,7 +36,7 @@ def matched_results(bands: DataFrame, year: int) -> DataFrame:
         {"subject": literal(subject), "band_prior": f"{column}_prior", "band": column}
         for subject, column in BAND_COLUMNS.items()
     )
-    results = project(attach(current, prior, ["student_key"], "inner"), "*", subjects)
+    results = project(attach(current, per_student(prior), ["student_key"], "inner"), "*", subjects)
     return results.filter("band IS NOT NULL AND band_prior IS NOT NULL")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.operators.frames import aggregate
-from chalkline.operators.joins import attach
+from chalkline.operators.joins import attach, per_student
 from chalkline.sources.schemas import SPECIAL_EDUCATION_CODES
 from chalkline.sources.tables import Sources
 
@@ -31,7 +31,7 @@ def status_flags(demographics: DataFrame) -> DataFrame:
 def with_status_flags(rows: DataFrame, demographics: DataFrame) -> DataFrame:
     """Add the three flags to rows with a `student_key`; they are false for unknown students."""
     flagged = status_flags(demographics.filter(" OR ".join(_HAS_STATUS.values())))
-    return attach(rows, flagged, ["student_key"]).fillna(False, list(STATUS_COLUMNS))
+    return attach(rows, per_student(flagged), ["student_key"]).fillna(False, list(STATUS_COLUMNS))
 
 
 def student_subgroup_flags(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.functions.expressions import lookup, only_if
 from chalkline.functions.rates import from_tenths
 from chalkline.operators.frames import aggregate, project
-from chalkline.operators.joins import attach
+from chalkline.operators.joins import attach, per_student
 from chalkline.operators.subgroups import fan_out
 from chalkline.rules import MODELING, ModelingRules, ProficiencyRules
 from chalkline.sources.tables import Sources
@@ -100,15 +100,15 @@ def current_records(
         f"year = {rules.year} AND (literacy IS NOT NULL OR composite IS NOT NULL)"
     )
     takers = aggregate(sittings, TEST_TAKER, best=best_if_complete("composite"))
-    takers = takers.join(prior_scores(records, rules), "student_key", "left")
+    takers = takers.join(per_student(prior_scores(records, rules)), "student_key", "left")
     flags = list(MARKS)
     if demographics is not None:
         poor = aggregate(demographics.filter("ed = 1"), ["student_key"], is_ed="true")
-        takers = takers.join(poor, "student_key", "left").fillna(False, ["is_ed"])
+        takers = takers.join(per_student(poor), "student_key", "left").fillna(False, ["is_ed"])
         flags.insert(0, "is_ed")
     # A join rather than a window, so that the sittings of a placeholder id can be split over tasks.
-    kept = attach(sittings, takers, TEST_TAKER).filter("best IS NULL OR composite = best")
-    return project(kept, *RECORD_COLUMNS, *flags)
+    joined = attach(sittings, per_student(takers), TEST_TAKER)
+    return project(joined.filter("best IS NULL OR composite = best"), *RECORD_COLUMNS, *flags)
 
 
 def subgroup_counts(records: DataFrame, rules: ModelingRules) -> DataFrame:
