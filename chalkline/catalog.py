@@ -15,6 +15,7 @@ from chalkline.reports import (
     audits,
     districts,
     estimates,
+    margins,
     outcomes,
     release,
     sensitivity,
@@ -79,6 +80,8 @@ JOBS = {
         audits.audit_subgroup_labels,
         audits.audit_test_counts,
         audits.audit_attendance_funnel,
+        audits.audit_double_enrolment,
+        audits.audit_delivered_targets,
         districts.district_state_chronic_absence,
         districts.district_state_success_gaps,
         districts.elpa_growth_by_absence,
@@ -91,6 +94,8 @@ JOBS = {
         sensitivity.minimum_n_sensitivity,
         sensitivity.absence_rule_sensitivity,
         sensitivity.blend_weight_sensitivity,
+        margins.bottom_five_borderline,
+        margins.preview_grade_levers,
         snapshots.accountability_snapshot_diff,
         estimates.approx_quintile_cuts,
         estimates.approx_absence_quantiles,

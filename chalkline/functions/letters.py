@@ -40,7 +40,7 @@ def target_letter(rate: str, bound: str, prior: str, *, lower_is_better: bool =
 
 
 def progress_letter(rate: str, prior: str) -> str:
-    """Grade a rate that has no confidence bound against `amo_target`, `amo_target_4` and `prior`."""
+    """Grade a rate without a confidence bound against `amo_target`, `amo_target_4` and `prior`."""
     return _first_letter(
         f"{rate} >= amo_target_4",
         f"{rate} >= amo_target",

@@ -124,7 +124,7 @@ def with_targets(rates: DataFrame, rules: ModelingRules) -> DataFrame:
 
 
 def with_school_facts(rates: DataFrame, pools: DataFrame, levels: DataFrame) -> DataFrame:
-    """Add names, pool and eligibility, and to the success rates of all students the growth levels."""
+    """Add names, pool and eligibility, and to all students' success rates the growth levels."""
     rows = rates.join(pools, list(SCHOOL)).join(levels, list(SCHOOL), "left")
     is_overall = f"{IS_SUCCESS_RATE} AND {IS_ALL_STUDENTS}"
     return update(

@@ -86,7 +86,7 @@ def subgroup_growth(
 
 
 def growth_quintiles(growth: DataFrame, rules: ModelingRules) -> DataFrame:
-    """Add to `subgroup_growth` its percentile among eligible schools of the pool, and the letter."""
+    """Add to `subgroup_growth` its percentile among the pool's eligible schools, and a letter."""
     rate = only_if("designation_ineligible = 0", "pct_moved_up")
     ranked = with_percentiles(growth, ["subgroup", "pool"], pctile_rank=rate)
     return project(ranked, "*", grade_growth=letter("pctile_rank", rules.quintile_scale))

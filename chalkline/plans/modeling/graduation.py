@@ -31,10 +31,11 @@ def grad_grades(accountability: DataFrame, rules: ModelingRules) -> DataFrame:
 
 def ready_graduate(accountability: DataFrame, rules: ModelingRules) -> DataFrame:
     """The share of a cohort that graduates and meets the entrance test benchmark, with letters."""
+    letters = _grad_letters(rules)
     cohorts = aggregate(
         accountability.filter(IS_OWN_MEASURE),
         SCHOOL_SUBGROUP,
-        **{name: value_where(_IS_GRADUATION, grade) for name, grade in _grad_letters(rules).items()},
+        **{name: value_where(_IS_GRADUATION, grade) for name, grade in letters.items()},
         act_grad_prior=_share_of_graduates("pct_prof_adv_prior"),
         act_grad=_share_of_graduates("pct_prof_adv"),
         grad_cohort=value_where(_IS_GRADUATION, "valid_tests"),
@@ -54,7 +55,8 @@ def _grad_letters(rules: ModelingRules) -> dict[str, str]:
         "grade_grad": letter("pct_prof_adv", rules.grad_scale),
         "grade_grad_target": target_letter("pct_prof_adv", "upper_bound_ci", "pct_prof_adv_prior"),
     }
-    return {name: only_if(f"valid_tests >= {rules.min_n}", grade) for name, grade in letters.items()}
+    is_large = f"valid_tests >= {rules.min_n}"
+    return {name: only_if(is_large, grade) for name, grade in letters.items()}
 
 
 def _share_of_graduates(rate: str) -> str:

@@ -5,7 +5,8 @@ WITH letters AS (
            grade_grad_target, grade_ready_grad_target, grade_absenteeism, grade_exit,
            grade_growth_standard,
            CASE WHEN rule_set <> 'written' THEN grade_ready_grad
-                ELSE 'ABCDF'[1 + (act_grad < 50)::INT + (act_grad <= 35)::INT + (act_grad <= 28)::INT
+                ELSE 'ABCDF'[1 + (act_grad < 50)::INT + (act_grad <= 35)::INT
+                               + (act_grad <= 28)::INT
                                + (act_grad <= if(subgroup = 'All Students', 15, 16))::INT]
            END AS ready,
            CASE WHEN a.amo_target IS NOT NULL

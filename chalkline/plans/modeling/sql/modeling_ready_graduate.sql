@@ -4,7 +4,8 @@ WITH rates AS (
     FROM modeling_accountability_file
 ), products AS (
     SELECT system, school, subgroup, g.valid_tests >= 30 AS has_targets,
-           round(g.earlier * a.earlier * 0.01, 1) AS earlier, round(g.rate * a.rate * 0.01, 1) AS rate
+           round(g.earlier * a.earlier * 0.01, 1) AS earlier,
+           round(g.rate * a.rate * 0.01, 1) AS rate
     FROM (SELECT * FROM rates WHERE subject = 'Graduation Rate') g
     FULL JOIN (SELECT * FROM rates WHERE subject = 'ACT Composite') a
     USING (system, school, subgroup)

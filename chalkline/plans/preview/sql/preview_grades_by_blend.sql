@@ -9,7 +9,8 @@ WITH schools AS (
                 WHEN bottom_five = 1 OR meet_all_participation = 0 OR priority_grad = 1 THEN 'F'
                 ELSE 'DDCBA'[1 + ceil(final_average)::INTEGER] END AS letter,
            CASE WHEN letter IS NULL OR b.designation_ineligible IS NULL OR priority_grad = 1 THEN 0
-                WHEN letter = 'D' THEN 1 ELSE coalesce(t.targeted_support, 0) END AS targeted_support
+                WHEN letter = 'D' THEN 1
+                ELSE coalesce(t.targeted_support, 0) END AS targeted_support
     FROM (SELECT *, unnest([40, 50, 60, 80, 100]) AS all_students_pct FROM schools)
     LEFT JOIN preview_blends b USING (all_students_pct, system, school)
     LEFT JOIN preview_participation_schools USING (system, school)

@@ -2,11 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.functions.expressions import literal, lookup, only_if, row_total, rows_of, total
+from chalkline.functions.expressions import (
+    first_match,
+    literal,
+    lookup,
+    only_if,
+    row_total,
+    rows_of,
+    total,
+)
+from chalkline.functions.rates import growth_targets, round_as_decimal
 from chalkline.operators.frames import aggregate, project, stack
 from chalkline.operators.joins import attach, per_student
 from chalkline.rules import MODELING, PREVIEW, ModelingRules, PreviewRules
 from chalkline.sources.tables import Sources
+from chalkline.storage.scratch import settle
 from chalkline.students import attendance
 from chalkline.vocabulary import ALL_GRADES, NAMES, SCHOOL, STANDARD_NAMES, names_by_label
 
@@ -125,3 +135,68 @@ def audit_attendance_funnel(
         n_without_demographics=f"count_if({half_year} AND is_known IS NULL)",
     )
     return delivered.join(kept, list(SCHOOL), "left").fillna(0)
+
+
+def audit_double_enrolment(
+    spark: SparkSession, source_dir: str, rules: PreviewRules = PREVIEW
+) -> DataFrame:
+    """Per school, the students whose records claim more days than a school year has.
+
+    That happens when a school misses a withdrawal. `n_counted_twice` are the school's half-year
+    students who are in a chronic absence denominator again, there or elsewhere.
+    """
+    enrolments = attendance.read_enrolments(Sources(spark, source_dir), rules.attendance)
+    stays = settle(
+        aggregate(
+            enrolments,
+            ["student_key", *SCHOOL],
+            days="sum(isp_days)",
+            school_year="max(instructional_days)",
+            n_counted="count_if(half_year)",
+        )
+    )
+    students = aggregate(
+        stays,
+        ["student_key"],
+        is_over="max(school_year) > 0 AND sum(days) > max(school_year)",
+        is_repeated="sum(n_counted) > 1",
+    )
+    suspects = per_student(students.filter("is_over OR is_repeated"))
+    return aggregate(
+        attach(stays, suspects, ["student_key"]),
+        SCHOOL,
+        n_students="count(*)",
+        n_over_enrolled="count_if(is_over)",
+        n_counted_twice="count_if(is_repeated AND n_counted > 0)",
+    )
+
+
+def audit_delivered_targets(
+    spark: SparkSession, source_dir: str, rules: PreviewRules = PREVIEW
+) -> DataFrame:
+    """Recompute the graduation and readiness targets that other offices set, and compare.
+
+    Grading takes those targets as delivered. `finding` is "ok", "no_rate", "missing_target" or
+    "off_formula".
+    """
+    baselines = Sources(spark, source_dir)["reported_rates"].filter(
+        f"year = {rules.year - 1} AND measure_name IN ('graduation', 'ready_graduate')"
+    )
+    expected = growth_targets("rate", rules.targets)
+    return project(
+        baselines,
+        "measure_name",
+        *SCHOOL,
+        "subgroup",
+        "rate",
+        delivered_target=round_as_decimal("amo_target"),
+        expected_target=expected["amo_target"],
+        delivered_stretch=round_as_decimal("amo_target_double"),
+        expected_stretch=expected["amo_target_4"],
+        finding=first_match(
+            ("rate IS NULL", "'no_rate'"),
+            ("amo_target IS NULL OR amo_target_double IS NULL", "'missing_target'"),
+            ("delivered_target = expected_target AND delivered_stretch = expected_stretch", "'ok'"),
+            otherwise="'off_formula'",
+        ),
+    )

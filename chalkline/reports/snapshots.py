@@ -54,6 +54,7 @@ def accountability_snapshot_diff(
     """Keep snapshots of the accountability file for two days and list what changed."""
     if old_day >= new_day:
         raise ValueError("the old snapshot must lie before the new one")
-    snapshot = partial(take_snapshot, spark, source_dir, output_or_scratch(spark, output_dir), rules)
+    folder = output_or_scratch(spark, output_dir)
+    snapshot = partial(take_snapshot, spark, source_dir, folder, rules)
     old, new = side_by_side(spark, partial(snapshot, old_day), partial(snapshot, new_day))
     return snapshot_changes(old, new)

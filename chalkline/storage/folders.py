@@ -55,7 +55,7 @@ class Folder:
         return self.path_of(name)
 
     def discard_own(self, keep: Collection[str] = ()) -> None:
-        """Remove the subfolders claimed through this object, but for `keep`; never anything else."""
+        """Remove the subfolders claimed through this object, but for `keep`, and nothing else."""
         for name in self._own.difference(keep):
             self._files.delete(self._entry(name), True)
             self._own.remove(name)

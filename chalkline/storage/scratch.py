@@ -27,7 +27,7 @@ def output_or_scratch(spark: SparkSession, output_dir: str) -> str:
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove what `scratch_dir` handed out in this session, once its results are stored elsewhere."""
+    """Remove what `scratch_dir` handed out in this session, and with it any result kept there."""
     if spark in _folders:
         _folders[spark].discard_own()
 

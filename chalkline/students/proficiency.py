@@ -67,11 +67,12 @@ def best_if_complete(value: str, condition: str = "true") -> str:
 def parse_records(records: DataFrame) -> DataFrame:
     """Typed records of identified students. Whatever cannot be read becomes null."""
     district = "substring(districtcode, 3)"
+    is_number = rf"{district} RLIKE r'\A[0-9]{{1,18}}\z'"
     years = {text: n for n, texts in SERVICE_YEAR_TEXTS.items() for text in texts}
     return project(
         records.filter("statestudentid IS NOT NULL"),
         "year",
-        system=only_if(rf"{district} RLIKE r'\A[0-9]{{1,18}}\z'", f"try_cast({district} AS BIGINT)"),
+        system=only_if(is_number, f"try_cast({district} AS BIGINT)"),
         school="schoolcode",
         student_key="statestudentid",
         time_in_esl=lookup("timeinlepellinus", years, only_if("timeinlepellinus = '  '", "grade")),

@@ -29,19 +29,22 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 def test_a_job_runs_under_a_rule_file(run, spark, tiny_dir, tmp_path):
     rules = tmp_path / "rules.json"
-    rules.write_text(json.dumps({"base": "preview", "elpa_growth_scale": {"cuts": [0, -1, -2, -3]}}))
+    lenient = {"base": "preview", "elpa_growth_scale": {"cuts": [0, -1, -2, -3]}}
+    rules.write_text(json.dumps(lenient))
     run("run", "preview_elpa_grades", "--source", tiny_dir, "--output", tmp_path, "--rules", rules)
     written = spark.read.csv(f"{tmp_path}/preview_elpa_grades/version=1", header=True)
     assert set(rows(written.dropna(), "grade_elpa")) == {("A",)}
 
 
 @pytest.mark.parametrize(
-    "job, message", [("preview_heat_map", "other generation"), ("title_1_status", "takes no --rules")]
+    "job, message",
+    [("preview_heat_map", "other generation"), ("title_1_status", "takes no --rules")],
 )
 def test_rules_that_do_not_fit_the_job_are_refused(job, message, tmp_path, capsys):
-    (tmp_path / "rules.json").write_text('{"base": "modeling"}')
+    rules = tmp_path / "rules.json"
+    rules.write_text('{"base": "modeling"}')
     with pytest.raises(SystemExit):
-        cli.main(["run", job, "--source", "x", "--output", "y", "--rules", f"{tmp_path}/rules.json"])
+        cli.main(["run", job, "--source", "x", "--output", "y", "--rules", str(rules)])
     assert message in capsys.readouterr().err
 
 

@@ -71,7 +71,8 @@ def test_targets_are_exact(spark, targets, basis, distance, column, share):
 
 def test_doubles_are_rounded_as_written(spark):
     values = [(0.15,), (86.25,), (86.2499,), (1.45,)]
-    assert evaluate(spark, "x double", values, rates.round_as_decimal("x")) == [0.2, 86.3, 86.2, 1.5]
+    rounded = evaluate(spark, "x double", values, rates.round_as_decimal("x"))
+    assert rounded == [0.2, 86.3, 86.2, 1.5]
 
 
 @pytest.mark.parametrize(

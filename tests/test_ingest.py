@@ -133,10 +133,12 @@ def test_a_stopped_upsert_goes_on_with_the_unfinished_batch(spark, tiny_dir, tmp
 def test_late_counts_lift_a_subject_over_the_minimum_once(spark, tmp_path, monkeypatch):
     directory = source(spark, "school_directory", [dict(school=n) for n in (1, 2, 3)])
     store = SuccessRateStore(spark, str(tmp_path), directory, PREVIEW)
-    first, late = (
-        source(spark, "school_base", [dict(school=s, valid_tests=n, n_on_track=8) for s, n in sizes])
-        for sizes in ([(1, 20), (2, 40)], [(1, 12), (3, 32)])
-    )
+
+    def delivery(sizes):
+        counts = [dict(school=school, valid_tests=n, n_on_track=8) for school, n in sizes.items()]
+        return source(spark, "school_base", counts)
+
+    first, late = delivery({1: 20, 2: 40}), delivery({1: 12, 3: 32})
     store.merge(first, "first")
     before = store.rates()
 

@@ -11,6 +11,7 @@ from chalkline.models.fitting import NotConverged, fit_logistic
 from chalkline.models.school_effects import school_effects
 from chalkline.models.value_added import estimate_growth
 from chalkline.operators.frames import project, update
+from chalkline.vocabulary import STANDARD_NAMES
 from tests.support import frame, keyed, rows, source, stated
 
 
@@ -48,9 +49,9 @@ def test_expected_success_is_weighted_least_squares(spark, folder, request, tmp_
     """The tiny pools have fewer schools than coefficients."""
     source_dir = request.getfixturevalue(folder)
     cells = stated(source_dir, "preview_subject_cells").to_pandas().query("year == 2017")
-    sums = cells.groupby(["pool", "system", "school", "subgroup"])[["valid_tests", "n_success"]].sum()
+    sums = cells.groupby(["pool", "system", "school", "subgroup"]).sum(numeric_only=True)
     tests, successes = (sums[name].unstack(fill_value=0) for name in ("valid_tests", "n_success"))
-    groups = [expected_success.STANDARD_NAMES[code] for code in ("all", "bhn", "ed", "swd", "el")]
+    groups = [STANDARD_NAMES[code] for code in ("all", "bhn", "ed", "swd", "el")]
     expected = {}
     for _, schools in tests[tests["All Students"] >= 30].groupby("pool"):
         n = schools["All Students"].to_numpy()
@@ -150,7 +151,8 @@ def test_school_effects_solve_the_full_ridge_regression(spark, band_records):
     for school in range(7):
         students = [student for student, at, _ in best if at == school]
         adjusted = np.mean(list(best.values())) + effects[400 + school]
-        assert actual[school] == pytest.approx((len(students), len(set(students)), adjusted), abs=1e-8)
+        expected = len(students), len(set(students)), adjusted
+        assert actual[school] == pytest.approx(expected, abs=1e-8)
     with pytest.raises(NotConverged):
         school_effects(bands, max_steps=1)
 
@@ -162,8 +164,9 @@ def test_value_added_finds_a_planted_effect_behind_a_weak_intake(spark):
         school = student % 30
         prior = draw.choice({0: [1, 1, 2], 1: [2, 3, 3]}.get(school, [1, 2, 3]))
         gain = draw.choice([-1, 0, 0, 1]) + (school == 0 and draw.random() < 1 / 3)
+        taker = dict(student_key=student, system=1, school=school)
         for year, band in ((2014, prior), (2015, min(4, max(1, prior + gain)))):
-            records.append(dict(student_key=student, year=year, system=1, school=school, math_band=band))
+            records.append(dict(taker, year=year, math_band=band))
     estimates = estimate_growth(source(spark, "student_bands", records), 2015)
     planted, *others = (index for _, index in sorted(rows(estimates, "school", "growth_index")))
     assert planted > 4 and max(map(abs, others)) < 3

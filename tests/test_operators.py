@@ -147,7 +147,8 @@ def test_unranked_schools_widen_the_cut_and_ties_are_all_flagged(spark):
         designation_ineligible=f"int(school = {ineligible})",
         total_weight=f"IF(school = {thin}, 55, 60)",
     )
-    schools = frame(spark, "system long, school long, failing boolean", [(1, 1, True), (1, 99, True)])
+    failures = [(1, failing, True), (1, 99, True)]
+    schools = frame(spark, "system long, school long, failing boolean", failures)
     flags = targeted_support(scores, schools, STANDARD_NAMES, PREVIEW)
     assert keyed(flags, "school", "targeted_support") == {
         **dict.fromkeys((failing, ineligible, thin, 99)),

@@ -67,7 +67,8 @@ def test_a_stopped_preview_run_keeps_what_it_finished(spark, small_dir, tmp_path
 
     summary = preview_full_run(spark, small_dir, folder.path)
     assert_outputs_as_stated(summary, folder, preview_outputs.ALL, small_dir)
-    assert all(folder.table(output).locations() == kept for output, kept in finished.items() if kept)
+    for output in finished.keys() - unfinished:
+        assert folder.table(output).locations() == finished[output]
 
     lines = written_lines(folder.table(preview_outputs.ACHIEVEMENT_GRADES))
     keys = [(int(line["system"]), int(line["school"]), line["subgroup"]) for line in lines]
@@ -129,7 +130,8 @@ def test_bad_sources_stop_a_run_before_it_writes(
 
 def test_a_job_reads_csv_sources_and_writes_its_side_output(spark, tiny_dir, tmp_path):
     shutil.copy(f"{tiny_dir}/school_directory.parquet", tmp_path)
-    spaced = """SELECT 'x' AS "Note", * RENAME (school_number AS "School Number") FROM value_added"""
+    spaced = """SELECT 'x' AS "Note", * RENAME (school_number AS "School Number")
+        FROM value_added"""
     database(tiny_dir).sql(spaced).write_csv(f"{tmp_path}/value_added.csv")
     folder = OutputFolder(spark, str(tmp_path / "out"))
     result = preview_growth_grades(spark, str(tmp_path), folder.path)

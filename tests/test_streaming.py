@@ -56,7 +56,8 @@ def test_corrections_withdraw_earlier_contributions(spark, tmp_path):
     feed = Feed(spark, tmp_path, "attendance_spans", ChronicAbsence, calendars, poor)
 
     def counts(*records, **stop):
-        return keyed(feed.deliver(*records, **stop), "subgroup", "n_students", "n_chronically_absent")
+        result = feed.deliver(*records, **stop)
+        return keyed(result, "subgroup", "n_students", "n_chronically_absent")
 
     assert counts(dict(isp_days=100, cnt_total=10, ethnic_origin="A"), dict(student_key=2)) == {
         "All Students": (2, 1),

@@ -34,7 +34,7 @@ def random_spans(n_rows, seed):
 
 
 def narrow_down(versions):
-    """The one version of a span that is kept, found criterion by criterion; None if there is none."""
+    """The version of a span that is kept, found criterion by criterion; None if there is none."""
     for column in ("isp_days", "n_absences", "instructional_program_num"):
         if len(versions) > 1:
             values = [version[column] for version in versions]
@@ -156,7 +156,8 @@ def test_a_missing_composite_keeps_all_sittings_but_voids_a_prior_score(spark):
         *(sitting(1, score, year=2015) for score in ("2.0", "2.5")),
         *(sitting(3, score, year=2015) for score in ("2.0", "NA")),
     ]
-    kept = proficiency.current_records(source(spark, "elpa_records", sittings), MODELING.proficiency)
+    records = source(spark, "elpa_records", sittings)
+    kept = proficiency.current_records(records, MODELING.proficiency)
     assert sorted(rows(kept, "student_key", "composite", "composite_prior"), key=str) == [
         (1, 4, 2.5),
         (1, 4, 2.5),
