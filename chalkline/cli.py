@@ -14,6 +14,7 @@ from chalkline.ingest.demographics_files import flag_quality, load_demographics
 from chalkline.ingest.school_base_files import LAYOUTS, load_school_base, school_totals
 from chalkline.rules import load_rules
 from chalkline.session import build_session
+from chalkline.sources.schemas import schema_of
 from chalkline.sources.tables import Sources
 from chalkline.storage.scratch import discard_scratch
 from chalkline.storage.tables import StoredTable
@@ -114,8 +115,7 @@ def _job_options(args: argparse.Namespace) -> dict[str, object]:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     result = JOBS[args.job](spark, args.source, **args.options)
     path = f"{args.output}/results/{args.job}"
-    schema = ", ".join(f"{name} {kind}" for name, kind in result.dtypes)
-    return StoredTable(spark, path, schema).replace(result)
+    return StoredTable(spark, path, schema_of(result)).replace(result)
 
 
 def _load_attendance(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

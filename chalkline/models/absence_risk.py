@@ -9,8 +9,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.functions.expressions import array_of, first_match
-from chalkline.models.fitting import fit_logistic, linear_predictor, literal_table, probability
+from chalkline.functions.expressions import array_of, double
+from chalkline.models.fitting import fit_logistic, literal_table, probability
 from chalkline.operators.frames import aggregate, project
 from chalkline.rules import PREVIEW, PreviewRules
 from chalkline.sources.tables import Sources
@@ -110,11 +110,12 @@ class AbsenceRiskModel:
 
 
 def _statewide_log_odds(fits: dict[int, dict[str, float]]) -> str:
-    by_fold = (
-        (f"fold = {fold}", linear_predictor({PREDICTORS[term]: fit[term] for term in PREDICTORS}))
-        for fold, fit in fits.items()
+    """The log odds of a row's profile under the model of its `fold`."""
+    products = (
+        f"array({', '.join(double(fits[fold][term]) for fold in range(FOLDS))})[fold] * {value}"
+        for term, value in PREDICTORS.items()
     )
-    return first_match(*by_fold)
+    return f"({' + '.join(products)})"
 
 
 def _school_shifts(training: DataFrame, fits: dict[int, dict[str, float]]) -> DataFrame:

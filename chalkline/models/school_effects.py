@@ -1,22 +1,18 @@
 """Each school's contribution to proficiency bands, apart from the standing of its students.
 
 The model is a ridge regression with one effect per student and one per school. Given the schools'
-effects, a student's has a closed form, which leaves a linear system over schools only:
-
-    (D - U U') b = target
-
-D is diagonal and U has a column for every student seen at more than one school. It is solved by
-conjugate gradients. Multiplying by U U' is two joins, so pairs of schools are never listed, and
-students who stayed at one school are not read again after the first pass.
+effects, a student's has a closed form. Students seen at one or two schools, nearly all of them, are
+eliminated with it, which leaves at most a link between their two schools. The others stay unknowns,
+since eliminating them would link every pair of their schools. What remains is a sparse system of
+about the size of the school list.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.functions.expressions import double, row_total
-from chalkline.models.fitting import NotConverged
+from chalkline.functions.expressions import double, first_match, only_if, row_total, rows_of
+from chalkline.models.sparse import solve
 from chalkline.operators.frames import aggregate, project
 from chalkline.operators.joins import attach, per_student
-from chalkline.plans.run import side_by_side
 from chalkline.sources.tables import Sources
 from chalkline.storage.scratch import settle
 from chalkline.students.bands import BAND_COLUMNS
@@ -26,106 +22,91 @@ STUDENT_PENALTY = 1
 SCHOOL_PENALTY = 30
 
 _BANDS = tuple(BAND_COLUMNS.values())
-_LINK = ("student_key", *SCHOOL)
+_STAY = ("student_key", *SCHOOL)
+
+
+def _node(first: str, second: str, is_student: bool = False) -> str:
+    return f"struct({is_student} AS is_student, {first} AS first, {second} AS second)"
+
 
+_SCHOOL_NODE = _node(*SCHOOL)
+_STUDENT_NODE = _node("student_key", "0L", is_student=True)
 
-def school_effects(bands: DataFrame, tolerance: float = 1e-8, max_steps: int = 100) -> DataFrame:
+
+def school_effects(bands: DataFrame, tolerance: float = 1e-8, max_steps: int = 200) -> DataFrame:
     """Per school, its results, its students and the mean band adjusted by the school's effect.
 
-    No adjusted band is further than `tolerance` from the exact solution.
+    No adjusted band is further than `tolerance` from the exact solution, or `NotConverged` is
+    raised.
     """
-    links = settle(_links(bands))
-    # The part of a student's summed deviation that their own effect explains at this school.
-    uptake = f"n_results / (student_results + {STUDENT_PENALTY})"
-    is_mover = "student_results > n_results"
-    per_school = aggregate(
-        links,
-        SCHOOL,
-        n_results="sum(n_results)",
-        n_students="count(*)",
-        band_sum="sum(band_sum)",
-        target=f"sum(deviation - {uptake} * student_deviation)",
-        own=f"{SCHOOL_PENALTY} + sum(n_results * IF({is_mover}, 1, 1 - {uptake}))",
-        diagonal=f"{SCHOOL_PENALTY} + sum(n_results * (1 - {uptake}))",
-        dominance=f"{SCHOOL_PENALTY} + sum({uptake} * {STUDENT_PENALTY})",
-    )
-    loading = f"n_results / sqrt(student_results + {STUDENT_PENALTY})"
-    per_mover = project(links.filter(is_mover), *_LINK, loading=loading)
-    equations, movers = side_by_side(
-        bands.sparkSession, lambda: settle(per_school), lambda: settle(per_mover)
+    stays = settle(_stays(bands))
+    effects = solve(settle(_normal_equations(stays)), tolerance, max_steps)
+    mean_band = project(stays, "coalesce(sum(band_sum) / sum(n_results), 0)").first()[0]
+    schools = aggregate(
+        stays, SCHOOL, n_results="sum(n_results)", n_students="count(*)", node=_SCHOOL_NODE
     )
-
-    mean_band = project(equations, "coalesce(sum(band_sum) / sum(n_results), 0)").first()[0]
     return project(
-        _solve(equations, movers, tolerance, max_steps),
-        *SCHOOL,
-        "n_results",
-        "n_students",
-        adjusted_band=f"{double(mean_band)} + effect",
+        schools.join(effects, "node"),
+        "* EXCEPT (node, solution)",
+        adjusted_band=f"{double(mean_band)} + solution",
     )
 
 
-def _links(bands: DataFrame) -> DataFrame:
-    """Per student and school, the results and their summed deviation from the yearly mean."""
-    best = settle(aggregate(bands, [*_LINK, "year"], **{band: f"max({band})" for band in _BANDS}))
+def _stays(bands: DataFrame) -> DataFrame:
+    """Per student and school, the best results and their summed deviation from the yearly mean."""
+    best = aggregate(bands, [*_STAY, "year"], **{band: f"max({band})" for band in _BANDS})
     means = aggregate(best, ["year"], **{f"mean_{band}": f"avg({band})" for band in _BANDS})
     # The means are one row per school year.
-    results = project(
+    return aggregate(
         best.join(means.hint("broadcast"), "year"),
-        *_LINK,
-        n_results=row_total(*(f"int({band} IS NOT NULL)" for band in _BANDS)),
-        band_sum=row_total(*_BANDS),
-        deviation=row_total(*(f"{band} - mean_{band}" for band in _BANDS)),
+        _STAY,
+        n_results=row_total(*(f"count({band})" for band in _BANDS)),
+        band_sum=row_total(*(f"sum({band})" for band in _BANDS)),
+        deviation=row_total(*(f"sum({band} - mean_{band})" for band in _BANDS)),
     ).filter("n_results > 0")
-    sums = {name: f"sum({name})" for name in ("n_results", "band_sum", "deviation")}
+
+
+def _normal_equations(stays: DataFrame) -> DataFrame:
+    """The matrix entries and right-hand sides, after eliminating the students that can be."""
+    # With two schools, the exclusive or of both numbers and one's own gives the other's.
     students = aggregate(
-        results,
+        stays,
         ["student_key"],
-        student_results="sum(n_results)",
-        student_deviation="sum(deviation)",
+        n_schools="count(*)",
+        all_results="sum(n_results)",
+        all_deviation="sum(deviation)",
+        **{f"{name}_xor": f"bit_xor({name})" for name in SCHOOL},
     )
-    return attach(aggregate(results, _LINK, **sums), per_student(students), ["student_key"])
-
-
-def _solve(equations: DataFrame, movers: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
-    """Conjugate gradients scaled by the diagonal, after Chronopoulos and Gear (1989).
-
-    That form needs one written state and one row of sums per step. The system is diagonally
-    dominant, so the largest residual over its row's `dominance` bounds the error of every effect.
-    """
-    state = project(equations, "*", effect="0D", residual="target", direction="0D", push="0D")
-    previous_norm, previous_length = float("inf"), 1.0
-    for _ in range(max_steps):
-        state = settle(_with_response(project(state, "*", guess="residual / diagonal"), movers))
-        sums = ("max(abs(residual) / dominance)", "sum(residual * guess)", "sum(response * guess)")
-        error, norm, curvature = project(state, *sums).first()
-        if error is None or error <= tolerance:
-            return state
-        momentum = norm / previous_norm
-        length = norm / (curvature - momentum * norm / previous_length)
-        direction = f"(guess + {double(momentum)} * direction)"
-        push = f"(response + {double(momentum)} * push)"
-        state = project(
-            state,
-            *equations.columns,
-            effect=f"effect + {double(length)} * {direction}",
-            residual=f"residual - {double(length)} * {push}",
-            direction=direction,
-            push=push,
+    rows = project(
+        attach(stays, per_student(students), ["student_key"]),
+        "*",
+        absorbed=f"IF(n_schools <= 2, n_results / (all_results + {STUDENT_PENALTY}), 0)",
+        kept=only_if("n_schools > 2", "double(n_results)"),
+    )
+    other_school = _node(*(f"{name}_xor ^ {name}" for name in SCHOOL))
+    link = only_if("n_schools = 2", "absorbed * (n_results - all_results)")
+    own = ("n_results * (1 - absorbed)", "deviation - absorbed * all_deviation")
+    contributions = rows_of(
+        {"node": node, "other": other, "weight": weight, "target": target}
+        for node, other, weight, target in (
+            (_SCHOOL_NODE, _SCHOOL_NODE, *own),
+            (_SCHOOL_NODE, other_school, link, "0D"),
+            (_SCHOOL_NODE, _STUDENT_NODE, "kept", "0D"),
+            (_STUDENT_NODE, _SCHOOL_NODE, "kept", "0D"),
+            (_STUDENT_NODE, _STUDENT_NODE, "kept", "deviation"),
         )
-        previous_norm, previous_length = norm, length
-    raise NotConverged(f"the school effects still move after {max_steps} steps")
-
-
-def _with_response(state: DataFrame, movers: DataFrame) -> DataFrame:
-    """Add `response`, the system's matrix times the column `guess`."""
-    guesses = movers.join(project(state, *SCHOOL, "guess"), list(SCHOOL))
-    students = per_student(aggregate(guesses, ["student_key"], carried="sum(loading * guess)"))
-    shared = aggregate(
-        attach(movers, students, ["student_key"], "inner"), SCHOOL, shared="sum(loading * carried)"
     )
-    joined = state.join(shared, list(SCHOOL), "left")
-    return project(joined, "* EXCEPT (shared)", response="own * guess - coalesce(shared, 0)")
+    penalty = first_match(
+        ("node <> other", "0"),
+        ("node.is_student", str(STUDENT_PENALTY)),
+        otherwise=str(SCHOOL_PENALTY),
+    )
+    return aggregate(
+        project(rows, contributions).filter("weight IS NOT NULL"),
+        ["node", "other"],
+        weight=f"sum(weight) + {penalty}",
+        target="sum(target)",
+    )
 
 
 def school_effects_on_bands(spark: SparkSession, source_dir: str) -> DataFrame:

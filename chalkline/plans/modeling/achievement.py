@@ -10,7 +10,7 @@ from chalkline.operators.ranking import with_percentiles, with_rank
 from chalkline.operators.subgroups import STUDENT_MEMBERSHIP, fan_out
 from chalkline.plans.modeling.accountability import IS_SUCCESS_RATE, MULTI_YEAR
 from chalkline.rules import ModelingRules
-from chalkline.students.demographics import with_status_flags
+from chalkline.students.demographics import flagged_students, with_status_flags
 from chalkline.vocabulary import IS_ALL_STUDENTS, SCHOOL, SCHOOL_SUBGROUP, SHORT_NAMES
 
 
@@ -73,7 +73,7 @@ def subgroup_growth(
         if code != "all"
     )
     counts = aggregate(
-        fan_out(with_status_flags(moves, demographics), memberships),
+        fan_out(with_status_flags(moves, flagged_students(demographics)), memberships),
         SCHOOL_SUBGROUP,
         n_matched="count(*)",
         n_moved_up="count_if(moved_up)",

@@ -11,7 +11,7 @@ from chalkline.functions.expressions import (
     rows_of,
     total,
 )
-from chalkline.functions.rates import growth_targets, round_as_decimal
+from chalkline.functions.rates import growth_targets, round_as_decimal, to_tenths
 from chalkline.operators.frames import aggregate, project, stack
 from chalkline.operators.joins import attach, per_student
 from chalkline.rules import MODELING, PREVIEW, ModelingRules, PreviewRules
@@ -176,13 +176,18 @@ def audit_delivered_targets(
 ) -> DataFrame:
     """Recompute the graduation and readiness targets that other offices set, and compare.
 
-    Grading takes those targets as delivered. `finding` is "ok", "no_rate", "missing_target" or
-    "off_formula".
+    Grading takes those targets as delivered. `finding` is "ok", "no_rate", "too_small",
+    "missing_target" or "off_formula". A target set from the unrounded rate may be off by a tenth.
     """
     baselines = Sources(spark, source_dir)["reported_rates"].filter(
         f"year = {rules.year - 1} AND measure_name IN ('graduation', 'ready_graduate')"
     )
     expected = growth_targets("rate", rules.targets)
+    is_missing = "(amo_target IS NULL OR amo_target_double IS NULL)"
+    is_off = " OR ".join(
+        f"abs({to_tenths(f'delivered_{name} - expected_{name}')}) > 1"
+        for name in ("target", "stretch")
+    )
     return project(
         baselines,
         "measure_name",
@@ -195,8 +200,9 @@ def audit_delivered_targets(
         expected_stretch=expected["amo_target_4"],
         finding=first_match(
             ("rate IS NULL", "'no_rate'"),
-            ("amo_target IS NULL OR amo_target_double IS NULL", "'missing_target'"),
-            ("delivered_target = expected_target AND delivered_stretch = expected_stretch", "'ok'"),
-            otherwise="'off_formula'",
+            (f"{is_missing} AND n_students < {rules.min_n}", "'too_small'"),
+            (is_missing, "'missing_target'"),
+            (is_off, "'off_formula'"),
+            otherwise="'ok'",
         ),
     )

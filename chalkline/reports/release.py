@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.functions.expressions import (
     array_of,
     first_match,
+    lookup,
     only_if,
     row_total,
     rows_of,
@@ -53,6 +54,9 @@ PLACE = (*TABLE, *SCHOOL)
 ROW = (*PLACE, "grade")
 SWAP = ("grade", "other_grade", "subgroups")
 
+# Grades, these two included, are handled as numbers to keep the large aggregates hash-based.
+_MISSING_GRADE, _ALL_GRADES = 100, 101
+
 # The subgroups that are sums, inner one first, and their parts.
 SUBGROUP_SUMS = {
     "bhn": BHN_RACES,
@@ -102,10 +106,15 @@ def _school_rows(base: DataFrame) -> DataFrame:
             (f"subject = '{ENTRANCE_TEST}'", "n_21_and_above"),
             otherwise=row_total("n_prof", "n_adv", "n_on_track", "n_mastered"),
         ),
-        grade=f"IF({IS_OWN_MEASURE}, '12', coalesce(grade, '{MISSING_GRADE}'))",
+        grade=first_match(
+            (IS_OWN_MEASURE, "12"),
+            (f"grade = '{ALL_GRADES}'", str(_ALL_GRADES)),
+            ("try_cast(grade AS INT) BETWEEN 0 AND 99", "try_cast(grade AS INT)"),
+            otherwise=str(_MISSING_GRADE),
+        ),
     )
     wide = aggregate(
-        rows.filter(f"tests > 0 AND grade <> '{ALL_GRADES}'"),
+        rows.filter(f"tests > 0 AND grade <> {_ALL_GRADES}"),
         ROW,
         **{
             f"{count}_{code}": total(only_if(f"subgroup = '{code}'", count))
@@ -128,7 +137,7 @@ def _school_rows(base: DataFrame) -> DataFrame:
 def _release_rows(base: DataFrame, min_n: int) -> DataFrame:
     """The school rows and all their totals, with masks of `present` and `sensitive` subgroups."""
     schools = _school_rows(base)
-    grades = project(schools, "* EXCEPT (grade)", grade=f"explode(array(grade, '{ALL_GRADES}'))")
+    grades = project(schools, "* EXCEPT (grade)", grade=f"explode(array(grade, {_ALL_GRADES}))")
     sums = {name: f"sum({name})" for name in schools.columns if name not in ROW}
     bhn_races, races = (
         row_total(*(f"tests_{race}" for race in group)) for group in (BHN_RACES, RACE_CODES)
@@ -151,13 +160,13 @@ def _grade_pairs(rows: DataFrame) -> DataFrame:
     """The pairs of grades that each place can swap between, and in which subgroups.
 
     A school can move a test to its next grade, or add one, which changes "All Grades". A district
-    or the state can do whatever one of its schools can. Bit i of `possible` stands for entry i of
-    `_SUBGROUP_SWAPS`.
+    or the state can do whatever one of its schools can. `n_able` counts those schools for each
+    entry of `_SUBGROUP_SWAPS`.
     """
     # A window partition holds one row per grade.
-    following = f"OVER (PARTITION BY {', '.join(PLACE)} ORDER BY try_cast(grade AS INT), grade)"
+    following = f"OVER (PARTITION BY {', '.join(PLACE)} ORDER BY grade)"
     neighbours = project(
-        rows.filter(f"school IS NOT NULL AND grade <> '{ALL_GRADES}'"),
+        rows.filter(f"school IS NOT NULL AND grade <> {_ALL_GRADES}"),
         *ROW,
         "present",
         next_grade=f"lead(grade) {following}",
@@ -165,27 +174,33 @@ def _grade_pairs(rows: DataFrame) -> DataFrame:
     )
     others = [
         {"other_grade": "next_grade", "shared": "present & next_present"},
-        {"other_grade": f"'{ALL_GRADES}'", "shared": "present"},
+        {"other_grade": str(_ALL_GRADES), "shared": "present"},
     ]
-    possible = " + ".join(
-        f"IF(shared & {subgroups} = {subgroups}, {1 << i}L, 0L)"
-        for i, subgroups in enumerate(_SUBGROUP_SWAPS)
-    )
+    counts = ", ".join(f"count_if(shared & {swap} = {swap})" for swap in _SUBGROUP_SWAPS)
     in_schools = project(neighbours, *ROW, rows_of(others)).filter("other_grade IS NOT NULL")
     pairs = aggregate(
-        in_school_district_and_state(project(in_schools, "*", possible=possible)),
-        [*ROW, "other_grade"],
-        possible="bit_or(possible)",
+        in_school_district_and_state(in_schools), [*ROW, "other_grade"], n_able=f"array({counts})"
     )
     first = project(rows, *ROW, "sensitive")
     second = project(rows, *PLACE, other_grade="grade", other_sensitive="sensitive")
     return attach(attach(pairs, first, ROW), second, [*PLACE, "other_grade"])
 
 
+def _with_wider_counts(pairs: DataFrame) -> DataFrame:
+    """Add `n_able` of the place's district, as `in_district`, and of the state, as `in_state`."""
+    grades = ("grade", "other_grade")
+    districts = project(
+        pairs.filter("school IS NULL"), *TABLE, "system", *grades, in_district="n_able"
+    )
+    state = project(pairs.filter("system IS NULL"), *TABLE, *grades, in_state="n_able")
+    return attach(attach(pairs, districts, [*TABLE, "system", *grades]), state, [*TABLE, *grades])
+
+
 def _offers(pairs: DataFrame) -> DataFrame:
     """Every swap that a place can take part in, at the `cost` of the harmless cells it would hide.
 
-    Cells for all students or all grades are the most read, and cost more.
+    Cells for all students or all grades are the most read, and cost more. So does a swap that for
+    want of a partner would reach the district's totals, and all the more the state's.
     """
     swaps = project(pairs, "*", f"posexplode({array_of(_SUBGROUP_SWAPS)}) AS (entry, subgroups)")
     first, second = (
@@ -193,10 +208,18 @@ def _offers(pairs: DataFrame) -> DataFrame:
         f" + IF(subgroups & ~{hidden} & {_BITS['all']} = 0, 0, 4))"
         for hidden in ("sensitive", "other_sensitive")
     )
+    reach = first_match(
+        ("school IS NOT NULL AND in_district[entry] > 1", "0"),
+        ("in_state[entry] > in_district[entry]", "2"),
+        otherwise="100",
+    )
     return project(
-        swaps.filter("getbit(possible, entry) = 1"),
-        "* EXCEPT (possible, entry)",
-        cost=f"{first} + IF(other_grade = '{ALL_GRADES}', 3, 1) * {second}",
+        swaps.filter("n_able[entry] > 0"),
+        *PLACE,
+        *SWAP,
+        "sensitive",
+        "other_sensitive",
+        cost=f"{first} + IF(other_grade = {_ALL_GRADES}, 3, 1) * {second} + {reach}",
     )
 
 
@@ -208,12 +231,14 @@ def _cheapest_swaps(offers: DataFrame) -> DataFrame:
     ]
     covering = project(offers, "*", rows_of(sides)).filter("covered <> 0")
     cells = project(covering, "*", cell=f"explode({array_of(_BITS.values())})")
+    # Ties are broken alike everywhere, so that neighbouring places tend to protect each other.
+    cheapest = "((cost * 128L + grade) * 128 + other_grade) * 65536 + subgroups"
     best = aggregate(
         cells.filter("covered & cell <> 0"),
         [*PLACE, "cell_grade", "cell"],
-        swap=f"min(struct(cost, {', '.join(SWAP)}))",
+        **{name: f"min_by({name}, {cheapest})" for name in SWAP},
     )
-    return project(best, *PLACE, *(f"swap.{name}" for name in SWAP)).distinct()
+    return project(best, *PLACE, *SWAP).distinct()
 
 
 def _partners(offers: DataFrame, needed: DataFrame) -> DataFrame:
@@ -223,7 +248,8 @@ def _partners(offers: DataFrame, needed: DataFrame) -> DataFrame:
     district gets another district, with one of its schools, or failing that the state.
     """
     marked = attach(offers, project(needed, "*", is_needed="true"), [*PLACE, *SWAP])
-    is_spare = "is_needed IS NULL AND school IS NOT NULL"
+    cheapest = "shiftleft(bigint(cost), 48) + shiftrightunsigned(xxhash64(school), 16)"
+    cheapest_spare = only_if("is_needed IS NULL AND school IS NOT NULL", cheapest)
     districts = settle(
         aggregate(
             marked,
@@ -231,14 +257,15 @@ def _partners(offers: DataFrame, needed: DataFrame) -> DataFrame:
             n_schools="count_if(is_needed AND school IS NOT NULL)",
             n_own="count_if(is_needed AND school IS NULL)",
             own_cost=total(only_if("school IS NULL", "cost")),
-            spare=f"min({only_if(is_spare, 'struct(cost, school)')})",
+            spare=f"min_by(school, {cheapest_spare})",
+            spare_cost=f"min_by(cost, {cheapest_spare})",
         )
     )
     lone_in_district = districts.filter("system IS NOT NULL AND n_schools + n_own = 1")
 
     is_masked = "(n_own = 1 OR (n_schools = 1 AND spare IS NULL))"
-    donor = """struct(system IS NULL, own_cost + IF(n_schools = 0, spare.cost, 0), system,
-        IF(n_schools = 0, spare.school, NULL) AS school)"""
+    donor = """struct(system IS NULL, own_cost + IF(n_schools = 0, spare_cost, 0), system,
+        IF(n_schools = 0, spare, NULL) AS school)"""
     lone_in_state = aggregate(
         districts,
         [*TABLE, *SWAP],
@@ -246,7 +273,7 @@ def _partners(offers: DataFrame, needed: DataFrame) -> DataFrame:
         donor=f"min({only_if(f'NOT {is_masked}', donor)})",
     ).filter("n_masked = 1")
     donor_places = "explode(array(donor.school, NULL))"
-    return project(lone_in_district, *TABLE, *SWAP, "system", "spare.school").unionByName(
+    return project(lone_in_district, *TABLE, *SWAP, "system", school="spare").unionByName(
         project(lone_in_state, *TABLE, *SWAP, "donor.system", school=donor_places)
     )
 
@@ -258,7 +285,7 @@ def plan_release(base: DataFrame, min_n: int) -> DataFrame:
     release adds up even where delivered subtotals do not. Cells without tests are left out.
     """
     rows = settle(_release_rows(base, min_n))
-    offers = _offers(settle(_grade_pairs(rows)).repartition(*PLACE))
+    offers = _offers(_with_wider_counts(settle(_grade_pairs(rows))).repartition(*PLACE))
     needed = settle(_cheapest_swaps(offers))
     swaps = stack([needed, _partners(offers, needed)])
     hidden = aggregate(
@@ -278,7 +305,9 @@ def plan_release(base: DataFrame, min_n: int) -> DataFrame:
         }
         for code, name in STANDARD_NAMES.items()
     )
-    return project(attach(rows, hidden, ROW), "scope", *ROW, cells).filter("valid_tests > 0")
+    labels = {_MISSING_GRADE: MISSING_GRADE, _ALL_GRADES: ALL_GRADES}
+    labeled = update(attach(rows, hidden, ROW), grade=lookup("grade", labels, "string(grade)"))
+    return project(labeled, "scope", *ROW, cells).filter("valid_tests > 0")
 
 
 def public_release_suppression(spark: SparkSession, source_dir: str, min_n: int = 10) -> DataFrame:

@@ -70,6 +70,11 @@ def column_types(schema: str) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in StructType.fromDDL(schema)}
 
 
+def schema_of(frame: DataFrame) -> str:
+    """The DDL schema of a DataFrame."""
+    return ", ".join(f"{name} {kind}" for name, kind in frame.dtypes)
+
+
 def conform(frame: DataFrame, schema: str, name: str) -> DataFrame:
     """Select the columns of `schema`, in order; raise `SchemaMismatch` rather than cast one."""
     declared, actual = column_types(schema), dict(frame.dtypes)

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.operators.frames import aggregate, project
 from chalkline.rules import PREVIEW, AttendanceRules
+from chalkline.sources.schemas import schema_of
 from chalkline.storage.merging import MergingTable
+from chalkline.storage.tables import StoredTable
 from chalkline.streaming.job import StreamJob
 from chalkline.students import attendance
-from chalkline.students.demographics import with_status_flags
+from chalkline.students.demographics import flagged_students, with_status_flags
 from chalkline.vocabulary import SCHOOL_SUBGROUP
 
 _SCHEMA = """
@@ -19,8 +21,8 @@ class ChronicAbsence(StreamJob):
     """Follows an `attendance_spans` feed; the result equals the batch rates over all rows so far.
 
     Only the students in a batch are judged again: what they added to their school's counts before
-    is withdrawn, and what they add now is put in its place. This requires that `calendars`,
-    `demographics` and `rules` stay the same for as long as `state_dir` is used.
+    is withdrawn, and what they add now is put in its place. Both must be judged alike, so the job
+    keeps the calendars and status flags of its first start, and `rules` must not change.
     """
 
     def __init__(
@@ -32,8 +34,8 @@ class ChronicAbsence(StreamJob):
         rules: AttendanceRules = PREVIEW.attendance,
     ) -> None:
         super().__init__(state_dir)
-        self._calendars = calendars
-        self._demographics = demographics
+        self._calendars = _as_first_seen(calendars, f"{state_dir}/calendars")
+        self._flagged = _as_first_seen(flagged_students(demographics), f"{state_dir}/flags")
         self._rules = rules
         self._spans = MergingTable(
             spark,
@@ -48,7 +50,7 @@ class ChronicAbsence(StreamJob):
 
     def store(self, rows: DataFrame, batch: str) -> None:
         self._spans.upsert_and_revise(
-            attendance.summarize_spans(rows),
+            attendance.distinct_versions(rows),
             batch,
             attendance.ENROLMENT,
             lambda stored, incoming: self._rates.upsert(self._changes(stored, incoming), batch),
@@ -64,12 +66,17 @@ class ChronicAbsence(StreamJob):
         )
         spans = attendance.merge_spans(signed, within=["sign"])
         enrolments = attendance.judge_enrolments(spans, self._calendars, self._rules, ["sign"])
-        students = attendance.counted_students(with_status_flags(enrolments, self._demographics))
+        students = attendance.counted_students(with_status_flags(enrolments, self._flagged))
         return _add_counts(
             project(students, "*", n_students="sign", n_chronically_absent="IF(chronic, sign, 0)")
         )
 
 
+def _as_first_seen(rows: DataFrame, path: str) -> DataFrame:
+    table = StoredTable(rows.sparkSession, path, schema_of(rows))
+    return table.read() if table.locations() else table.replace(rows)
+
+
 def _add_counts(counts: DataFrame) -> DataFrame:
     sums = aggregate(
         counts,

@@ -14,7 +14,7 @@ from chalkline.operators.frames import aggregate, project
 from chalkline.operators.subgroups import STUDENT_MEMBERSHIP, fan_out
 from chalkline.rules import PREVIEW, AttendanceRules, PreviewRules
 from chalkline.sources.tables import Sources
-from chalkline.students.demographics import with_status_flags
+from chalkline.students.demographics import flagged_students, with_status_flags
 from chalkline.vocabulary import (
     ENROLMENT_GRADES,
     HIGH_SCHOOL_GRADES,
@@ -64,11 +64,13 @@ def graded_rows(attendance: DataFrame) -> DataFrame:
 
 
 def summarize_spans(attendance: DataFrame) -> DataFrame:
-    """One summary (`SPAN_SUMMARY_SCHEMA`) per span of the delivered rows.
+    """One summary (`SPAN_SUMMARY_SCHEMA`) per span of the delivered rows."""
+    return merge_spans(distinct_versions(attendance))
 
-    Rows that say the same are folded first, on the map side, however often a span was resent.
-    """
-    distinct_versions = aggregate(
+
+def distinct_versions(attendance: DataFrame) -> DataFrame:
+    """One summary per span and set of reported values; copies are folded on the map side."""
+    return aggregate(
         graded_rows(attendance),
         [*SPAN, *_REPORTED],
         received_at="min(received_at)",
@@ -79,7 +81,6 @@ def summarize_spans(attendance: DataFrame) -> DataFrame:
         first_received_at="min(received_at)",
         last_received_at="max(received_at)",
     )
-    return merge_spans(distinct_versions)
 
 
 def merge_spans(summaries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -180,7 +181,8 @@ def read_enrolments(sources: Sources, rules: AttendanceRules) -> DataFrame:
 
 def read_students(sources: Sources, rules: AttendanceRules) -> DataFrame:
     """`read_enrolments` with each student's status flags."""
-    return with_status_flags(read_enrolments(sources, rules), sources["student_demographics"])
+    flagged = flagged_students(sources["student_demographics"])
+    return with_status_flags(read_enrolments(sources, rules), flagged)
 
 
 def counted_students(students: DataFrame) -> DataFrame:

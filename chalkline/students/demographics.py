@@ -28,9 +28,13 @@ def status_flags(demographics: DataFrame) -> DataFrame:
     return aggregate(demographics, ["student_key"], **flags)
 
 
-def with_status_flags(rows: DataFrame, demographics: DataFrame) -> DataFrame:
-    """Add the three flags to rows with a `student_key`; they are false for unknown students."""
-    flagged = status_flags(demographics.filter(" OR ".join(_HAS_STATUS.values())))
+def flagged_students(demographics: DataFrame) -> DataFrame:
+    """The `status_flags` of the students who have any status, which is all that a join needs."""
+    return status_flags(demographics.filter(" OR ".join(_HAS_STATUS.values())))
+
+
+def with_status_flags(rows: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Add the three flags to rows with a `student_key`; false for students not in `flagged`."""
     return attach(rows, per_student(flagged), ["student_key"]).fillna(False, list(STATUS_COLUMNS))
 
 

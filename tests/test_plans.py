@@ -79,6 +79,6 @@ def test_a_hot_student_id_is_split_over_tasks(spark, configure):
     enrolments = project(spark.range(60_000), school="id", student_key="IF(id % 3 = 0, 0, id)")
     flags = dict.fromkeys(DEMOGRAPHIC_FLAGS, "'Y'")
     extract = project(spark.range(60_000), student_key="id", **flags)
-    joined = demographics.with_status_flags(enrolments, extract)
+    joined = demographics.with_status_flags(enrolments, demographics.flagged_students(extract))
     assert len(joined.toArrow()) == 60_000
     assert "skew=true" in physical_plan(joined)

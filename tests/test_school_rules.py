@@ -10,10 +10,11 @@ from chalkline.plans.modeling import absenteeism, schools
 from chalkline.plans.modeling import achievement as modeling_achievement
 from chalkline.plans.modeling import grades as modeling_grades
 from chalkline.plans.preview import achievement, grades, growth, participation, reported, success
+from chalkline.reports.audits import audit_delivered_targets
 from chalkline.rules import MODELING, PREVIEW
 from chalkline.storage.outputs import typed
 from chalkline.vocabulary import SCHOOL, STANDARD_NAMES
-from tests.support import frame, keyed, rows, source
+from tests.support import frame, keyed, rows, source, write_source
 
 
 def test_early_course_takers_can_lift_their_core_subject_over_the_minimum(spark):
@@ -210,3 +211,21 @@ def test_the_order_of_the_modeling_final_rules(spark, legacy, expected):
         rules=replace(MODELING, legacy_bottom_five_last=legacy),
     )
     assert list(keyed(final, "school", "final_grade", "targeted_support").values()) == expected
+
+
+def test_a_delivered_target_may_be_off_by_a_tenth(spark, tmp_path):
+    findings = {
+        (50, 21.25): "ok",
+        (50, 21.4): "ok",
+        (50, 21.5): "off_formula",
+        (50, None): "missing_target",
+        (29, None): "too_small",
+    }
+    baseline = dict(measure_name="graduation", year=2016, rate=16.0, amo_target_double=26.5)
+    reports = [
+        dict(baseline, school=school, n_students=n, amo_target=target)
+        for school, (n, target) in enumerate(findings)
+    ]
+    write_source(tmp_path / "reported_rates.parquet", "reported_rates", reports)
+    audit = audit_delivered_targets(spark, str(tmp_path))
+    assert keyed(audit, "school", "finding") == dict(enumerate(findings.values()))
