@@ -40,9 +40,7 @@ def load_school_base(
 def _read_layout(spark: SparkSession, layout: str, folder: str) -> DataFrame:
     types = column_types(SCHEMAS["school_base"])
     schema = ", ".join(f"{name} {types[name]}" for name in LAYOUTS[layout])
-    # Only names, which are free text, can hold a line break.
-    has_names = set(NAMES) <= set(LAYOUTS[layout])
-    rows = read_delimited(spark, folder, schema, multiline=has_names, extra_columns=False)
+    rows = read_delimited(spark, folder, schema, extra_columns=False)
     lacking = {name: kind for name, kind in types.items() if name not in LAYOUTS[layout]}
     return project(rows, "*", **{name: f"CAST(NULL AS {kind})" for name, kind in lacking.items()})
 

@@ -3,9 +3,8 @@
 import hashlib
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial, wraps
-from threading import Lock
 from typing import Self
 
 from pyspark import inheritable_thread_target
@@ -57,8 +56,7 @@ class Run:
         self._folder = folder
         self._publish = publish
         self._run_id: str | None = None
-        self._results: dict[str, DataFrame] = {}
-        self._locks: dict[str, Lock] = {}
+        self._results: dict[str, Future[DataFrame]] = {}
         self._lenders: dict[str, Run] = {}
 
     def under(
@@ -89,9 +87,9 @@ class Run:
         A run is identified by its source files and rules. Outputs that the same run has finished
         before are kept; anything half-written, or left by a different run, is written anew.
         """
-        self._publish = self.OUTPUTS
-        self._run_id = self._check_sources()
-        side_by_side(self.sources.spark, *(partial(self.result_of, each) for each in self.OUTPUTS))
+        run = type(self)(self.sources, self.rules, self._folder, self.OUTPUTS)
+        run._run_id = self._check_sources()
+        side_by_side(self.sources.spark, *(partial(run.result_of, each) for each in self.OUTPUTS))
         return _count_outputs(self._folder, self.OUTPUTS)
 
     def _step_of(self, output: Output) -> str:
@@ -117,17 +115,20 @@ class Run:
 
 
 def step(build: Callable[[Run], DataFrame]) -> property:
-    """Declare a result of a `Run` that is built once, even if several threads ask for it."""
+    """Declare a result of a `Run` that is built, or fails, once for all who ask for it."""
     name = build.__name__
 
     @wraps(build)
     def result(run: Run) -> DataFrame:
         if name in run._lenders:
             return getattr(run._lenders[name], name)
-        with run._locks.setdefault(name, Lock()):
-            if name not in run._results:
-                run._results[name] = build(run)
-            return run._results[name]
+        attempt = Future()
+        if run._results.setdefault(name, attempt) is attempt:
+            try:
+                attempt.set_result(build(run))
+            except BaseException as failure:
+                attempt.set_exception(failure)
+        return run._results[name].result()
 
     return property(result)
 

@@ -95,6 +95,8 @@ class ProficiencyRules:
     # Expected exits per record, in tenths, for 0, 1, 2, ... years in services. The last entry also
     # serves for any longer or unknown time.
     exit_weight_tenths: tuple[int, ...] = (2, 4, 6, 8, 10, 12)
+    # Whether a record that lacks a score, and so cannot exit, still adds its weight.
+    weigh_incomplete: bool = True
 
 
 @dataclass(frozen=True, kw_only=True)

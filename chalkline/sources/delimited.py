@@ -8,6 +8,9 @@ from chalkline.sources.schemas import SchemaMismatch, column_types
 
 UNPARSED_LINE = "unparsed_line"
 
+# Columns that can hold a line break. A file with one of them cannot be split over tasks.
+_FREE_TEXT = ("system_name", "district_name", "school_name", "timeinlepellinus")
+
 
 def normalize_header(name: str) -> str:
     """Lower case, with underscores for spaces and punctuation: "ISP DAYS" becomes "isp_days"."""
@@ -20,7 +23,6 @@ def read_delimited(
     schema: str,
     *,
     separator: str = ",",
-    multiline: bool = False,
     extra_columns: bool = True,
     keep_unparsed: bool = False,
 ) -> DataFrame:
@@ -31,11 +33,12 @@ def read_delimited(
     header differs from the others fails the job that reads it. Empty fields are null and white
     space is kept.
 
-    `multiline` allows line breaks inside quotes, at the price of one task per file. A line that
-    does not parse fails the job, or with `keep_unparsed` is kept in the column `unparsed_line`.
+    A line that does not parse fails the job, or with `keep_unparsed` is kept in the column
+    `unparsed_line`.
     """
-    options = {"header": True, "sep": separator, "escape": '"', "multiLine": multiline}
     declared = column_types(schema)
+    multiline = any(name in declared for name in _FREE_TEXT)
+    options = {"header": True, "sep": separator, "escape": '"', "multiLine": multiline}
     delivered = spark.read.options(**options).csv(paths).columns
     names = [normalize_header(name) for name in delivered]
     _check_header(names, list(declared), extra_columns, paths)

@@ -10,15 +10,25 @@ from chalkline.storage.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_folders: WeakKeyDictionary[SparkSession, Folder] = WeakKeyDictionary()
+# The scratch folders that each session has used, by the checkpoint folder that it named then.
+_folders: WeakKeyDictionary[SparkSession, dict[str | None, Folder]] = WeakKeyDictionary()
 
 
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh path that every executor can reach, below the folder in `spark.checkpoint.dir`.
+def shared_root(spark: SparkSession) -> str | None:
+    """The checkpoint folder that the session names. Only a local session may go without one."""
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return root
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
-    """
-    return _scratch_folder(spark).claim(f"{purpose}-{uuid4().hex}")
+
+def scratch_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh path below `shared_root`, or for lack of one in a temporary folder."""
+    root, folders = shared_root(spark), _folders.setdefault(spark, {})
+    if root not in folders:
+        path = f"{root.rstrip('/')}/chalkline" if root else tempfile.mkdtemp(prefix="chalkline-")
+        folders.setdefault(root, Folder(spark, path))
+    return folders[root].claim(f"{purpose}-{uuid4().hex}")
 
 
 def output_or_scratch(spark: SparkSession, output_dir: str) -> str:
@@ -28,24 +38,8 @@ def output_or_scratch(spark: SparkSession, output_dir: str) -> str:
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove what `scratch_dir` handed out in this session, and with it any result kept there."""
-    if spark in _folders:
-        _folders[spark].discard_own()
-
-
-def _scratch_folder(spark: SparkSession) -> Folder:
-    if spark not in _folders:
-        _folders.setdefault(spark, Folder(spark, f"{shared_root(spark)}/chalkline"))
-    return _folders[spark]
-
-
-def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; if a local session has none, a new temporary one."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return tempfile.mkdtemp(prefix="chalkline-")
+    for folder in _folders.get(spark, {}).values():
+        folder.discard_own()
 
 
 def settle(frame: DataFrame) -> DataFrame:

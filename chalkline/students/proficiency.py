@@ -115,8 +115,8 @@ def current_records(
 def subgroup_counts(records: DataFrame, rules: ModelingRules) -> DataFrame:
     """Count exits and growth results of `current_records` per school and subgroup.
 
-    Everyone tested is an English learner. The exit denominator weighs all records, valid or not, by
-    time in services, so that newcomers are not expected to exit.
+    Everyone tested is an English learner. The exit denominator weighs the records by time in
+    services, so that newcomers are not expected to exit.
     """
     names = dict(SHORT_NAMES)
     if rules.legacy_hispanic_label:
@@ -129,6 +129,8 @@ def subgroup_counts(records: DataFrame, rules: ModelingRules) -> DataFrame:
     }
     *early, later = rules.proficiency.exit_weight_tenths
     weight = lookup("time_in_esl", dict(enumerate(early)), str(later))
+    if not rules.proficiency.weigh_incomplete:
+        weight = f"IF({HAS_BOTH_SCORES}, {weight}, 0)"
     return aggregate(
         fan_out(records, ((names[code], condition) for code, condition in membership.items())),
         SCHOOL_SUBGROUP,

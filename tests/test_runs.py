@@ -15,7 +15,9 @@ from chalkline.plans.preview import grades
 from chalkline.plans.preview import outputs as preview_outputs
 from chalkline.plans.preview.jobs import preview_full_run, preview_growth_grades
 from chalkline.plans.preview.plan import PreviewRun
+from chalkline.plans.run import Run, step
 from chalkline.reports.outcomes import district_files, publish_district_files
+from chalkline.reports.sensitivity import modeling_legacy_final_grades
 from chalkline.reports.snapshots import COMPARED, accountability_snapshot_diff
 from chalkline.rules import MODELING, PREVIEW, Scale
 from chalkline.sources.schemas import SCHEMAS, SchemaMismatch
@@ -140,6 +142,20 @@ def test_a_job_reads_csv_sources_and_writes_its_side_output(spark, tiny_dir, tmp
     assert_same(composites, stated(tiny_dir, "preview_hs_growth_composites"))
 
 
+def test_a_failing_step_is_tried_once_for_all_who_wait_for_it(spark, tiny_dir):
+    attempts = []
+
+    class FailingRun(Run):
+        @step
+        def broken(self):
+            attempts.append(1)
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        FailingRun(Sources(spark, tiny_dir), PREVIEW).prepare("broken", "broken", "broken")
+    assert attempts == [1]
+
+
 def test_a_variant_shares_only_what_its_rules_leave_alone(spark, tiny_dir):
     standard = ModelingRun(Sources(spark, tiny_dir), MODELING)
     reweighted = standard.under(replace(MODELING, all_students_pct=50))
@@ -148,6 +164,17 @@ def test_a_variant_shares_only_what_its_rules_leave_alone(spark, tiny_dir):
     assert rows(stricter.absenteeism_indicator) != rows(standard.absenteeism_indicator)
 
 
+def test_the_legacy_run_publishes_its_mislabeled_indicator(spark, tiny_dir, tmp_path):
+    modeling_legacy_final_grades(spark, tiny_dir, str(tmp_path))
+    legacy = OutputFolder(spark, f"{tmp_path}/legacy").table(modeling_outputs.ELPA_INDICATOR).read()
+    then, now = (
+        table.to_pandas().groupby("subgroup").valid_tests.sum()
+        for table in (legacy.toArrow(), stated(tiny_dir, "modeling_elpa_indicator"))
+    )
+    assert "Hispanic" not in then
+    assert then["Black"] == now["Black"] + now["Hispanic"]
+
+
 def test_each_district_gets_one_sorted_file_of_its_own_schools(spark, small_dir, tmp_path):
     published = rows(publish_district_files(spark, small_dir, str(tmp_path)), *SCHOOL)
     files = csv_files(district_files(spark, str(tmp_path)))

@@ -151,7 +151,7 @@ def session_without_shared_folder(master):
 
 
 def test_only_a_local_session_may_go_without_a_shared_folder():
-    assert Path(shared_root(session_without_shared_folder("local[2]"))).is_dir()
+    assert shared_root(session_without_shared_folder("local[2]")) is None
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
             shared_root(session_without_shared_folder(master))

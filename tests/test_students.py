@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from chalkline.operators.frames import stack
-from chalkline.rules import MODELING, PREVIEW
+from chalkline.rules import MODELING, PREVIEW, ProficiencyRules
 from chalkline.students import attendance, bands, demographics, proficiency
 from tests.support import assert_same, in_order, keyed, later, rows, source
 
@@ -191,6 +191,10 @@ def test_exit_and_growth_counts(spark):
     assert "Hispanic" not in mislabeled
     assert mislabeled["Black"] == (2, 2, 0.4, 2)
 
+    complete_only = replace(MODELING, proficiency=ProficiencyRules(weigh_incomplete=False))
+    weights = keyed(proficiency.subgroup_counts(records, complete_only), "subgroup", "exit_denom")
+    assert weights["All Students"] == 1.2
+
 
 def test_bands_are_matched_across_schools_by_best_sitting(spark):
     results = [
