@@ -16,8 +16,9 @@ class RepeatedKey(ValueError):
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a lookup `table` on `keys`, a null key matching a null key.
 
-    Null-safe keys also give a freshly aggregated `table` a shuffle of its own. Adaptive execution
-    needs that to split a hot key of `rows` over many tasks when the table is too big to broadcast.
+    Use this wherever `rows` can have a hot key. Null-safe keys give the join shuffles that it
+    shares with no aggregate before or after it, and only then does adaptive execution split the key
+    over many tasks when `table` is too big to broadcast.
     """
     aliases = {key: f"_looked_up_{key}" for key in keys}
     matches = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())

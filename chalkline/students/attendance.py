@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.functions.expressions import one_of, only_if, total, value_where
 from chalkline.functions.rates import percent
 from chalkline.operators.frames import aggregate, project
+from chalkline.operators.joins import attach
 from chalkline.operators.subgroups import STUDENT_MEMBERSHIP, fan_out
 from chalkline.rules import PREVIEW, AttendanceRules, PreviewRules
 from chalkline.sources.tables import Sources
@@ -158,7 +159,7 @@ def judge_enrolments(
     """
     enrolments = collapse_enrolments(spans.filter(IS_USABLE), within)
     return project(
-        enrolments.join(school_years(calendars), list(SCHOOL)),
+        attach(enrolments, school_years(calendars), SCHOOL, "inner"),
         *within,
         *SCHOOL,
         "student_key",

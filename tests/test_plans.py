@@ -7,8 +7,10 @@ import pytest
 from chalkline.operators.frames import project
 from chalkline.operators.ranking import with_percentiles
 from chalkline.plans.preview.jobs import preview_hs_target_grades
+from chalkline.rules import PREVIEW
 from chalkline.sources.schemas import DEMOGRAPHIC_FLAGS
 from chalkline.students import attendance, bands, demographics, proficiency
+from chalkline.vocabulary import SCHOOL
 from tests.support import physical_plan
 
 STUDENT_JOBS = (
@@ -17,19 +19,28 @@ STUDENT_JOBS = (
     bands.student_band_moves,
 )
 
+# Spark's defaults, with the size limits scaled down to the test's data.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
+}
+
 
 @pytest.fixture
 def configure(spark):
-    changed = []
+    before = {}
 
     def set_all(settings):
-        changed.extend(settings)
         for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
             spark.conf.set(name, value)
 
     yield set_all
-    for name in changed:
-        spark.conf.unset(name)
+    set_all(before)
 
 
 @pytest.mark.parametrize("job", STUDENT_JOBS)
@@ -68,14 +79,29 @@ def test_percentiles_sort_only_the_histogram(spark):
     assert plan.count("Window ") == 1
 
 
-def test_a_hot_student_id_is_split_over_tasks(spark, configure):
-    configure(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
-        }
+def test_a_hot_school_is_split_even_if_it_is_grouped_next(spark, configure):
+    configure(AS_IF_LARGE)
+    spans = project(
+        spark.range(60_000),
+        student_key="id",
+        district_no="1L",
+        school_no="IF(id % 3 = 0, 0, id % 1000)",
+        grade="'K'",
+        ethnic_origin="'W'",
+        **dict.fromkeys(("instructional_program_num", "isp_days", "cnt_total"), "1"),
+        **dict.fromkeys(("begin_date", "end_date", "received_at"), "DATE '2016-01-04'"),
+    )
+    calendars = project(spark.range(1000), district_no="1L", school_no="id", instructional_days="1")
+    students = attendance.judge_enrolments(
+        attendance.summarize_spans(spans), calendars, PREVIEW.attendance
     )
+    rates = attendance.absence_rates(students, SCHOOL)
+    assert len(rates.toArrow()) == 1000
+    assert "skew=true" in physical_plan(rates)
+
+
+def test_a_hot_student_id_is_split_over_tasks(spark, configure):
+    configure(AS_IF_LARGE)
     enrolments = project(spark.range(60_000), school="id", student_key="IF(id % 3 = 0, 0, id)")
     flags = dict.fromkeys(DEMOGRAPHIC_FLAGS, "'Y'")
     extract = project(spark.range(60_000), student_key="id", **flags)
