@@ -9,7 +9,7 @@ from chalkline.rules import PREVIEW, PreviewRules
 from chalkline.sources.tables import Sources
 from chalkline.storage.merging import MergingTable, RevisedTable
 from chalkline.storage.scratch import output_or_scratch
-from chalkline.vocabulary import SCHOOL_SUBGROUP
+from chalkline.vocabulary import CELL, SCHOOL_SUBGROUP, SUMMED_COUNTS
 
 RATE_KEY = ("year", *SCHOOL_SUBGROUP)
 
@@ -51,7 +51,7 @@ class SuccessRateStore:
 
 
 def _add_cells(cells: DataFrame) -> DataFrame:
-    return aggregate(cells, success.CELL, **success.SUMMED_COUNTS)
+    return aggregate(cells, CELL, **SUMMED_COUNTS)
 
 
 def rate_changes(before: DataFrame, after: DataFrame) -> DataFrame:

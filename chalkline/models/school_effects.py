@@ -16,13 +16,12 @@ from chalkline.operators.joins import attach, per_student
 from chalkline.sources.tables import Sources
 from chalkline.storage.scratch import settle
 from chalkline.students.bands import BAND_COLUMNS
-from chalkline.vocabulary import SCHOOL
+from chalkline.vocabulary import SCHOOL, STUDENT_AT_SCHOOL
 
 STUDENT_PENALTY = 1
 SCHOOL_PENALTY = 30
 
 _BANDS = tuple(BAND_COLUMNS.values())
-_STAY = ("student_key", *SCHOOL)
 
 
 def _node(first: str, second: str, is_student: bool = False) -> str:
@@ -54,12 +53,13 @@ def school_effects(bands: DataFrame, tolerance: float = 1e-8, max_steps: int = 2
 
 def _stays(bands: DataFrame) -> DataFrame:
     """Per student and school, the best results and their summed deviation from the yearly mean."""
-    best = aggregate(bands, [*_STAY, "year"], **{band: f"max({band})" for band in _BANDS})
+    greatest = {band: f"max({band})" for band in _BANDS}
+    best = aggregate(bands, [*STUDENT_AT_SCHOOL, "year"], **greatest)
     means = aggregate(best, ["year"], **{f"mean_{band}": f"avg({band})" for band in _BANDS})
     # The means are one row per school year.
     return aggregate(
         best.join(means.hint("broadcast"), "year"),
-        _STAY,
+        STUDENT_AT_SCHOOL,
         n_results=row_total(*(f"count({band})" for band in _BANDS)),
         band_sum=row_total(*(f"sum({band})" for band in _BANDS)),
         deviation=row_total(*(f"sum({band} - mean_{band})" for band in _BANDS)),

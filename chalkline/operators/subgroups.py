@@ -14,6 +14,7 @@ from chalkline.vocabulary import (
     STANDARD_NAMES,
     SUPER_SUBGROUP,
     UNDERSERVED,
+    names_by_label,
 )
 
 _IS_BHN = one_of("race", (RACE_CODES[code] for code in BHN_RACES))

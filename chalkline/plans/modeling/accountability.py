@@ -11,20 +11,22 @@ from chalkline.operators.suppression import suppress
 from chalkline.rules import ModelingRules
 from chalkline.vocabulary import (
     ALL_GRADES,
+    CELL,
     CORE_SUBJECTS,
     ENTRANCE_TEST,
     GRADUATION,
     IS_ALL_STUDENTS,
+    IS_OWN_MEASURE,
     MISSING_GRADE,
     NAMES,
     SCHOOL,
     SCHOOL_SUBGROUP,
     SHORT_NAMES,
-    SUCCESS_RATE,
+    SUMMED_COUNTS,
     names_by_label,
 )
 
-CELL = ("year", *SCHOOL, "subject", "subgroup")
+SUCCESS_RATE = "Success Rate"
 MULTI_YEAR = "3 Year"
 K8_GRADES = tuple(str(grade) for grade in range(9))
 
@@ -32,9 +34,6 @@ K8_GRADES = tuple(str(grade) for grade in range(9))
 COURSE_LABELS = {"Math": "HS Math", "ELA": "HS English", "Science": "HS Science"}
 
 IS_SUCCESS_RATE = f"subject = '{SUCCESS_RATE}'"
-IS_OWN_MEASURE = one_of("subject", (GRADUATION, ENTRANCE_TEST))
-
-_SUMMED_COUNTS = {"valid_tests": "sum(valid_tests)", "n_success": "sum(n_success)"}
 
 
 def subject_counts(base: DataFrame, directory: DataFrame, rules: ModelingRules) -> DataFrame:
@@ -64,14 +63,14 @@ def subject_counts(base: DataFrame, directory: DataFrame, rules: ModelingRules)
             otherwise=core,
         ),
     )
-    cells = aggregate(counts, [*CELL, *NAMES], **_SUMMED_COUNTS)
+    cells = aggregate(counts, [*CELL, *NAMES], **SUMMED_COUNTS)
     matched = cells.join(directory, [*SCHOOL, *NAMES])
     labels = {course: COURSE_LABELS.get(of, course) for course, of in rules.core_by_course.items()}
     return project(
         suppress(matched, rules.min_n, "valid_tests", "n_success"),
         *CELL,
         f"{lookup('subject', labels, 'subject')} AS subject_label",
-        *_SUMMED_COUNTS,
+        *SUMMED_COUNTS,
     )
 
 
@@ -98,11 +97,11 @@ def success_rates(
     contributions = project(
         parts,
         *SCHOOL_SUBGROUP,
-        *_SUMMED_COUNTS,
+        *SUMMED_COUNTS,
         subject=f"IF({IS_OWN_MEASURE}, subject, '{SUCCESS_RATE}')",
         year=f"explode({periods})",
     )
-    totals = aggregate(contributions, CELL, **_SUMMED_COUNTS)
+    totals = aggregate(contributions, CELL, **SUMMED_COUNTS)
     return project(totals, "*", pct_prof_adv=percent("n_success", "valid_tests"))
 
 

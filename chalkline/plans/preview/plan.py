@@ -118,7 +118,8 @@ class PreviewRun(Run):
 
     @step
     def targeted_support(self) -> DataFrame:
-        return grades.support_flags(*self.prepare("subgroup_averages", "bottom_five"), self.rules)
+        averages, bottom_five = self.prepare("subgroup_averages", "bottom_five")
+        return settle(grades.support_flags(averages, bottom_five, self.rules))
 
     @step
     def school_evidence(self) -> DataFrame:

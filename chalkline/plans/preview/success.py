@@ -13,21 +13,20 @@ from chalkline.operators.subgroups import keep_subgroups
 from chalkline.operators.suppression import suppress
 from chalkline.rules import PreviewRules
 from chalkline.vocabulary import (
+    CELL,
     CORE_SUBJECTS,
     IS_ALL_STUDENTS,
     POOLS,
     SCHOOL,
     SCHOOL_SUBGROUP,
     STANDARD_NAMES,
+    SUMMED_COUNTS,
     names_by_label,
 )
 
 TESTED_GRADES = tuple(str(grade) for grade in range(3, 13))
 K8_TESTED_GRADES = tuple(str(grade) for grade in range(3, 9))
 
-CELL = ("year", *SCHOOL, "subject", "subgroup")
-SUMMED_COUNTS = {"valid_tests": "sum(valid_tests)", "n_success": "sum(n_success)"}
-
 
 def tested_rows(base: DataFrame, rules: PreviewRules) -> DataFrame:
     """The rows of tested grades, subtotals excluded, in core and end-of-course subjects."""

@@ -18,7 +18,15 @@ from chalkline.rules import MODELING, PREVIEW, ModelingRules, PreviewRules
 from chalkline.sources.tables import Sources
 from chalkline.storage.scratch import settle
 from chalkline.students import attendance
-from chalkline.vocabulary import ALL_GRADES, NAMES, SCHOOL, STANDARD_NAMES, names_by_label
+from chalkline.vocabulary import (
+    ALL_GRADES,
+    CELL,
+    NAMES,
+    SCHOOL,
+    STANDARD_NAMES,
+    STUDENT_AT_SCHOOL,
+    names_by_label,
+)
 
 # What each source calls the district and the school number.
 SCHOOL_COLUMNS = {
@@ -91,7 +99,6 @@ def audit_test_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     `amount` is the number of offending rows, or for a subtotal the tests that it falls short by.
     """
     base = Sources(spark, source_dir)["school_base"]
-    cell = ["year", *SCHOOL, "subject", "subgroup"]
     successes = row_total("n_prof", "n_adv", "n_on_track", "n_mastered")
     is_subtotal = f"grade <=> '{ALL_GRADES}'"
     amounts = {
@@ -104,9 +111,9 @@ def audit_test_counts(spark: SparkSession, source_dir: str) -> DataFrame:
             total(f"IF({is_subtotal}, -copies, copies) * valid_tests"),
         ),
     }
-    cells = aggregate(aggregate(base, base.columns, copies="count(*)"), cell, **amounts)
+    cells = aggregate(aggregate(base, base.columns, copies="count(*)"), CELL, **amounts)
     findings = rows_of({"rule": literal(rule), "amount": rule} for rule in amounts)
-    return project(cells, *cell, findings).filter("amount <> 0")
+    return project(cells, *CELL, findings).filter("amount <> 0")
 
 
 def audit_attendance_funnel(
@@ -149,7 +156,7 @@ def audit_double_enrolment(
     stays = settle(
         aggregate(
             enrolments,
-            ["student_key", *SCHOOL],
+            STUDENT_AT_SCHOOL,
             days="sum(isp_days)",
             school_year="max(instructional_days)",
             n_counted="count_if(half_year)",

@@ -12,7 +12,7 @@ from chalkline.plans.preview import success
 from chalkline.rules import MODELING, PREVIEW, ModelingRules, PreviewRules
 from chalkline.sources.tables import Sources
 from chalkline.students import attendance, proficiency
-from chalkline.vocabulary import IS_ALL_STUDENTS, STANDARD_NAMES, UNDERSERVED
+from chalkline.vocabulary import IS_ALL_STUDENTS, STANDARD_NAMES, SUMMED_COUNTS, UNDERSERVED
 
 _SUMMED_DAYS = {"isp_days": "sum(isp_days)", "n_absences": "sum(n_absences)"}
 
@@ -55,7 +55,7 @@ def district_state_success_gaps(
         success.subject_cells(sources["school_base"], rules), sources["school_directory"]
     )
     keys = [*UNIT, "year", "subgroup"]
-    cells = aggregate(in_district_and_state(schools), [*keys, "subject"], **success.SUMMED_COUNTS)
+    cells = aggregate(in_district_and_state(schools), [*keys, "subject"], **SUMMED_COUNTS)
     # A window partition holds one row per subgroup.
     overall = f"{value_where(IS_ALL_STUDENTS, 'pct_on_mastered')} OVER (PARTITION BY system, year)"
     gap = from_tenths(to_tenths(f"pct_on_mastered - {overall}"))

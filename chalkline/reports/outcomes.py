@@ -11,7 +11,7 @@ from chalkline.plans.modeling.schools import title_1_status
 from chalkline.plans.preview.plan import PreviewRun
 from chalkline.plans.preview.reported import absence_reports
 from chalkline.plans.run import side_by_side
-from chalkline.rules import MODELING, PREVIEW, PreviewRules
+from chalkline.rules import MODELING, PREVIEW, ModelingRules, PreviewRules
 from chalkline.sources.tables import Sources
 from chalkline.storage.scratch import output_or_scratch
 from chalkline.storage.tables import StoredTable
@@ -75,13 +75,18 @@ def failing_school_reasons(
     )
 
 
-def grade_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+def grade_transitions(
+    spark: SparkSession,
+    source_dir: str,
+    modeling_rules: ModelingRules = MODELING,
+    preview_rules: PreviewRules = PREVIEW,
+) -> DataFrame:
     """Count the schools by their modeling and their preview grade, ignoring a minus."""
     sources = Sources(spark, source_dir)
     modeling, preview = side_by_side(
         spark,
-        lambda: ModelingRun(sources, MODELING).final_grades,
-        lambda: PreviewRun(sources, PREVIEW).final_grades,
+        lambda: ModelingRun(sources, modeling_rules).final_grades,
+        lambda: PreviewRun(sources, preview_rules).final_grades,
     )
     grade = f"coalesce({_LETTER}, 'ungraded')"
     before = project(modeling, *SCHOOL, grade_from=grade, supported_before="targeted_support = 1")

@@ -11,7 +11,7 @@ subtracting can reveal those cells. Each sensitive cell is put into a swap that
 This takes a fixed number of steps, and holds against chains of subtractions of any length.
 
 The guarantee is against exact recovery from sums. It does not bound how narrow a range a reader can
-infer from knowing that counts are positive.
+infer from knowing that counts are positive or that the super subgroup contains four others.
 """
 
 from collections.abc import Iterable
@@ -33,7 +33,6 @@ from chalkline.operators.frames import aggregate, project, stack, update
 from chalkline.operators.joins import attach
 from chalkline.operators.scopes import in_school_district_and_state
 from chalkline.operators.subgroups import keep_subgroups
-from chalkline.plans.modeling.accountability import IS_OWN_MEASURE
 from chalkline.sources.tables import Sources
 from chalkline.storage.scratch import settle
 from chalkline.vocabulary import (
@@ -41,6 +40,7 @@ from chalkline.vocabulary import (
     BHN_RACES,
     ENTRANCE_TEST,
     GRADUATION,
+    IS_OWN_MEASURE,
     MISSING_GRADE,
     RACE_CODES,
     SCHOOL,

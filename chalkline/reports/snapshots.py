@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.functions.expressions import first_match, utc_midnight
 from chalkline.operators.frames import project
-from chalkline.plans.modeling.accountability import CELL
 from chalkline.plans.modeling.outputs import ACCOUNTABILITY_FILE
 from chalkline.plans.modeling.plan import ModelingRun
 from chalkline.plans.run import side_by_side
@@ -15,6 +14,7 @@ from chalkline.rules import MODELING, ModelingRules
 from chalkline.sources.tables import Sources
 from chalkline.storage.outputs import OutputFolder
 from chalkline.storage.scratch import output_or_scratch
+from chalkline.vocabulary import CELL
 
 COMPARED = ("pool", "valid_tests", "pct_prof_adv", "pctile_rank")
 

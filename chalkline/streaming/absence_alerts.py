@@ -7,9 +7,8 @@ from chalkline.rules import PREVIEW, AttendanceRules
 from chalkline.storage.merging import MergingTable, RevisedTable
 from chalkline.streaming.job import StreamJob
 from chalkline.students.attendance import SPAN, graded_rows, school_years
-from chalkline.vocabulary import SCHOOL
+from chalkline.vocabulary import SCHOOL, STUDENT_AT_SCHOOL
 
-_STUDENT = ("student_key", *SCHOOL)
 _REPORT_SCHEMA = """
     student_key bigint, system bigint, school bigint, grade string, begin_date date, end_date date,
     n_absences int, received_at timestamp"""
@@ -39,11 +38,11 @@ class AbsenceAlerts(StreamJob):
         self._reports = MergingTable(
             spark, f"{state_dir}/reports", _REPORT_SCHEMA, _first_reports, replays_last_only=True
         )
-        self._alerts = RevisedTable(spark, f"{state_dir}/result", _SCHEMA, _STUDENT)
+        self._alerts = RevisedTable(spark, f"{state_dir}/result", _SCHEMA, STUDENT_AT_SCHOOL)
 
     def store(self, rows: DataFrame, batch: str) -> None:
         reports = _first_reports(graded_rows(rows).filter("n_absences > 0"))
-        self._reports.upsert_and_revise(reports, batch, _STUDENT, self._revise)
+        self._reports.upsert_and_revise(reports, batch, STUDENT_AT_SCHOOL, self._revise)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -55,7 +54,7 @@ class AbsenceAlerts(StreamJob):
         )
         alerts = aggregate(
             over_limit,
-            _STUDENT,
+            STUDENT_AT_SCHOOL,
             alerted_at="min(received_at)",
             absences_at_alert="min(absences)",
             absences_final="max(absences)",
@@ -77,9 +76,9 @@ def _with_running_absences(reports: DataFrame) -> DataFrame:
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
     rises = project(
-        reports.repartition(*_STUDENT),
+        reports.repartition(*STUDENT_AT_SCHOOL),
         "*",
         rise=f"n_absences - coalesce(max(n_absences) {earlier_in_span}, 0)",
     ).filter("rise > 0")
-    so_far = f"OVER (PARTITION BY {', '.join(_STUDENT)} ORDER BY received_at)"
+    so_far = f"OVER (PARTITION BY {', '.join(STUDENT_AT_SCHOOL)} ORDER BY received_at)"
     return project(rises, "*", absences=f"sum(rise) {so_far}")

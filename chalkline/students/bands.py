@@ -7,7 +7,7 @@ from chalkline.operators.frames import aggregate, project
 from chalkline.operators.joins import attach, per_student
 from chalkline.rules import MODELING, ModelingRules
 from chalkline.sources.tables import Sources
-from chalkline.vocabulary import RACE_CODES, SCHOOL
+from chalkline.vocabulary import RACE_CODES, SCHOOL, STUDENT_AT_SCHOOL
 
 BAND_COLUMNS = {"Math": "math_band", "ELA": "ela_band"}
 
@@ -22,7 +22,7 @@ def matched_results(bands: DataFrame, year: int) -> DataFrame:
     race_code = only_if(one_of("ethnic_origin", RACE_CODES.values()), "ascii(ethnic_origin)")
     current = aggregate(
         bands.filter(f"year = {year}"),
-        ["student_key", *SCHOOL],
+        STUDENT_AT_SCHOOL,
         race=f"char(min({race_code}))",
         grade="max(grade)",
         **{column: f"max({column})" for column in BAND_COLUMNS.values()},

@@ -9,9 +9,14 @@ from chalkline.operators.joins import attach, per_student
 from chalkline.operators.subgroups import fan_out
 from chalkline.rules import MODELING, ModelingRules, ProficiencyRules
 from chalkline.sources.tables import Sources
-from chalkline.vocabulary import BHN_RACES, RACE_CODES, SCHOOL, SCHOOL_SUBGROUP, SHORT_NAMES
-
-TEST_TAKER = ("student_key", *SCHOOL)
+from chalkline.vocabulary import (
+    BHN_RACES,
+    RACE_CODES,
+    SCHOOL,
+    SCHOOL_SUBGROUP,
+    SHORT_NAMES,
+    STUDENT_AT_SCHOOL,
+)
 
 # Whole years in language services by the texts that schools enter. Two spaces mean "as long as the
 # student has been in school".
@@ -100,7 +105,7 @@ def current_records(
     sittings = parse_records(records).filter(
         f"year = {rules.year} AND (literacy IS NOT NULL OR composite IS NOT NULL)"
     )
-    takers = aggregate(sittings, TEST_TAKER, best=best_if_complete("composite"))
+    takers = aggregate(sittings, STUDENT_AT_SCHOOL, best=best_if_complete("composite"))
     takers = takers.join(per_student(prior_scores(records, rules)), "student_key", "left")
     flags = list(MARKS)
     if demographics is not None:
@@ -108,7 +113,7 @@ def current_records(
         takers = takers.join(per_student(poor), "student_key", "left").fillna(False, ["is_ed"])
         flags.insert(0, "is_ed")
     # A join rather than a window, so that the sittings of a placeholder id can be split over tasks.
-    joined = attach(sittings, per_student(takers), TEST_TAKER)
+    joined = attach(sittings, per_student(takers), STUDENT_AT_SCHOOL)
     return project(joined.filter("best IS NULL OR composite = best"), *RECORD_COLUMNS, *flags)
 
 

@@ -5,8 +5,13 @@ from collections.abc import Iterable, Mapping
 # School numbers repeat across districts ("systems"), so a school is always the pair.
 SCHOOL = ("system", "school")
 SCHOOL_SUBGROUP = (*SCHOOL, "subgroup")
+STUDENT_AT_SCHOOL = ("student_key", *SCHOOL)
 NAMES = ("system_name", "school_name")
 
+# The key of a test count, and how such counts are added up.
+CELL = ("year", *SCHOOL, "subject", "subgroup")
+SUMMED_COUNTS = {"valid_tests": "sum(valid_tests)", "n_success": "sum(n_success)"}
+
 POOLS = ("HS", "K8")
 INDICATORS = ("achievement", "growth", "grad", "ready_grad", "absenteeism", "elpa")
 
@@ -71,7 +76,7 @@ CORE_SUBJECTS = {"Math": "Math", "ELA": "ELA", "RLA": "ELA", "Science": "Science
 # Subjects that are measures of their own rather than state tests.
 GRADUATION = "Graduation Rate"
 ENTRANCE_TEST = "ACT Composite"
-SUCCESS_RATE = "Success Rate"
+IS_OWN_MEASURE = f"(subject IN ('{GRADUATION}', '{ENTRANCE_TEST}'))"
 
 # Values of the grade column in test counts that are no single grade.
 ALL_GRADES = "All Grades"

@@ -7,7 +7,7 @@ import numpy as np
 
 from chalkline.reports.release import SUBGROUP_SUMS, plan_release, public_release_suppression
 from chalkline.sources.tables import Sources
-from chalkline.vocabulary import ALL_GRADES, RACE_CODES, STANDARD_NAMES
+from chalkline.vocabulary import ALL_GRADES, CELL, RACE_CODES, STANDARD_NAMES
 from tests.support import database, rows, source
 
 CELL = ("year", "subject", "system", "school", "grade", "subgroup")
