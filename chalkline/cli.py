@@ -73,8 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-date", type=date.fromisoformat, help="date to name outputs by")
     run.set_defaults(handler=_run)
 
-    attendance = _load_command(commands, "attendance", _load_attendance)
-    attendance.add_argument("--source", required=True, help="folder that has school_calendars")
+    _load_command(commands, "attendance", _load_attendance)
     _load_command(commands, "demographics", _load_demographics)
     counts = _load_command(commands, "test-counts", _load_test_counts)
     counts.add_argument("--layout", required=True, choices=LAYOUTS)
@@ -93,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
 def _load_command(commands, what: str, handler) -> argparse.ArgumentParser:
     command = commands.add_parser(f"load-{what}", help=f"load delivered {what} files")
     command.add_argument("--delivery", required=True, help="folder of the delivered files")
-    command.add_argument("--table", required=True, help="folder of the table to fill")
+    command.add_argument("--source", required=True, help="folder of the source tables to fill")
     command.set_defaults(handler=handler)
     return command
 
@@ -119,17 +118,17 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _load_attendance(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    load = AttendanceLoad(spark, args.table)
+    load = AttendanceLoad(spark, args.source)
     load.load(args.delivery, Sources(spark, args.source)["school_calendars"])
     return load.summary()
 
 
 def _load_demographics(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return flag_quality(load_demographics(spark, args.delivery, args.table))
+    return flag_quality(load_demographics(spark, args.delivery, args.source))
 
 
 def _load_test_counts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return school_totals(load_school_base(spark, {args.layout: args.delivery}, args.table))
+    return school_totals(load_school_base(spark, {args.layout: args.delivery}, args.source))
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -5,18 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.functions.expressions import literal, rows_of
 from chalkline.operators.frames import aggregate, project
 from chalkline.sources.delimited import read_delimited
-from chalkline.sources.schemas import DEMOGRAPHIC_FLAGS, SCHEMAS
-from chalkline.storage.tables import StoredTable
+from chalkline.sources.loaded import loaded_table
+from chalkline.sources.schemas import DEMOGRAPHIC_FLAGS
 
 
-def load_demographics(spark: SparkSession, delivery_dir: str, table_dir: str) -> DataFrame:
-    """Replace the table in `table_dir` with the extract, row for row, and return it.
+def load_demographics(spark: SparkSession, delivery_dir: str, source_dir: str) -> DataFrame:
+    """Replace the table in `source_dir` with the extract, row for row, and return it.
 
     A missing column or an unreadable line fails the load and leaves the earlier table in place.
     """
-    schema = SCHEMAS["student_demographics"]
-    rows = read_delimited(spark, delivery_dir, schema, separator="\t")
-    return StoredTable(spark, table_dir, schema).replace(rows)
+    table = loaded_table(spark, source_dir, "student_demographics")
+    return table.replace(read_delimited(spark, delivery_dir, table.schema, separator="\t"))
 
 
 def flag_quality(demographics: DataFrame) -> DataFrame:

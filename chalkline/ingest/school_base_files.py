@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.functions.expressions import total
 from chalkline.operators.frames import aggregate, project, stack
 from chalkline.sources.delimited import read_delimited
+from chalkline.sources.loaded import loaded_table
 from chalkline.sources.schemas import SCHEMAS, column_types
-from chalkline.storage.tables import StoredTable
 from chalkline.vocabulary import NAMES, SCHOOL
 
 _SHARED = ("year", *SCHOOL, "subject", "grade", "subgroup", "valid_tests", "received_at")
@@ -18,19 +18,14 @@ LAYOUTS = {
 }
 
 
-def school_base_table(spark: SparkSession, table_dir: str) -> StoredTable:
-    """The loaded test counts of both layouts, partitioned by year."""
-    return StoredTable(spark, table_dir, SCHEMAS["school_base"], partition_by="year")
-
-
 def load_school_base(
-    spark: SparkSession, deliveries: Mapping[str, str], table_dir: str
+    spark: SparkSession, deliveries: Mapping[str, str], source_dir: str
 ) -> DataFrame:
     """Load a folder of CSV files per layout, replacing the years that they hold; return the table.
 
     A header that does not fit its layout fails the load and leaves the table as it was.
     """
-    table = school_base_table(spark, table_dir)
+    table = loaded_table(spark, source_dir, "school_base")
     table.replace_partitions(
         stack(_read_layout(spark, layout, folder) for layout, folder in deliveries.items())
     )

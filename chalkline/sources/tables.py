@@ -1,21 +1,25 @@
 """The folder of source tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.sources.delimited import read_delimited
+from chalkline.sources.loaded import loaded_rows, loaded_table
 from chalkline.sources.schemas import SCHEMAS, conform
 from chalkline.storage.folders import Folder
+from chalkline.storage.tables import StoredTable
 
-_SEPARATORS = {"csv": ",", "tsv": "\t"}
+_SEPARATORS = {".csv": ",", ".tsv": "\t"}
 
 
 class Sources:
     """Source tables by name: `sources["school_base"]`.
 
-    A table is the file or folder `<name>.parquet`, `<name>.csv` or `<name>.tsv` in `source_dir`,
-    looked for in that order. DataFrames given in `tables` take the place of stored ones.
+    A table is the file or folder `<name>.parquet`, `<name>.csv` or `<name>.tsv` in `source_dir`, or
+    the folder `<name>` that a loader has filled, looked for in that order. DataFrames given in
+    `tables` take the place of stored ones.
     """
 
     def __init__(
@@ -23,6 +27,7 @@ class Sources:
     ) -> None:
         self.spark = spark
         self._folder = Folder(spark, source_dir)
+        self._given = set(tables or {})
         self._tables = dict(tables or {})
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -31,29 +36,45 @@ class Sources:
         return self._tables[name]
 
     def check(self, name: str) -> None:
-        """Raise `SchemaMismatch` unless the stored table has every declared column and type.
+        """Raise `SchemaMismatch` unless the table has every declared column and type.
 
         Reading does not show this, because Parquet fills a column that it lacks with nulls.
         """
-        path, kind = self._locate(name)
-        stored = self.spark.read.parquet(path) if kind == "parquet" else self[name]
+        is_parquet = name not in self._given and self._suffix(name) == ".parquet"
+        stored = self.spark.read.parquet(*self._paths(name)) if is_parquet else self[name]
         conform(stored, SCHEMAS[name], name)
 
-    def fingerprint(self, names: Iterable[str]) -> str:
-        """A value that changes whenever a file of these tables is added, dropped or rewritten."""
-        files = self.spark.read.load(
-            [self._locate(name)[0] for name in names], "binaryFile", recursiveFileLookup=True
-        )
+    def fingerprint(self, names: Collection[str]) -> str:
+        """A value that changes whenever a file of these tables is added, dropped or rewritten.
+
+        With a table that was given as a DataFrame there is no telling, so it changes every time.
+        """
+        if self._given.intersection(names):
+            return uuid4().hex
+        paths = [path for name in names for path in self._paths(name)]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
         return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
 
     def _read(self, name: str) -> DataFrame:
-        path, kind = self._locate(name)
-        if kind == "parquet":
+        suffix = self._suffix(name)
+        path = self._folder.path_of(name + suffix)
+        if suffix == ".parquet":
             return self.spark.read.schema(SCHEMAS[name]).parquet(path)
-        return read_delimited(self.spark, path, SCHEMAS[name], separator=_SEPARATORS[kind])
+        if suffix in _SEPARATORS:
+            return read_delimited(self.spark, path, SCHEMAS[name], separator=_SEPARATORS[suffix])
+        return loaded_rows(self._loaded(name), name)
+
+    def _paths(self, name: str) -> list[str]:
+        suffix = self._suffix(name)
+        return [self._folder.path_of(name + suffix)] if suffix else self._loaded(name).locations()
+
+    def _loaded(self, name: str) -> StoredTable:
+        return loaded_table(self.spark, self._folder.path, name)
 
-    def _locate(self, name: str) -> tuple[str, str]:
-        for kind in ("parquet", *_SEPARATORS):
-            if self._folder.holds(f"{name}.{kind}"):
-                return self._folder.path_of(f"{name}.{kind}"), kind
+    def _suffix(self, name: str) -> str:
+        for suffix in (".parquet", *_SEPARATORS):
+            if self._folder.holds(name + suffix):
+                return suffix
+        if self._loaded(name).locations():
+            return ""
         raise FileNotFoundError(f"no table {name} in {self._folder.path}")

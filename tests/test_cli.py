@@ -1,12 +1,14 @@
 """The command line."""
 
 import json
+import shutil
 
 import pytest
 
 from chalkline import cli
 from chalkline.catalog import JOBS
-from tests.support import rows, write_source
+from chalkline.sources.tables import Sources
+from tests.support import assert_same, database, rows, stated, write_source
 
 
 @pytest.fixture
@@ -52,3 +54,28 @@ def test_a_feed_is_followed_until_it_is_caught_up(run, tiny_dir, tmp_path):
     write_source(tmp_path / "feed" / "a.parquet", "attendance_spans", [{}])
     folders = ("--feed", tmp_path / "feed", "--source", tiny_dir, "--state", tmp_path / "state")
     assert "2016-02-29" in run("follow", "submission_timeliness", *folders)
+
+
+def test_loaded_deliveries_serve_as_sources(run, spark, tiny_dir, tmp_path):
+    source_dir = tmp_path / "sources"
+    source_dir.mkdir()
+    shutil.copy(f"{tiny_dir}/school_calendars.parquet", source_dir)
+    deliveries = [
+        ("load-attendance", "attendance_spans", ","),
+        ("load-demographics", "student_demographics", "\t"),
+    ]
+    for command, table, separator in deliveries:
+        (tmp_path / table).mkdir()
+        file = f"{tmp_path}/{table}/all.txt"
+        database(tiny_dir).sql(f"FROM {table}").write_csv(file, sep=separator)
+        run(command, "--delivery", tmp_path / table, "--source", source_dir)
+
+    job = "school_chronic_absence_rates"
+    run("run", job, "--source", source_dir, "--output", tmp_path / "out")
+    result = spark.read.parquet(f"{tmp_path}/out/results/{job}/version=1")
+    assert_same(result, stated(tiny_dir, job))
+
+    sources = Sources(spark, str(source_dir))
+    before = sources.fingerprint([table])
+    run(command, "--delivery", tmp_path / table, "--source", source_dir)
+    assert sources.fingerprint([table]) != before

@@ -5,10 +5,11 @@ import pytest
 from chalkline.ingest.attendance_files import AttendanceLoad
 from chalkline.ingest.demographics_files import flag_quality, load_demographics
 from chalkline.ingest.rate_store import SuccessRateStore, rate_changes
-from chalkline.ingest.school_base_files import LAYOUTS, load_school_base, school_base_table
+from chalkline.ingest.school_base_files import LAYOUTS, load_school_base
 from chalkline.ingest.span_store import SpanStore, upsert_attendance_spans
 from chalkline.rules import PREVIEW
 from chalkline.sources.schemas import DEMOGRAPHIC_FLAGS, SchemaMismatch
+from chalkline.sources.tables import Sources
 from chalkline.storage.merging import RevisedTable
 from tests.support import assert_same, keyed, rows, source, stated
 
@@ -39,7 +40,7 @@ def test_attendance_rows_are_loaded_or_quarantined_once(spark, tmp_path):
     ]
     delivery = deliver(tmp_path / "in" / "week [1] 100%.csv", ATTENDANCE_HEADER, *lines)
     calendars = source(spark, "school_calendars", [{}])
-    load = AttendanceLoad(spark, str(tmp_path / "table"))
+    load = AttendanceLoad(spark, str(tmp_path / "sources"))
     assert len(load.load(delivery, calendars)) == 1
     assert load.load(delivery, calendars) == []
     deliver(tmp_path / "in" / "week 2.csv", ATTENDANCE_HEADER, span_line(7))
@@ -62,15 +63,15 @@ def test_a_demographics_reload_replaces_the_table_unless_a_flag_is_missing(spark
         lines = ("\t".join((str(key), *[mark] * len(flags), "1")) for key, mark in students)
         return deliver(tmp_path / name / "extract.tsv", header, *lines)
 
-    table_dir = str(tmp_path / "table")
-    load_demographics(spark, extract("first", DEMOGRAPHIC_FLAGS, (1, "Y")), table_dir)
+    source_dir = str(tmp_path / "sources")
+    load_demographics(spark, extract("first", DEMOGRAPHIC_FLAGS, (1, "Y")), source_dir)
     marks = [(2**40, mark) for mark in ("Y", "N", "N", "", " ", "y")]
-    table = load_demographics(spark, extract("second", DEMOGRAPHIC_FLAGS, *marks), table_dir)
+    table = load_demographics(spark, extract("second", DEMOGRAPHIC_FLAGS, *marks), source_dir)
     assert set(rows(table, "student_key")) == {(2**40,)}
     assert rows(flag_quality(table)) == sorted((flag, 1, 2, 1, 2) for flag in DEMOGRAPHIC_FLAGS)
 
     with pytest.raises(SchemaMismatch, match="p18"):
-        load_demographics(spark, extract("third", DEMOGRAPHIC_FLAGS[:-1], (1, "Y")), table_dir)
+        load_demographics(spark, extract("third", DEMOGRAPHIC_FLAGS[:-1], (1, "Y")), source_dir)
 
 
 def counts_file(path, columns, *records):
@@ -79,25 +80,25 @@ def counts_file(path, columns, *records):
 
 
 def test_reloading_test_counts_replaces_only_their_year(spark, tmp_path):
-    table_dir = str(tmp_path / "table")
+    source_dir = str(tmp_path / "sources")
     named = dict(year=2015, valid_tests=1, school_name='" Río, ""A""\nB "')
     unnamed = [dict(year=2016, valid_tests=2), dict(year=2017, valid_tests=3)]
     first = {
         "old": counts_file(tmp_path / "old" / "a.csv", LAYOUTS["old"][::-1], named),
         "new": counts_file(tmp_path / "new" / "a.csv", LAYOUTS["new"], *unnamed),
     }
-    load_school_base(spark, first, table_dir)
+    load_school_base(spark, first, source_dir)
     fixed = counts_file(tmp_path / "fix" / "a.csv", LAYOUTS["new"], dict(year=2016, valid_tests=9))
-    table = load_school_base(spark, {"new": fixed}, table_dir)
+    table = load_school_base(spark, {"new": fixed}, source_dir)
     loaded = [(2015, 1, ' Río, "A"\nB '), (2016, 9, None), (2017, 3, None)]
     assert rows(table, "year", "valid_tests", "school_name") == loaded
 
     with pytest.raises(SchemaMismatch, match="unexpected columns"):
-        load_school_base(spark, {"new": first["old"]}, table_dir)
+        load_school_base(spark, {"new": first["old"]}, source_dir)
     counts_file(tmp_path / "new" / "b.csv", (*LAYOUTS["new"][:-1], "n"), dict(year=2017))
     with pytest.raises(Exception, match="header does not conform|missing columns"):
-        load_school_base(spark, {"new": first["new"]}, table_dir)
-    kept = school_base_table(spark, table_dir).read()
+        load_school_base(spark, {"new": first["new"]}, source_dir)
+    kept = Sources(spark, source_dir)["school_base"]
     assert rows(kept, "year", "valid_tests", "school_name") == loaded
 
 
