@@ -9,7 +9,7 @@ from chalkline.rules import PREVIEW, PreviewRules
 from chalkline.sources.tables import Sources
 from chalkline.storage.merging import MergingTable, RevisedTable
 from chalkline.storage.scratch import output_or_scratch
-from chalkline.vocabulary import CELL, SCHOOL_SUBGROUP, SUMMED_COUNTS
+from chalkline.vocabulary import CELL, SCHOOL, SCHOOL_SUBGROUP, SUMMED_COUNTS
 
 RATE_KEY = ("year", *SCHOOL_SUBGROUP)
 
@@ -46,7 +46,7 @@ class SuccessRateStore:
         return self._rates.read()
 
     def _revise(self, stored: DataFrame, incoming: DataFrame) -> None:
-        cells = _add_cells(stored.unionByName(incoming))
+        cells = _add_cells(stored.unionByName(incoming).repartition(*SCHOOL))
         self._rates.revise(success.success_rates(cells, self._directory, self._rules))
 
 

@@ -25,6 +25,9 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Without `master`, the one given to spark-submit applies."""
+    """Start or join a session with `SETTINGS` and, above those, `settings`.
+
+    Everything else, and the master unless one is given, comes from spark-submit.
+    """
     builder = SparkSession.builder.appName("chalkline").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

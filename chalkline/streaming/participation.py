@@ -50,7 +50,8 @@ class ParticipationWatch(StreamJob):
         return self._schools.read()
 
     def _revise(self, stored: DataFrame, incoming: DataFrame) -> None:
-        cells = merge_cells(stored.unionByName(incoming))
+        # The rows are sums already, few per school, so one shuffle serves all three levels.
+        cells = merge_cells(stored.unionByName(incoming).repartition(*SCHOOL))
         rated = only_if("participation_rate IS NOT NULL", "struct(participation_rate, subgroup)")
         schools = aggregate(
             subgroup_participation(cells, self._directory, self._rules),

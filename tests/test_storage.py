@@ -91,8 +91,9 @@ def test_batches_merge_once_and_parts_are_folded(spark, tmp_path):
     assert keyed(table.read(), "system", "n") == {1: 5, **{ord(batch): 5 for batch in "abcde"}}
 
 
-def test_a_revision_sees_only_touched_rows_and_is_repeated_after_a_stop(spark, tmp_path):
-    table = MergingTable(spark, tmp_path, COUNTS, add_up)
+@pytest.mark.parametrize("max_parts", [1, 8])
+def test_a_revision_sees_only_touched_rows_and_is_repeated_after_a_stop(spark, tmp_path, max_parts):
+    table = MergingTable(spark, tmp_path, COUNTS, add_up, max_parts=max_parts)
     table.upsert(frame(spark, COUNTS, [(1, 1), (2, 2)]), "first")
     seen = []
 
@@ -118,6 +119,19 @@ def test_the_newest_revision_wins_even_with_nulls(spark, tmp_path):
     table.revise(frame(spark, COUNTS, [(1, 9), (2, 9), (3, 9)]))
     table.revise(frame(spark, COUNTS, [(1, 1), (2, None)]))
     assert rows(table.read()) == [(1, 1), (2, None), (3, 9)]
+    for n in range(9):
+        table.revise(frame(spark, COUNTS, [(3, n)]))
+    assert len(table.locations()) == 3
+    assert rows(table.read()) == [(1, 1), (2, None), (3, 8)]
+
+
+def test_a_batch_of_very_many_districts_finds_all_their_stored_rows(spark, tmp_path):
+    table = MergingTable(spark, tmp_path, COUNTS, add_up)
+    table.upsert(project(spark.range(3000), system="id", n="1L"), "first")
+    found = []
+    batch = project(spark.range(1500), system="2 * id", n="1L")
+    table.upsert_and_revise(batch, "next", ["system"], lambda stored, _: found.extend(rows(stored)))
+    assert sorted(found) == [(system, 1) for system in range(0, 3000, 2)]
 
 
 def test_dated_outputs_are_kept_per_day(spark, tmp_path):
