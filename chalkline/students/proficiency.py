@@ -105,16 +105,17 @@ def current_records(
     sittings = parse_records(records).filter(
         f"year = {rules.year} AND (literacy IS NOT NULL OR composite IS NOT NULL)"
     )
-    takers = aggregate(sittings, STUDENT_AT_SCHOOL, best=best_if_complete("composite"))
-    takers = takers.join(per_student(prior_scores(records, rules)), "student_key", "left")
-    flags = list(MARKS)
+    students, poverty = prior_scores(records, rules), []
     if demographics is not None:
-        poor = aggregate(demographics.filter("ed = 1"), ["student_key"], is_ed="true")
-        takers = takers.join(per_student(poor), "student_key", "left").fillna(False, ["is_ed"])
-        flags.insert(0, "is_ed")
-    # A join rather than a window, so that the sittings of a placeholder id can be split over tasks.
+        poor = aggregate(demographics.filter("ed = 1"), ["student_key"], is_poor="true")
+        students = students.join(poor, "student_key", "full")
+        poverty = ["is_poor IS TRUE AS is_ed"]
+    # Joins rather than a window, so that the sittings of a placeholder id can be split over tasks.
+    takers = aggregate(sittings, STUDENT_AT_SCHOOL, best=best_if_complete("composite"))
+    takers = attach(takers, per_student(students), ["student_key"])
     joined = attach(sittings, per_student(takers), STUDENT_AT_SCHOOL)
-    return project(joined.filter("best IS NULL OR composite = best"), *RECORD_COLUMNS, *flags)
+    kept = joined.filter("best IS NULL OR composite = best")
+    return project(kept, *RECORD_COLUMNS, *poverty, *MARKS)
 
 
 def subgroup_counts(records: DataFrame, rules: ModelingRules) -> DataFrame:
