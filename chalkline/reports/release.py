@@ -93,7 +93,8 @@ _SUBGROUP_SWAPS = [
 def _school_rows(base: DataFrame) -> DataFrame:
     """One row per school and grade, with `tests_<subgroup>` and `successes_<subgroup>` columns.
 
-    A sum that was not delivered is made up from its parts.
+    A sum that is missing, or smaller than its parts, is replaced by their total. Otherwise its
+    shortfall could cancel another row's unreported rest, and give that rest away in the totals.
     """
     codes = names_by_label({code: code for code in STANDARD_NAMES})
     rows = project(
@@ -123,14 +124,13 @@ def _school_rows(base: DataFrame) -> DataFrame:
         },
     )
     for code, parts in SUBGROUP_SUMS.items():
-        filled = {
-            f"{count}_{code}": first_match(
-                (f"tests_{code} > 0", f"{count}_{code}"),
-                otherwise=row_total(*(f"{count}_{part}" for part in parts)),
-            )
+        of_parts = {
+            f"{count}_{code}": row_total(*(f"{count}_{part}" for part in parts))
             for count in ("tests", "successes")
         }
-        wide = update(wide, **filled)
+        is_short = f"tests_{code} < {of_parts[f'tests_{code}']}"
+        repaired = {name: f"IF({is_short}, {value}, {name})" for name, value in of_parts.items()}
+        wide = update(wide, **repaired)
     return wide
 
 
@@ -281,8 +281,9 @@ def _partners(offers: DataFrame, needed: DataFrame) -> DataFrame:
 def plan_release(base: DataFrame, min_n: int) -> DataFrame:
     """All cells and totals with their true counts and `mask_reason`; not itself for publication.
 
-    The reason is "sensitive", "protective" or null. Totals are summed anew from the grades, so the
-    release adds up even where delivered subtotals do not. Cells without tests are left out.
+    The reason is "sensitive", "protective" or null. The release adds up even where the delivery
+    does not: totals are summed anew from the grades, and all students and Black/Hispanic/Native
+    American are at least the sum of their race groups. Cells without tests are left out.
     """
     rows = settle(_release_rows(base, min_n))
     offers = _offers(_with_wider_counts(settle(_grade_pairs(rows))).repartition(*PLACE))

@@ -7,6 +7,7 @@ import numpy as np
 
 from chalkline.reports.release import SUBGROUP_SUMS, plan_release, public_release_suppression
 from chalkline.sources.tables import Sources
+from chalkline.statements import with_inputs
 from chalkline.vocabulary import ALL_GRADES, CELL, RACE_CODES, STANDARD_NAMES
 from tests.support import database, rows, source
 
@@ -56,7 +57,7 @@ def check_release(planned):
     for table in tables.values():
         counts = {cell: tests for cell, (tests, _) in table.items()}
         for cell, (tests, reason) in table.items():
-            rest = counts[(*cell[:3], "All Students")] - tests
+            rest = counts.get((*cell[:3], "All Students"), 0) - tests
             assert (reason == "sensitive") == (tests < 10 or 0 < rest < 10)
         assert recoverable(counts, [cell for cell in table if table[cell][1]]) == []
         exposed += len(recoverable(counts, [c for c in table if table[c][1] == "sensitive"]))
@@ -64,17 +65,20 @@ def check_release(planned):
 
 
 def random_counts(draw, subject):
-    """A sparse table: lone schools, lone grades, absent races and rows without race groups."""
+    """A sparse table: lone schools and grades, absent subgroups, tests that lost their grade."""
     for system, school in draw.sample([(1, 1), (1, 2), (1, 3), (2, 1), (3, 1)], draw.randint(1, 5)):
         for grade in draw.sample(["3", "4", "10", None], draw.randint(1, 3)):
             tests = {race: draw.choice([0, 0, 0, 4, *[40] * 6]) for race in RACE_CODES}
             for whole, parts in SUBGROUP_SUMS.items():
                 tests[whole] = sum(tests[part] for part in parts)
             tests["ed"] = draw.choice([3, tests["all"] // 2, max(0, tests["all"] - 2)])
-            withheld = draw.choice([(), (), (), RACE_CODES, ("bhn",), ("all",)])
+            withheld = draw.choice([(), (), (), RACE_CODES, ["bhn"], ["all"], set(tests) - {"ed"}])
             cell = dict(subject=subject, system=system, school=school, grade=grade)
             for code in tests.keys() - set(withheld):
-                yield dict(cell, subgroup=STANDARD_NAMES[code], valid_tests=tests[code])
+                row = dict(cell, subgroup=STANDARD_NAMES[code])
+                misfiled = draw.choice([0] * 7 + [3]) if tests[code] > 3 else 0
+                yield dict(row, valid_tests=tests[code] - misfiled)
+                yield dict(row, valid_tests=misfiled, grade=None)
 
 
 def test_sparse_tables_are_safe(spark):
@@ -96,11 +100,19 @@ def test_the_release_hides_exactly_the_planned_cells(spark, tiny_dir):
         assert row["masked"] == bool(reason)
         assert shown == [None] * 3 if reason else shown[0] == tests
 
-    [(math_tests,)] = database(tiny_dir).sql(
-        """SELECT sum(valid_tests) FROM school_base WHERE year = 2017 AND subject = 'Math'
-        AND subgroup = 'All Students' AND grade IS DISTINCT FROM 'All Grades'"""
-    ).fetchall()
-    assert truth[2017, "Math", None, None, ALL_GRADES, "All Students"] == (math_tests, None)
+    by_grade = """
+        SELECT sum(if(code = 'all', valid_tests, 0)) AS everyone,
+               sum(if(code = 'bhn', valid_tests, 0)) AS bhn,
+               sum(if(race IN ('B', 'H', 'N'), valid_tests, 0)) AS bhn_races,
+               sum(if(race IN ('P', 'A', 'W'), valid_tests, 0)) AS other_races,
+               sum(if(code = 'ed', valid_tests, 0)) AS poor
+        FROM school_base JOIN subgroup_labels ON label = subgroup
+        WHERE year = 2017 AND subject = 'Math' AND grade IS DISTINCT FROM 'All Grades'
+        GROUP BY system, school, coalesce(grade, 'Missing Grade')"""
+    statewide = "sum(greatest(everyone, greatest(bhn, bhn_races) + other_races)), sum(poor)"
+    [totals] = database(tiny_dir).sql(with_inputs(by_grade)).aggregate(statewide).fetchall()
+    for code, tests in zip(("all", "ed"), totals, strict=True):
+        assert truth[2017, "Math", None, None, ALL_GRADES, STANDARD_NAMES[code]] == (tests, None)
 
 
 def test_one_small_cell_costs_no_more_than_its_swap(spark):
