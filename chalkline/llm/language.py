@@ -14,7 +14,8 @@ from chalkline.llm.ngrams import NgramHasher
 from chalkline.operators.frames import aggregate, project
 
 UNDETERMINED = "und"
-# With the default hasher, this bounds the broadcast matrix at 128 MB.
+HASHER = NgramHasher((1, 2, 3, 4), 17)
+# With that hasher, this bounds the broadcast matrix at 128 MB.
 MAX_LANGUAGES = 256
 
 
@@ -29,7 +30,7 @@ class LanguageModel:
 
 
 def train_language_model(
-    examples: DataFrame, hasher: NgramHasher = NgramHasher((1, 2, 3), 17), smoothing: float = 0.01
+    examples: DataFrame, hasher: NgramHasher = HASHER, smoothing: float = 0.01
 ) -> LanguageModel:
     """Count the n-grams of all whole texts of `examples` (text, lang), by language.
 

@@ -23,7 +23,8 @@ class SparseCounts(NamedTuple):
 class NgramHasher:
     """Hashes the n-grams of the lengths `orders` into 2**`bits` buckets.
 
-    Texts are lower-cased and padded with spaces, and control characters count as spaces.
+    An n-gram lies within one word and the spaces on either side of it. Texts are lower-cased, and
+    control characters count as spaces.
     """
 
     orders: tuple[int, ...]
@@ -56,9 +57,12 @@ class NgramHasher:
         """The buckets of the n-grams that end after the section's leading context."""
         points = np.maximum(np.frombuffer(section.encode("utf-32-le"), np.uint32), ord(" "))
         longest, state, buckets = max(self.orders), np.uint32(0), []
+        in_one_word = np.ones(len(points) - longest + 1, bool)
         for order in range(1, longest + 1):
             earlier = points[longest - order : len(points) - order + 1]
             state = ((state ^ (state >> 15)) + earlier) * _MULTIPLIER
             if order in self.orders:
-                buckets.append(state >> (32 - self.bits))
+                buckets.append(state[in_one_word] >> (32 - self.bits))
+            if order > 1:
+                in_one_word &= earlier != ord(" ")
         return np.concatenate(buckets)

@@ -36,13 +36,13 @@ class TrainingSettings:
     of each n-gram. `penalty` weighs an elastic net of which `l1_share` is the lasso.
     """
 
-    hasher: NgramHasher = NgramHasher((3, 4, 5), 22)
+    hasher: NgramHasher = NgramHasher((3, 4, 5, 6, 7, 8), 22)
     max_examples: int = 100_000
     max_features: int = 20_000
-    min_evidence: float = 15.0
+    min_evidence: float = 11.0
     smoothing: float = 10.0
-    penalty: float = 0.01
-    l1_share: float = 0.5
+    penalty: float = 0.001
+    l1_share: float = 0.1
     max_iterations: int = 50
 
 
