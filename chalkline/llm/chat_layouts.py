@@ -172,14 +172,17 @@ def _with_layout(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     )
 
 
-def _is_filled(path: str) -> str:
-    if "[]" in path:
-        return f"exists({_column(path)}, value -> value IS NOT NULL)"
-    return f"{_column(path)} IS NOT NULL"
+def _is_filled(path: str, parent: str = "record") -> str:
+    outer, _, inner = path.partition("[].")
+    if inner:
+        return f"exists({_column(outer, parent)}, item -> {_is_filled(inner, 'item')})"
+    return f"{_column(path, parent)} IS NOT NULL"
 
 
 def _column(path: str, parent: str = "record") -> str:
-    return ".".join([parent, *(f"`{name}`" for name in path.replace("[]", "").split("."))])
+    outer, _, inner = path.partition("[].")
+    column = ".".join([parent, *(f"`{name}`" for name in outer.removesuffix("[]").split("."))])
+    return f"transform({column}, item -> {_column(inner, 'item')})" if inner else column
 
 
 def _turn(number: str, role: str, text: str) -> str:
