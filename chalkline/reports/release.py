@@ -4,14 +4,15 @@ A cell is *sensitive* if it has few tests, or leaves only few of all students ou
 these is not enough, because grades add up to schools, schools to districts, districts to the state
 and race groups to all students.
 
-The defence is a *swap*: a way to move a test between subgroups, between two grades and between two
-places that changes some cells and leaves all others, totals included, as they are. If every cell
-that a swap changes is masked, the release looks the same with and without the swap, so no adding or
-subtracting can reveal those cells. Each sensitive cell is put into a swap that masks little else.
-This takes a fixed number of steps, and holds against chains of subtractions of any length.
-
-The guarantee is against exact recovery from sums. It does not bound how narrow a range a reader can
-infer from knowing that counts are positive or that the super subgroup contains four others.
+The defence is a *swap*: a way to move a successful test between subgroups, between two grades and
+between two places that changes both counts of some cells and leaves all others, totals included, as
+they are. A cell can give only if it has a success and keeps a test. If every cell that a swap
+changes is masked, the release looks the same with and without it. So no reasoning from the sums,
+from counts being whole and not negative, or from listed cells not being empty can reveal those
+cells. Each sensitive cell is put into a swap that masks little else, in a fixed number of steps.
+
+The guarantee is against exact recovery. It does not bound how narrow a range a reader can infer,
+nor what follows from the super subgroup containing four others.
 """
 
 from collections.abc import Iterable
@@ -20,13 +21,13 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.functions.expressions import (
-    array_of,
     first_match,
     lookup,
     only_if,
     row_total,
     rows_of,
     total,
+    unless,
 )
 from chalkline.functions.rates import percent
 from chalkline.operators.frames import aggregate, project, stack, update
@@ -52,7 +53,9 @@ from chalkline.vocabulary import (
 TABLE = ("year", "subject")
 PLACE = (*TABLE, *SCHOOL)
 ROW = (*PLACE, "grade")
-SWAP = ("grade", "other_grade", "subgroups")
+GRADE_PAIR = ("grade", "other_grade")
+SWAP = (*GRADE_PAIR, "subgroups")
+COUNTS = ("tests", "successes")
 
 # Grades, these two included, are handled as numbers to keep the large aggregates hash-based.
 _MISSING_GRADE, _ALL_GRADES = 100, 101
@@ -81,20 +84,22 @@ _ADDITIONS = [
     *(_mask((race, "bhn", "all")) for race in (*BHN_RACES, "rest_of_bhn")),
     *(_mask((race, "all")) for race in (*SUBGROUP_SUMS["all"][1:], "rest_of_all")),
 ]
-# The subgroups that a swap can change: a status that is part of no sum, a change of race, or the
-# addition of a test.
+# The subgroups that gain and those that give in a swap: of a status that is part of no sum, of one
+# race for another, or of a whole test. That is its direction "up"; "down" is the reverse.
 _SUBGROUP_SWAPS = [
-    *(_BITS[code] for code in ("ed", "swd", "el", "super")),
-    *(first ^ second for first, second in combinations(_ADDITIONS, 2)),
-    *_ADDITIONS,
+    *((_BITS[code], 0) for code in ("ed", "swd", "el", "super")),
+    *((first & ~second, second & ~first) for first, second in combinations(_ADDITIONS, 2)),
+    *((addition, 0) for addition in _ADDITIONS),
 ]
+_OPPOSITE = {"up": "down", "down": "up"}
 
 
 def _school_rows(base: DataFrame) -> DataFrame:
     """One row per school and grade, with `tests_<subgroup>` and `successes_<subgroup>` columns.
 
-    A sum that is missing, or smaller than its parts, is replaced by their total. Otherwise its
-    shortfall could cancel another row's unreported rest, and give that rest away in the totals.
+    A sum that is missing, or smaller than its parts, is replaced by their total and noted in the
+    mask `adjusted`. Otherwise its shortfall could cancel another row's unreported rest, and give
+    that rest away in the totals.
     """
     codes = names_by_label({code: code for code in STANDARD_NAMES})
     rows = project(
@@ -115,166 +120,239 @@ def _school_rows(base: DataFrame) -> DataFrame:
         ),
     )
     wide = aggregate(
-        rows.filter(f"tests > 0 AND grade <> {_ALL_GRADES}"),
+        rows.filter(f"(tests > 0 OR successes > 0) AND grade <> {_ALL_GRADES}"),
         ROW,
         **{
             f"{count}_{code}": total(only_if(f"subgroup = '{code}'", count))
-            for count in ("tests", "successes")
+            for count in COUNTS
             for code in STANDARD_NAMES
         },
+        adjusted="0",
     )
     for code, parts in SUBGROUP_SUMS.items():
-        of_parts = {
-            f"{count}_{code}": row_total(*(f"{count}_{part}" for part in parts))
-            for count in ("tests", "successes")
+        changes = {
+            f"{count}_{code}": row_total(*(f"{count}_{part}" for part in parts)) for count in COUNTS
         }
-        is_short = f"tests_{code} < {of_parts[f'tests_{code}']}"
-        repaired = {name: f"IF({is_short}, {value}, {name})" for name, value in of_parts.items()}
-        wide = update(wide, **repaired)
+        is_short = (
+            f"tests_{code} < {changes[f'tests_{code}']}"
+            f" OR tests_{code} = 0 AND successes_{code} < {changes[f'successes_{code}']}"
+        )
+        changes["adjusted"] = f"adjusted | {_BITS[code]}"
+        wide = update(wide, **{name: f"IF({is_short}, {new}, {name})" for name, new in changes.items()})
     return wide
 
 
 def _release_rows(base: DataFrame, min_n: int) -> DataFrame:
-    """The school rows and all their totals, with masks of `present` and `sensitive` subgroups."""
+    """The school rows and all their totals, with masks of subgroups.
+
+    The masks tell which subgroups are `present`, have a success to `spare` and are `sensitive`.
+    """
     schools = _school_rows(base)
     grades = project(schools, "* EXCEPT (grade)", grade=f"explode(array(grade, {_ALL_GRADES}))")
     sums = {name: f"sum({name})" for name in schools.columns if name not in ROW}
-    bhn_races, races = (
-        row_total(*(f"tests_{race}" for race in group)) for group in (BHN_RACES, RACE_CODES)
+    sums["adjusted"] = "bit_or(adjusted)"
+    no_bhn_races, no_races = (
+        f"{row_total(*(f'tests_{race}' for race in group))} = 0" for group in (BHN_RACES, RACE_CODES)
     )
-    present = {
-        **{code: f"tests_{code} > 0" for code in STANDARD_NAMES},
-        "rest_of_bhn": f"{bhn_races} = 0 AND tests_bhn > 0",
-        "rest_of_all": f"{races} = 0 AND tests_all > tests_bhn",
-    }
+    present = {code: f"tests_{code} + successes_{code} > 0" for code in STANDARD_NAMES}
+    spare = {code: f"tests_{code} > 1 AND successes_{code} > 0" for code in STANDARD_NAMES}
     sensitive = {
-        code: f"tests_{code} > 0 AND (tests_{code} < {min_n}"
+        code: f"{present[code]} AND (tests_{code} < {min_n}"
         f" OR tests_all - tests_{code} BETWEEN 1 AND {min_n - 1})"
         for code in STANDARD_NAMES
     }
-    totals = aggregate(in_school_district_and_state(grades), ["scope", *ROW], **sums)
-    return project(totals, "*", present=_mask_where(present), sensitive=_mask_where(sensitive))
+    present["rest_of_bhn"] = spare["rest_of_bhn"] = f"{no_bhn_races} AND {present['bhn']}"
+    present["rest_of_all"] = f"{no_races} AND (tests_all > tests_bhn OR tests_all = 0)"
+    spare["rest_of_all"] = "successes_all > successes_bhn"
+    return project(
+        aggregate(in_school_district_and_state(grades), ["scope", *ROW], **sums),
+        "*",
+        present=_mask_where(present),
+        spare=_mask_where(spare),
+        sensitive=_mask_where(sensitive),
+    )
 
 
 def _grade_pairs(rows: DataFrame) -> DataFrame:
     """The pairs of grades that each place can swap between, and in which subgroups.
 
-    A school can move a test to its next grade, or add one, which changes "All Grades". A district
-    or the state can do whatever one of its schools can. `n_able` counts those schools for each
-    entry of `_SUBGROUP_SWAPS`.
+    A school can move a test to or from its next grade, or add or drop one, which changes "All
+    Grades". A district or the state can do whatever one of its schools can. The arrays `up` and
+    `down` count those schools for each entry of `_SUBGROUP_SWAPS`.
     """
     # A window partition holds one row per grade.
     following = f"OVER (PARTITION BY {', '.join(PLACE)} ORDER BY grade)"
     neighbours = project(
         rows.filter(f"school IS NOT NULL AND grade <> {_ALL_GRADES}"),
         *ROW,
-        "present",
+        means="present + shiftleft(bigint(spare), 16)",
         next_grade=f"lead(grade) {following}",
-        next_present=f"lead(present) {following}",
+        next_means=f"lead(present + shiftleft(bigint(spare), 16)) {following}",
     )
+    # A total follows its grade, so it is never what makes a swap impossible.
     others = [
-        {"other_grade": "next_grade", "shared": "present & next_present"},
-        {"other_grade": str(_ALL_GRADES), "shared": "present"},
+        {"other_grade": "next_grade", "both_means": "means + shiftleft(next_means, 32)"},
+        {"other_grade": str(_ALL_GRADES), "both_means": "means + shiftleft(-1L, 32)"},
     ]
-    counts = ", ".join(f"count_if(shared & {swap} = {swap})" for swap in _SUBGROUP_SWAPS)
+
+    def n_able(gains: int, gives: int) -> str:
+        needs = (gains | gives | gives << 16) + ((gains | gives | gains << 16) << 32)
+        return f"count_if(both_means & {needs} = {needs})"
+
     in_schools = project(neighbours, *ROW, rows_of(others)).filter("other_grade IS NOT NULL")
     pairs = aggregate(
-        in_school_district_and_state(in_schools), [*ROW, "other_grade"], n_able=f"array({counts})"
+        in_school_district_and_state(in_schools),
+        [*ROW, "other_grade"],
+        up=f"array({', '.join(n_able(gains, gives) for gains, gives in _SUBGROUP_SWAPS)})",
+        down=f"array({', '.join(n_able(gives, gains) for gains, gives in _SUBGROUP_SWAPS)})",
     )
     first = project(rows, *ROW, "sensitive")
     second = project(rows, *PLACE, other_grade="grade", other_sensitive="sensitive")
     return attach(attach(pairs, first, ROW), second, [*PLACE, "other_grade"])
 
 
-def _with_wider_counts(pairs: DataFrame) -> DataFrame:
-    """Add `n_able` of the place's district, as `in_district`, and of the state, as `in_state`."""
-    grades = ("grade", "other_grade")
-    districts = project(
-        pairs.filter("school IS NULL"), *TABLE, "system", *grades, in_district="n_able"
-    )
-    state = project(pairs.filter("system IS NULL"), *TABLE, *grades, in_state="n_able")
-    return attach(attach(pairs, districts, [*TABLE, "system", *grades]), state, [*TABLE, *grades])
-
-
 def _offers(pairs: DataFrame) -> DataFrame:
-    """Every swap that a place can take part in, at the `cost` of the harmless cells it would hide.
+    """Per pair, the array of swaps that the place can make: subgroups, cost, up and down.
 
-    Cells for all students or all grades are the most read, and cost more. So does a swap that for
-    want of a partner would reach the district's totals, and all the more the state's.
+    The cost counts the harmless cells that a swap would hide. Cells for all students or all grades
+    are the most read, and cost more. So does a swap that for want of a partner would reach the
+    district's totals, and all the more the state's.
     """
-    swaps = project(pairs, "*", f"posexplode({array_of(_SUBGROUP_SWAPS)}) AS (entry, subgroups)")
+    wider = pairs
+    for name, level in (("district", ["system"]), ("state", [])):
+        keys = [*TABLE, *level, *GRADE_PAIR]
+        totals = pairs.filter("school IS NULL" if level else "system IS NULL")
+        wider = attach(wider, project(totals, *keys, **{name: "struct(up, down)"}), keys)
+
+    def has_partner(within: str, beyond: str) -> str:
+        return " OR ".join(
+            f"{way}[i] > 0 AND {within}.{back}[i] > {beyond}{back}[i]" for way, back in _OPPOSITE.items()
+        )
+
     first, second = (
         f"(bit_count(subgroups & ~{hidden} & {_mask(STANDARD_NAMES)})"
         f" + IF(subgroups & ~{hidden} & {_BITS['all']} = 0, 0, 4))"
         for hidden in ("sensitive", "other_sensitive")
     )
     reach = first_match(
-        ("school IS NOT NULL AND in_district[entry] > 1", "0"),
-        ("in_state[entry] > in_district[entry]", "2"),
-        otherwise="100",
-    )
-    return project(
-        swaps.filter("n_able[entry] > 0"),
-        *PLACE,
-        *SWAP,
-        "sensitive",
-        "other_sensitive",
-        cost=f"{first} + IF(other_grade = {_ALL_GRADES}, 3, 1) * {second} + {reach}",
+        (has_partner("district", ""), "0"), (has_partner("state", "district."), "2"), otherwise="100"
     )
+    cost = f"{first} + IF(other_grade = {_ALL_GRADES}, 3, 1) * {second} + {reach}"
+    offer = f"struct({cost} AS cost, subgroups, up[i] > 0 AS up, down[i] > 0 AS down)"
+    changed = ", ".join(str(gains | gives) for gains, gives in _SUBGROUP_SWAPS)
+    offers = f"transform(array({changed}), (subgroups, i) -> {only_if('up[i] + down[i] > 0', offer)})"
+    kept = (*PLACE, *GRADE_PAIR, "sensitive", "other_sensitive")
+    return project(wider, *kept, offers=f"array_compact({offers})")
 
 
 def _cheapest_swaps(offers: DataFrame) -> DataFrame:
     """The swaps that the places need for their own sensitive cells."""
     sides = [
-        {"cell_grade": "grade", "covered": "subgroups & sensitive"},
-        {"cell_grade": "other_grade", "covered": "subgroups & other_sensitive"},
+        {"cell_grade": "grade", "cells": "sensitive"},
+        {"cell_grade": "other_grade", "cells": "other_sensitive"},
     ]
-    covering = project(offers, "*", rows_of(sides)).filter("covered <> 0")
-    cells = project(covering, "*", cell=f"explode({array_of(_BITS.values())})")
-    # Ties are broken alike everywhere, so that neighbouring places tend to protect each other.
-    cheapest = "((cost * 128L + grade) * 128 + other_grade) * 65536 + subgroups"
-    best = aggregate(
-        cells.filter("covered & cell <> 0"),
-        [*PLACE, "cell_grade", "cell"],
-        **{name: f"min_by({name}, {cheapest})" for name in SWAP},
+    bits = ", ".join(str(_BITS[code]) for code in STANDARD_NAMES)
+    cells = project(
+        project(offers, "*", rows_of(sides)),
+        "*",
+        cell=f"explode(filter(array({bits}), bit -> cells & bit <> 0))",
     )
-    return project(best, *PLACE, *SWAP).distinct()
+    in_pair = project(cells, "*", best="array_min(filter(offers, it -> it.subgroups & cell <> 0))")
+    # Ties are broken alike everywhere, so that neighbouring places tend to protect each other.
+    choice = "((best.cost * 256L + grade) * 256 + other_grade) * 65536 + best.subgroups"
+    return project(
+        aggregate(in_pair, [*PLACE, "cell_grade", "cell"], choice=f"min({choice})").dropna(
+            subset="choice"
+        ),
+        *PLACE,
+        grade="int(shiftright(choice, 24) & 255)",
+        other_grade="int(shiftright(choice, 16) & 255)",
+        subgroups="int(choice & 65535)",
+    ).distinct()
 
 
-def _partners(offers: DataFrame, needed: DataFrame) -> DataFrame:
-    """The further places that must mask a swap, so that no sum of places holds it just once.
+def _district_swaps(offers: DataFrame, needed: DataFrame) -> DataFrame:
+    """Per district and swap that any place needs, what the district and its schools bring to it.
 
-    A lone school gets another school of its district or, failing that, the district. A lone
-    district gets another district, with one of its schools, or failing that the state.
+    `n_schools` need the swap, and `up` says whether one of them can go that way. `spare_up` is the
+    cheapest other school that can, with its cost; likewise for down. `partner` is the school, if
+    any, that keeps the swap within the district, and `is_masked` tells if its totals are changed.
     """
-    marked = attach(offers, project(needed, "*", is_needed="true"), [*PLACE, *SWAP])
-    cheapest = "shiftleft(bigint(cost), 48) + shiftrightunsigned(xxhash64(school), 16)"
-    cheapest_spare = only_if("is_needed IS NULL AND school IS NOT NULL", cheapest)
-    districts = settle(
-        aggregate(
-            marked,
-            [*TABLE, "system", *SWAP],
-            n_schools="count_if(is_needed AND school IS NOT NULL)",
-            n_own="count_if(is_needed AND school IS NULL)",
-            own_cost=total(only_if("school IS NULL", "cost")),
-            spare=f"min_by(school, {cheapest_spare})",
-            spare_cost=f"min_by(cost, {cheapest_spare})",
-        )
+    wanted = aggregate(needed, [*TABLE, *GRADE_PAIR], wanted="collect_set(subgroups)")
+    relevant = project(
+        attach(offers, wanted, [*TABLE, *GRADE_PAIR], "inner"),
+        *PLACE,
+        *GRADE_PAIR,
+        "inline(filter(offers, it -> array_contains(wanted, it.subgroups)))",
+    )
+    marked = attach(relevant, project(needed, "*", is_needed="true"), [*PLACE, *SWAP])
+    measures, spares = {}, {}
+    for way in _OPPOSITE:
+        price = "shiftleft(bigint(cost), 48) + shiftrightunsigned(xxhash64(school), 16)"
+        price = only_if(f"{way} AND is_needed IS NULL AND school IS NOT NULL", price)
+        measures[way] = f"count_if({way} AND is_needed AND school IS NOT NULL) > 0"
+        spare = f"struct(min_by(cost, {price}) AS cost, min_by(school, {price}) AS school)"
+        spares[f"spare_{way}"] = only_if(f"count({price}) > 0", spare)
+    districts = aggregate(
+        marked,
+        [*TABLE, "system", *SWAP],
+        n_schools="count_if(is_needed AND school IS NOT NULL)",
+        for_itself="count_if(is_needed AND school IS NULL) > 0",
+        own_cost=total(only_if("school IS NULL", "cost")),
+        **measures,
+        **spares,
+    )
+    return project(
+        districts,
+        "*",
+        is_lone="n_schools > 0 AND NOT (for_itself OR n_schools > 1 AND up AND down)",
+        partner=first_match(
+            ("is_lone", f"least({only_if('up', 'spare_down')}, {only_if('down', 'spare_up')})"),
+            ("for_itself AND n_schools = 0", "least(spare_up, spare_down)"),
+        ),
+        is_masked="for_itself OR is_lone AND partner IS NULL",
     )
-    lone_in_district = districts.filter("system IS NOT NULL AND n_schools + n_own = 1")
 
-    is_masked = "(n_own = 1 OR (n_schools = 1 AND spare IS NULL))"
-    donor = """struct(system IS NULL, own_cost + IF(n_schools = 0, spare_cost, 0), system,
-        IF(n_schools = 0, spare, NULL) AS school)"""
-    lone_in_state = aggregate(
+
+def _partners(districts: DataFrame) -> DataFrame:
+    """The further places that must mask a swap, so that whoever makes it has a counterpart.
+
+    A school's is another school of its district that can go the opposite way or, failing that, the
+    district. A district's is another district, with one of its schools, or failing that the state.
+    """
+    measures = {}
+    for way in _OPPOSITE:
+        goes = f"({way} OR partner = spare_{way}) IS TRUE"
+        measures[way] = f"bool_or(is_masked AND {goes})"
+        cost = f"IF(is_masked, 0, own_cost) + IF({goes}, 0, spare_{way}.cost)"
+        donor = f"struct({cost} AS cost, system, {unless(goes, f'spare_{way}.school')} AS school)"
+        for name, kind in (("masked", "is_masked"), ("open", "NOT is_masked")):
+            measures[f"{name}_{way}"] = f"min({only_if(f'{kind} AND {cost} IS NOT NULL', donor)})"
+    states = aggregate(
         districts,
         [*TABLE, *SWAP],
-        n_masked=f"count_if({is_masked})",
-        donor=f"min({only_if(f'NOT {is_masked}', donor)})",
-    ).filter("n_masked = 1")
-    donor_places = "explode(array(donor.school, NULL))"
-    return project(lone_in_district, *TABLE, *SWAP, "system", school="spare").unionByName(
-        project(lone_in_state, *TABLE, *SWAP, "donor.system", school=donor_places)
+        n_masked="count_if(is_masked AND system IS NOT NULL)",
+        for_itself="bool_or(for_itself AND system IS NULL)",
+        **measures,
+    )
+    candidates = ", ".join(
+        f"{only_if(way, f'open_{back}')}, {only_if(f'{way} AND n_masked > 1', f'masked_{back}')}"
+        for way, back in _OPPOSITE.items()
+    )
+    lacking = "IF(for_itself, n_masked = 0, n_masked > 0 AND NOT (n_masked > 1 AND up AND down))"
+    donors = project(
+        states.filter(lacking),
+        *TABLE,
+        *SWAP,
+        donor=f"IF(for_itself, least(open_up, open_down), least({candidates}))",
+    )
+    place = (*TABLE, *SWAP, "system")
+    return stack(
+        [
+            project(districts.filter("partner IS NOT NULL"), *place, "partner.school"),
+            project(districts.filter("is_masked"), *place),
+            project(donors, *TABLE, *SWAP, "donor.system", school="explode(array(donor.school, NULL))"),
+        ]
     )
 
 
@@ -283,12 +361,13 @@ def plan_release(base: DataFrame, min_n: int) -> DataFrame:
 
     The reason is "sensitive", "protective" or null. The release adds up even where the delivery
     does not: totals are summed anew from the grades, and all students and Black/Hispanic/Native
-    American are at least the sum of their race groups. Cells without tests are left out.
+    American are at least the sum of their race groups. A cell that this makes differ from the
+    delivered rows is `adjusted`. Cells without tests or successes are left out.
     """
     rows = settle(_release_rows(base, min_n))
-    offers = _offers(_with_wider_counts(settle(_grade_pairs(rows))).repartition(*PLACE))
+    offers = settle(_offers(settle(_grade_pairs(rows))))
     needed = settle(_cheapest_swaps(offers))
-    swaps = stack([needed, _partners(offers, needed)])
+    swaps = stack([needed, _partners(settle(_district_swaps(offers, needed)))])
     hidden = aggregate(
         project(swaps, *PLACE, "subgroups", grade="explode(array(grade, other_grade))"),
         ROW,
@@ -299,6 +378,7 @@ def plan_release(base: DataFrame, min_n: int) -> DataFrame:
             "subgroup": f"'{name}'",
             "valid_tests": f"tests_{code}",
             "n_success": f"successes_{code}",
+            "adjusted": f"adjusted & {_BITS[code]} <> 0",
             "mask_reason": first_match(
                 (f"sensitive & {_BITS[code]} <> 0", "'sensitive'"),
                 (f"hidden & {_BITS[code]} <> 0", "'protective'"),
@@ -308,16 +388,20 @@ def plan_release(base: DataFrame, min_n: int) -> DataFrame:
     )
     labels = {_MISSING_GRADE: MISSING_GRADE, _ALL_GRADES: ALL_GRADES}
     labeled = update(attach(rows, hidden, ROW), grade=lookup("grade", labels, "string(grade)"))
-    return project(labeled, "scope", *ROW, cells).filter("valid_tests > 0")
+    return project(labeled, "scope", *ROW, cells).filter("valid_tests + n_success > 0")
 
 
 def public_release_suppression(spark: SparkSession, source_dir: str, min_n: int = 10) -> DataFrame:
-    """Counts and success rates of schools, districts and the state, null where `masked`."""
+    """Counts and success rates of schools, districts and the state, null where `masked`.
+
+    A shown cell is the sum of the delivered rows, unless it is marked as `adjusted`.
+    """
     planned = plan_release(Sources(spark, source_dir)["school_base"], min_n)
     shown = {
         "valid_tests": "valid_tests",
         "n_success": "n_success",
         "pct_success": percent("n_success", "valid_tests"),
+        "adjusted": "adjusted",
     }
     return project(
         planned,

@@ -1,14 +1,16 @@
 """No masked cell of the public release can be worked out from the published ones."""
 
+import math
 import random
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 
 from chalkline.reports.release import SUBGROUP_SUMS, plan_release, public_release_suppression
 from chalkline.sources.tables import Sources
 from chalkline.statements import with_inputs
-from chalkline.vocabulary import ALL_GRADES, CELL, RACE_CODES, STANDARD_NAMES
+from chalkline.vocabulary import ALL_GRADES, RACE_CODES, STANDARD_NAMES
 from tests.support import database, rows, source
 
 CELL = ("year", "subject", "system", "school", "grade", "subgroup")
@@ -19,8 +21,8 @@ SUM_OF_PART = {
 }
 
 
-def true_sums(counts):
-    """Every (total, parts) among the cells that holds for the true counts."""
+def true_sums(counts, *also):
+    """Every (total, parts) among the cells that holds for the true counts, and for `also`."""
     parts = defaultdict(list)
     for cell in counts:
         system, school, grade, subgroup = cell
@@ -31,7 +33,7 @@ def true_sums(counts):
         if subgroup in SUM_OF_PART:
             parts["race", (system, school, grade, SUM_OF_PART[subgroup])].append(cell)
     for (kind, total), cells in parts.items():
-        adds_up = counts[total] == sum(counts[cell] for cell in cells)
+        adds_up = all(each.get(total) == sum(map(each.get, cells)) for each in (counts, *also))
         assert adds_up or kind == "race"
         if adds_up:
             yield total, cells
@@ -49,18 +51,52 @@ def recoverable(counts, masked):
     return [cell for cell in masked if freedom[position[cell]] < 1e-10]
 
 
+def pinned_down(counts, masked, sums, floor):
+    """The masked cells that keep one possible value once every sum has narrowed all it can."""
+    low = {**counts, **{cell: min(floor, counts[cell]) for cell in masked}}
+    high = {**counts, **dict.fromkeys(masked, math.inf)}
+    before = None
+    while before != (low, high):
+        before = dict(low), dict(high)
+        for total, cells in sums:
+            least, most = (sum(bound[cell] for cell in cells) for bound in (low, high))
+            low[total], high[total] = max(low[total], least), min(high[total], most)
+            for cell in cells:
+                if low[cell] < high[cell]:
+                    others = sum(high[other] for other in cells if other != cell)
+                    high[cell] = min(high[cell], high[total] - least + low[cell])
+                    low[cell] = max(low[cell], low[total] - others)
+    return [cell for cell in masked if low[cell] == high[cell]]
+
+
+def tables_of(planned):
+    """Per year and subject: the tests, the successes and the mask reason of each cell."""
+    tables = defaultdict(lambda: ({}, {}, {}))
+    for row in rows(planned, *CELL, "valid_tests", "n_success", "mask_reason"):
+        for values, value in zip(tables[row[:2]], row[6:], strict=True):
+            values[row[2:6]] = value
+    return tables.values()
+
+
+def attack_with_bounds(tests, successes, masked):
+    """Both counts are attacked: a listed cell has a test, and successes are never negative."""
+    return [
+        *pinned_down(tests, masked, list(true_sums(tests)), floor=1),
+        *pinned_down(successes, masked, list(true_sums(successes, tests)), floor=0),
+    ]
+
+
 def check_release(planned):
     """Assert safety, and return how many cells masking only the sensitive ones would give away."""
-    tables, exposed = defaultdict(dict), 0
-    for year, subject, *cell, tests, reason in rows(planned, *CELL, "valid_tests", "mask_reason"):
-        tables[year, subject][tuple(cell)] = tests, reason
-    for table in tables.values():
-        counts = {cell: tests for cell, (tests, _) in table.items()}
-        for cell, (tests, reason) in table.items():
-            rest = counts.get((*cell[:3], "All Students"), 0) - tests
-            assert (reason == "sensitive") == (tests < 10 or 0 < rest < 10)
-        assert recoverable(counts, [cell for cell in table if table[cell][1]]) == []
-        exposed += len(recoverable(counts, [c for c in table if table[c][1] == "sensitive"]))
+    exposed = 0
+    for tests, successes, reasons in tables_of(planned):
+        for cell, reason in reasons.items():
+            rest = tests.get((*cell[:3], "All Students"), 0) - tests[cell]
+            assert (reason == "sensitive") == (tests[cell] < 10 or 0 < rest < 10)
+        masked = [cell for cell in reasons if reasons[cell]]
+        assert recoverable(tests, masked) == []
+        assert attack_with_bounds(tests, successes, masked) == []
+        exposed += len(recoverable(tests, [cell for cell in masked if reasons[cell] == "sensitive"]))
     return exposed
 
 
@@ -68,16 +104,18 @@ def random_counts(draw, subject):
     """A sparse table: lone schools and grades, absent subgroups, tests that lost their grade."""
     for system, school in draw.sample([(1, 1), (1, 2), (1, 3), (2, 1), (3, 1)], draw.randint(1, 5)):
         for grade in draw.sample(["3", "4", "10", None], draw.randint(1, 3)):
-            tests = {race: draw.choice([0, 0, 0, 4, *[40] * 6]) for race in RACE_CODES}
-            for whole, parts in SUBGROUP_SUMS.items():
-                tests[whole] = sum(tests[part] for part in parts)
+            tests = {race: draw.choice([0, 0, 0, 1, 4, *[40] * 6]) for race in RACE_CODES}
+            successes = {race: draw.choice([0, n // 2, n // 2, n]) for race, n in tests.items()}
+            for counts, (whole, parts) in product((tests, successes), SUBGROUP_SUMS.items()):
+                counts[whole] = sum(counts[part] for part in parts)
+            successes["ed"] = draw.choice([0, 2])
             tests["ed"] = draw.choice([3, tests["all"] // 2, max(0, tests["all"] - 2)])
             withheld = draw.choice([(), (), (), RACE_CODES, ["bhn"], ["all"], set(tests) - {"ed"}])
             cell = dict(subject=subject, system=system, school=school, grade=grade)
             for code in tests.keys() - set(withheld):
                 row = dict(cell, subgroup=STANDARD_NAMES[code])
                 misfiled = draw.choice([0] * 7 + [3]) if tests[code] > 3 else 0
-                yield dict(row, valid_tests=tests[code] - misfiled)
+                yield dict(row, valid_tests=tests[code] - misfiled, n_mastered=successes[code])
                 yield dict(row, valid_tests=misfiled, grade=None)
 
 
@@ -115,9 +153,32 @@ def test_the_release_hides_exactly_the_planned_cells(spark, tiny_dir):
         assert truth[2017, "Math", None, None, ALL_GRADES, STANDARD_NAMES[code]] == (tests, None)
 
 
+def test_no_count_of_a_whole_state_can_be_narrowed_to_one_value(spark, small_dir):
+    planned = plan_release(Sources(spark, small_dir)["school_base"], 10)
+    for tests, successes, reasons in tables_of(planned):
+        assert attack_with_bounds(tests, successes, [cell for cell in tests if reasons[cell]]) == []
+
+
+def test_counts_are_as_delivered_or_marked(spark):
+    records = [
+        dict(subgroup="White", valid_tests=50, n_mastered=20),
+        dict(subgroup="White", valid_tests=None, n_mastered=5),
+        dict(subgroup="All Students", valid_tests=40, n_mastered=10),
+        dict(subgroup="All Students", valid_tests=30, n_mastered=10, grade="6"),
+    ]
+    planned = plan_release(source(spark, "school_base", records), 10).filter("scope = 'state'")
+    assert rows(planned, "grade", "subgroup", "valid_tests", "n_success", "adjusted") == [
+        ("5", "All Students", 50, 25, True),
+        ("5", "White", 50, 25, False),
+        ("6", "All Students", 30, 10, False),
+        (ALL_GRADES, "All Students", 80, 35, True),
+        (ALL_GRADES, "White", 50, 25, False),
+    ]
+
+
 def test_one_small_cell_costs_no_more_than_its_swap(spark):
     records = [
-        dict(school=school, grade=grade, subgroup=race, valid_tests=50)
+        dict(school=school, grade=grade, subgroup=race, valid_tests=50, n_mastered=2)
         for school in (1, 2, 3)
         for grade in "345"
         for race in ("Asian", "White", "HPI")
