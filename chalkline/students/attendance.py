@@ -39,6 +39,12 @@ SPAN_COLUMNS = (
     "instructional_program_num",
 )
 _REPORTED = ("isp_days", "n_absences", "instructional_program_num", "ethnic_origin")
+_HISTORY = {
+    "lacks_days": "bool_or(lacks_days)",
+    "n_versions": "sum(n_versions)",
+    "first_received_at": "min(first_received_at)",
+    "last_received_at": "max(last_received_at)",
+}
 
 # Values of the span's best row, then what is needed to merge further rows and to judge the span.
 SPAN_SUMMARY_SCHEMA = """
@@ -66,22 +72,17 @@ def graded_rows(attendance: DataFrame) -> DataFrame:
 
 def summarize_spans(attendance: DataFrame) -> DataFrame:
     """One summary (`SPAN_SUMMARY_SCHEMA`) per span of the delivered rows."""
-    return merge_spans(distinct_versions(attendance))
-
-
-def distinct_versions(attendance: DataFrame) -> DataFrame:
-    """One summary per span and set of reported values; copies are folded on the map side."""
-    return aggregate(
+    rows = project(
         graded_rows(attendance),
-        [*SPAN, *_REPORTED],
-        received_at="min(received_at)",
-        is_tied="count(*) > 1",
+        "*",
+        is_tied="false",
         tie_lacks_program="instructional_program_num IS NULL",
         lacks_days="isp_days IS NULL",
-        n_versions="count(*)",
-        first_received_at="min(received_at)",
-        last_received_at="max(received_at)",
+        n_versions="1L",
+        first_received_at="received_at",
+        last_received_at="received_at",
     )
+    return merge_spans(rows)
 
 
 def merge_spans(summaries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -91,35 +92,35 @@ def merge_spans(summaries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     is left goes to the earliest receipt and the smallest ethnic code. The result does not depend on
     how the rows were grouped before, so stored summaries can be merged with new ones.
 
-    A window partition holds a span's distinct versions, not its copies. The shuffle is by enrolment
-    so that `collapse_enrolments` needs none of its own.
+    This is one aggregate, which folds a hot span on the map side. To see a tie in a single pass,
+    the rows are numbered: the first and the last of the best ones then differ.
     """
-    best_first = (
-        f"PARTITION BY {', '.join((*SPAN, *within))} ORDER BY days_then_absences DESC,"
-        " instructional_program_num DESC NULLS LAST, received_at, ethnic_origin NULLS LAST"
-    )
-    in_span = f"OVER ({best_first} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    versions = project(
-        summaries.repartition(*ENROLMENT),
+    numbered = project(
+        summaries,
         "*",
-        days_then_absences="shiftleft(coalesce(isp_days, -1L), 32) + n_absences",
+        extent="shiftleft(coalesce(isp_days, -1L), 32) + n_absences",
+        row="monotonically_increasing_id()",
+    )
+    preference = f"""-extent, coalesce(-bigint(instructional_program_num), {2**32}), received_at,
+        ethnic_origin IS NULL, ethnic_origin"""
+    folded = aggregate(
+        numbered,
+        [*SPAN, *within],
+        best=f"min(struct({preference}, isp_days, n_absences, instructional_program_num, is_tied))",
+        first_best="min(struct(-extent, row))",
+        last_best="max(struct(extent, row))",
+        without_program=value_where("tie_lacks_program", "extent"),
+        **_HISTORY,
     )
-    best_without_program = f"{value_where('tie_lacks_program', 'days_then_absences')} {in_span}"
-    ranked = project(
-        versions,
+    return project(
+        folded,
         *SPAN,
         *within,
-        *_REPORTED,
-        "received_at",
-        place=f"row_number() OVER ({best_first})",
-        is_tied=f"is_tied OR days_then_absences <=> lead(days_then_absences) OVER ({best_first})",
-        tie_lacks_program=f"days_then_absences <=> {best_without_program}",
-        lacks_days=f"bool_or(lacks_days) {in_span}",
-        n_versions=f"sum(n_versions) {in_span}",
-        first_received_at=f"min(first_received_at) {in_span}",
-        last_received_at=f"max(last_received_at) {in_span}",
+        *(f"best.{name}" for name in (*_REPORTED, "received_at")),
+        *_HISTORY,
+        is_tied="best.is_tied OR first_best.row <> last_best.row",
+        tie_lacks_program="without_program <=> last_best.extent",
     )
-    return ranked.filter("place = 1").drop("place")
 
 
 def collapse_enrolments(spans: DataFrame, within: Sequence[str] = ()) -> DataFrame:
