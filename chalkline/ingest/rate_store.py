@@ -33,16 +33,16 @@ class SuccessRateStore:
     ) -> None:
         self._directory = directory
         self._rules = rules
-        self._cells = MergingTable(spark, f"{store_dir}/cells", _CELL_SCHEMA, _add_cells)
+        self._cells = MergingTable(spark, f"{store_dir}/cells", _CELL_SCHEMA, _add_cells, RATE_KEY)
         self._rates = RevisedTable(spark, f"{store_dir}/rates", _RATE_SCHEMA, RATE_KEY)
 
     def merge(self, delivered: DataFrame, delivery: str) -> None:
         """Add the `delivered` test counts, once per name, and revise the rates that they touch."""
         cells = success.subject_cells(delivered, self._rules)
-        self._cells.upsert_and_revise(cells, delivery, RATE_KEY, self._revise)
+        self._cells.upsert(cells, delivery, self._revise)
 
     def rates(self) -> DataFrame:
-        """The rates as of now. Later merges do not change the returned rows."""
+        """The rates as of now. They stay readable and unchanged for a day after a later merge."""
         return self._rates.read()
 
     def _revise(self, stored: DataFrame, incoming: DataFrame) -> None:

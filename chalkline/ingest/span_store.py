@@ -22,7 +22,11 @@ class SpanStore:
 
     def __init__(self, spark: SparkSession, table_dir: str) -> None:
         self._table = MergingTable(
-            spark, table_dir, attendance.SPAN_SUMMARY_SCHEMA, attendance.merge_spans
+            spark,
+            table_dir,
+            attendance.SPAN_SUMMARY_SCHEMA,
+            attendance.merge_spans,
+            attendance.ENROLMENT,
         )
 
     def merge(self, delivered: DataFrame, batch: str) -> None:

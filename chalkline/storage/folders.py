@@ -47,6 +47,16 @@ class Folder:
         if not self._files.rename(draft, self._entry(name)):
             raise OSError(f"could not create {self.path_of(name)}")
 
+    def move_into(self, subfolder: str, name: str) -> None:
+        """Move an entry, with all that it holds, into a subfolder."""
+        self._files.mkdirs(self._entry(subfolder))
+        if not self._files.rename(self._entry(name), self._entry(f"{subfolder}/{name}")):
+            raise OSError(f"could not move {self.path_of(name)}")
+
+    def own(self) -> set[str]:
+        """The subfolders claimed through this object and not yet discarded."""
+        return set(self._own)
+
     def claim(self, name: str) -> str:
         """The path of a subfolder that does not exist yet and that the caller is about to write."""
         if self.holds(name):

@@ -1,24 +1,23 @@
-"""Keyed tables that are kept current batch by batch, at a cost that follows the batch's size."""
+"""Keyed tables that are kept current batch by batch, each rewriting only the buckets it touches."""
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.functions.expressions import one_of
 from chalkline.operators.frames import aggregate, project
-from chalkline.storage.tables import Manifest, StoredTable
-
-# A batch of at most this many districts names them to the scan, which can then skip the others.
-_MAX_LISTED_DISTRICTS = 1000
+from chalkline.operators.joins import attach
+from chalkline.storage.tables import RETENTION, Manifest, StoredTable
 
 
 class MergingTable(StoredTable):
     """A table that takes inserts and updates in named batches, each exactly once.
 
     `merge` folds any rows of one key into a single row, in whatever order and grouping they come.
-    A batch is written as a part of its own and readers fold the parts; once there are `max_parts`,
-    the next batch folds them into one on disk.
+    Rows are stored in hash buckets of `unit`, which is the key or part of it. A batch reads and
+    rewrites the buckets that it has rows for, and no others. The first batch fixes their number:
+    `n_buckets`, or else the session's shuffle partitions.
 
     All batch names are remembered unless `replays_last_only` is set, which suits a stream: it never
     offers an older batch again, and may run for very many.
@@ -30,65 +29,57 @@ class MergingTable(StoredTable):
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
+        unit: Sequence[str],
         *,
-        max_parts: int = 8,
+        n_buckets: int | None = None,
         replays_last_only: bool = False,
+        retention: timedelta = RETENTION,
     ) -> None:
-        super().__init__(spark, path, schema)
+        bucketed = f"{schema}, bucket int"
+        super().__init__(spark, path, bucketed, partition_by="bucket", retention=retention)
         self._merge = merge
-        self._max_parts = max_parts
+        self._unit = list(unit)
+        self._n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._replays_last_only = replays_last_only
 
     def read(self) -> DataFrame:
         """The table as of now, with one row per key."""
-        parts = self.manifest().parts
-        rows = self._read(parts)
-        return project(self._merge(rows), *rows.columns) if len(parts) > 1 else rows
-
-    def upsert(self, rows: DataFrame, batch: str) -> None:
-        """Merge in `rows`, one per key, unless `batch` has been merged before."""
-        earlier = self.manifest()
-        if batch not in earlier.batches:
-            self._add(earlier, rows, batch)
+        return super().read().drop("bucket")
 
-    def upsert_and_revise(
+    def upsert(
         self,
         rows: DataFrame,
         batch: str,
-        unit: Sequence[str],
-        revise: Callable[[DataFrame, DataFrame], None],
+        revise: Callable[[DataFrame, DataFrame], None] | None = None,
     ) -> None:
-        """Like `upsert`, for a table of summaries from which a result is derived per `unit`.
+        """Merge in `rows`, unless `batch` has been merged before.
 
-        `revise(stored, incoming)` gets the unfolded stored rows of the units that the batch
-        touches, and the batch's rows. The batch counts as merged only after that, so a stop in
-        between repeats the call with the same rows. `unit` includes the district, `system`.
+        Where a result is derived per unit, `revise(stored, incoming)` gets the stored rows of the
+        units that the batch touches, and the batch's rows. The batch counts as merged only after
+        that, so a stop in between repeats the call with the same rows.
         """
         earlier = self.manifest()
         if batch in earlier.batches:
             return
-        version = self._write(rows)
-        incoming = self._read([version])
-        stored = self._read(earlier.parts)
-        revise(_touched(stored, incoming, unit) if earlier.parts else stored, incoming)
-        self._add(earlier, incoming, batch, written_as=version)
-
-    def _add(self, earlier: Manifest, rows: DataFrame, batch: str, written_as: str = "") -> None:
-        if len(earlier.parts) < self._max_parts:
-            parts = [*earlier.parts, written_as or self._write(rows)]
-        else:
-            folded = self._merge(self._read(earlier.parts).unionByName(rows))
-            by_district = "system" in folded.columns
-            parts = [self._write(folded.sortWithinPartitions("system") if by_district else folded)]
+        n_buckets = earlier.n_buckets or self._n_buckets
+        staged = self._by_partition([self._write_buckets(rows, n_buckets)])
+        touched = [
+            part for name, part in self._by_partition(earlier.parts).items() if name in staged
+        ]
+        stored = self._read(touched).drop("bucket")
+        incoming = self._read(list(staged.values())).drop("bucket")
+        if revise:
+            units = incoming.select(*self._unit).distinct()
+            revise(attach(stored, units, self._unit, "left_semi"), incoming)
+        version = self._write_buckets(self._merge(stored.unionByName(incoming)), n_buckets)
+        parts = sorted(self._by_partition([*earlier.parts, version]).values())
         batches = [batch] if self._replays_last_only else [*earlier.batches, batch]
-        self._commit(parts[-1], Manifest(parts, batches))
-
+        self._commit(version, Manifest(parts, batches, n_buckets))
 
-def _touched(stored: DataFrame, incoming: DataFrame, unit: Sequence[str]) -> DataFrame:
-    districts = incoming.select("system").distinct().take(_MAX_LISTED_DISTRICTS + 1)
-    if len(districts) <= _MAX_LISTED_DISTRICTS:
-        stored = stored.filter(one_of("system", (row.system for row in districts)))
-    return stored.join(incoming, list(unit), "left_semi")
+    def _write_buckets(self, rows: DataFrame, n_buckets: int) -> str:
+        bucket = f"int(pmod(xxhash64({', '.join(self._unit)}), {n_buckets}))"
+        # Rebalancing gives a small bucket one file, and splits one with a hot key over tasks.
+        return self._write(project(rows, "*", bucket=bucket).hint("rebalance", "bucket"))
 
 
 class RevisedTable(MergingTable):
@@ -96,7 +87,9 @@ class RevisedTable(MergingTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         newest = partial(_newest_rows, key=key)
-        super().__init__(spark, path, f"{schema}, revision int", newest, replays_last_only=True)
+        super().__init__(
+            spark, path, f"{schema}, revision int", newest, key, replays_last_only=True
+        )
 
     def read(self) -> DataFrame:
         """The newest row of every key."""

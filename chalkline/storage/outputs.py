@@ -51,7 +51,7 @@ class OutputFolder:
         path = f"{self.path}/{output.name}{suffix}"
         return StoredTable(self.spark, path, output.schema, file_format="csv")
 
-    def publish(self, output: Output, rows: DataFrame, run_id: str | None = None) -> DataFrame:
+    def publish(self, output: Output, rows: DataFrame, run_id: str = "") -> DataFrame:
         """Write `rows` and return them as read back with the output's schema."""
         ordered = rows.orderBy(*output.sort_by) if output.sort_by else rows
         return self.table(output).replace(ordered, [run_id] if run_id else [])

@@ -48,7 +48,23 @@ def settle(frame: DataFrame) -> DataFrame:
     This is for results that are read several times. The table outlives any executor, and Spark
     plans the steps that follow with its true size.
     """
-    spark = frame.sparkSession
-    path = scratch_dir(spark, "settled")
+    return _written(frame, scratch_dir(frame.sparkSession, "settled"))
+
+
+class Iteration:
+    """Settles the states of a loop one after another, and keeps only the newest."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = Folder(spark, scratch_dir(spark, "iteration"))
+
+    def settle(self, state: DataFrame) -> DataFrame:
+        """Like `settle`. Once `state` is written, the state before it can no longer be read."""
+        name = uuid4().hex
+        written = _written(state, self._folder.claim(name))
+        self._folder.discard_own(keep={name})
+        return written
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

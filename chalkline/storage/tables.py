@@ -2,17 +2,20 @@
 
 Every write goes to a new folder `version=<n>` and counts only when a manifest appears in it. The
 newest manifest lists the folders that make up the table. Nothing is overwritten, so a stopped job
-leaves the earlier table intact and a reader keeps the rows that it started with.
+leaves the earlier table intact.
 
-A long-lived writer, such as a stream, clears away versions that it wrote itself once they have been
-out of use for a while. What other runs wrote is never removed.
+Replacing a table moves all its other versions into `_superseded`, which Spark's readers skip, so
+that anyone who reads the table's folder gets just the new rows. Nothing is deleted from there.
+After any other write, a running reader keeps the rows that it started with for at least the table's
+`retention`; only then does a writer clear away versions, and only those that it wrote itself.
 """
 
 import json
 import logging
-from collections import deque
+import time
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,10 +24,11 @@ from chalkline.storage.folders import Folder
 
 log = logging.getLogger(__name__)
 
+RETENTION = timedelta(hours=24)
+
 _MANIFEST = "_manifest.json"
+_SUPERSEDED = "_superseded"
 _VERSION = "version="
-# A reader may lag this many writes behind before its files can disappear.
-RETAINED_WRITES = 50
 
 _CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "lineSep": "\n"}
 _WRITE_OPTIONS = {
@@ -44,6 +48,7 @@ class Manifest:
 
     parts: list[str] = field(default_factory=list)
     batches: list[str] = field(default_factory=list)
+    n_buckets: int | None = None
 
 
 class StoredTable:
@@ -57,18 +62,20 @@ class StoredTable:
         *,
         file_format: str = "parquet",
         partition_by: str | None = None,
+        retention: timedelta = RETENTION,
     ) -> None:
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark, path)
         self._format = file_format
         self._partition_by = partition_by
-        self._recent: deque[Manifest] = deque(maxlen=RETAINED_WRITES)
+        self._retention = retention.total_seconds()
+        self._unused_since: dict[str, float] = {}
 
     def manifest(self) -> Manifest:
         """The newest manifest; an empty one before the first finished write."""
-        for number in sorted(self._version_numbers(), reverse=True):
-            name = f"{_VERSION}{number}/{_MANIFEST}"
+        for version in sorted(self._versions(), key=_number_of, reverse=True):
+            name = f"{version}/{_MANIFEST}"
             if self._folder.holds(name):
                 return Manifest(**json.loads(self._folder.read_text(name)))
         return Manifest()
@@ -77,12 +84,6 @@ class StoredTable:
         """The folders whose files make up the table now."""
         return [self._folder.path_of(part) for part in self.manifest().parts]
 
-    def superseded(self) -> list[str]:
-        """Version folders that the table no longer uses. Clearing them is left to their owner."""
-        used = [_number_of(part) for part in self.manifest().parts]
-        older = (n for n in sorted(self._version_numbers()) if n < max(used, default=0))
-        return [self._folder.path_of(f"{_VERSION}{n}") for n in older if n not in used]
-
     def read(self) -> DataFrame:
         """The table's rows as of now."""
         return self._read(self.manifest().parts)
@@ -91,6 +92,8 @@ class StoredTable:
         """Make `rows` the whole table, and return them as read back."""
         version = self._write(rows)
         self._commit(version, Manifest([version], list(batches)))
+        for name in self._versions() - {version}:
+            self._folder.move_into(_SUPERSEDED, name)
         return self._read([version])
 
     def append(self, rows: DataFrame, batches: Iterable[str]) -> None:
@@ -101,24 +104,25 @@ class StoredTable:
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions for which there are `rows`, and keep the others."""
         earlier, version = self.manifest(), self._write(rows)
-        newest = {
-            partition.partition("/")[2]: partition
-            for part in (*earlier.parts, version)
-            for partition in self._partitions_in(part)
-        }
+        newest = self._by_partition([*earlier.parts, version])
         self._commit(version, Manifest(sorted(newest.values()), earlier.batches))
 
+    def _by_partition(self, parts: Iterable[str]) -> dict[str, str]:
+        """The folder of each partition in `parts`; the last one if several have it."""
+        folders = (folder for part in parts for folder in self._partitions_in(part))
+        return {folder.partition("/")[2]: folder for folder in folders}
+
     def _partitions_in(self, part: str) -> list[str]:
         if "/" in part:
             return [part]
         prefix = f"{self._partition_by}="
         return [f"{part}/{name}" for name in self._folder.entries(part) if name.startswith(prefix)]
 
-    def _version_numbers(self) -> list[int]:
-        return [_number_of(name) for name in self._folder.entries() if name.startswith(_VERSION)]
+    def _versions(self) -> set[str]:
+        return {name for name in self._folder.entries() if name.startswith(_VERSION)}
 
     def _next_number(self) -> int:
-        return max(self._version_numbers(), default=0) + 1
+        return max(map(_number_of, self._versions()), default=0) + 1
 
     def _write(self, rows: DataFrame) -> str:
         version = f"{_VERSION}{self._next_number()}"
@@ -133,9 +137,11 @@ class StoredTable:
     def _commit(self, version: str, manifest: Manifest) -> None:
         self._folder.create_text(f"{version}/{_MANIFEST}", json.dumps(asdict(manifest)))
         log.info("wrote %s", self._folder.path_of(version))
-        self._recent.append(manifest)
-        in_use = {part.partition("/")[0] for recent in self._recent for part in recent.parts}
-        self._folder.discard_own(keep={version, *in_use})
+        now, in_use = time.monotonic(), {part.partition("/")[0] for part in manifest.parts}
+        unused = self._folder.own() - in_use - {version}
+        self._unused_since = {name: self._unused_since.get(name, now) for name in unused}
+        expired = {name for name in unused if now - self._unused_since[name] >= self._retention}
+        self._folder.discard_own(keep=self._folder.own() - expired)
 
     def _read(self, parts: Sequence[str]) -> DataFrame:
         columns = column_types(self.schema)
@@ -150,5 +156,5 @@ class StoredTable:
         return rows.selectExpr(*columns) if self._partition_by else rows
 
 
-def _number_of(part: str) -> int:
-    return int(part.partition("/")[0].removeprefix(_VERSION))
+def _number_of(version: str) -> int:
+    return int(version.removeprefix(_VERSION))

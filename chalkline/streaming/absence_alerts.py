@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkline.functions.expressions import utc_date
+from chalkline.functions.rates import share_rounded_up
 from chalkline.operators.frames import aggregate, project
 from chalkline.rules import PREVIEW, AttendanceRules
 from chalkline.storage.merging import MergingTable, RevisedTable
@@ -36,49 +38,77 @@ class AbsenceAlerts(StreamJob):
         self._school_years = school_years(calendars).filter("instructional_days > 0")
         self._absent_pct = rules.absent_pct
         self._reports = MergingTable(
-            spark, f"{state_dir}/reports", _REPORT_SCHEMA, _first_reports, replays_last_only=True
+            spark,
+            f"{state_dir}/reports",
+            _REPORT_SCHEMA,
+            first_reports,
+            STUDENT_AT_SCHOOL,
+            replays_last_only=True,
         )
         self._alerts = RevisedTable(spark, f"{state_dir}/result", _SCHEMA, STUDENT_AT_SCHOOL)
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        reports = _first_reports(graded_rows(rows).filter("n_absences > 0"))
-        self._reports.upsert_and_revise(reports, batch, STUDENT_AT_SCHOOL, self._revise)
+        reports = first_reports(graded_rows(rows).filter("n_absences > 0"))
+        self._reports.upsert(reports, batch, self._revise)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
     def _revise(self, stored: DataFrame, incoming: DataFrame) -> None:
-        reports = stored.unionByName(incoming).join(self._school_years, list(SCHOOL))
-        over_limit = _with_running_absences(reports).filter(
-            f"100 * absences >= {self._absent_pct}L * instructional_days"
-        )
-        alerts = aggregate(
-            over_limit,
-            STUDENT_AT_SCHOOL,
-            alerted_at="min(received_at)",
-            absences_at_alert="min(absences)",
-            absences_final="max(absences)",
-        )
-        self._alerts.revise(alerts)
+        reports = stored.unionByName(incoming)
+        self._alerts.revise(find_alerts(reports, self._school_years, self._absent_pct))
 
 
-def _first_reports(rows: DataFrame) -> DataFrame:
+def first_reports(rows: DataFrame) -> DataFrame:
+    """When each span first reported each number of absences."""
     return aggregate(rows, [*SPAN, "n_absences"], received_at="min(received_at)")
 
 
-def _with_running_absences(reports: DataFrame) -> DataFrame:
-    """The reports that raised a student's absences, with the total `absences` at that time.
+def find_alerts(reports: DataFrame, school_years: DataFrame, absent_pct: int) -> DataFrame:
+    """When each student's absences at a school first reach `absent_pct` of its year.
 
-    Resent rows are already folded away, so the calendar limits how many reports a student can have.
+    The running total is taken over days first, and then within the day that crosses the limit. So
+    no task sorts all reports of a placeholder id that stands for many students.
+    """
+    student_day = [*STUDENT_AT_SCHOOL, "day"]
+    by_student, by_day = (
+        f"PARTITION BY {', '.join(key)}" for key in (STUDENT_AT_SCHOOL, student_day)
+    )
+    moments = aggregate(_rises(reports), [*student_day, "received_at"], rise="sum(rise)")
+    days = project(
+        aggregate(moments, student_day, in_day="sum(rise)"),
+        "*",
+        before_day=f"sum(in_day) OVER ({by_student} ORDER BY day) - in_day",
+        absences_final=f"sum(in_day) OVER ({by_student})",
+    )
+    limits = project(
+        school_years, *SCHOOL, needed=share_rounded_up("instructional_days", absent_pct)
+    )
+    crossings = days.join(limits, list(SCHOOL)).filter(
+        "before_day < needed AND before_day + in_day >= needed"
+    )
+    running = project(
+        moments.join(crossings, student_day),
+        "*",
+        absences=f"before_day + sum(rise) OVER ({by_day} ORDER BY received_at)",
+    )
+    return aggregate(
+        running.filter("absences >= needed"),
+        STUDENT_AT_SCHOOL,
+        alerted_at="min(received_at)",
+        absences_at_alert="min(absences)",
+        absences_final="max(absences_final)",
+    )
+
+
+def _rises(reports: DataFrame) -> DataFrame:
+    """The reports that raised their span's absences, with the `rise` and the `day`.
+
+    Resent rows are already folded away, so the calendar limits how many reports a span can have.
     """
     earlier_in_span = (
         f"OVER (PARTITION BY {', '.join(SPAN)} ORDER BY received_at, n_absences"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
-    rises = project(
-        reports.repartition(*STUDENT_AT_SCHOOL),
-        "*",
-        rise=f"n_absences - coalesce(max(n_absences) {earlier_in_span}, 0)",
-    ).filter("rise > 0")
-    so_far = f"OVER (PARTITION BY {', '.join(STUDENT_AT_SCHOOL)} ORDER BY received_at)"
-    return project(rises, "*", absences=f"sum(rise) {so_far}")
+    rise = f"n_absences - coalesce(max(n_absences) {earlier_in_span}, 0)"
+    return project(reports, "*", rise=rise, day=utc_date("received_at")).filter("rise > 0")

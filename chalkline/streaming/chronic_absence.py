@@ -10,7 +10,7 @@ from chalkline.storage.tables import StoredTable
 from chalkline.streaming.job import StreamJob
 from chalkline.students import attendance
 from chalkline.students.demographics import flagged_students, with_status_flags
-from chalkline.vocabulary import SCHOOL_SUBGROUP
+from chalkline.vocabulary import SCHOOL, SCHOOL_SUBGROUP
 
 _SCHEMA = """
     system bigint, school bigint, subgroup string, n_students bigint, n_chronically_absent bigint,
@@ -42,17 +42,17 @@ class ChronicAbsence(StreamJob):
             f"{state_dir}/spans",
             attendance.SPAN_SUMMARY_SCHEMA,
             attendance.merge_spans,
+            attendance.ENROLMENT,
             replays_last_only=True,
         )
         self._rates = MergingTable(
-            spark, f"{state_dir}/result", _SCHEMA, _add_counts, max_parts=1, replays_last_only=True
+            spark, f"{state_dir}/result", _SCHEMA, _add_counts, SCHOOL, replays_last_only=True
         )
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        self._spans.upsert_and_revise(
-            attendance.distinct_versions(rows),
+        self._spans.upsert(
+            attendance.summarize_spans(rows),
             batch,
-            attendance.ENROLMENT,
             lambda stored, incoming: self._rates.upsert(self._changes(stored, incoming), batch),
         )
 

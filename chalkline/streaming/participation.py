@@ -38,13 +38,13 @@ class ParticipationWatch(StreamJob):
         self._directory = directory
         self._rules = rules
         self._cells = MergingTable(
-            spark, f"{state_dir}/cells", _CELL_SCHEMA, merge_cells, replays_last_only=True
+            spark, f"{state_dir}/cells", _CELL_SCHEMA, merge_cells, SCHOOL, replays_last_only=True
         )
         self._schools = RevisedTable(spark, f"{state_dir}/result", _SCHEMA, SCHOOL)
 
     def store(self, rows: DataFrame, batch: str) -> None:
         cells = enrolment_cells(rows, self._rules)
-        self._cells.upsert_and_revise(cells, batch, SCHOOL, self._revise)
+        self._cells.upsert(cells, batch, self._revise)
 
     def result(self) -> DataFrame:
         return self._schools.read()

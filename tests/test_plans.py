@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from statistics import median
 
 import pytest
 
@@ -9,6 +10,7 @@ from chalkline.operators.ranking import with_percentiles
 from chalkline.plans.preview.jobs import preview_hs_target_grades
 from chalkline.rules import PREVIEW
 from chalkline.sources.schemas import DEMOGRAPHIC_FLAGS
+from chalkline.streaming.absence_alerts import find_alerts, first_reports
 from chalkline.students import attendance, bands, demographics, proficiency
 from chalkline.vocabulary import SCHOOL
 from tests.support import physical_plan
@@ -58,10 +60,48 @@ def test_eleven_subgroups_take_one_scan_and_no_shuffle_by_school(spark, tiny_dir
     assert "subgroup" in last and "partial_count" in plan
 
 
-def test_copies_are_folded_before_a_span_is_sorted(spark, tiny_dir):
+def test_spans_are_folded_before_their_only_shuffle(spark, tiny_dir):
     plan = physical_plan(attendance.attendance_span_dedup(spark, tiny_dir))
     steps = re.findall(r"- (Window|Exchange|HashAggregate|SortAggregate) ?[\[(h]", plan)
-    assert steps == ["Window", "Exchange", "HashAggregate", "Exchange", "HashAggregate"]
+    assert steps == ["SortAggregate", "Exchange", "SortAggregate"]
+
+
+def shuffle_sizes(plan):
+    """The bytes in each partition of every shuffle of an executed plan."""
+    if plan.nodeName() == "ShuffleQueryStage":
+        yield list(plan.mapStats().get().bytesByPartitionId())
+    if plan.nodeName().endswith("QueryStage"):
+        yield from shuffle_sizes(plan.plan())
+    for number in range(plan.children().size()):
+        yield from shuffle_sizes(plan.children().apply(number))
+
+
+@pytest.mark.parametrize("result", ["enrolments", "alerts"])
+def test_a_placeholder_id_at_one_school_leaves_no_partition_large(spark, configure, result):
+    configure({"spark.sql.shuffle.partitions": "64"})
+    spans = project(
+        spark.range(0, 150_000, 1, 4),
+        student_key="IF(id % 3 = 0, 0, id)",
+        district_no="1L",
+        school_no="student_key % 100",
+        grade="'05'",
+        ethnic_origin="'W'",
+        instructional_program_num="1",
+        begin_date="date_add(DATE '2015-08-03', pmod(hash(id, 1), 60))",
+        end_date="date_add(DATE '2016-01-04', pmod(hash(id, 2), 60))",
+        isp_days="pmod(hash(id, 3), 180)",
+        cnt_total="pmod(hash(id, 4), 40)",
+        received_at="timestamp_seconds(1440000000 + pmod(hash(id, 5), 30000000))",
+    )
+    years = project(spark.range(100), system="1L", school="id", instructional_days="180")
+    if result == "alerts":
+        table = find_alerts(first_reports(attendance.graded_rows(spans)), years, 10)
+    else:
+        table = attendance.collapse_enrolments(attendance.summarize_spans(spans))
+    table.toArrow()
+    shuffles = list(shuffle_sizes(table._jdf.queryExecution().executedPlan().executedPlan()))
+    assert shuffles
+    assert all(max(sizes) <= 2 * median(sizes) for sizes in shuffles)
 
 
 def test_success_rates_prune_the_scan_and_reuse_their_partitioning(spark, tiny_dir, configure):

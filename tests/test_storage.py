@@ -1,7 +1,7 @@
 """Stored tables change all at once, keep their text intact and remove only what they wrote."""
 
 import csv
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +12,13 @@ from chalkline.sources.schemas import SchemaMismatch
 from chalkline.storage import tables
 from chalkline.storage.merging import MergingTable, RevisedTable
 from chalkline.storage.outputs import Output, OutputFolder
-from chalkline.storage.scratch import CHECKPOINT_SETTING, discard_scratch, settle, shared_root
+from chalkline.storage.scratch import (
+    CHECKPOINT_SETTING,
+    Iteration,
+    discard_scratch,
+    settle,
+    shared_root,
+)
 from chalkline.storage.tables import StoredTable
 from tests.support import csv_files, frame, keyed, rows
 
@@ -42,27 +48,53 @@ def test_csv_returns_text_unchanged(spark, tmp_path):
     assert lines[-1] == ["", "", ""]
 
 
-def test_a_rewrite_replaces_the_rows_but_not_for_a_running_reader(spark, tmp_path):
-    table = StoredTable(spark, tmp_path, COUNTS)
-    assert rows(table.read()) == []
-    first = table.replace(frame(spark, COUNTS, [(1, 1)]))
-    table.replace(frame(spark, COUNTS, [(2, 2)]))
-    assert rows(table.read()) == [(2, 2)]
-    assert rows(first) == [(1, 1)]
-    assert table.superseded() == [f"{tmp_path}/version=1"]
+def test_a_plain_read_sees_only_the_last_complete_write(spark, tmp_path):
+    def publish(counts):
+        StoredTable(spark, tmp_path, COUNTS, file_format="csv", partition_by="system").replace(
+            counts
+        )
 
+    def plain_read():
+        return rows(spark.read.csv(str(tmp_path), header=True), "system", "n")
 
-def test_a_writer_clears_only_its_own_old_versions(spark, tmp_path, monkeypatch):
-    StoredTable(spark, tmp_path, COUNTS).replace(frame(spark, COUNTS, [(1, 1)]))
-    monkeypatch.setattr(tables, "RETAINED_WRITES", 2)
-    table = StoredTable(spark, tmp_path, COUNTS)
-    for n in range(4):
-        table.replace(frame(spark, COUNTS, [(1, n)]))
-    assert sorted(path.name for path in tmp_path.iterdir()) == [f"version={n}" for n in (1, 4, 5)]
+    publish(frame(spark, COUNTS, [(1, 1), (2, 2)]))
+    with pytest.raises(Exception, match="stop"):
+        publish(failing_counts(spark))
+    assert plain_read() == [(1, "1"), (2, "2")]
+    publish(frame(spark, COUNTS, [(2, 9)]))
+    assert plain_read() == [(2, "9")]
+    assert [path.name for path in tmp_path.glob("version=*/system=*")] == ["system=2"]
+    assert (tmp_path / "_superseded" / "version=1" / "system=1").is_dir()
+
+
+def test_a_writer_clears_only_its_own_versions_and_only_when_they_expire(
+    spark, tmp_path, monkeypatch
+):
+    def table():
+        return StoredTable(
+            spark, tmp_path, COUNTS, partition_by="system", retention=timedelta(hours=1)
+        )
+
+    def write_at(writer, minute):
+        monkeypatch.setattr(tables, "time", SimpleNamespace(monotonic=lambda: 60 * minute))
+        writer.replace_partitions(frame(spark, COUNTS, [(1, minute)]))
+        return writer.read()
+
+    write_at(table(), 0)
+    writer = table()
+    running_reader = write_at(writer, 0)
+    for minute in (100, 159):
+        write_at(writer, minute)
+    assert rows(running_reader) == [(1, 0)]
+    write_at(writer, 160)
+    assert sorted(path.name for path in tmp_path.iterdir()) == [
+        f"version={n}" for n in (1, 3, 4, 5)
+    ]
 
 
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     table = StoredTable(spark, tmp_path, COUNTS)
+    assert rows(table.read()) == []
     table.replace(frame(spark, COUNTS, [(1, 1)]))
     with pytest.raises(Exception, match="stop"):
         table.replace(failing_counts(spark))
@@ -83,17 +115,34 @@ def test_only_the_written_partitions_are_replaced(spark, tmp_path):
     assert rows(table.read()) == [(1, 9), (2, 3), (3, 9)]
 
 
-def test_batches_merge_once_and_parts_are_folded(spark, tmp_path):
-    table = MergingTable(spark, tmp_path, COUNTS, add_up, max_parts=2)
-    for batch in "abacdbe":
+def test_batches_merge_once(spark, tmp_path):
+    table = MergingTable(spark, tmp_path, COUNTS, add_up, ["system"])
+    for batch in "abacb":
         table.upsert(frame(spark, COUNTS, [(1, 1), (ord(batch), 5)]), batch)
-        assert len(table.locations()) <= 2
-    assert keyed(table.read(), "system", "n") == {1: 5, **{ord(batch): 5 for batch in "abcde"}}
+    table.upsert(frame(spark, COUNTS, []), "empty")
+    assert keyed(table.read(), "system", "n") == {1: 3, **{ord(batch): 5 for batch in "abc"}}
+
+
+def test_a_batch_of_one_key_reads_and_rewrites_only_its_bucket(spark, tmp_path):
+    merged_files = []
 
+    def merge(counts):
+        merged_files.append(counts.inputFiles())
+        return add_up(counts)
 
-@pytest.mark.parametrize("max_parts", [1, 8])
-def test_a_revision_sees_only_touched_rows_and_is_repeated_after_a_stop(spark, tmp_path, max_parts):
-    table = MergingTable(spark, tmp_path, COUNTS, add_up, max_parts=max_parts)
+    everyone = project(spark.range(3000), system="id", n="1L")
+    MergingTable(spark, tmp_path, COUNTS, merge, ["system"], n_buckets=16).upsert(everyone, "first")
+    table = MergingTable(spark, tmp_path, COUNTS, merge, ["system"], n_buckets=5)
+    before = set(table.locations())
+    table.upsert(frame(spark, COUNTS, [(7, 10)]), "one")
+    assert len(before) == 16
+    assert len(before - set(table.locations())) == 1
+    assert len({Path(file).parent.name for file in merged_files[-1]}) == 1
+    assert keyed(table.read(), "system", "n") == {**dict.fromkeys(range(3000), 1), 7: 11}
+
+
+def test_a_revision_sees_only_touched_rows_and_is_repeated_after_a_stop(spark, tmp_path):
+    table = MergingTable(spark, tmp_path, COUNTS, add_up, ["system"], n_buckets=1)
     table.upsert(frame(spark, COUNTS, [(1, 1), (2, 2)]), "first")
     seen = []
 
@@ -103,7 +152,7 @@ def test_a_revision_sees_only_touched_rows_and_is_repeated_after_a_stop(spark, t
             raise InterruptedError
 
     def merge_second():
-        table.upsert_and_revise(frame(spark, COUNTS, [(2, 10)]), "second", ["system"], revise)
+        table.upsert(frame(spark, COUNTS, [(2, 10)]), "second", revise)
 
     with pytest.raises(InterruptedError):
         merge_second()
@@ -119,19 +168,6 @@ def test_the_newest_revision_wins_even_with_nulls(spark, tmp_path):
     table.revise(frame(spark, COUNTS, [(1, 9), (2, 9), (3, 9)]))
     table.revise(frame(spark, COUNTS, [(1, 1), (2, None)]))
     assert rows(table.read()) == [(1, 1), (2, None), (3, 9)]
-    for n in range(9):
-        table.revise(frame(spark, COUNTS, [(3, n)]))
-    assert len(table.locations()) == 3
-    assert rows(table.read()) == [(1, 1), (2, None), (3, 8)]
-
-
-def test_a_batch_of_very_many_districts_finds_all_their_stored_rows(spark, tmp_path):
-    table = MergingTable(spark, tmp_path, COUNTS, add_up)
-    table.upsert(project(spark.range(3000), system="id", n="1L"), "first")
-    found = []
-    batch = project(spark.range(1500), system="2 * id", n="1L")
-    table.upsert_and_revise(batch, "next", ["system"], lambda stored, _: found.extend(rows(stored)))
-    assert sorted(found) == [(system, 1) for system in range(0, 3000, 2)]
 
 
 def test_dated_outputs_are_kept_per_day(spark, tmp_path):
@@ -149,6 +185,14 @@ def test_settled_rows_lie_in_the_shared_folder(spark):
     assert rows(settled) == [(0,), (1,), (2,)]
 
 
+def test_an_iteration_keeps_only_its_newest_state(spark):
+    iteration = Iteration(spark)
+    first = iteration.settle(spark.range(3))
+    files = [Path(file.removeprefix("file://")) for file in first.inputFiles()]
+    assert rows(iteration.settle(first.filter("id = 1"))) == [(1,)]
+    assert not any(file.exists() for file in files)
+
+
 def test_discarding_scratch_spares_other_sessions(spark):
     other_session = spark.newSession()
     kept, discarded = settle(spark.range(3)), settle(other_session.range(3))
