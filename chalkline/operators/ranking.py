@@ -3,6 +3,7 @@
 Ranked values are published to one decimal, so a peer group of any size has few distinct ones. The
 rows are counted per value, the running total is taken over that short histogram, and the outcome is
 joined back. The input is therefore read more than once: settle it first if it is costly.
+Peers are the rows that agree on some columns or expressions.
 """
 
 from collections.abc import Sequence
@@ -22,7 +23,9 @@ def with_percentiles(frame: DataFrame, peers: Sequence[str], /, **ranked: str) -
     result = frame
     for name, value in ranked.items():
         places = _places(frame, peers, value, counted=value)
-        percentiles = project(places, *peers, "_value", **{name: percent("n_up_to", "n_counted")})
+        percentiles = project(
+            places, *_keys(peers, value), **{name: percent("n_up_to", "n_counted")}
+        )
         result = _look_up(result, percentiles, peers, value)
     return result
 
@@ -36,18 +39,24 @@ def with_rank(
     in which `counted` is not null, by default the ranked ones.
     """
     places = _places(frame, peers, value, counted or value)
-    ranks = project(places, *peers, "_value", **{name: "n_up_to - n_tied + 1"}, n_peers="n_counted")
+    added = {name: "n_up_to - n_tied + 1", "n_peers": "n_counted"}
+    ranks = project(places, *_keys(peers, value), **added)
     return _look_up(frame, ranks, peers, value)
 
 
+def _keys(peers: Sequence[str], value: str) -> dict[str, str]:
+    return {**{f"_peer_{i}": peer for i, peer in enumerate(peers)}, "_value": value}
+
+
 def _places(frame: DataFrame, peers: Sequence[str], value: str, counted: str) -> DataFrame:
+    *group, _ = keys = _keys(peers, value)
     histogram = aggregate(
-        project(frame, *peers, _value=value, _counted=counted),
-        [*peers, "_value"],
+        project(frame, **keys, _counted=counted),
+        list(keys),
         n_tied="count(_value)",
         n_rows="count(_counted)",
     )
-    upward = f"PARTITION BY {', '.join(peers)} ORDER BY _value ROWS BETWEEN UNBOUNDED PRECEDING"
+    upward = f"PARTITION BY {', '.join(group)} ORDER BY _value ROWS BETWEEN UNBOUNDED PRECEDING"
     return project(
         histogram,
         "*",
@@ -57,4 +66,5 @@ def _places(frame: DataFrame, peers: Sequence[str], value: str, counted: str) ->
 
 
 def _look_up(frame: DataFrame, places: DataFrame, peers: Sequence[str], value: str) -> DataFrame:
-    return attach(project(frame, "*", _value=value), places, [*peers, "_value"]).drop("_value")
+    keys = _keys(peers, value)
+    return attach(project(frame, "*", **keys), places, list(keys)).drop(*keys)

@@ -1,6 +1,6 @@
 """Weighted averages of indicator points, and the targeted-support flags that rest on them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -46,7 +46,11 @@ def _weight(indicator: str, rules: Rules) -> str:
 
 
 def targeted_support(
-    scores: DataFrame, schools: DataFrame, names: Mapping[str, str], rules: Rules
+    scores: DataFrame,
+    schools: DataFrame,
+    names: Mapping[str, str],
+    rules: Rules,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Flag, per subgroup, the schools with the lowest averages; one row per school.
 
@@ -63,7 +67,7 @@ def targeted_support(
     )
     ranked = with_rank(
         averages.join(schools, list(SCHOOL), "full"),
-        ["subgroup"],
+        [*within, "subgroup"],
         only_if("designation_ineligible = 0 AND failing IS NOT TRUE", "average"),
         "place",
         counted="average",

@@ -6,6 +6,7 @@ from chalkline.functions.expressions import one_of, only_if
 from chalkline.functions.letters import better, letter, level_letter, target_letter
 from chalkline.functions.rates import percent, share_rounded_up
 from chalkline.operators.frames import aggregate, project
+from chalkline.operators.joins import require_unique
 from chalkline.operators.ranking import with_percentiles, with_rank
 from chalkline.operators.subgroups import STUDENT_MEMBERSHIP, fan_out
 from chalkline.plans.modeling.accountability import IS_SUCCESS_RATE, MULTI_YEAR
@@ -90,3 +91,18 @@ def growth_quintiles(growth: DataFrame, rules: ModelingRules) -> DataFrame:
     rate = only_if("designation_ineligible = 0", "pct_moved_up")
     ranked = with_percentiles(growth, ["subgroup", "pool"], pctile_rank=rate)
     return project(ranked, "*", grade_growth=letter("pctile_rank", rules.quintile_scale))
+
+
+def delivered_growth(letters: DataFrame) -> DataFrame:
+    """Another office's growth letters in the form of `growth_quintiles`, without the figures.
+
+    Anything but exactly A, B, C, D or F is no letter. A repeated key raises `RepeatedKey`.
+    """
+    require_unique(letters, SCHOOL_SUBGROUP, "subgroup_growth")
+    return project(
+        letters,
+        *SCHOOL_SUBGROUP,
+        **dict.fromkeys(("n_matched", "n_moved_up"), "bigint(NULL)"),
+        **dict.fromkeys(("pct_moved_up", "pctile_rank"), "double(NULL)"),
+        grade_growth=only_if(one_of("grade_growth", "ABCDF"), "grade_growth"),
+    )

@@ -11,7 +11,6 @@ from chalkline.functions.letters import (
 )
 from chalkline.functions.rates import growth_targets, ratio, to_tenths
 from chalkline.operators.frames import aggregate, project
-from chalkline.plans.modeling.accountability import IS_OWN_MEASURE
 from chalkline.rules import ModelingRules
 from chalkline.vocabulary import ENTRANCE_TEST, GRADUATION, IS_OWN_MEASURE, SCHOOL_SUBGROUP
 

@@ -2,25 +2,34 @@
 
 A job that takes `output_dir` publishes its result there as CSV and returns it as read back. Without
 one, it publishes to a scratch folder. With `run_date`, by default today in UTC, the output is named
-by that date and those of other dates are kept.
+by that date and those of other dates are kept. With `growth_file`, a CSV file of system, school,
+subgroup and grade_growth, subgroups' growth letters come from it and `student_bands` is not read.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkline.operators.frames import aggregate
 from chalkline.plans.modeling import graduation, outputs
 from chalkline.plans.modeling.plan import ModelingRun
 from chalkline.rules import MODELING, ModelingRules
 from chalkline.sources.tables import Sources
 from chalkline.storage.outputs import Output, OutputFolder
+from chalkline.vocabulary import IS_ALL_STUDENTS, NAMES, SCHOOL
 
 
 def _publish(
     source_dir: str, folder: OutputFolder, rules: ModelingRules, *written: Output
 ) -> DataFrame:
-    run = ModelingRun(Sources(folder.spark, source_dir), rules, folder, written)
-    return run.result_of(written[-1])
+    return _run(folder.spark, source_dir, rules).publish(folder, *written)
+
+
+def _run(
+    spark: SparkSession, source_dir: str, rules: ModelingRules, growth_file: str = ""
+) -> ModelingRun:
+    files = {"subgroup_growth": growth_file} if growth_file else {}
+    return ModelingRun(Sources(spark, source_dir, files=files), rules)
 
 
 def modeling_grade_pools(
@@ -148,10 +157,11 @@ def modeling_heat_map(
     output_dir: str = "",
     rules: ModelingRules = MODELING,
     run_date: date | None = None,
+    growth_file: str = "",
 ) -> DataFrame:
     """Publish the points, weights and weighted average per school and subgroup."""
     folder = OutputFolder(spark, output_dir, run_date)
-    return _publish(source_dir, folder, rules, outputs.HEAT_MAP)
+    return _run(spark, source_dir, rules, growth_file).publish(folder, outputs.HEAT_MAP)
 
 
 def modeling_final_grades(
@@ -160,11 +170,36 @@ def modeling_final_grades(
     output_dir: str = "",
     rules: ModelingRules = MODELING,
     run_date: date | None = None,
+    growth_file: str = "",
 ) -> DataFrame:
     """Publish every school's final A-F grade, and the heat map. Only the file has the names."""
     folder = OutputFolder(spark, output_dir, run_date)
-    written = _publish(source_dir, folder, rules, outputs.HEAT_MAP, outputs.FINAL_GRADES)
-    return written.drop("system_name", "school_name")
+    run = _run(spark, source_dir, rules, growth_file)
+    return run.publish(folder, outputs.HEAT_MAP, outputs.FINAL_GRADES).drop(*NAMES)
+
+
+def grades_from_delivered_growth(
+    spark: SparkSession,
+    source_dir: str,
+    growth_file: str,
+    output_dir: str = "",
+    rules: ModelingRules = MODELING,
+    run_date: date | None = None,
+) -> DataFrame:
+    """Publish as `modeling_final_grades` does, and count each school's delivered letters."""
+    folder = OutputFolder(spark, output_dir, run_date)
+    run = _run(spark, source_dir, rules, growth_file)
+    final = run.publish(folder, outputs.HEAT_MAP, outputs.FINAL_GRADES)
+    subgroups = run.heat_map.filter(f"NOT {IS_ALL_STUDENTS}")
+    used = aggregate(subgroups, SCHOOL, n_used="count(grade_growth)")
+    return final.join(used, list(SCHOOL), "left").selectExpr(
+        *SCHOOL,
+        "coalesce(n_used, 0) AS n_growth_letters",
+        *(f"{name}_average" for name in ("achievement", "gap_closure", "overall")),
+        "final_grade",
+        "targeted_support",
+        "title_1",
+    )
 
 
 def modeling_full_run(
@@ -173,7 +208,8 @@ def modeling_full_run(
     output_dir: str = "",
     rules: ModelingRules = MODELING,
     run_date: date | None = None,
+    growth_file: str = "",
 ) -> DataFrame:
     """Publish all seven modeling outputs, resuming after a stop, and count what they hold."""
     folder = OutputFolder(spark, output_dir, run_date, date_all=True)
-    return ModelingRun(Sources(spark, source_dir), rules, folder).complete()
+    return _run(spark, source_dir, rules, growth_file).complete(folder)

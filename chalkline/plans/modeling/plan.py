@@ -1,5 +1,7 @@
 """How the modeling results depend on one another."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from chalkline.plans.modeling import (
@@ -41,7 +43,11 @@ _NARROW = _ELPA | _ABSENCE | _GRADUATION | _COMBINING
 
 
 class ModelingRun(Run):
-    """A run under the modeling rules."""
+    """A run under the modeling rules.
+
+    If the sources have the file `subgroup_growth`, its letters take the place of the quintiles
+    that are otherwise computed from `student_bands`.
+    """
 
     PREFIX = "modeling_"
     SOURCES = (
@@ -56,6 +62,7 @@ class ModelingRun(Run):
         "student_bands",
     )
     OUTPUTS = outputs.ALL
+    SHARED = ("accountability_file", "heat_map")
     UNAFFECTED_BY = {
         "accountability_file": _NARROW,
         "bottom_five": _NARROW,
@@ -67,13 +74,18 @@ class ModelingRun(Run):
 
     rules: ModelingRules
 
+    def source_names(self) -> Sequence[str]:
+        if "subgroup_growth" not in self.sources.files:
+            return self.SOURCES
+        return ["subgroup_growth" if name == "student_bands" else name for name in self.SOURCES]
+
     @property
     def directory(self) -> DataFrame:
         return self.sources["school_directory"]
 
     @step
     def grade_pools(self) -> DataFrame:
-        return schools.grade_pools(self.directory, self.sources["school_base"], self.rules)
+        return settle(schools.grade_pools(self.directory, self.sources["school_base"], self.rules))
 
     @step
     def growth_levels(self) -> DataFrame:
@@ -100,9 +112,8 @@ class ModelingRun(Run):
 
     @output_step(outputs.ACCOUNTABILITY_FILE)
     def accountability_file(self) -> DataFrame:
-        rates = accountability.with_school_facts(
-            self.rates_with_targets, self.grade_pools, self.growth_levels
-        )
+        parts = self.prepare("rates_with_targets", "grade_pools", "growth_levels")
+        rates = accountability.with_school_facts(*parts)
         return accountability.with_percentile_rank(settle(rates))
 
     @step
@@ -119,6 +130,8 @@ class ModelingRun(Run):
 
     @output_step(outputs.SUBGROUP_GROWTH_QUINTILES)
     def subgroup_growth_quintiles(self) -> DataFrame:
+        if "subgroup_growth" in self.sources.files:
+            return achievement.delivered_growth(self.sources["subgroup_growth"])
         moves = bands.band_moves(self.sources["student_bands"], self.rules.year)
         demographics = self.sources["student_demographics"]
         growth = achievement.subgroup_growth(moves, demographics, self.grade_pools, self.rules)

@@ -4,6 +4,8 @@ High schools are held to targets set from last year. K8 schools changed tests, s
 rates cannot be compared; they are graded on how their statewide percentile moved.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from chalkline.functions.expressions import only_if, value_where
@@ -58,10 +60,12 @@ def k8_percentile_change(pairs: DataFrame, rules: PreviewRules) -> DataFrame:
     )
 
 
-def achievement_grades(pairs: DataFrame, rules: PreviewRules) -> DataFrame:
+def achievement_grades(
+    pairs: DataFrame, rules: PreviewRules, within: Sequence[str] = ()
+) -> DataFrame:
     """Both pools' level and improvement letters, with a row for every school and subgroup."""
     grades = project(
-        _with_k8_percentiles(pairs),
+        _with_k8_percentiles(pairs, within),
         *SCHOOL_SUBGROUP,
         *_RATES,
         *_PERCENTILES,
@@ -73,11 +77,11 @@ def achievement_grades(pairs: DataFrame, rules: PreviewRules) -> DataFrame:
     return complete_subgroups(grades)
 
 
-def _with_k8_percentiles(pairs: DataFrame) -> DataFrame:
+def _with_k8_percentiles(pairs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     is_peer = "pool = 'K8' AND pct_on_mastered IS NOT NULL AND pct_on_mastered_prior IS NOT NULL"
     ranked = with_percentiles(
         pairs,
-        ["subgroup"],
+        [*within, "subgroup"],
         pctile_current=only_if(is_peer, "pct_on_mastered"),
         pctile_prior=only_if(is_peer, "pct_on_mastered_prior"),
     )

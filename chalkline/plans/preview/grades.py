@@ -1,7 +1,7 @@
 """From the indicators' letters to the heat map and each school's final grade."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -82,10 +82,12 @@ def heat_map(averages: DataFrame) -> DataFrame:
     return stack([averages, summaries])
 
 
-def support_flags(averages: DataFrame, bottom_five: DataFrame, rules: PreviewRules) -> DataFrame:
+def support_flags(
+    averages: DataFrame, bottom_five: DataFrame, rules: PreviewRules, within: Sequence[str] = ()
+) -> DataFrame:
     """Targeted-support flags; bottom-five schools already fail and are not ranked."""
     failing = project(bottom_five.filter("bottom_five = 1"), *SCHOOL, failing="true")
-    return targeted_support(averages, failing, STANDARD_NAMES, rules)
+    return targeted_support(averages, failing, STANDARD_NAMES, rules, within)
 
 
 def school_points(heat_map: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from chalkline.storage.scratch import settle
 def _publish(
     spark: SparkSession, source_dir: str, output_dir: str, rules: PreviewRules, *written: Output
 ) -> DataFrame:
-    run = PreviewRun(Sources(spark, source_dir), rules, OutputFolder(spark, output_dir), written)
-    return run.result_of(written[-1])
+    run = PreviewRun(Sources(spark, source_dir), rules)
+    return run.publish(OutputFolder(spark, output_dir), *written)
 
 
 def preview_subject_counts(
@@ -173,4 +173,4 @@ def preview_full_run(
     spark: SparkSession, source_dir: str, output_dir: str = "", rules: PreviewRules = PREVIEW
 ) -> DataFrame:
     """Publish all thirteen preview outputs, resuming after a stop, and count what they hold."""
-    return PreviewRun(Sources(spark, source_dir), rules, OutputFolder(spark, output_dir)).complete()
+    return PreviewRun(Sources(spark, source_dir), rules).complete(OutputFolder(spark, output_dir))

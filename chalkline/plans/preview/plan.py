@@ -1,5 +1,7 @@
 """How the preview results depend on one another."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from chalkline.plans.preview import (
@@ -15,7 +17,7 @@ from chalkline.plans.run import Run, output_step, step
 from chalkline.rules import PreviewRules
 from chalkline.storage.scratch import settle
 from chalkline.students import attendance
-from chalkline.vocabulary import INDICATORS
+from chalkline.vocabulary import INDICATORS, IS_ALL_STUDENTS
 
 
 class PreviewRun(Run):
@@ -32,6 +34,9 @@ class PreviewRun(Run):
         "student_demographics",
     )
     OUTPUTS = outputs.ALL
+    SHARED = ("bottom_five",)
+    # Where the rows are several copies of the state, what tells the copies apart in a ranking.
+    RANKED_WITHIN: Sequence[str] = ()
 
     rules: PreviewRules
 
@@ -53,12 +58,19 @@ class PreviewRun(Run):
 
     @output_step(outputs.ACHIEVEMENT_GRADES)
     def achievement_grades(self) -> DataFrame:
-        return achievement.achievement_grades(settle(self.rate_pairs), self.rules)
+        pairs = settle(self.rate_pairs)
+        return achievement.achievement_grades(pairs, self.rules, self.RANKED_WITHIN)
+
+    @step
+    def all_student_cells(self) -> DataFrame:
+        return success.subject_cells(
+            self.sources["school_base"].filter(IS_ALL_STUDENTS), self.rules
+        )
 
     @output_step(outputs.BOTTOM_FIVE)
     def bottom_five(self) -> DataFrame:
-        rates = success.multi_year_rates(self.sources["school_base"], self.directory, self.rules)
-        return success.bottom_five(settle(rates), self.directory, self.rules)
+        rates = success.multi_year_rates(self.all_student_cells, self.directory, self.rules)
+        return success.bottom_five(settle(rates), self.directory, self.rules, self.RANKED_WITHIN)
 
     @output_step(outputs.PARTICIPATION_SUBGROUPS)
     def participation_subgroups(self) -> DataFrame:
@@ -119,7 +131,7 @@ class PreviewRun(Run):
     @step
     def targeted_support(self) -> DataFrame:
         averages, bottom_five = self.prepare("subgroup_averages", "bottom_five")
-        return settle(grades.support_flags(averages, bottom_five, self.rules))
+        return grades.support_flags(averages, bottom_five, self.rules, self.RANKED_WITHIN)
 
     @step
     def school_evidence(self) -> DataFrame:

@@ -72,9 +72,9 @@ def absenteeism_targets(rates: DataFrame, rules: PreviewRules) -> DataFrame:
     )
 
 
-def absence_reports(reported: DataFrame, rules: PreviewRules) -> DataFrame:
-    """This year's reported enrolment and chronic absence rate, under the delivered labels."""
-    rows = reported.filter(f"measure_name = 'chronic_absence' AND year = {rules.year}")
+def absence_reports(reported: DataFrame, year: int) -> DataFrame:
+    """A year's reported enrolment and chronic absence rate, under the delivered labels."""
+    rows = reported.filter(f"measure_name = 'chronic_absence' AND year = {year}")
     return project(rows, *SCHOOL_SUBGROUP, "n_students", pct_ca="rate")
 
 
@@ -83,7 +83,7 @@ def absenteeism_grades(
 ) -> DataFrame:
     """Grade chronic absence on the scale of the school's pool and against the reduction targets."""
     rows = (
-        absence_reports(reported, rules)
+        absence_reports(reported, rules.year)
         .join(project(directory, *SCHOOL, "pool"), list(SCHOOL), "left")
         .join(targets, list(SCHOOL_SUBGROUP), "left")
     )

@@ -98,10 +98,10 @@ def success_rates(cells: DataFrame, directory: DataFrame, rules: PreviewRules) -
     )
 
 
-def multi_year_rates(base: DataFrame, directory: DataFrame, rules: PreviewRules) -> DataFrame:
+def multi_year_rates(cells: DataFrame, directory: DataFrame, rules: PreviewRules) -> DataFrame:
     """Each directory school's success rate for all students over all years of the new tests."""
-    rows = base.filter(f"year >= {rules.new_tests_year} AND {IS_ALL_STUDENTS}")
-    rates = pool_subjects(subject_cells(rows, rules), SCHOOL, rules)
+    recent = cells.filter(f"year >= {rules.new_tests_year} AND {IS_ALL_STUDENTS}")
+    rates = pool_subjects(recent, SCHOOL, rules)
     return project(
         with_pool(rates, directory, "designation_ineligible"),
         *SCHOOL,
@@ -112,13 +112,16 @@ def multi_year_rates(base: DataFrame, directory: DataFrame, rules: PreviewRules)
     )
 
 
-def bottom_five(rates: DataFrame, directory: DataFrame, rules: PreviewRules) -> DataFrame:
+def bottom_five(
+    rates: DataFrame, directory: DataFrame, rules: PreviewRules, within: Sequence[str] = ()
+) -> DataFrame:
     """Flag the eligible schools with the lowest `multi_year_rates` in each pool.
 
     The cut is a share of all the pool's schools, and ties at the cut are all flagged. A school
     without a pool is cleared if it would be in either pool, and otherwise left undecided.
     """
-    ranked = with_rank(rates, ["pool", "designation_ineligible"], "pct_on_mastered", "rank_om")
+    peers = [*within, "pool", "designation_ineligible"]
+    ranked = with_rank(rates, peers, "pct_on_mastered", "rank_om")
     flag = first_match(
         ("designation_ineligible = 1", "0"),
         ("rank_om > cut", "0"),

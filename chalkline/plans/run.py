@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial, wraps
+from operator import getitem
 from typing import Self
 
 from pyspark import inheritable_thread_target
@@ -33,86 +34,89 @@ def side_by_side(spark: SparkSession, *tasks: Callable) -> list:
 class Run:
     """One pass over the sources under one rule set. Subclasses define the results as properties.
 
-    Asking for a result computes just what it rests on, and each of those once. The outputs listed
-    in `publish` are written to `folder` on the way, and later steps go on from the written files.
+    Asking for a result computes just what it rests on. One with several readers is written to a
+    scratch table first; one with a single reader stays part of that reader's plan.
     """
 
     # An output is built by the property of its name, less this prefix.
     PREFIX = ""
     SOURCES: Sequence[str] = ()
     OUTPUTS: Sequence[Output] = ()
+    # The outputs that several later steps read.
+    SHARED: Collection[str] = ()
     # Costly results, each with the rules that are known not to change it.
     UNAFFECTED_BY: Mapping[str, set[str]] = {}
 
-    def __init__(
-        self,
-        sources: Sources,
-        rules: Rules,
-        folder: OutputFolder | None = None,
-        publish: Collection[Output] = (),
-    ) -> None:
+    def __init__(self, sources: Sources, rules: Rules) -> None:
         self.sources = sources
         self.rules = rules
-        self._folder = folder
-        self._publish = publish
-        self._run_id: str | None = None
+        self._shared = set(self.SHARED)
+        self._finished: dict[str, DataFrame] = {}
         self._results: dict[str, Future[DataFrame]] = {}
         self._lenders: dict[str, Run] = {}
 
-    def under(
-        self, rules: Rules, folder: OutputFolder | None = None, publish: Collection[Output] = ()
-    ) -> Self:
+    def sharing(self, *names: str) -> Self:
+        """This run, told in advance that these outputs will have a further reader."""
+        self._shared.update(names)
+        return self
+
+    def under(self, rules: Rules) -> Self:
         """The same run under other rules. The two share what the change leaves alone."""
-        variant = type(self)(self.sources, rules, folder, publish)
-        changed = self.rules.differences(rules)
-        published = {self._step_of(output) for output in publish}
-        variant._lenders = {
-            name: self
-            for name, harmless in self.UNAFFECTED_BY.items()
-            if changed <= harmless and name not in published
-        }
+        variant, changed = type(self)(self.sources, rules), self.rules.differences(rules)
+        lent = [name for name, harmless in self.UNAFFECTED_BY.items() if changed <= harmless]
+        variant._lenders = dict.fromkeys(lent, self.sharing(*lent))
         return variant
 
     def prepare(self, *names: str) -> list[DataFrame]:
         """Compute several results at the same time."""
         return side_by_side(self.sources.spark, *(partial(getattr, self, name) for name in names))
 
-    def result_of(self, output: Output) -> DataFrame:
-        """The rows of one of the run's outputs."""
-        return getattr(self, self._step_of(output))
+    def publish(self, folder: OutputFolder, *outputs: Output, run_id: str = "") -> DataFrame:
+        """Write `outputs` side by side. Return the last, which no other rests on, as read back."""
+        *earlier, last = map(self._step_of, outputs)
+        self._shared.discard(last)
+        # Sorting reads its input twice, the first time for a sample.
+        self.sharing(*earlier, *([last] if outputs[-1].sort_by else []))
+
+        def write(output: Output) -> DataFrame:
+            return folder.publish(output, getattr(self, self._step_of(output)), run_id)
+
+        return side_by_side(self.sources.spark, *(partial(write, each) for each in outputs))[-1]
 
-    def complete(self) -> DataFrame:
+    def complete(self, folder: OutputFolder) -> DataFrame:
         """Check the sources, publish every output and count what was written.
 
         A run is identified by its source files and rules. Outputs that the same run has finished
         before are kept; anything half-written, or left by a different run, is written anew.
         """
-        run = type(self)(self.sources, self.rules, self._folder, self.OUTPUTS)
-        run._run_id = self._check_sources()
-        side_by_side(self.sources.spark, *(partial(run.result_of, each) for each in self.OUTPUTS))
-        return _count_outputs(self._folder, self.OUTPUTS)
+        run_id, missing = self._check_sources(), []
+        for output in self.OUTPUTS:
+            if folder.is_finished(output, run_id):
+                log.info("keeping finished output %s", output.name)
+                self._finished[self._step_of(output)] = folder.table(output).read()
+            else:
+                missing.append(output)
+        if missing:
+            self.publish(folder, *missing, run_id=run_id)
+        return _count_outputs(folder, self.OUTPUTS)
+
+    def source_names(self) -> Sequence[str]:
+        """The sources that a complete run reads."""
+        return self.SOURCES
 
     def _step_of(self, output: Output) -> str:
         return output.name.removeprefix(self.PREFIX)
 
     def _check_sources(self) -> str:
-        sources = self.sources
+        sources, names = self.sources, self.source_names()
         *_, files = side_by_side(
             sources.spark,
-            *(partial(sources.check, name) for name in self.SOURCES),
+            *(partial(getitem, sources, name) for name in names),
             lambda: require_unique(sources["school_directory"], SCHOOL, "school_directory"),
-            partial(sources.fingerprint, self.SOURCES),
+            partial(sources.fingerprint, names),
         )
         return hashlib.sha256(f"{files} {self.rules!r}".encode()).hexdigest()
 
-    def _deliver(self, output: Output, build: Callable[[], DataFrame]) -> DataFrame:
-        if output not in self._publish:
-            return settle(conform(build(), output.schema, output.name))
-        if self._run_id and self._folder.is_finished(output, self._run_id):
-            log.info("keeping finished output %s", output.name)
-            return self._folder.table(output).read()
-        return self._folder.publish(output, build(), self._run_id)
-
 
 def step(build: Callable[[Run], DataFrame]) -> property:
     """Declare a result of a `Run` that is built, or fails, once for all who ask for it."""
@@ -134,13 +138,17 @@ def step(build: Callable[[Run], DataFrame]) -> property:
 
 
 def output_step(output: Output) -> Callable[[Callable], property]:
-    """Declare a step whose result can be published as `output` and is always held to its schema.
-
-    If it is not published it is settled, so later steps start from a written table either way.
-    """
+    """Declare a step whose result can be published as `output`, and is held to its schema."""
 
     def declare(build: Callable[[Run], DataFrame]) -> property:
-        return step(wraps(build)(lambda run: run._deliver(output, partial(build, run))))
+        @wraps(build)
+        def result(run: Run) -> DataFrame:
+            if build.__name__ in run._finished:
+                return run._finished[build.__name__]
+            rows = conform(build(run), output.schema, output.name)
+            return settle(rows) if build.__name__ in run._shared else rows
+
+        return step(result)
 
     return declare
 

@@ -9,7 +9,7 @@ from chalkline.operators.joins import attach, per_student
 from chalkline.operators.scopes import UNIT, in_district_and_state
 from chalkline.operators.subgroups import STUDENT_MEMBERSHIP, fan_out
 from chalkline.plans.preview import success
-from chalkline.rules import MODELING, PREVIEW, ModelingRules, PreviewRules
+from chalkline.rules import MODELING, PREVIEW, AttendanceRules, ModelingRules, PreviewRules
 from chalkline.sources.tables import Sources
 from chalkline.students import attendance, proficiency
 from chalkline.vocabulary import IS_ALL_STUDENTS, STANDARD_NAMES, SUMMED_COUNTS, UNDERSERVED
@@ -63,7 +63,10 @@ def district_state_success_gaps(
 
 
 def elpa_growth_by_absence(
-    spark: SparkSession, source_dir: str, rules: ModelingRules = MODELING
+    spark: SparkSession,
+    source_dir: str,
+    rules: ModelingRules = MODELING,
+    attendance_rules: AttendanceRules = PREVIEW.attendance,
 ) -> DataFrame:
     """Compare, per district, the language growth of chronically absent learners with the rest."""
     sources = Sources(spark, source_dir)
@@ -77,11 +80,11 @@ def elpa_growth_by_absence(
     tested = project(sources["elpa_records"], student_key="statestudentid").distinct()
     spans = attach(sources["attendance_spans"], per_student(tested), ["student_key"], "left_semi")
     enrolments = attendance.judge_enrolments(
-        attendance.summarize_spans(spans), sources["school_calendars"], PREVIEW.attendance
+        attendance.summarize_spans(spans), sources["school_calendars"], attendance_rules
     )
     days = per_student(aggregate(enrolments, ["student_key"], **_SUMMED_DAYS))
     status = first_match(
-        (attendance.is_chronic(PREVIEW.attendance.absent_pct), "'chronic'"),
+        (attendance.is_chronic(attendance_rules.absent_pct), "'chronic'"),
         ("isp_days > 0", "'regular'"),
         otherwise="'unknown'",
     )

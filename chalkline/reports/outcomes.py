@@ -34,7 +34,7 @@ def district_grade_report(
     A school's size is the enrolment behind its reported chronic absence rate.
     """
     run = PreviewRun(Sources(spark, source_dir), rules)
-    sizes = absence_reports(run.sources["reported_rates"], rules).filter(IS_ALL_STUDENTS)
+    sizes = absence_reports(run.sources["reported_rates"], rules.year).filter(IS_ALL_STUDENTS)
     return aggregate(
         run.final_grades.join(project(sizes, *SCHOOL, size="n_students"), list(SCHOOL), "left"),
         ["system"],
@@ -52,7 +52,7 @@ def failing_school_reasons(
     spark: SparkSession, source_dir: str, rules: PreviewRules = PREVIEW
 ) -> DataFrame:
     """The intervention list: every F school, why it failed and what its average would earn."""
-    run = PreviewRun(Sources(spark, source_dir), rules)
+    run = PreviewRun(Sources(spark, source_dir), rules).sharing("participation_subgroups")
     failing = run.final_grades.filter("final_grade = 'F'")
     # A school has at most six subgroups to list.
     low_participation = aggregate(

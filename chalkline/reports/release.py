@@ -138,7 +138,9 @@ def _school_rows(base: DataFrame) -> DataFrame:
             f" OR tests_{code} = 0 AND successes_{code} < {changes[f'successes_{code}']}"
         )
         changes["adjusted"] = f"adjusted | {_BITS[code]}"
-        wide = update(wide, **{name: f"IF({is_short}, {new}, {name})" for name, new in changes.items()})
+        wide = update(
+            wide, **{name: f"IF({is_short}, {new}, {name})" for name, new in changes.items()}
+        )
     return wide
 
 
@@ -152,7 +154,10 @@ def _release_rows(base: DataFrame, min_n: int) -> DataFrame:
     sums = {name: f"sum({name})" for name in schools.columns if name not in ROW}
     sums["adjusted"] = "bit_or(adjusted)"
     no_bhn_races, no_races = (
-        f"{row_total(*(f'tests_{race}' for race in group))} = 0" for group in (BHN_RACES, RACE_CODES)
+        f"{row_total(*(f'tests_{race}' for race in group))} = 0" for group in (
+            BHN_RACES,
+            RACE_CODES,
+        )
     )
     present = {code: f"tests_{code} + successes_{code} > 0" for code in STANDARD_NAMES}
     spare = {code: f"tests_{code} > 1 AND successes_{code} > 0" for code in STANDARD_NAMES}
@@ -235,7 +240,10 @@ def _offers(pairs: DataFrame) -> DataFrame:
         for hidden in ("sensitive", "other_sensitive")
     )
     reach = first_match(
-        (has_partner("district", ""), "0"), (has_partner("state", "district."), "2"), otherwise="100"
+        (has_partner("district", ""), "0"), (
+            has_partner("state", "district."),
+            "2",
+        ), otherwise="100"
     )
     cost = f"{first} + IF(other_grade = {_ALL_GRADES}, 3, 1) * {second} + {reach}"
     offer = f"struct({cost} AS cost, subgroups, up[i] > 0 AS up, down[i] > 0 AS down)"
@@ -351,7 +359,9 @@ def _partners(districts: DataFrame) -> DataFrame:
         [
             project(districts.filter("partner IS NOT NULL"), *place, "partner.school"),
             project(districts.filter("is_masked"), *place),
-            project(donors, *TABLE, *SWAP, "donor.system", school="explode(array(donor.school, NULL))"),
+            project(
+                donors, *TABLE, *SWAP, "donor.system", school="explode(array(donor.school, NULL))"
+            ),
         ]
     )
 

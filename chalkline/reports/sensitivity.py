@@ -115,8 +115,10 @@ def modeling_legacy_final_grades(
     """
     standard = ModelingRun(Sources(spark, source_dir), MODELING)
     folder = OutputFolder(spark, output_dir and f"{output_dir}/legacy")
-    legacy = standard.under(LEGACY, folder, [outputs.ELPA_INDICATOR])
-    return project(_compare(legacy, standard), *SCHOOL, "overall_average", *_OUTCOME)
+    legacy = standard.under(LEGACY).sharing("elpa_indicator")
+    compared = _compare(legacy, standard)
+    folder.publish(outputs.ELPA_INDICATOR, legacy.elpa_indicator)
+    return project(compared, *SCHOOL, "overall_average", *_OUTCOME)
 
 
 def custom_rule_set_grades(
@@ -124,7 +126,7 @@ def custom_rule_set_grades(
 ) -> DataFrame:
     """Grade all schools under a supplied modeling rule set, beside their standard grades."""
     standard = ModelingRun(Sources(spark, source_dir), MODELING)
-    custom = standard.under(rules)
+    custom = standard.under(rules).sharing("ready_graduate")
     compared = _compare(custom, standard)
     readiness = project(custom.ready_graduate.filter(IS_ALL_STUDENTS), *SCHOOL, "grade_ready_grad")
     return project(

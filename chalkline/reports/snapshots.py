@@ -26,7 +26,7 @@ def take_snapshot(
     base = Sources(spark, source_dir)["school_base"].filter(f"received_at < {utc_midnight(day)}")
     sources = Sources(spark, source_dir, {"school_base": base})
     folder = OutputFolder(spark, output_dir, day)
-    return ModelingRun(sources, rules, folder, [ACCOUNTABILITY_FILE]).accountability_file
+    return ModelingRun(sources, rules).publish(folder, ACCOUNTABILITY_FILE)
 
 
 def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -57,6 +57,24 @@ SCHEMAS = {
     "student_bands": """
         student_key bigint, year int, system bigint, school bigint, grade int,
         ethnic_origin string, math_band int, ela_band int""",
+    "student_scores": """
+        student_key bigint, year int, system bigint, school bigint, grade int, math_score int,
+        ela_score int, science_score int""",
+    "later_school_base": """
+        year int, system bigint, school bigint, subject string, grade string, subgroup string,
+        enrolled int, tested int, valid_tests int, n_on_track int, n_mastered int""",
+    "later_value_added": """
+        year int, district_number bigint, school_number bigint, test string, subject string,
+        number_of_students int, growth_measure double, standard_error double,
+        composite_index double""",
+    "later_reported_rates": """
+        measure_name string, year int, system bigint, school bigint, subgroup string,
+        n_students int, rate double""",
+}
+
+# Results that another office may deliver as a file, in place of the data to compute them from.
+DELIVERED_SCHEMAS = {
+    "subgroup_growth": "system bigint, school bigint, subgroup string, grade_growth string"
 }
 
 

@@ -1,13 +1,14 @@
 """The folder of source tables."""
 
 from collections.abc import Collection, Mapping
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.sources.delimited import read_delimited
 from chalkline.sources.loaded import loaded_rows, loaded_table
-from chalkline.sources.schemas import SCHEMAS, conform
+from chalkline.sources.schemas import DELIVERED_SCHEMAS, SCHEMAS, conform
 from chalkline.storage.folders import Folder
 from chalkline.storage.tables import StoredTable
 
@@ -19,52 +20,66 @@ class Sources:
 
     A table is the file or folder `<name>.parquet`, `<name>.csv` or `<name>.tsv` in `source_dir`, or
     the folder `<name>` that a loader has filled, looked for in that order. DataFrames given in
-    `tables` take the place of stored ones.
+    `tables` take the place of stored ones, and `files` has the CSV paths of delivered results.
+    Asking for a table that lacks a declared column or type raises `SchemaMismatch`.
     """
 
     def __init__(
-        self, spark: SparkSession, source_dir: str, tables: Mapping[str, DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        tables: Mapping[str, DataFrame] | None = None,
+        files: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
+        self.files = dict(files or {})
         self._folder = Folder(spark, source_dir)
-        self._given = set(tables or {})
-        self._tables = dict(tables or {})
+        self._given = dict(tables or {})
+        self._tables: dict[str, DataFrame] = {}
+        self._locks: dict[str, Lock] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = self._read(name)
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._tables:
+                self._tables[name] = self._read(name)
         return self._tables[name]
 
-    def check(self, name: str) -> None:
-        """Raise `SchemaMismatch` unless the table has every declared column and type.
-
-        Reading does not show this, because Parquet fills a column that it lacks with nulls.
-        """
-        is_parquet = name not in self._given and self._suffix(name) == ".parquet"
-        stored = self.spark.read.parquet(*self._paths(name)) if is_parquet else self[name]
-        conform(stored, SCHEMAS[name], name)
+    def replacing(self, **tables: DataFrame) -> "Sources":
+        """The same sources but for `tables`."""
+        other = Sources(self.spark, self._folder.path, self._given | tables, self.files)
+        other._tables = {
+            name: rows for name, rows in list(self._tables.items()) if name not in tables
+        }
+        return other
 
     def fingerprint(self, names: Collection[str]) -> str:
         """A value that changes whenever a file of these tables is added, dropped or rewritten.
 
         With a table that was given as a DataFrame there is no telling, so it changes every time.
         """
-        if self._given.intersection(names):
+        if self._given.keys() & names:
             return uuid4().hex
         paths = [path for name in names for path in self._paths(name)]
         files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
         return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
 
     def _read(self, name: str) -> DataFrame:
+        if name in self._given:
+            return conform(self._given[name], SCHEMAS[name], name)
+        if name in self.files:
+            return read_delimited(self.spark, self.files[name], DELIVERED_SCHEMAS[name])
         suffix = self._suffix(name)
         path = self._folder.path_of(name + suffix)
         if suffix == ".parquet":
-            return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+            # Imposing the schema instead would fill a missing column with nulls.
+            return conform(self.spark.read.parquet(path), SCHEMAS[name], name)
         if suffix in _SEPARATORS:
             return read_delimited(self.spark, path, SCHEMAS[name], separator=_SEPARATORS[suffix])
         return loaded_rows(self._loaded(name), name)
 
     def _paths(self, name: str) -> list[str]:
+        if name in self.files:
+            return [self.files[name]]
         suffix = self._suffix(name)
         return [self._folder.path_of(name + suffix)] if suffix else self._loaded(name).locations()
 

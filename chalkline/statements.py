@@ -22,24 +22,28 @@ def statement_names() -> set[str]:
     return set(_texts())
 
 
-def statement(name: str) -> str:
-    """The self-contained SQL of the statement `name`."""
-    return with_inputs(_texts()[name])
+def statement(name: str, /, **replaced: str) -> str:
+    """The self-contained SQL of the statement `name`; see `with_inputs`."""
+    return with_inputs(_texts()[name], **replaced)
 
 
-def with_inputs(sql: str) -> str:
-    """Put the statements that `sql` reads, directly or not, before it as table expressions."""
+def with_inputs(sql: str, /, **replaced: str) -> str:
+    """Put the statements that `sql` reads, directly or not, before it as table expressions.
+
+    `replaced` gives other SQL for some of them.
+    """
+    texts = _texts() | replaced
     inputs: dict[str, list[str]] = {}
     pending = _names_in(sql)
     while pending:
         name = pending.pop()
         if name not in inputs:
-            inputs[name] = _names_in(_texts()[name])
+            inputs[name] = _names_in(texts[name])
             pending.extend(inputs[name])
     if not inputs:
         return sql
     ordered = TopologicalSorter(inputs).static_order()
-    tables = ",\n".join(f"{name} AS MATERIALIZED (\n{_texts()[name]})" for name in ordered)
+    tables = ",\n".join(f"{name} AS MATERIALIZED (\n{texts[name]})" for name in ordered)
     return f"WITH {tables}\nSELECT * FROM (\n{sql}\n)"
 
 

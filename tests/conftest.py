@@ -23,16 +23,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def source_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     """Sources with a handful of schools."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return source_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
     """Sources with some eighty schools."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return source_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

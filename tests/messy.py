@@ -20,8 +20,18 @@ OPTIONAL = {
     "elpa_records": """statestudentid districtcode schoolcode grade timeinlepellinus raceblack
         literacyperformancelevel performancelevelcomposite""",
     "student_bands": "grade ethnic_origin math_band ela_band",
+    "student_scores": "grade math_score ela_score science_score",
+    "later_school_base": "grade enrolled tested valid_tests n_on_track n_mastered",
+    "later_value_added": "number_of_students growth_measure standard_error composite_index",
+    "later_reported_rates": "n_students rate",
 }
-ONE_ROW_PER_KEY = ("school_directory", "school_calendars", "absence_counts", "reported_rates")
+ONE_ROW_PER_KEY = (
+    "school_directory",
+    "school_calendars",
+    "absence_counts",
+    "reported_rates",
+    "later_reported_rates",
+)
 
 _AWKWARD_NAME = """CASE hash(school) % 9
     WHEN 0 THEN ' ' || school_name || ', "Süd"\\ '
@@ -42,6 +52,7 @@ CHANGED = {
     "student_demographics": {"student_key": _placeholder("student_key")},
     "elpa_records": {"statestudentid": _placeholder("statestudentid")},
     "student_bands": {"student_key": _placeholder("student_key")},
+    "student_scores": {"student_key": _placeholder("student_key")},
 }
 
 

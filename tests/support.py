@@ -71,6 +71,19 @@ def write_source(path, name, records):
     pq.write_table(arrow_rows(name, records), path)
 
 
+def write_sources(folder, **records):
+    """A source folder in which all tables but the given ones are empty."""
+    for name in SCHEMAS:
+        write_source(f"{folder}/{name}.parquet", name, records.get(name, []))
+    return str(folder)
+
+
+def sparse_frame(spark, schema, records, **defaults):
+    """A DataFrame from dictionaries; columns that these and `defaults` lack are null."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([defaults | row for row in records], fields))
+
+
 def frame(spark, schema, tuples):
     """A DataFrame from tuples."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

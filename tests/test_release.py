@@ -96,7 +96,9 @@ def check_release(planned):
         masked = [cell for cell in reasons if reasons[cell]]
         assert recoverable(tests, masked) == []
         assert attack_with_bounds(tests, successes, masked) == []
-        exposed += len(recoverable(tests, [cell for cell in masked if reasons[cell] == "sensitive"]))
+        exposed += len(
+            recoverable(tests, [cell for cell in masked if reasons[cell] == "sensitive"])
+        )
     return exposed
 
 

@@ -9,11 +9,16 @@ import pytest
 
 from chalkline.operators.joins import RepeatedKey
 from chalkline.plans.modeling import outputs as modeling_outputs
-from chalkline.plans.modeling.jobs import modeling_full_run
+from chalkline.plans.modeling.jobs import grades_from_delivered_growth, modeling_full_run
 from chalkline.plans.modeling.plan import ModelingRun
 from chalkline.plans.preview import grades
 from chalkline.plans.preview import outputs as preview_outputs
-from chalkline.plans.preview.jobs import preview_full_run, preview_growth_grades
+from chalkline.plans.preview.jobs import (
+    preview_final_grades,
+    preview_full_run,
+    preview_growth_grades,
+    preview_participation_schools,
+)
 from chalkline.plans.preview.plan import PreviewRun
 from chalkline.plans.run import Run, step
 from chalkline.reports.outcomes import district_files, publish_district_files
@@ -100,7 +105,7 @@ def test_outputs_of_other_rules_or_sources_are_not_resumed(spark, tiny_dir, tmp_
     folder = OutputFolder(spark, str(tmp_path / "out"))
 
     def letters(rules):
-        summary = ElpaOnlyRun(Sources(spark, source_dir), rules, folder).complete()
+        summary = ElpaOnlyRun(Sources(spark, source_dir), rules).complete(folder)
         assert summary.count() == 1
         return set(rows(folder.table(preview_outputs.ELPA_GRADES).read().dropna(), "grade_elpa"))
 
@@ -130,6 +135,44 @@ def test_bad_sources_stop_a_run_before_it_writes(
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("job", [preview_participation_schools, preview_final_grades])
+def test_a_missing_column_stops_any_job_before_it_publishes(spark, tiny_dir, tmp_path, job):
+    renamed = "SELECT * RENAME (tested AS n_tested) FROM school_base"
+    source_dir = copy_sources(tiny_dir, tmp_path / "sources", school_base=renamed)
+    with pytest.raises(SchemaMismatch, match="tested is missing"):
+        job(spark, source_dir, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_delivered_quintile_letters_give_the_usual_grades_without_bands(spark, small_dir, tmp_path):
+    source_dir, file = tmp_path / "sources", str(tmp_path / "growth.csv")
+    source_dir.mkdir()
+    for name in set(ModelingRun.SOURCES) - {"student_bands"}:
+        shutil.copy(f"{small_dir}/{name}.parquet", source_dir)
+    database(small_dir).sql(statement("subgroup_growth_quintiles")).write_csv(file)
+    result = grades_from_delivered_growth(spark, str(source_dir), file).drop("n_growth_letters")
+    assert_same(result, stated(small_dir, "modeling_final_grades").select(result.columns))
+
+
+def test_a_growth_file_is_read_by_name_and_checked(spark, tiny_dir, tmp_path):
+    def letters(name, *lines):
+        (tmp_path / name).write_text("\n".join(lines))
+        sources = Sources(spark, tiny_dir, files={"subgroup_growth": str(tmp_path / name)})
+        return keyed(
+            ModelingRun(sources, MODELING).subgroup_growth_quintiles, "school", "grade_growth"
+        )
+
+    header = "grade_growth,subgroup,school,system"
+    lines = [
+        f"{letter},Asian,{school},1" for school, letter in enumerate(["F", "a", "A ", "E", ""])
+    ]
+    assert letters("good.csv", header, *lines) == {0: "F", 1: None, 2: None, 3: None, 4: None}
+    with pytest.raises(RepeatedKey):
+        letters("repeated.csv", header, lines[0], lines[0])
+    with pytest.raises(SchemaMismatch):
+        letters("short.csv", "grade_growth,school,system", "A,1,1")
+
+
 def test_a_job_reads_csv_sources_and_writes_its_side_output(spark, tiny_dir, tmp_path):
     shutil.copy(f"{tiny_dir}/school_directory.parquet", tmp_path)
     spaced = """SELECT 'x' AS "Note", * RENAME (school_number AS "School Number")
