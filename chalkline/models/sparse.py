@@ -5,13 +5,16 @@ from pyspark.sql import DataFrame
 from chalkline.functions.expressions import double, only_if
 from chalkline.models.fitting import NotConverged
 from chalkline.operators.frames import aggregate, project, stack
-from chalkline.storage.scratch import settle
+from chalkline.storage.scratch import Iteration, settle
+
+# A node with more entries than this has them dealt over several tasks.
+ENTRIES_PER_SHARE = 100_000
 
 
 def solve(entries: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
     """The `solution` per `node` of a symmetric, strictly diagonally dominant system.
 
-    `entries` has the `weight` of each (`node`, `other`) and is read once per step; a node's
+    `entries` has the `weight` of each (`node`, `other`) and is shuffled only once; a node's
     right-hand side is the sum of its rows' `target`. The method is conjugate gradients scaled by
     the diagonal, in the form of Chronopoulos and Gear (1989), which needs one join, one written
     state and one row of sums per step. It stops when no value can be off by more than `tolerance`:
@@ -26,11 +29,34 @@ def solve(entries: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
         residual="sum(target)",
         direction="0D",
         push="0D",
+        n_shares=f"ceil(count(*) / {ENTRIES_PER_SHARE})",
     )
+    state = settle(state)
+    # The cached rows keep their partitioning. Any that are lost are made again from `entries`.
+    matrix = _in_shares(entries, state).persist()
+    try:
+        matrix.count()
+        return _iterate(state, matrix, tolerance, max_steps)
+    finally:
+        matrix.unpersist()
+
+
+def _in_shares(entries: DataFrame, state: DataFrame) -> DataFrame:
+    """The entries, partitioned and sorted for the join of every step."""
+    hot = project(state.filter("n_shares > 1"), "n_shares", other="node")
+    share = "pmod(xxhash64(node), coalesce(n_shares, 1))"
+    dealt = project(entries.join(hot, "other", "left"), "node", "other", "weight", share=share)
+    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(partitions, "other", "share").sortWithinPartitions("other", "share")
+
+
+def _iterate(state: DataFrame, matrix: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
+    iteration = Iteration(state.sparkSession)
     sums = ("max(abs(residual) / dominance)", "sum(residual * guess)", "sum(response * guess)")
     previous_norm, previous_length = float("inf"), 1.0
     for _ in range(max_steps):
-        state = settle(_with_response(project(state, "*", guess="residual / diagonal"), entries))
+        guessed = project(state, "*", guess="residual / diagonal")
+        state = iteration.settle(_with_response(guessed, matrix))
         error, norm, curvature = project(state, *sums).first()
         if error is None or error <= tolerance:
             return project(state, "node", "solution")
@@ -43,6 +69,7 @@ def solve(entries: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
             "node",
             "diagonal",
             "dominance",
+            "n_shares",
             solution=f"solution + {double(length)} * {direction}",
             residual=f"residual - {double(length)} * {push}",
             direction=direction,
@@ -52,8 +79,9 @@ def solve(entries: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
     raise NotConverged(f"the solution may still be off by {error:.1e} after {max_steps} steps")
 
 
-def _with_response(state: DataFrame, entries: DataFrame) -> DataFrame:
+def _with_response(state: DataFrame, matrix: DataFrame) -> DataFrame:
     """Add `response`, the matrix times the column `guess`."""
-    terms = entries.join(project(state, "guess", other="node"), "other")
+    guesses = project(state, "guess", other="node", share="explode(sequence(0L, n_shares - 1))")
+    terms = matrix.join(guesses.hint("merge"), ["other", "share"])
     rows = stack([state, project(terms, "node", response="weight * guess")])
     return aggregate(rows, ["node"], **{name: f"sum({name})" for name in rows.columns[1:]})

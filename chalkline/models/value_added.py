@@ -22,9 +22,9 @@ VENDOR_SUBJECTS = {"Numeracy": "Math", "Literacy": "ELA"}
 def estimate_growth(bands: DataFrame, year: int) -> DataFrame:
     """Growth measure, standard error, index and level per school and subject.
 
-    The measure is by how many bands the school's students, on average, beat students statewide with
-    the same test history. The error is what chance alone would give for such students, so it exists
-    even for a single one.
+    The measure is by how many bands the school's students, on average, beat other schools' students
+    with the same test history; a history that no other school has is left out. The error is what
+    chance alone would give on both sides, so it exists even for a single student.
     """
     groups = settle(
         aggregate(
@@ -38,15 +38,16 @@ def estimate_growth(bands: DataFrame, year: int) -> DataFrame:
     norms = aggregate(
         groups,
         HISTORY,
-        expected="sum(band_sum) / sum(n)",
-        variance="greatest(sum(square_sum) / sum(n) - expected * expected, 0)",
+        n_all="sum(n)",
+        all_bands="sum(band_sum)",
+        variance="greatest(sum(square_sum) / sum(n) - pow(sum(band_sum) / sum(n), 2), 0)",
     )
     schools = aggregate(
-        attach(groups, norms, HISTORY),
+        attach(groups, norms, HISTORY).filter("n < n_all"),
         [*SCHOOL, "subject"],
         n_students="sum(n)",
-        growth_measure="sum(band_sum - n * expected) / sum(n)",
-        standard_error="sqrt(sum(n * variance)) / sum(n)",
+        growth_measure="sum(band_sum - (all_bands - band_sum) / (n_all - n) * n) / sum(n)",
+        standard_error="sqrt(sum(variance * n * n_all / (n_all - n))) / sum(n)",
     )
     return project(
         schools,
