@@ -84,6 +84,12 @@ class AttendanceRules:
     absent_pct: int = 10
     min_enrolled_pct: int = 50
 
+    def __post_init__(self) -> None:
+        for name, lowest in (("absent_pct", 1), ("min_enrolled_pct", 0)):
+            value = getattr(self, name)
+            is_valid = type(value) is int and lowest <= value <= 100
+            _require(is_valid, f"{name} must be a whole percent within {lowest}-100")
+
 
 @dataclass(frozen=True)
 class ProficiencyRules:
@@ -98,6 +104,18 @@ class ProficiencyRules:
     # Whether a record that lacks a score, and so cannot exit, still adds its weight.
     weigh_incomplete: bool = True
 
+    def __post_init__(self) -> None:
+        _require(_is_number(self.exit_score) and 1 <= self.exit_score <= 6, "exit_score is not 1-6")
+        _require(
+            _is_number(self.growth_standard) and 0 < self.growth_standard <= 5,
+            "growth_standard must be above 0 and at most 5",
+        )
+        weights = self.exit_weight_tenths
+        _require(
+            bool(weights) and all(type(weight) is int and weight >= 0 for weight in weights),
+            "exit_weight_tenths must list whole numbers from 0",
+        )
+
 
 @dataclass(frozen=True, kw_only=True)
 class Rules:

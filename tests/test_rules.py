@@ -43,6 +43,11 @@ def test_the_written_model_moves_the_graduation_weight_to_readiness():
         ({"absence_scale": {"cuts": [24, 17, 12, 8]}}, "not ordered"),
         ({"grad_scale": {"cuts": [95, 90, 80]}}, "four numeric"),
         ({"grad_scale": {"cuts": ["95", 90, 80, 67]}}, "four numeric"),
+        ({"proficiency": {"exit_score": 50}}, "exit_score"),
+        ({"proficiency": {"growth_standard": -0.7}}, "growth_standard"),
+        ({"proficiency": {"exit_weight_tenths": []}}, "exit_weight_tenths"),
+        ({"base": "preview", "attendance": {"absent_pct": -5}}, "absent_pct"),
+        ({"base": "preview", "attendance": {"min_enrolled_pct": 50.5}}, "min_enrolled_pct"),
         ({"grad_scale": {"exclusive": "F"}}, "unknown letters"),
         ({"grad_scale": [95, 90, 80, 67]}, "must be an object"),
         ({"weights": {"K8": K8_WEIGHTS, "HS": {**K8_WEIGHTS, "grad": 5}}}, "total 100"),
