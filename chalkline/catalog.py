@@ -10,6 +10,7 @@ from chalkline.models import (
     value_added,
 )
 from chalkline.plans.modeling import jobs as modeling
+from chalkline.plans.preview import history, reliability
 from chalkline.plans.preview import jobs as preview
 from chalkline.reports import (
     audits,
@@ -21,7 +22,7 @@ from chalkline.reports import (
     sensitivity,
     snapshots,
 )
-from chalkline.students import attendance, bands, demographics, proficiency
+from chalkline.students import attendance, bands, demographics, proficiency, transfers
 
 JOBS = {
     job.__name__: job
@@ -40,6 +41,8 @@ JOBS = {
         preview.preview_heat_map,
         preview.preview_final_grades,
         preview.preview_full_run,
+        history.multi_year_grade_history,
+        reliability.preview_grade_reliability,
         preview.preview_subject_counts,
         preview.preview_success_rates,
         preview.preview_hs_target_grades,
@@ -74,6 +77,7 @@ JOBS = {
         proficiency.elpa_current_records,
         proficiency.elpa_subgroup_counts,
         bands.student_band_moves,
+        transfers.student_transfer_flows,
         span_store.upsert_attendance_spans,
         rate_store.refresh_success_rates,
         audits.audit_school_keys,
