@@ -42,9 +42,12 @@ def unpack(parcels: pa.Table, schema: pa.Schema) -> pa.Table:
     return pa.Table.from_batches([b for stream in streams for b in stream], schema).combine_chunks()
 
 
-def route(rows: DataFrame) -> DataFrame:
-    """Deal the addresses evenly over the partitions. All readers of the result share one shuffle."""
-    return rows.repartitionById(shuffle_partitions(rows), "address")
+def route(rows: DataFrame, spread: int = 1) -> DataFrame:
+    """Deal the addresses evenly over `spread` times the session's shuffle partitions.
+
+    All readers of the result share one shuffle.
+    """
+    return rows.repartitionById(spread * shuffle_partitions(rows), "address")
 
 
 def at_each_address(

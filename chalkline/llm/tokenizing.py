@@ -27,6 +27,9 @@ from chalkline.llm.parcels import (
 from chalkline.llm.pieces import PieceModel, Speller, WordSplitter
 from chalkline.operators.frames import project
 
+# A lattice is hundreds of times as large as its word, so words are dealt more finely than texts.
+_SPREAD = 4
+
 _REQUESTS = pa.schema({"word": pa.string(), "bundle": pa.int32()})
 _ANSWERS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 _RESULT = "doc_id bigint, token_ids array<int>, n_tokens bigint, round_trip boolean"
@@ -43,10 +46,10 @@ def encode_documents(docs: DataFrame, model: PieceModel, bundle_bytes: int = 2**
     ignored, and an empty table gives no rows.
     """
     bundles, n_bundles = bundle_documents(docs, bundle_bytes)
-    ask = partial(_request_words, splitter=model.splitter, n_addresses=n_bundles)
-    requests = route(at_each_address(ask, bundles))
+    ask = partial(_request_words, splitter=model.splitter, n_addresses=_SPREAD * n_bundles)
+    requests = route(at_each_address(ask, bundles), _SPREAD)
     words = at_each_address(_distinct_words, requests, returns="address int, word string")
-    answers = at_each_address(_answer, requests, segment_words(route(words), model))
+    answers = at_each_address(_answer, requests, segment_words(route(words, _SPREAD), model))
     assemble = partial(_assemble, splitter=model.splitter, speller=model.speller)
     return at_each_address(assemble, bundles, route(answers), returns=_RESULT)
 
