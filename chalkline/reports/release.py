@@ -231,7 +231,8 @@ def _offers(pairs: DataFrame) -> DataFrame:
 
     def has_partner(within: str, beyond: str) -> str:
         return " OR ".join(
-            f"{way}[i] > 0 AND {within}.{back}[i] > {beyond}{back}[i]" for way, back in _OPPOSITE.items()
+            f"{way}[i] > 0 AND {within}.{back}[i] > {beyond}{back}[i]"
+            for way, back in _OPPOSITE.items()
         )
 
     first, second = (
@@ -248,7 +249,8 @@ def _offers(pairs: DataFrame) -> DataFrame:
     cost = f"{first} + IF(other_grade = {_ALL_GRADES}, 3, 1) * {second} + {reach}"
     offer = f"struct({cost} AS cost, subgroups, up[i] > 0 AS up, down[i] > 0 AS down)"
     changed = ", ".join(str(gains | gives) for gains, gives in _SUBGROUP_SWAPS)
-    offers = f"transform(array({changed}), (subgroups, i) -> {only_if('up[i] + down[i] > 0', offer)})"
+    if_able = only_if("up[i] + down[i] > 0", offer)
+    offers = f"transform(array({changed}), (subgroups, i) -> {if_able})"
     kept = (*PLACE, *GRADE_PAIR, "sensitive", "other_sensitive")
     return project(wider, *kept, offers=f"array_compact({offers})")
 

@@ -128,7 +128,7 @@ def test_a_stopped_upsert_goes_on_with_the_unfinished_batch(spark, tiny_dir, tmp
         upsert_attendance_spans(spark, tiny_dir, str(tmp_path))
     spans = upsert_attendance_spans(spark, tiny_dir, str(tmp_path))
     assert_same(spans, stated(tiny_dir, "upsert_attendance_spans"))
-    assert len(list(tmp_path.rglob("version=*"))) == 3
+    assert len(list(tmp_path.rglob("_manifest.json"))) == 3
 
 
 def test_late_counts_lift_a_subject_over_the_minimum_once(spark, tmp_path, monkeypatch):

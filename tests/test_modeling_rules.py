@@ -161,7 +161,8 @@ def test_ready_graduates(spark):
 
 
 def test_growth_quintiles_rank_eligible_schools_within_their_pool(spark):
-    schema = "school int, subgroup string, pool string, designation_ineligible int, pct_moved_up double"
+    schema = """school int, subgroup string, pool string, designation_ineligible int,
+        pct_moved_up double"""
     records = [dict(school=n, pct_moved_up=float(n)) for n in range(1, 11)]
     records += [dict(school=11, pct_moved_up=0.0, pool="HS"), dict(school=12)]
     records.append(dict(school=13, pct_moved_up=0.0, designation_ineligible=1))

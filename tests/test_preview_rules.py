@@ -100,7 +100,8 @@ def test_readiness(spark):
 
 
 def test_absence_targets_need_thirty_students(spark):
-    schema = "system int, school int, subgroup string, n_students int, pct_chronically_absent double"
+    schema = """system int, school int, subgroup string, n_students int,
+        pct_chronically_absent double"""
     records = [dict(school=n, n_students=n, pct_chronically_absent=10.0) for n in (29, 30)]
     targets = reported.absenteeism_targets(sparse_frame(spark, schema, records), PREVIEW)
     assert keyed(targets, "school", "amo_target", "amo_target_4") == {
