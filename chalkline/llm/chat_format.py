@@ -76,7 +76,9 @@ class Template:
         rests: dict[str, list[str]] = {}
         for control in self._controls():
             rests.setdefault(control[0], []).append(control[1:])
-        starts = (rf"{re.escape(first)}(?=\\*+(?:{_any_of(rest)}))" for first, rest in rests.items())
+        starts = (
+            rf"{re.escape(first)}(?=\\*+(?:{_any_of(rest)}))" for first, rest in rests.items()
+        )
         return literal(f"({'|'.join(starts)}){then}")
 
 

@@ -1,7 +1,6 @@
 """The corpus tables, and the column logic that several operators share."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chalkline.operators.frames import project
 

@@ -91,6 +91,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 best[legible] = joint.argmax(axis=1)
                 score[legible] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
             predicted = pa.array(names).take(best)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": predicted, "score": score})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "lang_pred": predicted, "score": score}
+            )
 
     return texts_of(docs).mapInArrow(predict, "doc_id bigint, lang_pred string, score double")

@@ -116,9 +116,9 @@ def shard_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
         text_crc32="crc32(coalesce(text, ''))",
         text_hash="xxhash64(coalesce(text, ''))",
     )
-    return assign_shards(records, N_SHARDS, key="text_hash", size="size").selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    sharded = assign_shards(records, N_SHARDS, key="text_hash", size="size")
+    kept = ("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot")
+    return project(sharded, *kept, grown_shard="int(NULL)")
 
 
 def chat_digests(records: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from chalkline.storage.scratch import settle
 # A text's UTF-8 bytes and a fixed allowance for its id and framing.
 RECORD_SIZE = "coalesce(bigint(octet_length(text)), 0) + 16"
 
-# These two bound what the driver holds: a sample of about half a million keys at most.
+# These two bound what is collected: a sample of about half a million keys at most.
 MAX_RANGES = 2**15
 SAMPLES_PER_RANGE = 16
 

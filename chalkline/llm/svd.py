@@ -1,7 +1,7 @@
 """Randomised SVD of a sparse matrix whose rows are spread over a DataFrame.
 
 This is subspace iteration after Halko, Martinsson and Tropp (2011). The matrix is only ever
-multiplied where its rows lie; the driver holds a sketch of the columns, whatever the number of rows.
+multiplied where its rows lie; only a sketch of the columns is collected, however many rows.
 """
 
 from collections.abc import Iterator

@@ -88,7 +88,9 @@ def judge_urls(
 def learn_templates(shaped: DataFrame, settings: TreeSettings) -> DataFrame:
     """The template and purity of every (host, shape), grown one level at a time for all hosts."""
     shapes = settle(
-        aggregate(shaped, ["host", "shape"], n_labelled="count(wanted)", n_wanted="count_if(wanted)")
+        aggregate(
+            shaped, ["host", "shape"], n_labelled="count(wanted)", n_wanted="count_if(wanted)"
+        )
     )
     overall = aggregate(shapes, [], depth="max(regexp_count(shape, '/'))", **_COUNTS).first()
     prior = ((overall.n_wanted or 0) + 1) / ((overall.n_labelled or 0) + 2)
@@ -112,7 +114,9 @@ def learn_templates(shaped: DataFrame, settings: TreeSettings) -> DataFrame:
 def _merge_branches(walking: DataFrame, settings: TreeSettings) -> DataFrame:
     """For each node and next segment, the child template that it leads to and its purity."""
     branches = aggregate(walking, [*_NODE, "segment"], purity="max(purity)", **_COUNTS)
-    families = aggregate(branches, _NODE, all_labelled="sum(n_labelled)", all_wanted="sum(n_wanted)")
+    families = aggregate(
+        branches, _NODE, all_labelled="sum(n_labelled)", all_wanted="sum(n_wanted)"
+    )
     # The two-proportion test of a branch against the rest of its family, squared.
     share, others = "all_wanted / all_labelled", "(1 - n_labelled / all_labelled)"
     variance = f"{share} * (1 - {share}) * n_labelled * {others}"

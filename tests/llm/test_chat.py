@@ -59,7 +59,9 @@ def test_deeper_nesting_selects_another_layout(spark):
 
 def test_a_conversation_is_rendered_with_its_mask(spark):
     turns = [(1, 2, "assistant", "🙂</s>"), (1, 1, "user", "a[0] <b>"), (1, 0, "tool", "[INST]")]
-    [(text, spans)] = rows(format_conversations(frame(spark, TURNS, turns)), "formatted", "loss_spans")
+    [(text, spans)] = rows(
+        format_conversations(frame(spark, TURNS, turns)), "formatted", "loss_spans"
+    )
     assert text == r"[ROLE]tool[SAYS][\INST][/ROLE][INST]a[0] <b>[/INST]<s>🙂<\/s></s>"
     assert [text[span["start"] :][: span["length"]] for span in spans] == [r"🙂<\/s>"]
 
@@ -71,7 +73,9 @@ def test_hostile_texts_read_back_exactly(spark):
     def hostile():
         return "".join(draw.choices(bits, k=draw.randint(0, 8)))
 
-    said = [(draw.choice(["user", "assistant", "system", hostile()]), hostile()) for _ in range(3000)]
+    said = [
+        (draw.choice(["user", "assistant", "system", hostile()]), hostile()) for _ in range(3000)
+    ]
     said.append(("assistant", "[" + "\\" * 500_000 + "INST]"))
     turns = frame(spark, TURNS, [(1, number, *turn) for number, turn in enumerate(said)])
     parts = read_back(format_conversations(with_clashing_columns(turns))).orderBy("part").collect()
@@ -96,7 +100,10 @@ def test_digests_of_odd_rows(spark):
         return sha256(text.encode()).hexdigest()
 
     said = "user\n\nassistant\né\nassistant\né\nuser\nb\nassistant\nlast\n"
-    expected = [(1, 5, digest(said), 6, digest("éélast"), 54), (None, 1, digest("\n\n"), 0, digest(""), 19)]
+    expected = [
+        (1, 5, digest(said), 6, digest("éélast"), 54),
+        (None, 1, digest("\n\n"), 0, digest(""), 19),
+    ]
     assert rows(result) == in_order(expected)
     assert not runs_python(physical_plan(result))
     assert rows(chat_digests(frame(spark, TURNS, []))) == []

@@ -67,7 +67,9 @@ def test_languages_of_odd_texts(spark, language_model):
 
 def test_the_score_is_the_posterior(spark, language_model):
     _, buckets, counts = language_model.hasher.count(["e"])
-    joint = np.exp(language_model.log_priors + language_model.log_probabilities[:, buckets] @ counts)
+    joint = np.exp(
+        language_model.log_priors + language_model.log_probabilities[:, buckets] @ counts
+    )
     [(score,)] = rows(identify_languages(documents(spark, [(1, "e")]), language_model), "score")
     assert score == pytest.approx(joint.max() / joint.sum())
     assert np.exp(language_model.log_probabilities).sum(axis=1) == pytest.approx(1, abs=1e-3)
@@ -122,7 +124,8 @@ def test_toxicity_of_odd_texts(spark, toxicity_model):
 
 def test_too_few_examples_give_a_constant_score(spark, toxicity_examples):
     docs, labels = toxicity_examples
-    for given, limit, share in ((labels.limit(0), 10, 1 / 3), (labels.filter("doc_id % 5 = 2"), 7, 0.1)):
+    only_clean = labels.filter("doc_id % 5 = 3")
+    for given, limit, share in ((labels.limit(0), 10, 1 / 3), (only_clean, 7, 0.1)):
         model = train_toxicity_model(docs, given, TrainingSettings(max_examples=limit))
         scores = score_toxicity(docs, model).select("score").distinct()
         assert rows(scores) == [(pytest.approx(share),)]

@@ -53,7 +53,16 @@ def test_the_golay_code_is_perfect():
 
 @pytest.mark.parametrize("size", [1, 3])
 def test_fingerprints_of_odd_texts(spark, size):
-    texts = [None, "", " \t\n", "One", "one\x0bTWO", "a b c d", "Ä b\xa0c\x1fd e", prose(1, 250_000)]
+    texts = [
+        None,
+        "",
+        " \t\n",
+        "One",
+        "one\x0bTWO",
+        "a b c d",
+        "Ä b\xa0c\x1fd e",
+        prose(1, 250_000),
+    ]
     found = simhash_fingerprints(documents(spark, enumerate(texts)), size)
     expected = {doc: signed(plain_fingerprint(text, size)) for doc, text in enumerate(texts)}
     assert keyed(found, "doc_id", "fingerprint") == expected
@@ -80,7 +89,9 @@ def test_a_dense_cluster_keeps_its_components(spark, distance, max_bucket):
     centre = draw.getrandbits(64)
     flips = (draw.sample(range(64), draw.randint(1, 5)) for _ in range(700))
     values = {signed(centre ^ sum(1 << bit for bit in bits)) for bits in flips}
-    close = [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    close = [
+        (a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance
+    ]
     links = rows(link_fingerprints(fingerprint_table(spark, values), distance, max_bucket))
     assert smallest_reachable(values, links) == smallest_reachable(values, close)
 

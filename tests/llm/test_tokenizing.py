@@ -74,7 +74,9 @@ def test_tables_without_words(spark, model):
 def test_a_unigram_model_takes_the_best_of_all_segmentations(spark, model):
     draw = random.Random(4)
     strings = ["".join(chars) for size in range(1, 8) for chars in product("ab", repeat=size)]
-    scores = {piece: -draw.randint(1, 40) / 4 for piece in ["a", "b", *draw.sample(strings[2:30], 12)]}
+    scores = {
+        piece: -draw.randint(1, 40) / 4 for piece in ["a", "b", *draw.sample(strings[2:30], 12)]
+    }
     table = [{"piece": piece, "id": i, "score": scores[piece]} for i, piece in enumerate(scores)]
     pieces = pa.Table.from_pylist(table, model.pieces.schema)
     words = frame(spark, "word string", [(word,) for word in strings])
