@@ -71,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", required=True, help="folder to write to")
     run.add_argument("--rules", help="JSON rule set")
     run.add_argument("--run-date", type=date.fromisoformat, help="date to name outputs by")
+    run.add_argument("--growth-file", help="CSV of delivered subgroup growth letters")
     run.set_defaults(handler=_run)
 
     _load_command(commands, "attendance", _load_attendance)
@@ -100,7 +101,11 @@ def _load_command(commands, what: str, handler) -> argparse.ArgumentParser:
 def _job_options(args: argparse.Namespace) -> dict[str, object]:
     """The job's keyword arguments, checked before a session is started."""
     parameters = inspect.signature(JOBS[args.job]).parameters
-    given = {"rules": args.rules and load_rules(args.rules), "run_date": args.run_date}
+    given = {
+        "rules": args.rules and load_rules(args.rules),
+        "run_date": args.run_date,
+        "growth_file": args.growth_file,
+    }
     options = {name: value for name, value in given.items() if value}
     for name in options.keys() - parameters.keys():
         raise ValueError(f"{args.job} takes no --{name.replace('_', '-')}")
