@@ -90,8 +90,8 @@ class ExactDeduplicator:
 
     def _log_arrivals(self) -> None:
         # A stream takes a plain path for a folder; as a pattern, the path may also name a file.
-        parent, _, name = _literally(self._feed).rpartition("/")
-        pattern = f"{parent or '.'}/{{{name}}}"
+        parent, slash, name = _literally(self._feed).rpartition("/")
+        pattern = f"{parent}{slash}{{{name}}}"
         rows = self._spark.readStream.schema(self._spark.read.parquet(pattern).schema)
         arrivals = project(
             _located(rows.parquet(pattern)),
