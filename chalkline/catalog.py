@@ -6,6 +6,7 @@ from chalkline.models import (
     elpa_exit,
     expected_success,
     school_effects,
+    score_growth,
     shrinkage,
     value_added,
 )
@@ -109,6 +110,7 @@ JOBS = {
         elpa_exit.elpa_exit_model,
         expected_success.expected_success_model,
         school_effects.school_effects_on_bands,
+        score_growth.scale_score_growth,
         shrinkage.shrunken_success_rates,
         value_added.value_added_estimates,
     )

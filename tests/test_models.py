@@ -9,6 +9,7 @@ import pytest
 from chalkline.models import absence_risk, elpa_exit, expected_success, shrinkage
 from chalkline.models.fitting import NotConverged, fit_logistic
 from chalkline.models.school_effects import school_effects
+from chalkline.models.score_growth import score_growth
 from chalkline.models.value_added import estimate_growth
 from chalkline.operators.frames import project, update
 from chalkline.vocabulary import STANDARD_NAMES
@@ -173,6 +174,20 @@ def test_value_added_finds_a_planted_effect_behind_a_weak_intake(spark):
     assert 0.7 < np.std(others) < 1.3
 
 
+def test_score_growth_finds_a_planted_effect_and_not_a_strong_intake(spark):
+    draw, records = np.random.default_rng(8), []
+    for key in range(4000):
+        school = key % 20
+        standing = draw.normal() + (school == 1)
+        for year, centre, scale in ((2014, 750, 30), (2015, 750, 30), (2017, 320, 20)):
+            z = standing + draw.normal(0, 0.3) + 0.3 * (school == 0 and year == 2017)
+            taker = dict(student_key=key, system=1, school=school, year=year, grade=year - 2010)
+            records.append(dict(taker, math_score=round(centre + scale * z)))
+    growth = score_growth(source(spark, "student_scores", records), 30).filter("year = 2017")
+    planted, *others = (index for _, index in sorted(rows(growth, "school", "growth_index")))
+    assert planted > 8 and max(map(abs, others)) < 4
+
+
 def test_absence_risk_is_calibrated_and_beats_the_baseline(spark, small_dir, tmp_path):
     scored = absence_risk.chronic_absence_risk_model(spark, small_dir, str(tmp_path)).toArrow()
     students = stated(small_dir, "student_chronic_absence")
