@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from chalkline.functions.expressions import rows_of
 from chalkline.operators.frames import aggregate, project
 from chalkline.operators.joins import attach
-from chalkline.storage.scratch import settle
+from chalkline.storage.scratch import Iteration
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,6 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves are not listed. The number of steps grows with the logarithm of a component's
     size. Every step is written to the shared folder, and no step gathers a node's neighbours.
     """
+    settle = Iteration(links.sparkSession).settle
     edges = project(links, node="greatest(one, other)", root="least(one, other)")
     edges = settle(edges.filter("node != root").distinct())
     while not _are_stars(edges):
