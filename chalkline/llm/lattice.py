@@ -1,10 +1,10 @@
 """Segmenting words into pieces with joins and a higher-order fold.
 
 A word's substrings that are pieces are the edges of its lattice. The Viterbi fold takes the edges
-in order of their ends and keeps one path to each position. Under a unigram model that is the path
-with the highest total score. A byte-pair model's scores are merge priorities, which must not be
-added up. Its encoding is the one path on which no merge across a token boundary would have come
-before the merges on either side, so there the fold forbids every other step.
+in order of their ends, longer ones first, and keeps one path to each position. Under a unigram
+model that is the path with the highest total score. A byte-pair model's scores are merge
+priorities, which must not be added up. There the path ends in the longest piece that merging really
+arrives at: one whose every beginning is merged rightwards before the text to its left can claim it.
 """
 
 import pyarrow.compute as pc
@@ -15,14 +15,11 @@ from chalkline.llm.pieces import PieceModel
 from chalkline.operators.frames import aggregate, project
 
 # In the fold, `paths[n]` is the path over the first n characters.
-_IS_BETTER = """size(paths) = edge.stop
-    OR paths[edge.start].score + edge.score > paths[edge.stop].score"""
-
-# Longer edges come first, and one character is right if no other was. Of tied merges the left wins.
-_IS_ALLOWED = """size(paths) = edge.stop AND (edge.seam < 0 OR NOT exists(edges, rival ->
-    rival.seam = edge.start
-    AND rival.score > get(paths[edge.start].tails, rival.seam - rival.start - 1) IS TRUE
-    AND rival.score >= get(edge.heads, rival.stop - rival.seam - 1) IS TRUE))"""
+_SCORES_HIGHER = "paths[edge.start].score + edge.score > paths[edge.stop].score"
+# Of two merges with one score, the left comes first.
+_IS_FORESTALLED = """edge.stop > edge.start + 1 AND array_contains(
+    transform(edge.heads, (head, k) -> get(paths[edge.start + k + 1].tails, k) >= head), true
+) IS TRUE"""
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -32,16 +29,17 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     shuffle if `words` is already partitioned by some of its columns.
     """
     longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
-    starts = project(words, "*", start="explode(sequence(0, length(word) - 1))")
-    stops = f"explode(sequence(start + 1, least(start + {longest}, length(word))))"
-    spans = project(starts, "*", stop=stops)
+    # Grouping sorts the edges, which takes linear time if their words come in order.
+    in_order = words.sortWithinPartitions(*words.columns)
+    stops = project(in_order, "*", stop="explode(sequence(1, length(word)))")
+    spans = project(stops, "*", start=f"explode(sequence(greatest(stop - {longest}, 0), stop - 1))")
     substrings = project(spans, "*", piece="substring(word, start + 1, stop - start)")
     # The piece table is as large as the model's vocabulary, whatever the corpus.
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.pieces))
     matched = substrings.join(pieces, "piece", "left").filter("id IS NOT NULL OR stop = start + 1")
 
-    edge = """struct(stop, start, id, coalesce(score, 0F) AS score,
-        coalesce(start + seam, -1) AS seam, heads, tails)"""
+    weights = "heads, tails" if model.is_byte_pair else "coalesce(score, 0F) AS score"
+    edge = f"struct(stop, start, id, {weights})"
     lattices = aggregate(matched, words.columns, edges=f"sort_array(collect_list({edge}))")
     return project(lattices, *words.columns, ids=_best_path(model))
 
@@ -50,16 +48,16 @@ def _best_path(model: PieceModel) -> str:
     in_bytes = f"""transform(
         regexp_extract_all(hex(substring(word, edge.stop, 1)), '..', 0),
         digits -> {model.first_byte_id} + int(conv(digits, 16, 10)))"""
-    extended = f"""struct(
-        paths[edge.start].ids || IF(edge.id IS NULL, {in_bytes}, array(edge.id)) AS ids,
-        paths[edge.start].score + edge.score AS score,
-        edge.tails AS tails)"""
-    return f"""aggregate(
-        edges,
-        CAST(array(struct(array(), 0, NULL))
-            AS array<struct<ids:array<int>,score:float,tails:array<float>>>),
-        (paths, edge) -> IF(
-            {_IS_ALLOWED if model.is_byte_pair else _IS_BETTER},
-            slice(paths, 1, edge.stop) || array({extended}),
-            paths),
-        paths -> element_at(paths, -1).ids)"""
+    before = "paths[edge.start].ids"
+    ids = f"IF(edge.id IS NULL, {before} || {in_bytes}, array_append({before}, edge.id)) AS ids"
+    if model.is_byte_pair:
+        origin = "CAST(NULL AS array<float>) AS tails"
+        step = f"""IF(size(paths) > edge.stop OR {_IS_FORESTALLED}, paths,
+            array_append(paths, struct({ids}, edge.tails AS tails)))"""
+    else:
+        origin = "0F AS score"
+        step = f"""IF(size(paths) > edge.stop AND NOT {_SCORES_HIGHER}, paths, array_append(
+            slice(paths, 1, edge.stop), struct({ids}, paths[edge.start].score + edge.score AS score)
+        ))"""
+    start = f"array(struct(CAST(array() AS array<int>) AS ids, {origin}))"
+    return f"aggregate(edges, {start}, (paths, edge) -> {step}, paths -> element_at(paths, -1).ids)"

@@ -18,12 +18,14 @@ from chalkline.operators.frames import project
 
 PARCELS = "address int, payload binary"
 
+_DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
+
 
 def pack(records: pa.Table, addresses: np.ndarray) -> pa.Table:
     """One parcel per distinct address, holding that address's records in their order."""
     order = np.argsort(addresses, kind="stable")
     destinations, starts = np.unique(addresses[order], return_index=True)
-    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 2), use_threads=False)
     payloads = []
     for start, stop in pairwise([*starts, len(order)]):
         sink = pa.BufferOutputStream()
@@ -54,14 +56,16 @@ def at_each_address(
     handle: Callable[..., pa.Table], *inputs: DataFrame, returns: str = PARCELS
 ) -> DataFrame:
     """Call `handle(address, *rows)` once per address, with the rows of one or two routed inputs."""
-    if len(inputs) == 1:
-        groups = inputs[0].groupBy("address")
-        return groups.applyInArrow(lambda key, rows: handle(key[0].as_py(), rows), returns)
-    groups = inputs[0].groupBy("address").cogroup(inputs[1].groupBy("address"))
-    return groups.applyInArrow(lambda key, one, two: handle(key[0].as_py(), one, two), returns)
 
+    def call(key: tuple[pa.Scalar], *rows: pa.Table) -> pa.Table:
+        result = handle(key[0].as_py(), *rows)
+        pa.default_memory_pool().release_unused()
+        return result
 
-_DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
+    first, *others = (rows.groupBy("address") for rows in inputs)
+    if others:
+        return first.cogroup(*others).applyInArrow(lambda key, a, b: call(key, a, b), returns)
+    return first.applyInArrow(lambda key, rows: call(key, rows), returns)
 
 
 def bundle_documents(docs: DataFrame, bundle_bytes: int) -> tuple[DataFrame, int]:

@@ -20,7 +20,6 @@ _PIECES = pa.schema(
         "piece": pa.string(),
         "id": pa.int32(),
         "score": pa.float32(),
-        "seam": pa.int32(),
         "heads": pa.list_(pa.float32()),
         "tails": pa.list_(pa.float32()),
     }
@@ -87,9 +86,9 @@ class PieceModel:
     """A unigram or byte-pair model with byte fallback.
 
     `pieces` has a row per piece, written with plain spaces: its id and score. For a byte-pair model
-    it also tells how the piece is merged. `seam` is where its two parts meet. `heads[k - 1]` is the
-    score of the merge that absorbs the symbol made of its first k characters: infinity if they are
-    never one symbol, minus infinity for the whole piece. `tails` is the same for its last k.
+    it also tells how a piece of several characters is merged. `heads[k - 1]` is the score of the
+    merge that absorbs the symbol made of its first k characters, or infinity if they are never one
+    symbol. `tails` is the same for its last k characters, with minus infinity.
     """
 
     is_byte_pair: bool
@@ -147,21 +146,20 @@ def _is_byte_pair(source: SentencePieceProcessor) -> bool:
 
 
 def _merge_history(piece: str, scores: dict[str, float]) -> dict | None:
-    """Seam, heads and tails of a piece; None if merging its characters never arrives at it."""
-    symbols, seam = list(piece), None
-    heads, tails = ([math.inf] * (len(piece) - 1) + [-math.inf] for _ in range(2))
+    """Heads and tails of a piece; None if merging its characters never arrives at it."""
+    symbols = list(piece)
+    heads, tails = [math.inf] * (len(piece) - 1), [-math.inf] * (len(piece) - 1)
     while len(symbols) > 1:
         offers = [scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
         if (score := max(offers)) == -math.inf:
             return None
         at = offers.index(score)
-        seam = len(symbols[at])
         if at == 0:
-            heads[seam - 1] = score
+            heads[len(symbols[0]) - 1] = score
         if at == len(offers) - 1:
             tails[len(symbols[-1]) - 1] = score
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-    return {"seam": seam, "heads": heads, "tails": tails}
+    return {"heads": heads or None, "tails": tails or None}
 
 
 def _splitter(pieces: list[str], prefix: str) -> WordSplitter:

@@ -48,7 +48,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, bundle_bytes: int = 2**
     bundles, n_bundles = bundle_documents(docs, bundle_bytes)
     ask = partial(_request_words, splitter=model.splitter, n_addresses=_SPREAD * n_bundles)
     requests = route(at_each_address(ask, bundles), _SPREAD)
-    words = at_each_address(_distinct_words, requests, returns="address int, word string")
+    words = at_each_address(_distinct_words, requests, returns="word string, address int")
     answers = at_each_address(_answer, requests, segment_words(route(words, _SPREAD), model))
     assemble = partial(_assemble, splitter=model.splitter, speller=model.speller)
     return at_each_address(assemble, bundles, route(answers), returns=_RESULT)
@@ -84,7 +84,7 @@ def _request_words(
 
 def _distinct_words(address: int, requests: pa.Table) -> pa.Table:
     words = unpack(requests, _REQUESTS)["word"].unique()
-    return pa.table({"address": np.full(len(words), address, np.int32), "word": words})
+    return pa.table({"word": words, "address": np.full(len(words), address, np.int32)})
 
 
 def _answer(address: int, requests: pa.Table, lexicon: pa.Table) -> pa.Table:
