@@ -11,10 +11,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chalkline.functions.expressions import double
 from chalkline.llm.batches import as_lists, slices
@@ -71,21 +71,20 @@ def train_toxicity_model(
     if n_toxic and n_clean:
         buckets, ratios = _log_count_ratios(examples, n_toxic, n_clean, settings)
     if not len(buckets):
-        return ToxicityModel(settings.hasher, buckets, ratios, np.log((n_toxic + 1) / (n_clean + 2)))
+        return ToxicityModel(
+            settings.hasher, buckets, ratios, np.log((n_toxic + 1) / (n_clean + 2))
+        )
 
-    vectorizer = CountVectorizerModel.from_vocabulary(list(map(str, buckets)), "found", "present")
-    scaler = ElementwiseProduct(
-        scalingVec=Vectors.dense(ratios), inputCol="present", outputCol="features"
-    )
-    found = settle(_features(examples, settings.hasher, buckets))
     fit = LogisticRegression(
         labelCol="toxic",
         regParam=settings.penalty,
         elasticNetParam=settings.l1_share,
         standardization=False,
         maxIter=settings.max_iterations,
-    ).fit(scaler.transform(vectorizer.transform(found)))
-    return ToxicityModel(settings.hasher, buckets, fit.coefficients.toArray() * ratios, fit.intercept)
+    ).fit(settle(_features(examples, settings.hasher, buckets, ratios)))
+    return ToxicityModel(
+        settings.hasher, buckets, fit.coefficients.toArray() * ratios, fit.intercept
+    )
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -129,7 +128,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 def _log_count_ratios(
     examples: DataFrame, n_toxic: int, n_clean: int, settings: TrainingSettings
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The most telling buckets, and how much likelier a toxic text is to have each, as a log."""
+    """The most telling buckets in order, and the log of how much likelier toxic texts have each."""
     hasher = settings.hasher
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,21 +151,35 @@ def _log_count_ratios(
     ratio = f"ln((toxic / {double(share)} + {added}) / (clean / {double(1 - share)} + {added}))"
     rated = project(counts, "bucket", evidence=evidence, ratio=ratio)
     telling = rated.filter(f"ratio > 0 AND evidence >= {double(settings.min_evidence)}")
-    best = telling.orderBy(F.desc("evidence"), "bucket").limit(settings.max_features).toArrow()
+    best = telling.orderBy(F.desc("evidence"), "bucket").limit(settings.max_features)
+    best = best.toArrow().sort_by("bucket")
     return best["bucket"].to_numpy(), best["ratio"].to_numpy()
 
 
-def _features(examples: DataFrame, hasher: NgramHasher, wanted: np.ndarray) -> DataFrame:
-    """Each example's label, and the names of the `wanted` buckets that it has."""
+def _features(
+    examples: DataFrame, hasher: NgramHasher, wanted: np.ndarray, ratios: np.ndarray
+) -> DataFrame:
+    """Each example's label, and a vector with the ratio of each `wanted` bucket that it has."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_wanted = np.zeros(hasher.n_buckets, bool)
-        is_wanted[wanted] = True
+        index_of = np.full(hasher.n_buckets, -1, np.int32)
+        index_of[wanted] = np.arange(len(wanted))
         for batch in slices(batches):
             rows, buckets, _ = hasher.count(batch["text"].to_pylist())
-            hits = is_wanted[buckets]
-            names = pa.array(buckets[hits]).cast(pa.string())
-            found = as_lists(np.bincount(rows[hits], minlength=len(batch)), names)
-            yield pa.record_batch({"toxic": batch["toxic"], "found": found})
-
-    return examples.mapInArrow(find, "toxic int, found array<string>")
+            hits = np.flatnonzero(index_of[buckets] >= 0)
+            indices, lengths = index_of[buckets[hits]], np.bincount(
+                rows[hits], minlength=len(batch)
+            )
+            # The fields of a sparse MLlib vector.
+            vectors = {
+                "type": np.zeros(len(batch), np.int8),
+                "size": np.full(len(batch), len(wanted), np.int32),
+                "indices": as_lists(lengths, indices),
+                "values": as_lists(lengths, ratios[indices]),
+            }
+            features = pa.record_batch(vectors).to_struct_array()
+            yield pa.record_batch({"toxic": batch["toxic"], "features": features})
+
+    return examples.mapInArrow(
+        find, StructType().add("toxic", "integer").add("features", VectorUDT())
+    )
