@@ -62,7 +62,13 @@ class ModelingRun(Run):
         "student_bands",
     )
     OUTPUTS = outputs.ALL
-    SHARED = ("accountability_file", "heat_map")
+    SETTLED = (
+        "accountability_file",
+        "heat_map",
+        "elpa_indicator",
+        "absenteeism_indicator",
+        "subgroup_growth_quintiles",
+    )
     UNAFFECTED_BY = {
         "accountability_file": _NARROW,
         "bottom_five": _NARROW,

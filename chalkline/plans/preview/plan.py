@@ -34,7 +34,7 @@ class PreviewRun(Run):
         "student_demographics",
     )
     OUTPUTS = outputs.ALL
-    SHARED = ("bottom_five",)
+    SETTLED = ("bottom_five", "participation_schools", *(f"{name}_grades" for name in INDICATORS))
     # Where the rows are several copies of the state, what tells the copies apart in a ranking.
     RANKED_WITHIN: Sequence[str] = ()
 

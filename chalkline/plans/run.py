@@ -5,7 +5,6 @@ import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial, wraps
-from operator import getitem
 from typing import Self
 
 from pyspark import inheritable_thread_target
@@ -34,30 +33,31 @@ def side_by_side(spark: SparkSession, *tasks: Callable) -> list:
 class Run:
     """One pass over the sources under one rule set. Subclasses define the results as properties.
 
-    Asking for a result computes just what it rests on. One with several readers is written to a
-    scratch table first; one with a single reader stays part of that reader's plan.
+    Asking for a result computes just what it rests on. An output in `SETTLED` is written to a
+    scratch table first; any other stays part of its reader's plan.
     """
 
     # An output is built by the property of its name, less this prefix.
     PREFIX = ""
     SOURCES: Sequence[str] = ()
     OUTPUTS: Sequence[Output] = ()
-    # The outputs that several later steps read.
-    SHARED: Collection[str] = ()
+    # The outputs that several steps read, and the last one of each independent branch. Branches are
+    # planned side by side, which takes less time than planning them as one query.
+    SETTLED: Collection[str] = ()
     # Costly results, each with the rules that are known not to change it.
     UNAFFECTED_BY: Mapping[str, set[str]] = {}
 
     def __init__(self, sources: Sources, rules: Rules) -> None:
         self.sources = sources
         self.rules = rules
-        self._shared = set(self.SHARED)
+        self._settled = set(self.SETTLED)
         self._finished: dict[str, DataFrame] = {}
         self._results: dict[str, Future[DataFrame]] = {}
         self._lenders: dict[str, Run] = {}
 
     def sharing(self, *names: str) -> Self:
         """This run, told in advance that these outputs will have a further reader."""
-        self._shared.update(names)
+        self._settled.update(names)
         return self
 
     def under(self, rules: Rules) -> Self:
@@ -74,7 +74,7 @@ class Run:
     def publish(self, folder: OutputFolder, *outputs: Output, run_id: str = "") -> DataFrame:
         """Write `outputs` side by side. Return the last, which no other rests on, as read back."""
         *earlier, last = map(self._step_of, outputs)
-        self._shared.discard(last)
+        self._settled.discard(last)
         # Sorting reads its input twice, the first time for a sample.
         self.sharing(*earlier, *([last] if outputs[-1].sort_by else []))
 
@@ -111,7 +111,7 @@ class Run:
         sources, names = self.sources, self.source_names()
         *_, files = side_by_side(
             sources.spark,
-            *(partial(getitem, sources, name) for name in names),
+            *(partial(sources.check, name) for name in names),
             lambda: require_unique(sources["school_directory"], SCHOOL, "school_directory"),
             partial(sources.fingerprint, names),
         )
@@ -146,7 +146,7 @@ def output_step(output: Output) -> Callable[[Callable], property]:
             if build.__name__ in run._finished:
                 return run._finished[build.__name__]
             rows = conform(build(run), output.schema, output.name)
-            return settle(rows) if build.__name__ in run._shared else rows
+            return settle(rows) if build.__name__ in run._settled else rows
 
         return step(result)
 

@@ -2,13 +2,14 @@
 
 from collections.abc import Collection, Mapping
 from threading import Lock
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.sources.delimited import read_delimited
 from chalkline.sources.loaded import loaded_rows, loaded_table
-from chalkline.sources.schemas import DELIVERED_SCHEMAS, SCHEMAS, conform
+from chalkline.sources.schemas import DELIVERED_SCHEMAS, SCHEMAS, SchemaMismatch, conform, schema_of
 from chalkline.storage.folders import Folder
 from chalkline.storage.tables import StoredTable
 
@@ -21,7 +22,7 @@ class Sources:
     A table is the file or folder `<name>.parquet`, `<name>.csv` or `<name>.tsv` in `source_dir`, or
     the folder `<name>` that a loader has filled, looked for in that order. DataFrames given in
     `tables` take the place of stored ones, and `files` has the CSV paths of delivered results.
-    Asking for a table that lacks a declared column or type raises `SchemaMismatch`.
+    Asking for a table that lacks a declared column raises `SchemaMismatch`.
     """
 
     def __init__(
@@ -52,6 +53,12 @@ class Sources:
         }
         return other
 
+    def check(self, name: str) -> None:
+        """Raise `SchemaMismatch` also for a wrong type, which reading shows only in mid-job."""
+        declared = schema_of(self[name])
+        if name not in {*self._given, *self.files} and self._suffix(name) == ".parquet":
+            conform(self.spark.read.parquet(*self._paths(name)), declared, name)
+
     def fingerprint(self, names: Collection[str]) -> str:
         """A value that changes whenever a file of these tables is added, dropped or rewritten.
 
@@ -71,8 +78,7 @@ class Sources:
         suffix = self._suffix(name)
         path = self._folder.path_of(name + suffix)
         if suffix == ".parquet":
-            # Imposing the schema instead would fill a missing column with nulls.
-            return conform(self.spark.read.parquet(path), SCHEMAS[name], name)
+            return _with_all_columns(self.spark.read.schema(SCHEMAS[name]).parquet(path), name)
         if suffix in _SEPARATORS:
             return read_delimited(self.spark, path, SCHEMAS[name], separator=_SEPARATORS[suffix])
         return loaded_rows(self._loaded(name), name)
@@ -93,3 +99,21 @@ class Sources:
         if self._loaded(name).locations():
             return ""
         raise FileNotFoundError(f"no table {name} in {self._folder.path}")
+
+
+def _with_all_columns(rows: DataFrame, name: str) -> DataFrame:
+    """`rows`, unless their first file lacks a column, which Spark would fill with nulls.
+
+    Only that file's footer is read, as in schema inference, but without starting a job for it.
+    """
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    if len(files):
+        path, reader = (
+            getattr(spark._jvm, f"org.apache.{kind}")
+            for kind in ("hadoop.fs.Path", "parquet.hadoop.ParquetFileReader")
+        )
+        footer = reader.readFooter(spark._jsc.hadoopConfiguration(), path(unquote(files[0])))
+        stored = footer.getFileMetaData().getSchema()
+        if missing := [column for column in rows.columns if not stored.containsField(column)]:
+            raise SchemaMismatch(f"{name}: {'; '.join(f'{each} is missing' for each in missing)}")
+    return rows
