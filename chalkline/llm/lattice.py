@@ -1,25 +1,34 @@
 """Segmenting words into pieces with joins and a higher-order fold.
 
 A word's substrings that are pieces are the edges of its lattice. The Viterbi fold takes the edges
-in order of their ends, longer ones first, and keeps one path to each position. Under a unigram
-model that is the path with the highest total score. A byte-pair model's scores are merge
-priorities, which must not be added up. There the path ends in the longest piece that merging really
-arrives at: one whose every beginning is merged rightwards before the text to its left can claim it.
+in order of their ends, longer ones first, keeps the last edge of the best path to each position,
+and traces those back from the word's end. Under a unigram model the best path has the highest total
+score. A byte-pair model's scores are merge priorities, which must not be added up. There the path
+ends in the longest piece that merging really arrives at: one whose every beginning is merged
+rightwards before the text to its left can claim it.
 """
 
+import json
+
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.functions.expressions import literal
 from chalkline.llm.pieces import PieceModel
 from chalkline.operators.frames import aggregate, project
 
-# In the fold, `paths[n]` is the path over the first n characters.
-_SCORES_HIGHER = "paths[edge.start].score + edge.score > paths[edge.stop].score"
-# Of two merges with one score, the left comes first.
-_IS_FORESTALLED = """edge.stop > edge.start + 1 AND array_contains(
-    transform(edge.heads, (head, k) -> get(paths[edge.start + k + 1].tails, k) >= head), true
-) IS TRUE"""
+# In a fold, `last[n]` is the last edge of the best path over the first n characters.
+_TOTAL = "coalesce(last[edge.start].score, 0F) + edge.score"
+_UNIGRAM_STEP = f"""IF(get(last, edge.stop).score >= {_TOTAL}, last, array_append(
+    slice(last, 1, edge.stop), struct(edge.stop, edge.start, edge.id, {_TOTAL} AS score)))"""
+
+# Of two merges with one score, the left comes first. Null in `last` stands for a single character.
+_IS_FORESTALLED = """array_contains(
+    transform(edge.heads, (head, k) -> get(get(last, edge.start + k + 1).tails, k) >= head),
+    true)"""
+_BYTE_PAIR_STEP = f"""IF(size(last) > edge.stop OR {_IS_FORESTALLED}, last,
+    array_insert(last, edge.stop + 1, edge))"""
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -32,32 +41,36 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     # Grouping sorts the edges, which takes linear time if their words come in order.
     in_order = words.sortWithinPartitions(*words.columns)
     stops = project(in_order, "*", stop="explode(sequence(1, length(word)))")
-    spans = project(stops, "*", start=f"explode(sequence(greatest(stop - {longest}, 0), stop - 1))")
+    if model.is_byte_pair:
+        # A single character is what remains where no piece is reached, so only the first is listed.
+        latest, weights, step = "greatest(stop - 2, 0)", "heads, tails", _BYTE_PAIR_STEP
+    else:
+        latest, weights, step = "stop - 1", "coalesce(score, 0F) AS score", _UNIGRAM_STEP
+    spans = project(stops, "*", start=f"explode(sequence(greatest(stop - {longest}, 0), {latest}))")
     substrings = project(spans, "*", piece="substring(word, start + 1, stop - start)")
     # The piece table is as large as the model's vocabulary, whatever the corpus.
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.pieces))
     matched = substrings.join(pieces, "piece", "left").filter("id IS NOT NULL OR stop = start + 1")
 
-    weights = "heads, tails" if model.is_byte_pair else "coalesce(score, 0F) AS score"
-    edge = f"struct(stop, start, id, {weights})"
-    lattices = aggregate(matched, words.columns, edges=f"sort_array(collect_list({edge}))")
-    return project(lattices, *words.columns, ids=_best_path(model))
+    edges = f"sort_array(collect_list(struct(stop, start, id, {weights})))"
+    origin = "array_append(slice(edges, 1, 0), NULL)"
+    fold = f"aggregate(edges, {origin}, (last, edge) -> {step}, last -> {_trace_back(model)})"
+    return project(aggregate(matched, words.columns, edges=edges), *words.columns, ids=fold)
 
 
-def _best_path(model: PieceModel) -> str:
+def _trace_back(model: PieceModel) -> str:
+    singles = model.pieces.filter(pc.equal(pc.utf8_length(model.pieces["piece"]), 1))
+    ids = dict(zip(singles["piece"].to_pylist(), singles["id"].to_pylist(), strict=True))
+    id_of = f"from_json({literal(json.dumps(ids))}, 'map<string,int>')"
+    character = "substring(word, stop, 1)"
     in_bytes = f"""transform(
-        regexp_extract_all(hex(substring(word, edge.stop, 1)), '..', 0),
+        regexp_extract_all(hex({character}), '..', 0),
         digits -> {model.first_byte_id} + int(conv(digits, 16, 10)))"""
-    before = "paths[edge.start].ids"
-    ids = f"IF(edge.id IS NULL, {before} || {in_bytes}, array_append({before}, edge.id)) AS ids"
-    if model.is_byte_pair:
-        origin = "CAST(NULL AS array<float>) AS tails"
-        step = f"""IF(size(paths) > edge.stop OR {_IS_FORESTALLED}, paths,
-            array_append(paths, struct({ids}, edge.tails AS tails)))"""
-    else:
-        origin = "0F AS score"
-        step = f"""IF(size(paths) > edge.stop AND NOT {_SCORES_HIGHER}, paths, array_append(
-            slice(paths, 1, edge.stop), struct({ids}, paths[edge.start].score + edge.score AS score)
-        ))"""
-    start = f"array(struct(CAST(array() AS array<int>) AS ids, {origin}))"
-    return f"aggregate(edges, {start}, (paths, edge) -> {step}, paths -> element_at(paths, -1).ids)"
+    token = f"coalesce(get(last, stop).id, {id_of}[{character}])"
+    return f"""aggregate(
+        sequence(length(word), 1, -1),
+        struct(length(word) AS start, CAST(array() AS array<int>) AS ids),
+        (path, stop) -> IF(stop > path.start, path, struct(
+            coalesce(get(last, stop).start, stop - 1) AS start,
+            IF({token} IS NULL, {in_bytes} || path.ids, array_prepend(path.ids, {token})) AS ids)),
+        path -> path.ids)"""
