@@ -1,7 +1,7 @@
 """Small helpers for the code that runs on Arrow batches inside tasks."""
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +12,10 @@ from xxhash import xxh3_64_intdigest
 SLICE_BYTES = 2**20
 
 _WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+# Words up to this length are hashed side by side, eight bytes at a time; longer ones one by one.
+_SHORT_WORD_BYTES = 32
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -30,20 +34,55 @@ def utf8_texts(rows: pa.RecordBatch | pa.Table) -> list[bytes]:
 
 def word_runs(text: bytes) -> Iterator[list[bytes]]:
     """All words between ASCII white space, about a megabyte of them at a time."""
+    return (text[start:stop].split() for start, stop in _sections(text))
+
+
+def word_hashes(texts: Sequence[bytes]) -> list[np.ndarray]:
+    """For each text, a 64-bit hash of each word between ASCII white space."""
+    whole = b" ".join([*texts, b""])
+    text_ends = np.cumsum([len(text) + 1 for text in texts])
+    hashes, words_up_to = [np.empty(0, np.uint64)], np.zeros(len(texts), np.int64)
+    for start, stop in _sections(whole):
+        word_starts, found = _hash_section(whole[start:stop])
+        words_up_to += np.searchsorted(word_starts, text_ends - start)
+        hashes.append(found)
+    return np.split(np.concatenate(hashes), words_up_to)[:-1]
+
+
+def as_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    """`values` cut into consecutive lists of the given lengths."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+
+
+def _sections(text: bytes) -> Iterator[tuple[int, int]]:
     start = 0
     while start < len(text):
         gap = _WHITE_SPACE.search(text, start + SLICE_BYTES)
         stop = gap.start() if gap else len(text)
-        yield text[start:stop].split()
+        yield start, stop
         start = stop
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash for each word of `word_runs`."""
-    runs = [np.fromiter(map(xxh3_64_intdigest, run), np.uint64, len(run)) for run in word_runs(text)]
-    return np.concatenate(runs) if runs else np.empty(0, np.uint64)
+def _hash_section(section: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the hash of each word."""
+    padded = section + b" " * 8
+    in_word = np.frombuffer(padded.translate(_IN_WORD), bool)
+    starts, stops = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    eight_bytes_at = np.ndarray(len(section), "<u8", padded, strides=(1,))
 
+    def absorb(state: np.ndarray, at: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        # The finaliser of the SplitMix64 generator.
+        state = state ^ eight_bytes_at[at] & _LOW_BYTES.take(stop - at, mode="clip")
+        state = (state ^ state >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+        state = (state ^ state >> 27) * np.uint64(0x94D049BB133111EB)
+        return state ^ state >> 31
 
-def as_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
-    """`values` cut into consecutive lists of the given lengths."""
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+    lengths = stops - starts
+    hashes = absorb(lengths.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15), starts, stops)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        hashes[longer] = absorb(hashes[longer], starts[longer] + done, stops[longer])
+        longer = longer[lengths[longer] > done + 8]
+    for word in longer:
+        hashes[word] = xxh3_64_intdigest(section[starts[word] : stops[word]])
+    return starts, hashes

@@ -140,7 +140,7 @@ def fit_index(
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            blocks = Blocks([plain_words(text) for text in batch["text"].to_pylist()])
+            blocks = Blocks(plain_words(batch["text"].to_pylist()))
             yield unit_vectors(blocks.passages(), *shared.value)
 
     weight = math.sqrt(len(excerpts) / max(n_sampled, len(excerpts)))
@@ -181,7 +181,7 @@ def _excerpt_blocks(benchmark: DataFrame, settings: SearchSettings) -> Iterator[
         own = items.filter(f"text != '' AND pmod(xxhash64(*), {n_blocks}) = {block}")
         excerpts = []
         for item in own.collect():
-            words, answer = plain_words(item.text), plain_words(item.answer)
+            words, answer = plain_words([item.text, item.answer])
             if len(words) >= max(settings.min_item_words, 1):
                 answer = answer if len(answer) else words[-settings.answer_words :]
                 parts = np.array_split(words, math.ceil(len(words) / MAX_EXCERPT_WORDS))
@@ -198,7 +198,7 @@ def _search(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrays, items = shared.value
         for batch in slices(batches):
-            words = [plain_words(text) for text in batch["text"].to_pylist()]
+            words = plain_words(batch["text"].to_pylist())
             similar = _similar_passages(Blocks(words), LatentIndex(*arrays), settings.min_cosine)
             leaks = []
             for row, start, number, cosine in similar:

@@ -5,7 +5,7 @@ once per block, so that a word repeated over and over cannot drown its neighbour
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +23,14 @@ _FOREIGN_MARKS = re.compile(r"[^\x00-\x7f\w]")
 _MARKS_TO_SPACES = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
 
 
-def plain_words(text: str | None) -> np.ndarray:
-    """Hashes of the runs of letters and digits, without regard to case."""
-    folded = (text or "").casefold()
-    if not folded.isascii():
-        folded = _FOREIGN_MARKS.sub(" ", folded)
-    return word_hashes(folded.encode().translate(_MARKS_TO_SPACES))
+def plain_words(texts: Iterable[str | None]) -> list[np.ndarray]:
+    """For each text, hashes of its runs of letters and digits, without regard to case."""
+    return word_hashes([_without_marks(text or "") for text in texts])
+
+
+def _without_marks(text: str) -> bytes:
+    folded = text.lower() if text.isascii() else _FOREIGN_MARKS.sub(" ", text.casefold())
+    return folded.encode().translate(_MARKS_TO_SPACES)
 
 
 class Blocks:
@@ -70,7 +72,7 @@ def inverse_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, n_blocks = np.zeros(N_TERMS + 1, np.int64), 0
         for batch in slices(batches):
-            terms = Blocks([plain_words(text) for text in batch["text"].to_pylist()]).terms
+            terms = Blocks(plain_words(batch["text"].to_pylist())).terms
             np.add.at(totals, terms.ravel(), 1)
             n_blocks += len(terms)
         totals[BLANK] = n_blocks

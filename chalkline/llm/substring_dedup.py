@@ -92,7 +92,7 @@ class _Bundle:
         self._number, self._window, self._n_addresses = np.int32(number), window, n_addresses
         self._block = (window + 1) // 2
         self._docs = open_bundle(parcels)
-        hashes = [word_hashes(text) for text in utf8_texts(self._docs)]
+        hashes = word_hashes(utf8_texts(self._docs))
         self._words = np.concatenate(hashes)
         self._lengths = np.array([len(words) for words in hashes])
         self._ends = np.cumsum(self._lengths)
