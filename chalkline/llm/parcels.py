@@ -7,6 +7,7 @@ a row (address, payload), and let Spark group the parcels by address.
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +18,11 @@ from chalkline.llm.corpus import shuffle_partitions, texts_of
 from chalkline.operators.frames import project
 
 PARCELS = "address int, payload binary"
+# The most parcels that one address sends, so that they stay large however many addresses there are.
+MAX_FAN_OUT = 1024
+
+# Records, and the address that each is for.
+Addressed = tuple[pa.Table, np.ndarray]
 
 _DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
 
@@ -37,8 +43,8 @@ def pack(records: pa.Table, addresses: np.ndarray) -> pa.Table:
     )
 
 
-def unpack(parcels: pa.Table, schema: pa.Schema) -> pa.Table:
-    """The records of all `parcels`, which come in no particular order."""
+def unpack(parcels: pa.Table, schema: pa.Schema | None = None) -> pa.Table:
+    """The records of all `parcels`, in no particular order. Only no parcels need a `schema`."""
     options = pa.ipc.IpcReadOptions(use_threads=False)
     streams = (pa.ipc.open_stream(item.as_buffer(), options=options) for item in parcels["payload"])
     return pa.Table.from_batches([b for stream in streams for b in stream], schema).combine_chunks()
@@ -68,6 +74,25 @@ def at_each_address(
     return first.applyInArrow(lambda key, rows: call(key, rows), returns)
 
 
+def exchange(
+    handle: Callable[..., Addressed], *inputs: DataFrame, n_addresses: int, spread: int = 1
+) -> DataFrame:
+    """Like `at_each_address`, where `handle` gives records and their addresses: the routed parcels.
+
+    Records reach one of a thousand addresses directly. For each further factor of a thousand they
+    are first gathered near their address, with those of other senders, and packed again.
+    """
+    strides = [1]
+    while strides[0] * MAX_FAN_OUT < n_addresses:
+        strides.insert(0, strides[0] * MAX_FAN_OUT)
+    parcels = at_each_address(
+        lambda here, *rows: _forward(*handle(here, *rows), here, strides[0]), *inputs
+    )
+    for stride in strides[1:]:
+        parcels = at_each_address(partial(_relay, stride=stride), route(parcels))
+    return route(parcels, spread)
+
+
 def bundle_documents(docs: DataFrame, bundle_bytes: int) -> tuple[DataFrame, int]:
     """Route documents into bundles of about `bundle_bytes`; also returns the number of bundles.
 
@@ -91,3 +116,16 @@ def bundle_documents(docs: DataFrame, bundle_bytes: int) -> tuple[DataFrame, int
 def open_bundle(parcels: pa.Table) -> pa.Table:
     """A bundle's doc_id and text, always in the same order."""
     return unpack(parcels, _DOCUMENTS).sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
+def _forward(records: pa.Table, addresses: np.ndarray, sender: int, stride: int) -> pa.Table:
+    """Parcels that bring each record into the same run of `stride` addresses as its own."""
+    if stride > 1:
+        records = records.append_column("destination", pa.array(addresses.astype(np.int32)))
+    return pack(records, addresses // stride * stride + sender % stride)
+
+
+def _relay(address: int, parcels: pa.Table, stride: int) -> pa.Table:
+    records = unpack(parcels)
+    destinations = records["destination"].to_numpy()
+    return _forward(records.drop_columns("destination"), destinations, address, stride)

@@ -10,8 +10,7 @@ a passage that occurs everywhere costs its receiver one record per bundle.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 from itertools import chain, compress
 
 import numpy as np
@@ -22,11 +21,11 @@ from xxhash import xxh3_64_intdigest
 
 from chalkline.llm.batches import utf8_texts, word_hashes, word_runs
 from chalkline.llm.parcels import (
+    Addressed,
     at_each_address,
     bundle_documents,
+    exchange,
     open_bundle,
-    pack,
-    route,
     unpack,
 )
 
@@ -69,20 +68,16 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("a window has at least one word")
     bundles, n_bundles = bundle_documents(docs, bundle_bytes)
-    reader = partial(_Bundle, window=window, n_addresses=math.ceil(n_bundles / 2))
-
-    probes = at_each_address(lambda number, texts: reader(number, texts).probes(), bundles)
-    hits = at_each_address(_match_anchors, route(probes))
-    windows = at_each_address(
-        lambda number, texts, found: reader(number, texts).extend(found), bundles, route(hits)
-    )
-    repeats = at_each_address(_find_later_windows, route(windows))
-    return at_each_address(
-        lambda number, texts, found: reader(number, texts).cut(found),
-        bundles,
-        route(repeats),
-        returns=_RESULT,
-    )
+    n_checkers = math.ceil(n_bundles / 2)
+
+    def in_bundle(method: Callable) -> Callable:
+        return lambda number, docs, *more: method(_Bundle(number, docs, window, n_checkers), *more)
+
+    probes = exchange(in_bundle(_Bundle.probes), bundles, n_addresses=n_checkers)
+    hits = exchange(_match_anchors, probes, n_addresses=n_bundles)
+    windows = exchange(in_bundle(_Bundle.extend), bundles, hits, n_addresses=n_checkers)
+    repeats = exchange(_find_later_windows, windows, n_addresses=n_bundles)
+    return at_each_address(in_bundle(_Bundle.cut), bundles, repeats, returns=_RESULT)
 
 
 class _Bundle:
@@ -97,8 +92,8 @@ class _Bundle:
         self._lengths = np.array([len(words) for words in hashes])
         self._ends = np.cumsum(self._lengths)
 
-    def probes(self) -> pa.Table:
-        """Parcels with each distinct block-sized run once, flagged."""
+    def probes(self) -> Addressed:
+        """Each distinct block-sized run once, flagged."""
         starts, keys = self._block_keys()
         in_text = starts - np.repeat(self._ends - self._lengths, self._fitting(self._block))
         flagged = np.sort(keys | (in_text % self._block == 0))
@@ -106,10 +101,10 @@ class _Bundle:
         lasts = np.flatnonzero(_ends_run(flagged >> 2))
         flagged = flagged[lasts] | (np.diff(lasts, prepend=-1) > 1) * np.uint64(_RECURS)
         records = [flagged.astype(np.uint32), np.full(len(flagged), self._number)]
-        return pack(pa.table(records, schema=_PROBES), flagged >> 32)
+        return pa.table(records, schema=_PROBES), flagged >> 32
 
-    def extend(self, hits: pa.Table) -> pa.Table:
-        """Parcels with the first occurrence of each distinct window around the runs that hit."""
+    def extend(self, hits: pa.Table) -> Addressed:
+        """The first occurrence of each distinct window around the runs that hit."""
         starts, keys = self._block_keys()
         is_hit = pc.is_in(keys, unpack(hits, _HITS)["key"]).to_numpy(zero_copy_only=False)
         # A window's first whole block starts at one of its first `block` words.
@@ -122,7 +117,7 @@ class _Bundle:
         ids = self._docs["doc_id"].take(np.searchsorted(self._ends, starts, "right"))
         bundle = np.full(len(starts), self._number)
         records = [high, low.astype(np.uint32), ids, bundle, starts.astype(np.uint32)]
-        return pack(pa.table(records, schema=_WINDOWS), self._address(low))
+        return pa.table(records, schema=_WINDOWS), self._address(low)
 
     def cut(self, repeats: pa.Table) -> pa.Table:
         """The result, given the first windows here that start earlier in another bundle."""
@@ -177,7 +172,7 @@ class _Bundle:
         return np.maximum.accumulate(reach) > np.arange(len(reach))
 
 
-def _match_anchors(address: int, parcels: pa.Table) -> pa.Table:
+def _match_anchors(address: int, parcels: pa.Table) -> Addressed:
     """Tell each bundle which of its runs are an anchor somewhere and occur more than once."""
     records = unpack(parcels, _PROBES)
     probes = records["probe"].to_numpy()
@@ -188,14 +183,14 @@ def _match_anchors(address: int, parcels: pa.Table) -> pa.Table:
     is_hit = (flags & _IS_ANCHOR > 0) & ((flags & _RECURS > 0) | (n_senders > 1))
     found = np.flatnonzero(pc.is_in(probes >> 2, pa.array(flags[is_hit] >> 2)))
     keys = np.uint64(address << 32) | probes[found] >> 2 << 2
-    return pack(pa.table([keys], schema=_HITS), records["bundle"].to_numpy()[found])
+    return pa.table([keys], schema=_HITS), records["bundle"].to_numpy()[found]
 
 
-def _find_later_windows(address: int, parcels: pa.Table) -> pa.Table:
+def _find_later_windows(address: int, parcels: pa.Table) -> Addressed:
     """Tell each bundle which of its windows are not the earliest of their kind."""
     windows = unpack(parcels, _WINDOWS).sort_by([("doc_id", "ascending"), ("bundle", "ascending")])
     later = windows.filter(~_is_first(windows["high"].to_numpy(), windows["low"].to_numpy()))
-    return pack(later.select(_REPEATS.names), later["bundle"].to_numpy())
+    return later.select(_REPEATS.names), later["bundle"].to_numpy()
 
 
 def _ends_run(ordered: np.ndarray) -> np.ndarray:

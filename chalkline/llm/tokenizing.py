@@ -17,10 +17,11 @@ from xxhash import xxh32_intdigest
 from chalkline.llm.batches import slices
 from chalkline.llm.lattice import segment_words
 from chalkline.llm.parcels import (
+    Addressed,
     at_each_address,
     bundle_documents,
+    exchange,
     open_bundle,
-    pack,
     route,
     unpack,
 )
@@ -46,12 +47,14 @@ def encode_documents(docs: DataFrame, model: PieceModel, bundle_bytes: int = 2**
     ignored, and an empty table gives no rows.
     """
     bundles, n_bundles = bundle_documents(docs, bundle_bytes)
-    ask = partial(_request_words, splitter=model.splitter, n_addresses=_SPREAD * n_bundles)
-    requests = route(at_each_address(ask, bundles), _SPREAD)
+    n_addresses = _SPREAD * n_bundles
+    ask = partial(_request_words, splitter=model.splitter, n_addresses=n_addresses)
+    requests = exchange(ask, bundles, n_addresses=n_addresses, spread=_SPREAD)
     words = at_each_address(_distinct_words, requests, returns="word string, address int")
-    answers = at_each_address(_answer, requests, segment_words(route(words, _SPREAD), model))
+    lexicon = segment_words(route(words, _SPREAD), model)
+    answers = exchange(_answer, requests, lexicon, n_addresses=n_bundles)
     assemble = partial(_assemble, splitter=model.splitter, speller=model.speller)
-    return at_each_address(assemble, bundles, route(answers), returns=_RESULT)
+    return at_each_address(assemble, bundles, answers, returns=_RESULT)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -72,14 +75,14 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 def _request_words(
     bundle: int, texts: pa.Table, splitter: WordSplitter, n_addresses: int
-) -> pa.Table:
+) -> Addressed:
     batches = slices(open_bundle(texts).to_batches())
     found = [splitter.split(batch["text"]).values.unique() for batch in batches]
     # Sorted words compress better.
     words = pa.chunked_array(found).unique().sort()
     hashes = np.fromiter(map(xxh32_intdigest, words.cast(pa.binary()).to_numpy(False)), np.uint32)
     senders = np.full(len(words), bundle, np.int32)
-    return pack(pa.table([words, senders], schema=_REQUESTS), hashes % n_addresses)
+    return pa.table([words, senders], schema=_REQUESTS), hashes % n_addresses
 
 
 def _distinct_words(address: int, requests: pa.Table) -> pa.Table:
@@ -87,10 +90,10 @@ def _distinct_words(address: int, requests: pa.Table) -> pa.Table:
     return pa.table({"word": words, "address": np.full(len(words), address, np.int32)})
 
 
-def _answer(address: int, requests: pa.Table, lexicon: pa.Table) -> pa.Table:
+def _answer(address: int, requests: pa.Table, lexicon: pa.Table) -> Addressed:
     asked = unpack(requests, _REQUESTS)
     ids = lexicon["ids"].take(pc.index_in(asked["word"], lexicon["word"])).combine_chunks()
-    return pack(pa.table([asked["word"], ids], schema=_ANSWERS), asked["bundle"].to_numpy())
+    return pa.table([asked["word"], ids], schema=_ANSWERS), asked["bundle"].to_numpy()
 
 
 def _assemble(

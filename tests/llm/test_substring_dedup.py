@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from chalkline.llm import parcels
 from chalkline.llm.queries import repeated_passage_removal
 from chalkline.llm.substring_dedup import remove_repeated_passages
 from chalkline.statements import statement
@@ -39,6 +40,13 @@ def test_random_texts_over_a_small_alphabet(spark, window, alphabet):
     assert rows(result, *COLUMNS) == in_order(every_window(records, window))
 
 
+def test_relayed_records_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 3)
+    records = [(doc, f"{prose(doc, doc % 17)} {prose(-(doc % 50), 30)}") for doc in range(150)]
+    result = remove_repeated_passages(documents(spark, records), bundle_bytes=2000)
+    assert rows(result, *COLUMNS) == in_order(every_window(records, 20))
+
+
 def test_twenty_words_repeat_at_every_alignment_and_nineteen_never(spark):
     records, expected = [], {}
     for size in (19, 20, 57):
