@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from chalkline.llm.batches import slices, utf8_texts, word_runs
 from chalkline.llm.components import connected_components
-from chalkline.llm.corpus import TEXT_HASH, once_each, texts_of
+from chalkline.llm.corpus import TEXT_HASH, once_each, shuffle_partitions, texts_of
 from chalkline.llm.golay import INDEX_BITS, nearby_codewords
 from chalkline.llm.parcels import at_each_address, route
 from chalkline.operators.frames import aggregate, project
@@ -100,16 +100,16 @@ def link_fingerprints(
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys cover distances from 0 to {MAX_DISTANCE}")
+    n_groups = _count_groups(fingerprints, 6 * len(_KEY_KINDS))
     keyed = _with_keys(fingerprints, _golay_keys)
     sizes = aggregate(keyed, ["key"], size="count(*)")
     crowded = settle(sizes.filter(f"size > {max_bucket}").select("key"))
-    n_keys = fingerprints.count() * 6 * len(_KEY_KINDS)
-    links = _verify(keyed.join(crowded, "key", "left_anti"), n_keys, max_distance)
+    links = _verify(keyed.join(crowded, "key", "left_anti"), n_groups, max_distance)
     if crowded.isEmpty():
         return links
     crowd = settle(keyed.join(crowded, "key", "left_semi").select("fingerprint").distinct())
-    n_keys = crowd.count() * len(_BLIND_SPOTS)
-    return links.union(_verify(_with_keys(crowd, _blind_spot_keys), n_keys, max_distance))
+    n_groups = _count_groups(crowd, len(_BLIND_SPOTS))
+    return links.union(_verify(_with_keys(crowd, _blind_spot_keys), n_groups, max_distance))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -147,13 +147,18 @@ def _with_keys(fingerprints: DataFrame, keys_of: Callable) -> DataFrame:
             for keys, prints in keys_of(batch["fingerprint"].to_numpy()):
                 yield pa.record_batch({"key": keys, "fingerprint": prints})
 
-    return fingerprints.mapInArrow(expand, "key bigint, fingerprint bigint")
+    # The table is small for what it expands to, so its files would make too few tasks.
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints), "fingerprint")
+    return spread.mapInArrow(expand, "key bigint, fingerprint bigint")
 
 
-def _verify(keyed: DataFrame, n_keys: int, max_distance: int) -> DataFrame:
+def _count_groups(fingerprints: DataFrame, keys_each: int) -> int:
+    cores = fingerprints.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(fingerprints.count() * keys_each / _KEYS_PER_GROUP), cores)
+
+
+def _verify(keyed: DataFrame, n_groups: int, max_distance: int) -> DataFrame:
     """Bring equal keys together, many buckets to a group, and link the close fingerprints."""
-    cores = keyed.sparkSession.sparkContext.defaultParallelism
-    n_groups = max(math.ceil(n_keys / _KEYS_PER_GROUP), cores)
     grouped = route(project(keyed, "*", address=f"int(pmod(xxhash64(key), {n_groups}))"))
     link = partial(_spanning_links, max_distance=max_distance)
     return at_each_address(link, grouped, returns="one bigint, other bigint")
