@@ -9,6 +9,7 @@ from chalkline.functions.expressions import first_match, literal
 from chalkline.operators.frames import aggregate, project
 
 TRAINED_ROLE = "assistant"
+TURNS_PER_PART = 64
 
 
 @dataclass(frozen=True)
@@ -82,8 +83,13 @@ class Template:
         return literal(f"({'|'.join(starts)}){then}")
 
 
+def part_number(turns_per_part: int = TURNS_PER_PART) -> str:
+    """SQL for the part of its conversation that `turn` belongs to."""
+    return f"coalesce(turn DIV {turns_per_part}, {2**63 - 1})"
+
+
 def format_conversations(
-    turns: DataFrame, template: Template = Template(), turns_per_part: int = 64
+    turns: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """Render the result of `canonical_turns`: conv_id, part, formatted and loss_spans.
 
@@ -97,7 +103,7 @@ def format_conversations(
     rendered = project(
         turns.select("conv_id", "turn", "role", "text"),
         "conv_id",
-        part=f"coalesce(turn DIV {turns_per_part}, {2**63 - 1})",
+        part=part_number(turns_per_part),
         entry=f"struct(turn, role, text, {template.opening('role')} AS opening)",
     )
     parts = aggregate(rendered, ["conv_id", "part"], entries="sort_array(collect_list(entry))")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.llm.chat_format import format_conversations, read_back
+from chalkline.llm.chat_format import format_conversations, part_number, read_back
 from chalkline.llm.chat_layouts import canonical_turns
 from chalkline.llm.corpus import HELD_OUT, read_table, table_path
 from chalkline.llm.decontamination import find_leaks
@@ -17,7 +17,7 @@ from chalkline.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, tra
 from chalkline.llm.url_filter import Rule, judge_urls
 from chalkline.operators.frames import aggregate, project
 from chalkline.operators.joins import attach
-from chalkline.storage.scratch import scratch_dir
+from chalkline.storage.scratch import scratch_dir, settle
 
 N_SHARDS = 40
 
@@ -124,26 +124,38 @@ def shard_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
 def chat_digests(records: DataFrame) -> DataFrame:
     """Format chat records, and digest per conversation what the output reads back as.
 
-    A digest cannot be computed in pieces, so only here do the parts of a conversation meet.
+    A digest cannot be computed in pieces, so the parts of a long conversation meet here. The others
+    are shuffled only once.
     """
-    parts = project(
-        read_back(format_conversations(canonical_turns(records))),
-        "*",
-        said=r"concat_ws('', transform(turns, it -> it.role || '\n' || it.text || '\n'))",
-        trained="concat_ws('', loss_texts)",
-    )
-    whole = aggregate(
-        parts,
+    turns, part = canonical_turns(records), part_number()
+    extents = aggregate(turns, ["conv_id"], is_long=f"min({part}) < max({part})")
+    long_ones = settle(extents.filter("is_long").select("conv_id"))
+    gathered = aggregate(
+        _as_read_back(attach(turns, long_ones, ["conv_id"], "left_semi")),
         ["conv_id"],
-        n_turns="sum(size(turns))",
-        formatted_chars="sum(length(formatted))",
+        n_turns="sum(n_turns)",
+        formatted_chars="sum(formatted_chars)",
         parts="sort_array(collect_list(struct(part, said, trained)))",
     )
-    return project(whole, "*", trained="concat_ws('', parts.trained)").selectExpr(
+    joined = {name: f"concat_ws('', parts.{name})" for name in ("said", "trained")}
+    short = _as_read_back(attach(turns, long_ones, ["conv_id"], "left_anti")).drop("part")
+    return short.unionByName(project(gathered, "* EXCEPT (parts)", **joined)).selectExpr(
         "conv_id",
         "n_turns",
-        "sha2(concat_ws('', parts.said), 256) AS turns_sha256",
+        "sha2(said, 256) AS turns_sha256",
         "bigint(length(trained)) AS loss_chars",
         "sha2(trained, 256) AS loss_sha256",
         "formatted_chars",
     )
+
+
+def _as_read_back(turns: DataFrame) -> DataFrame:
+    return project(
+        read_back(format_conversations(turns)),
+        "conv_id",
+        "part",
+        n_turns="bigint(size(turns))",
+        formatted_chars="bigint(length(formatted))",
+        said=r"concat_ws('', transform(turns, it -> it.role || '\n' || it.text || '\n'))",
+        trained="concat_ws('', loss_texts)",
+    )
