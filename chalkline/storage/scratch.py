@@ -48,23 +48,29 @@ def settle(frame: DataFrame) -> DataFrame:
     This is for results that are read several times. The table outlives any executor, and Spark
     plans the steps that follow with its true size.
     """
-    return _written(frame, scratch_dir(frame.sparkSession, "settled"))
+    spark = frame.sparkSession
+    return _written(frame, scratch_dir(spark, "settled"), spark)
 
 
 class Iteration:
-    """Settles the states of a loop one after another, and keeps only the newest."""
+    """Settles the states of a loop or the batches of a stream in turn, and keeps only the newest.
+
+    Each is read back in `spark`. That takes a batch out of the session of a stateful stream, where
+    adaptive execution is off and so neither splits hot keys nor rebalances files.
+    """
 
     def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
         self._folder = Folder(spark, scratch_dir(spark, "iteration"))
 
     def settle(self, state: DataFrame) -> DataFrame:
         """Like `settle`. Once `state` is written, the state before it can no longer be read."""
         name = uuid4().hex
-        written = _written(state, self._folder.claim(name))
+        written = _written(state, self._folder.claim(name), self._spark)
         self._folder.discard_own(keep={name})
         return written
 
 
-def _written(frame: DataFrame, path: str) -> DataFrame:
+def _written(frame: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

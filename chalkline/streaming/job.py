@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chalkline.sources.schemas import SCHEMAS
+from chalkline.storage.scratch import Iteration
 
 
 def read_feed(
@@ -40,11 +41,18 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, **trigger: object) -> StreamingQuery:
         """Follow `feed` in the background; `trigger` is as for `DataStreamWriter.trigger`."""
+        batches = Iteration(feed.sparkSession)
+
+        def store(rows: DataFrame, batch_id: int) -> None:
+            # Without adaptive execution, every task would write a file into every bucket.
+            is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+            self.store(rows if is_adaptive else batches.settle(rows), str(batch_id))
+
         writer = (
             self.transform(feed)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self._checkpoint_dir)
-            .foreachBatch(lambda rows, batch_id: self.store(rows, str(batch_id)))
+            .foreachBatch(store)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 

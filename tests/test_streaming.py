@@ -127,3 +127,9 @@ def test_rows_count_in_their_own_utc_week(spark, tmp_path):
         date(2016, 2, 29): (1, 0, 1),
         date(2016, 3, 7): (2, 1, 1),
     }
+
+
+def test_a_stateful_stream_writes_one_file_per_bucket(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "attendance_spans", SubmissionTimeliness)
+    files = feed.deliver(*(dict(district_no=number) for number in range(200))).inputFiles()
+    assert len(files) == len({file.rpartition("/")[0] for file in files}) > 1
