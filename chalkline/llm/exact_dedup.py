@@ -3,7 +3,8 @@
 Two streams run one after the other. The first reads each new text once and logs its digest and
 where it lies. The second keeps, per digest and for ever, the id and location of the first document
 seen, in RocksDB. A document that hits this state counts as a copy only after both texts have been
-fetched from their locations and compared byte for byte.
+fetched from their locations and compared byte for byte. A large group of copies is salted, so that
+many tasks share its comparisons.
 """
 
 import re
@@ -15,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.llm.corpus import ascii_lower
+from chalkline.llm.salting import attach_salted
 from chalkline.operators.frames import aggregate, project, stack
-from chalkline.operators.joins import attach
-from chalkline.storage.scratch import scratch_dir, settle
+from chalkline.storage.scratch import Iteration, scratch_dir, settle
 from chalkline.storage.tables import StoredTable
 
 _STORE = "spark.sql.streaming.stateStore"
@@ -56,6 +57,7 @@ class ExactDeduplicator:
         self._state_dir = state_dir
         self._digest_bytes = digest_bytes
         self._members = StoredTable(spark, f"{state_dir}/members", _MEMBERS)
+        self._batches = Iteration(spark)
 
     def catch_up(self) -> DataFrame:
         """Work through the files that have arrived, stop, and return `groups`."""
@@ -73,7 +75,7 @@ class ExactDeduplicator:
         keepers = aggregate(
             members, group, keeper="max(struct(doc_id, locator))", group_size="count(*)"
         )
-        return attach(members, keepers.hint("merge"), group).selectExpr(
+        return attach_salted(members, keepers, group, "locator").selectExpr(
             "doc_id",
             "keeper.doc_id AS keep_id",
             "group_size",
@@ -124,12 +126,12 @@ class ExactDeduplicator:
 
     def _store(self, rows: DataFrame, batch: str) -> None:
         # The state advances only if the batch is computed, even one that was stored before.
-        rows = settle(rows)
+        rows = self._batches.settle(rows)
         if batch in self._members.manifest().batches:
             return
         entries = rows.filter("original IS NOT NULL").select("digest", "original")
         arrivals = rows.filter("original IS NULL").drop("original")
-        claims = settle(arrivals.join(entries.hint("merge"), "digest"))
+        claims = settle(attach_salted(arrivals, entries, ["digest"], "locator"))
         hits = claims.filter("locator != original")
         members = stack([claims.filter("locator = original"), _compared(hits)])
         self._members.append(members, [batch])
@@ -147,10 +149,11 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def _compared(hits: DataFrame) -> DataFrame:
     """The hits with their `variant`, from comparing each with the first text of its digest."""
-    originals = project(hits, "digest", locator="original").distinct()
+    share = ["digest", "salt"]
+    originals = project(hits, *share, locator="original").distinct()
     fetched = _fetch(stack([hits, originals]))
-    first_texts = project(fetched.filter("original IS NULL"), "digest", first_text="text")
-    pairs = fetched.filter("original IS NOT NULL").join(first_texts.hint("merge"), "digest")
+    first_texts = project(fetched.filter("original IS NULL"), *share, first_text="text")
+    pairs = fetched.filter("original IS NOT NULL").join(first_texts.hint("merge"), share)
     text, first_text = ascii_lower("text"), ascii_lower("first_text")
     variant = f"IF(text = first_text OR {text} = {first_text}, NULL, {text})"
     return project(pairs, *hits.columns, variant=variant)
