@@ -39,9 +39,9 @@ _RESULT = "doc_id bigint, token_ids array<int>, n_tokens bigint, round_trip bool
 def encode_documents(docs: DataFrame, model: PieceModel, bundle_bytes: int = 2**24) -> DataFrame:
     """Per row: doc_id, token_ids, n_tokens and round_trip, whether the ids decode to the text.
 
-    The ids are those of the sentencepiece library, without begin and end tokens, but for two cases
-    in which they differ and still decode exactly. The library's space mark, U+2581, is spelled in
-    bytes instead of being taken for a space. A word of over `MAX_WORD_CHARS` is encoded in parts.
+    The ids are those of the sentencepiece library, without begin and end tokens, for texts and
+    words of any length. Only its space mark, U+2581, is spelled in bytes instead of being taken for
+    a space, so that it decodes exactly.
 
     Null and empty texts have no tokens. Repeated rows and null ids pass through, other columns are
     ignored, and an empty table gives no rows.

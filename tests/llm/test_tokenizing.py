@@ -43,6 +43,20 @@ def test_ids_equal_the_librarys(spark, model, library):
     assert found == {i: (ids, len(ids), True) for i, ids in enumerate(library.encode(texts))}
 
 
+def test_very_long_words_get_the_librarys_ids(spark, model, library):
+    draw = random.Random(8)
+    lengths = (MAX_WORD_CHARS - 1, MAX_WORD_CHARS, MAX_WORD_CHARS + 1, 2 * MAX_WORD_CHARS, 3001)
+    texts = [
+        "internationalisation" * 500,
+        *(f"{lead}{mark * n} b" for lead in ("", "é🙂 ") for mark in " -=.aо" for n in lengths),
+        *("".join(draw.choices(letters, k=n)) for letters in ("ACGT", "aeinrst") for n in lengths),
+    ]
+    encoded = encode_documents(documents(spark, enumerate(texts)), model)
+    assert keyed(encoded, "doc_id", "token_ids") == dict(enumerate(library.encode(texts)))
+    parts = model.splitter.split(pa.array(texts)).values.to_pylist()
+    assert max(map(len, parts)) < 2 * MAX_WORD_CHARS
+
+
 def test_odd_texts_come_back_exactly(spark, model):
     records = [
         (1, None),
