@@ -49,6 +49,19 @@ def word_hashes(texts: Sequence[bytes]) -> list[np.ndarray]:
     return np.split(np.concatenate(hashes), words_up_to)[:-1]
 
 
+def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The row of each word between ASCII white space, and the words, in order."""
+    lists = pc.ascii_split_whitespace(texts)
+    words = lists.flatten()
+    is_word = pc.greater(pc.binary_length(words), 0)
+    return lists.value_parent_indices().filter(is_word).to_numpy(), words.filter(is_word)
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of the given ranges, one range after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
 def as_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """`values` cut into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)

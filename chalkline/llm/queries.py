@@ -8,7 +8,9 @@ from chalkline.llm.corpus import HELD_OUT, read_table, table_path
 from chalkline.llm.decontamination import find_leaks
 from chalkline.llm.exact_dedup import ExactDeduplicator
 from chalkline.llm.language import identify_languages, train_language_model
+from chalkline.llm.lexical_search import search_documents
 from chalkline.llm.pieces import load_piece_model
+from chalkline.llm.quality import judge_quality
 from chalkline.llm.sharding import RECORD_SIZE, assign_shards
 from chalkline.llm.simhash import near_duplicate_classes
 from chalkline.llm.substring_dedup import remove_repeated_passages
@@ -121,6 +123,19 @@ def shard_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
     return project(sharded, *kept, grown_shard="int(NULL)")
 
 
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's text statistics, and whether it is normal for its language and source."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = judge_quality(read_table(spark, source_dir, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def benchmark_rankings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs, items = (read_table(spark, source_dir, name) for name in ("documents", "benchmark"))
+    return search_documents(docs, items, k=10)
+
+
 def chat_digests(records: DataFrame) -> DataFrame:
     """Format chat records, and digest per conversation what the output reads back as.
 
