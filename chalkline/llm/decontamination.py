@@ -1,89 +1,133 @@
-"""Finding benchmark items in documents, also where they are reworded.
+"""Finding benchmark items in documents, also where they are reworded or rearranged.
 
-A truncated SVD of TF-IDF passages, the benchmark's and the corpus's, gives every term a latent
-vector. Each passage of each document is folded into that space and compared with the benchmark by
-cosine. A candidate is then judged on its words: by the longest common subsequence with the item,
-and by whether it gives the item's answer. The documents are scanned but never shuffled.
+Each passage of each document is folded into a latent space and compared with excerpts of the
+benchmark by cosine. A candidate is then judged on its words, against the whole item: by their
+common subsequences, and by whether it gives the item's answer. The documents are never shuffled,
+and are scanned equally often whatever the size of the benchmark.
 """
 
+import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import double
+from chalkline.llm.alignment import common_pieces, needed_evidence
 from chalkline.llm.batches import slices
-from chalkline.llm.corpus import TEXT_HASH, texts_of, without
-from chalkline.llm.passages import (
-    BLANK,
-    BLOCK_WORDS,
-    Blocks,
-    inverse_frequencies,
-    plain_words,
-    unit_vectors,
-)
-from chalkline.llm.svd import right_singular_vectors
+from chalkline.llm.corpus import TEXT_HASH, texts_of
+from chalkline.llm.latent_index import LatentIndex, fit_index, similar_passages
+from chalkline.llm.passages import BLOCK_WORDS, Blocks, inverse_frequencies, plain_words, surprisals
 from chalkline.operators.frames import aggregate, project
-from chalkline.storage.scratch import settle
 
-# Longer items are cut evenly into excerpts, any of which is a leak.
-MAX_EXCERPT_WORDS = 64
+log = logging.getLogger(__name__)
+
+# Items are searched for in even excerpts of at most so many words, but are judged whole.
+EXCERPT_WORDS = 64
 
-_PASSAGES_AT_ONCE = 512
-_LEAKS = """doc_id bigint, text_hash bigint, item_id bigint, cosine double, overlap double,
-    has_answer boolean"""
+_LEAKS = "array<struct<item_id:bigint,cosine:double,overlap:double,has_answer:boolean>>"
+_LEAK = pa.struct(
+    dict(item_id=pa.int64(), cosine=pa.float64(), overlap=pa.float64(), has_answer=pa.bool_())
+)
 
 
 @dataclass(frozen=True)
 class SearchSettings:
     """What counts as a leak, and how the search is sized.
 
-    A passage is a candidate from `min_cosine`. Its overlap is the share of the item's words that it
-    has in order. It is a leak from `min_overlap`, or from `min_overlap_with_answer` if it has the
-    answer word for word. An item without an answer has its last `answer_words` for one. An item of
-    under `min_item_words` cannot be told from chance and never counts.
+    One rule holds for items of every length. The overlap is the share of the item's weight in
+    common pieces that have `min_evidence` (see `alignment`). A text leaks the item from
+    `min_overlap`, from `min_overlap_with_answer` if it has the answer word for word, or with one
+    piece of `quotation_words`. An item without an answer has its last `answer_words` for one.
 
-    The latent space has `rank` dimensions over the benchmark's terms and the corpus's
+    A passage is a candidate from `min_cosine`, and searches the nearest `probed_share` of the
+    clusters. The latent space has `rank` dimensions over the benchmark's terms and the corpus's
     `common_terms`. It is fitted to the benchmark and to about `sample_passages` of the corpus,
-    which together weigh as much as the benchmark; the IDF and the search cover all passages. The
-    benchmark is broadcast in blocks of about `block_bytes`, each with its own space and scan.
+    which together weigh as much as the benchmark; the IDF and the search cover all passages.
+
+    The index is broadcast. It takes some ten times the benchmark's size, plus at most 512 MB for
+    the terms, so a benchmark of over `max_benchmark_bytes` is refused.
     """
 
-    min_cosine: float = 0.25
+    min_evidence: float = 16.0
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
+    quotation_words: int = 50
     answer_words: int = 5
-    min_item_words: int = 5
+    min_cosine: float = 0.25
+    probed_share: float = 1 / 3
     rank: int = 128
     common_terms: int = 2048
     sample_passages: int = 20_000
-    block_bytes: int = 2**20
+    max_benchmark_bytes: int = 2**27
 
 
-class Excerpt(NamedTuple):
-    """An item or part of one, and the item's answer, as word hashes."""
+class Item(NamedTuple):
+    """A benchmark item and its answer, as word hashes."""
 
     item_id: int | None
     words: np.ndarray
     answer: np.ndarray
 
 
-class LatentIndex(NamedTuple):
-    """Latent vectors of terms and excerpts.
+class LeakDetector:
+    """An index of `benchmark` (item_id, text and, optionally, answer) for searching `docs`.
 
-    A term's vector is the row `column_of[term]`, times its IDF; the last row is zero. An excerpt's
-    is scaled so that the excerpt's own text has the cosine 1, whatever the truncation took from it.
+    `unjudged` lists the ids of the items that even a verbatim copy could not leak, because their
+    words are so few and so common that they occur by chance. Null and empty items are among them.
     """
 
-    idf: np.ndarray
-    column_of: np.ndarray
-    term_vectors: np.ndarray
-    excerpt_vectors: np.ndarray
+    def __init__(
+        self, docs: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()
+    ) -> None:
+        self._settings, self._shared = settings, None
+        given, docs = _read_items(benchmark, settings), texts_of(docs)
+        idf, n_passages = inverse_frequencies(docs)
+        items, self.unjudged = [], []
+        for item in given:
+            if judge_text(item, item.words, idf, settings):
+                items.append(item)
+            else:
+                self.unjudged.append(item.item_id)
+        if self.unjudged:
+            log.warning("%d benchmark items cannot be told from chance", len(self.unjudged))
+        if not items:
+            return
+
+        share = min(settings.sample_passages / max(n_passages, 1), 1)
+        sample = docs.filter(f"pmod(xxhash64(doc_id, text), {2**53}) < {double(share * 2**53)}")
+        counts = [math.ceil(len(item.words) / EXCERPT_WORDS) for item in items]
+        cut = (np.array_split(item.words, n) for item, n in zip(items, counts, strict=True))
+        excerpts = [excerpt for own in cut for excerpt in own]
+        sizes = settings.rank, settings.common_terms
+        index = fit_index(excerpts, sample, share * n_passages, idf, *sizes)
+        owners = np.repeat(np.arange(len(items)), counts).tolist()
+        plain = tuple(index), owners, list(map(tuple, items))
+        self._shared = docs.sparkSession.sparkContext.broadcast(plain)
+
+    def leaks(self, text: Column) -> Column:
+        """An array with the item_id, cosine, overlap and has_answer of each item in `text`."""
+        shared, settings = self._shared, self._settings
+        if shared is None:
+            return F.array().cast(_LEAKS)
+
+        @F.arrow_udf(_LEAKS)
+        def search(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            arrays, owners, items = shared.value
+            for texts in columns:
+                found = []
+                for batch in slices([pa.record_batch({"text": texts})]):
+                    words = plain_words(batch["text"].to_pylist())
+                    found += _leaks_of(words, LatentIndex(*arrays), owners, items, settings)
+                yield pa.array(found, pa.list_(_LEAK))
+
+        return search(text.cast("string"))
 
 
 def find_leaks(
@@ -91,23 +135,15 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and leaked item: doc_id, text_hash, item_id and the best evidence.
 
-    The evidence is cosine, overlap and has_answer. `benchmark` has item_id, text and, optionally,
-    answer. Case, punctuation and spacing do not matter. Null and empty texts leak nothing and are
-    never leaked. Repeated rows are listed once, null ids pass through, and other columns are
-    ignored. If either table is empty there are no rows.
+    The evidence is cosine, overlap with the whole item, and has_answer. Case, punctuation and
+    spacing do not matter, and very long texts and items are searched whole. Null and empty texts
+    leak nothing; `LeakDetector` tells which items cannot be judged. Repeated rows are listed once,
+    null ids pass through, and other columns are ignored. If either table is empty there are no
+    rows.
     """
-    docs = project(texts_of(docs), "*", text_hash=TEXT_HASH)
-    idf, n_passages = inverse_frequencies(docs)
-    share = min(settings.sample_passages / max(n_passages, 1), 1)
-    sample = docs.filter(f"pmod(xxhash64(doc_id, text_hash), {2**53}) < {double(share * 2**53)}")
-    sample = settle(sample.select("text").hint("rebalance"))
-
-    found = [docs.sparkSession.createDataFrame([], _LEAKS).limit(0)]
-    for excerpts in _excerpt_blocks(benchmark, settings):
-        index = fit_index(excerpts, sample, share * n_passages, idf, settings)
-        found.append(_search(docs, excerpts, index, settings))
+    leaks = LeakDetector(docs, benchmark, settings).leaks(F.col("text"))
     return aggregate(
-        reduce(DataFrame.union, found),
+        texts_of(docs).select("doc_id", F.expr(f"{TEXT_HASH} AS text_hash"), F.inline(leaks)),
         ["doc_id", "text_hash", "item_id"],
         cosine="max(cosine)",
         overlap="max(overlap)",
@@ -118,130 +154,68 @@ def find_leaks(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
-    """The rows of `docs`, unchanged, in which `find_leaks` finds nothing."""
-    return without(docs, find_leaks(docs, benchmark, settings))
-
-
-def fit_index(
-    excerpts: list[Excerpt],
-    sample: DataFrame,
-    n_sampled: float,
-    idf: np.ndarray,
-    settings: SearchSettings,
-) -> LatentIndex:
-    """Decompose the matrix of the excerpts and the about `n_sampled` passages of `sample`."""
-    excerpt_terms = [Blocks([excerpt.words]).terms.ravel() for excerpt in excerpts]
-    common = np.argsort(idf, kind="stable")[: settings.common_terms]
-    terms = np.setdiff1d(np.concatenate([common, *excerpt_terms]), [BLANK])
-    column_of = np.full(len(idf), -1, np.int32)
-    column_of[terms] = np.arange(len(terms))
-    spark = sample.sparkSession
-    shared = spark.sparkContext.broadcast((idf, column_of))
-
-    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            blocks = Blocks(plain_words(batch["text"].to_pylist()))
-            yield unit_vectors(blocks.passages(), *shared.value)
-
-    weight = math.sqrt(len(excerpts) / max(n_sampled, len(excerpts)))
-    background = project(
-        sample.mapInArrow(vectorize, "columns array<int>, values array<float>"),
-        "columns",
-        values=f"transform(values, value -> float(value * {double(weight)}))",
-    )
-    own = unit_vectors(excerpt_terms, idf, column_of)
-    matrix = settle(spark.createDataFrame(pa.table(own)).union(background).hint("rebalance"))
-    shared.destroy()
-    _, basis = right_singular_vectors(matrix, len(terms), settings.rank)
-
-    latent = np.array([np.array(row["values"]) @ basis[row["columns"]] for row in own.to_pylist()])
-    latent /= np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-9)
-    term_vectors = np.vstack([basis * idf[terms, None], np.zeros_like(basis[:1])])
-    return LatentIndex(idf, column_of, term_vectors, latent.astype(np.float32))
-
-
-def common_subsequence_length(one: list[int], other: list[int]) -> int:
-    """The length of the longest common subsequence, with a row of its table in one integer."""
-    places: dict[int, int] = {}
-    for position, word in enumerate(one):
-        places[word] = places.get(word, 0) | 1 << position
-    row = everywhere = (1 << len(one)) - 1
-    for word in filter(places.__contains__, other):
-        matches = row & places[word]
-        row = (row + matches | row - matches) & everywhere
-    return len(one) - row.bit_count()
-
-
-def _excerpt_blocks(benchmark: DataFrame, settings: SearchSettings) -> Iterator[list[Excerpt]]:
+    """The rows of `docs`, unchanged, in which `find_leaks` finds nothing; a filter in the scan."""
+    return docs.filter(F.size(LeakDetector(docs, benchmark, settings).leaks(docs["text"])) == 0)
+
+
+def judge_text(
+    item: Item, words: np.ndarray, idf: np.ndarray, settings: SearchSettings
+) -> tuple[float, bool] | None:
+    """The overlap and whether the answer is given, if `words` leak the item."""
+    weights, text = surprisals(item.words, idf), words.tobytes()
+    if weights.sum() < needed_evidence(len(weights), settings.min_evidence):
+        return None
+    has_answer = item.answer.tobytes() in text
+    if item.words.tobytes() in text:
+        return 1.0, has_answer
+    sequences = item.words.tolist(), weights.tolist(), words.tolist()
+    pieces = list(common_pieces(*sequences, settings.min_evidence))
+    overlap = min(float(sum(weights[piece].sum() for piece in pieces) / weights.sum()), 1.0)
+    needed = settings.min_overlap_with_answer if has_answer else settings.min_overlap
+    is_quoted = any(len(piece) >= settings.quotation_words for piece in pieces)
+    return (overlap, has_answer) if overlap >= needed or is_quoted else None
+
+
+def _read_items(benchmark: DataFrame, settings: SearchSettings) -> list[Item]:
     given = "string(answer)" if "answer" in benchmark.columns else "string(NULL)"
     items = project(benchmark, item_id="bigint(item_id)", text="string(text)", answer=given)
-    size = items.selectExpr("sum(octet_length(concat_ws(' ', text, answer)))").first()[0] or 0
-    n_blocks = math.ceil(size / settings.block_bytes)
-    for block in range(n_blocks):
-        own = items.filter(f"text != '' AND pmod(xxhash64(*), {n_blocks}) = {block}")
-        excerpts = []
-        for item in own.collect():
-            words, answer = plain_words([item.text, item.answer])
-            if len(words) >= max(settings.min_item_words, 1):
-                answer = answer if len(answer) else words[-settings.answer_words :]
-                parts = np.array_split(words, math.ceil(len(words) / MAX_EXCERPT_WORDS))
-                excerpts += (Excerpt(item.item_id, part, answer) for part in parts)
-        if excerpts:
-            yield excerpts
-
-
-def _search(
-    docs: DataFrame, excerpts: list[Excerpt], index: LatentIndex, settings: SearchSettings
-) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast((tuple(index), list(map(tuple, excerpts))))
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays, items = shared.value
-        for batch in slices(batches):
-            words = plain_words(batch["text"].to_pylist())
-            similar = _similar_passages(Blocks(words), LatentIndex(*arrays), settings.min_cosine)
-            leaks = []
-            for row, start, number, cosine in similar:
-                excerpt = Excerpt(*items[number])
-                overlap, has_answer = _compare(excerpt, words[row], start)
-                needed = settings.min_overlap_with_answer if has_answer else settings.min_overlap
-                if overlap >= needed:
-                    leaks.append((row, excerpt.item_id, cosine, overlap, has_answer))
-            if leaks:
-                rows, item_ids, *evidence = zip(*leaks, strict=True)
-                sources = batch.select(["doc_id", "text_hash"]).take(list(rows))
-                columns = [*sources.columns, pa.array(item_ids, pa.int64()), *evidence]
-                yield pa.record_batch(columns, _LEAKS.split()[::2])
-
-    leaks = settle(docs.mapInArrow(scan, _LEAKS))
-    shared.destroy()
+    items = items.distinct()
+    size = items.selectExpr("sum(octet_length(concat_ws(' ', text, answer)) + 64)").first()[0] or 0
+    if size > settings.max_benchmark_bytes:
+        raise ValueError(f"the benchmark has {size} bytes; split it or raise max_benchmark_bytes")
+    table = items.toArrow().sort_by([(name, "ascending") for name in items.columns])
+    texts, answers = (plain_words(table[name].to_pylist()) for name in ("text", "answer"))
+    return [
+        Item(item_id, words, answer if len(answer) else words[-settings.answer_words :])
+        for item_id, words, answer in zip(table["item_id"].to_pylist(), texts, answers, strict=True)
+    ]
+
+
+def _leaks_of(
+    texts: Sequence[np.ndarray],
+    index: LatentIndex,
+    owners: Sequence[int],
+    items: Sequence[tuple],
+    settings: SearchSettings,
+) -> list[list[tuple]]:
+    similar = similar_passages(Blocks(texts), index, settings.min_cosine, settings.probed_share)
+    candidates = sorted((row, owners[excerpt], *rest) for row, excerpt, *rest in similar)
+    leaks: list[list[tuple]] = [[] for _ in texts]
+    for (row, number), own in groupby(candidates, lambda candidate: candidate[:2]):
+        *_, starts, cosines = zip(*own, strict=True)
+        item = Item(*items[number])
+        regions = _surroundings(texts[row], starts, item)
+        verdicts = (judge_text(item, region, index.idf, settings) for region in regions)
+        if best := max(filter(None, verdicts), default=None):
+            leaks[row].append((item.item_id, max(cosines), *best))
     return leaks
 
 
-def _similar_passages(
-    blocks: Blocks, index: LatentIndex, min_cosine: float
-) -> Iterator[tuple[int, int, int, float]]:
-    """Text, first word, excerpt and cosine of each passage and excerpt that are close."""
-    columns, norms = index.column_of[blocks.terms], blocks.passage_norms(index.idf)
-    for start in range(0, len(columns), _PASSAGES_AT_ONCE):
-        own = slice(start, start + _PASSAGES_AT_ONCE)
-        with_next = columns[start : own.stop + 1]
-        latent = index.term_vectors.take(with_next[:, 0], axis=0)
-        for place in range(1, BLOCK_WORDS):
-            latent += index.term_vectors.take(with_next[:, place], axis=0)
-        continued = np.flatnonzero(blocks.is_continued[own])
-        latent[continued] += latent[continued + 1]
-        cosines = (latent[:_PASSAGES_AT_ONCE] / norms[own, None]) @ index.excerpt_vectors.T
-        for cell in np.flatnonzero(cosines >= min_cosine).tolist():
-            passage, excerpt = divmod(cell, cosines.shape[1])
-            first_word = int(blocks.numbers[start + passage]) * BLOCK_WORDS
-            cosine = min(float(cosines[passage, excerpt]), 1.0)
-            yield int(blocks.texts[start + passage]), first_word, excerpt, cosine
-
-
-def _compare(excerpt: Excerpt, words: np.ndarray, start: int) -> tuple[float, bool]:
-    """Overlap and answer check in as much text around the passage as the excerpt could cover."""
-    size, stop = len(excerpt.words), start + 2 * BLOCK_WORDS
-    around = words[max(start - size, 0) : stop + size + len(excerpt.answer)]
-    overlap = common_subsequence_length(excerpt.words.tolist(), around.tolist()) / size
-    return overlap, excerpt.answer.tobytes() in around.tobytes()
+def _surroundings(words: np.ndarray, starts: Sequence[int], item: Item) -> Iterator[np.ndarray]:
+    """As much text around the passages as the item could cover; neighbours share theirs."""
+    slack = len(item.words) // 2
+    reach, covered = len(item.words) + slack + len(item.answer), -1
+    for start in starts:
+        if start > covered:
+            covered = start + slack
+            yield words[max(start - reach, 0) : covered + 2 * BLOCK_WORDS + reach]

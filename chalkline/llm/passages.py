@@ -19,6 +19,8 @@ N_TERMS = 2**20
 # The term that fills unused places. Tables by term have one more entry for it.
 BLANK = N_TERMS
 
+# Counted as if seen besides the corpus, so that the words of a tiny corpus still count as rare.
+_PRIOR_BLOCKS = 1000
 _FOREIGN_MARKS = re.compile(r"[^\x00-\x7f\w]")
 _MARKS_TO_SPACES = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
 
@@ -28,6 +30,16 @@ def plain_words(texts: Iterable[str | None]) -> list[np.ndarray]:
     return word_hashes([_without_marks(text or "") for text in texts])
 
 
+def terms_of(words: np.ndarray) -> np.ndarray:
+    """The term of each word hash."""
+    return (words & (N_TERMS - 1)).astype(np.int32)
+
+
+def surprisals(words: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Each word's IDF, restated as the negative log of its chance to stand at a given place."""
+    return idf[terms_of(words)].astype(float) - 1 + np.log(BLOCK_WORDS)
+
+
 def _without_marks(text: str) -> bytes:
     folded = text.lower() if text.isascii() else _FOREIGN_MARKS.sub(" ", text.casefold())
     return folded.encode().translate(_MARKS_TO_SPACES)
@@ -45,7 +57,7 @@ class Blocks:
         firsts = np.cumsum(counts) - counts
         terms = np.full(counts.sum() * BLOCK_WORDS, BLANK, np.int32)
         for start, text in zip(firsts * BLOCK_WORDS, words, strict=True):
-            terms[start : start + len(text)] = text & (N_TERMS - 1)
+            terms[start : start + len(text)] = terms_of(text)
         self.terms = np.sort(terms.reshape(-1, BLOCK_WORDS))
         self.terms[:, 1:][self.terms[:, 1:] == self.terms[:, :-1]] = BLANK
         self.texts = np.repeat(np.arange(len(words)), counts)
@@ -58,13 +70,6 @@ class Blocks:
         following[~self.is_continued] = BLANK
         return np.sort(np.hstack([self.terms, following]))
 
-    def passage_norms(self, idf: np.ndarray) -> np.ndarray:
-        """The length of each passage's TF-IDF vector."""
-        terms = self.passages()
-        squares = idf[terms] ** 2
-        in_both = squares[:, 1:] * (terms[:, 1:] == terms[:, :-1])
-        return np.sqrt(squares.sum(axis=1) + 2 * in_both.sum(axis=1))
-
 
 def inverse_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     """Each term's smoothed IDF over all blocks of all texts, and the number of blocks."""
@@ -83,7 +88,7 @@ def inverse_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     counts = aggregate(counted, ["term"], n="sum(n)").toArrow()
     frequencies = np.zeros(N_TERMS + 1)
     frequencies[counts["term"].to_numpy()] = counts["n"].to_numpy()
-    idf = 1 + np.log((1 + frequencies[BLANK]) / (1 + frequencies), dtype=np.float32)
+    idf = 1 + np.log((_PRIOR_BLOCKS + frequencies[BLANK]) / (1 + frequencies), dtype=np.float32)
     idf[BLANK] = 0
     return idf, int(frequencies[BLANK])
 

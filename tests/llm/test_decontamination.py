@@ -1,22 +1,29 @@
 """Latent retrieval finds what a search of everything finds. Items are made up for the tests."""
 
 import random
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
+from chalkline.llm import latent_index
+from chalkline.llm.alignment import MAX_GAP, heaviest_chains
 from chalkline.llm.decontamination import (
+    Item,
+    LeakDetector,
     SearchSettings,
-    common_subsequence_length,
     drop_contaminated,
     find_leaks,
+    judge_text,
 )
+from chalkline.llm.passages import inverse_frequencies, plain_words
 from chalkline.llm.queries import benchmark_contamination
 from chalkline.llm.svd import right_singular_vectors
 from tests.llm.support import corpus_database, documents, prose, with_clashing_columns, words
-from tests.support import frame, keyed, rows
+from tests.support import frame, keyed, physical_plan, rows
 
 ITEMS = "item_id bigint, text string"
+ALL_TEXTS = "SELECT text FROM documents ORDER BY doc_id"
 
 
 def reworded(item, kept_of_ten):
@@ -24,15 +31,33 @@ def reworded(item, kept_of_ten):
     return " ".join(w if i % 10 in kept_of_ten else "ba" for i, w in enumerate(item.split()))
 
 
-def test_subsequence_length_equals_the_full_table():
+def rearranged(item):
+    """The item with its three thirds in reverse order."""
+    return ". ".join(" ".join(third) for third in np.array_split(item.split(), 3)[::-1])
+
+
+def test_the_heaviest_chain_is_the_best_of_all_common_subsequences():
     draw = random.Random(5)
-    for _ in range(200):
-        one, other = (draw.choices(range(5), k=draw.randint(0, 70)) for _ in range(2))
-        table = np.zeros((len(one) + 1, len(other) + 1), int)
-        for i, a in enumerate(one):
-            for j, b in enumerate(other):
-                table[i + 1, j + 1] = max(table[i, j] + (a == b), table[i, j + 1], table[i + 1, j])
-        assert common_subsequence_length(one, other) == table[-1, -1]
+
+    def evidence(in_item, in_text):
+        steps = pairwise(zip(in_item, in_text, strict=True))
+        gaps = [(i - h - 1, q - p - 1) for (h, p), (i, q) in steps]
+        if any(max(gap) > MAX_GAP for gap in gaps):
+            return 0
+        return sum(weights[i] for i in in_item) - sum(max(a, b) + 3 * abs(a - b) for a, b in gaps)
+
+    for _ in range(100):
+        item, text = draw.choices(range(4), k=5), draw.choices(range(6), k=10)
+        weights = [draw.randint(1, 30) for _ in item]
+        every = (
+            evidence(in_item, in_text)
+            for size in range(6)
+            for in_item in combinations(range(5), size)
+            for in_text in combinations(range(10), size)
+            if [item[i] for i in in_item] == [text[i] for i in in_text]
+        )
+        chains = heaviest_chains(item, weights, text).values()
+        assert max((found for found, _ in chains), default=0) == max(every)
 
 
 def test_randomised_svd_equals_the_exact_one(spark):
@@ -56,6 +81,7 @@ def test_copies_and_paraphrases_are_leaks_and_nothing_else_is(spark):
         (f"{prose(1, 200_000)} {item}", 1),
         (f"{'zazaza ' * 40}{item}{' zazaza' * 40}", 1),
         (f"{prose(2)} {reworded(item, {0, 1, 3, 4, 6, 7, 8})} {prose(3)}", 1),
+        (rearranged(item), 1),
         (" ".join(long_item.split()[100:220]), 2),
         (f"{reworded(question, {0, 2, 4, 6, 8})} so it is Forty-Two", 3),
         (reworded(question, {0, 2, 4, 6, 8}), None),
@@ -84,13 +110,71 @@ def test_recall_with_many_more_items_than_dimensions(spark):
     texts += [prose(n, 150) for n in range(300, 600)]
     benchmark = frame(spark, ITEMS, [(n, " ".join(item)) for n, item in enumerate(items)])
     docs = documents(spark, enumerate(texts))
-    kept = drop_contaminated(docs, benchmark, SearchSettings(block_bytes=300_000))
+    kept = drop_contaminated(docs, benchmark)
     ids = {doc for (doc,) in rows(kept, "doc_id")}
     assert kept.columns == docs.columns
     assert ids >= set(range(300, 600))
     assert len(ids) <= 303
 
 
+def test_one_rule_holds_at_every_length(spark):
+    items = {size: [f"w{size}x{n}" for n in range(size)] for size in (1, 4, 5, 64, 65, 1000)}
+    cases = {
+        (1, 1): None,
+        **{(size, size): 1 for size in (4, 5, 64, 65, 1000)},
+        **{(4, 2): None, (5, 2): None, (64, 33): None, (65, 33): None, (1000, 49): None},
+        **{(size, n): n / size for size, n in ((4, 3), (5, 4), (64, 42), (65, 42), (1000, 50))},
+    }
+    texts = [f"{prose(n)} {' '.join(items[size][:n])} {prose(size)}" for size, n in cases]
+    docs = documents(spark, enumerate(texts))
+    benchmark = frame(spark, ITEMS, [(size, " ".join(item)) for size, item in items.items()])
+    detector = LeakDetector(docs, benchmark)
+    found = docs.select("doc_id", detector.leaks(docs["text"])["overlap"].alias("overlaps"))
+    expected = [pytest.approx([share] if share else [], abs=0.03) for share in cases.values()]
+    assert keyed(found, "doc_id", "overlaps") == dict(enumerate(expected))
+    assert detector.unjudged == [1]
+
+
+def test_short_items_are_found_without_flagging_clean_documents(spark, small_dir):
+    clean = [text for (text,) in corpus_database(small_dir).sql(ALL_TEXTS).fetchall()]
+    draw, spoken = random.Random(8), " ".join(clean).split()
+    items = [" ".join(draw.choices(spoken, k=5 + n % 9)) for n in range(500)]
+    planted = [f"{prose(n, 30)} {item} {prose(-n, 30)}" for n, item in enumerate(items)]
+    docs = frame(spark, "doc_id bigint, text string", enumerate(planted + clean))
+    kept = drop_contaminated(docs, frame(spark, ITEMS, enumerate(items)))
+    assert "Exchange" not in physical_plan(kept)
+    is_clean = [doc >= len(planted) for (doc,) in rows(kept, "doc_id")]
+    assert is_clean.count(True) > 0.99 * len(clean)
+    assert is_clean.count(False) < 0.02 * len(planted)
+
+
+def test_recall_of_paraphrases_against_an_exhaustive_search(spark, monkeypatch):
+    monkeypatch.setattr(latent_index, "CLUSTER_SIZE", 100)
+    items = [prose(f"item {n}", 8 + n % 73) for n in range(3000)]
+    changes = (rearranged, lambda item: reworded(item, {0, 1, 3, 4, 6, 7, 8}))
+    texts = [f"{prose(n, n % 37)} {changes[n % 2](items[7 * n])} {prose(-n)}" for n in range(400)]
+    docs = documents(spark, enumerate(texts + [prose(n, 300) for n in range(400, 1000)]))
+    found = rows(find_leaks(docs, frame(spark, ITEMS, enumerate(items))), "doc_id", "item_id")
+
+    (idf, _), settings, hashed = inverse_frequencies(docs), SearchSettings(), plain_words(items)
+    listed = [(Item(n, own, own[-5:]), set(own.tolist())) for n, own in enumerate(hashed)]
+    expected = [], []
+    for doc, text in enumerate(plain_words(texts)):
+        present = set(text.tolist())
+        for item, terms in listed:
+            if 3 * len(terms & present) > len(terms) and judge_text(item, text, idf, settings):
+                expected[doc % 2].append((doc, item.item_id))
+    for of_one_kind in expected:
+        assert len(of_one_kind) > 150
+        assert len(set(of_one_kind) & set(found)) >= 0.9 * len(of_one_kind)
+
+
+def test_a_benchmark_beyond_the_bound_is_refused(spark):
+    benchmark = frame(spark, ITEMS, [(1, prose(1))])
+    with pytest.raises(ValueError, match="max_benchmark_bytes"):
+        find_leaks(documents(spark, []), benchmark, SearchSettings(max_benchmark_bytes=99))
+
+
 def test_empty_tables_have_no_leaks(spark):
     for docs, items in (([], [(1, prose(1))]), ([(1, prose(1))], [])):
         assert rows(find_leaks(documents(spark, docs), frame(spark, ITEMS, items))) == []
