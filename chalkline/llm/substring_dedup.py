@@ -1,17 +1,18 @@
 """Removing repeated passages, found through fixed-block anchors.
 
 Every text is cut into non-overlapping blocks of half a window, so each window holds one whole
-block. These anchors are probed with the block-sized run of words at every position. Only around a
-hit can a window repeat, so only there is the hit extended to the whole windows that hold it. Those
-are compared by a 128-bit hash, and overlapping repeated windows chain into maximal repeats.
+block. These anchors are probed with the block-sized run of words at every position, and only around
+a hit can anything repeat. There, a hash of each window picks the one earlier occurrence to compare
+it with. That occurrence's words are fetched, and the hit is extended over them for as long as the
+words are equal. So hashes only say where to look; the words decide what is removed.
 
-Occurrences are never paired. Each bundle of documents folds its own repeats before a shuffle, so
-a passage that occurs everywhere costs its receiver one record per bundle.
+An occurrence is compared only with the one before it, never with all. A bundle of documents pairs
+its own occurrences, so a passage that is everywhere costs its checker one record per bundle.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from itertools import chain, compress
+from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,29 +20,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from chalkline.llm.batches import utf8_texts, word_hashes, word_runs
+from chalkline.llm.batches import as_lists, ranges, split_words, utf8_texts, word_hashes
 from chalkline.llm.parcels import (
     Addressed,
     at_each_address,
     bundle_documents,
     exchange,
     open_bundle,
+    route,
     unpack,
 )
+from chalkline.operators.frames import project, stack
 
 # Hashes choose the address that checks them; their records carry only the remaining bits.
 _PROBES = pa.schema({"probe": pa.uint32(), "bundle": pa.int32()})
 _HITS = pa.schema({"key": pa.uint64()})
 _WINDOWS = pa.schema(
-    {
-        "high": pa.uint64(),
-        "low": pa.uint32(),
-        "doc_id": pa.int64(),
-        "bundle": pa.int32(),
-        "start": pa.uint32(),
-    }
+    {"hash": pa.uint64(), "doc_id": pa.int64(), "bundle": pa.int32(), "start": pa.int32()}
 )
-_REPEATS = pa.schema({"start": pa.uint32()})
+_PAIRS = pa.schema({"bundle": pa.int32(), "start": pa.int32(), "earlier_start": pa.int32()})
+_QUOTES = pa.schema({"start": pa.int32(), "words": pa.string()})
 
 # The two lowest bits of a probe say that, in its bundle, the run is an anchor and that it recurs.
 _IS_ANCHOR, _RECURS, _FLAGS = 1, 2, 3
@@ -75,9 +73,11 @@ def remove_repeated_passages(
 
     probes = exchange(in_bundle(_Bundle.probes), bundles, n_addresses=n_checkers)
     hits = exchange(_match_anchors, probes, n_addresses=n_bundles)
-    windows = exchange(in_bundle(_Bundle.extend), bundles, hits, n_addresses=n_checkers)
-    repeats = exchange(_find_later_windows, windows, n_addresses=n_bundles)
-    return at_each_address(in_bundle(_Bundle.cut), bundles, repeats, returns=_RESULT)
+    windows = exchange(in_bundle(_Bundle.first_windows), bundles, hits, n_addresses=n_checkers)
+    pairs = exchange(_pair_windows, windows, n_addresses=n_bundles)
+    leads = route(stack([project(hits, "*", is_hit="true"), project(pairs, "*", is_hit="false")]))
+    quotes = exchange(in_bundle(_Bundle.quote), bundles, leads, n_addresses=n_bundles)
+    return at_each_address(in_bundle(_Bundle.cut), bundles, quotes, returns=_RESULT)
 
 
 class _Bundle:
@@ -87,10 +87,18 @@ class _Bundle:
         self._number, self._window, self._n_addresses = np.int32(number), window, n_addresses
         self._block = (window + 1) // 2
         self._docs = open_bundle(parcels)
-        hashes = word_hashes(utf8_texts(self._docs))
-        self._words = np.concatenate(hashes)
-        self._lengths = np.array([len(words) for words in hashes])
-        self._ends = np.cumsum(self._lengths)
+
+    @cached_property
+    def _hashes(self) -> list[np.ndarray]:
+        return word_hashes(utf8_texts(self._docs))
+
+    @cached_property
+    def _lengths(self) -> np.ndarray:
+        return np.array([len(words) for words in self._hashes])
+
+    @cached_property
+    def _ends(self) -> np.ndarray:
+        return np.cumsum(self._lengths)
 
     def probes(self) -> Addressed:
         """Each distinct block-sized run once, flagged."""
@@ -103,54 +111,80 @@ class _Bundle:
         records = [flagged.astype(np.uint32), np.full(len(flagged), self._number)]
         return pa.table(records, schema=_PROBES), flagged >> 32
 
-    def extend(self, hits: pa.Table) -> Addressed:
-        """The first occurrence of each distinct window around the runs that hit."""
-        starts, keys = self._block_keys()
-        is_hit = pc.is_in(keys, unpack(hits, _HITS)["key"]).to_numpy(zero_copy_only=False)
-        # A window's first whole block starts at one of its first `block` words.
-        near_hit = self._covered(starts[is_hit] - self._block + 1, self._block)
-        starts = self._starts(self._window)
-        starts = starts[near_hit[starts]]
-        high, low = self._window_hashes(starts)
-        firsts = np.flatnonzero(_is_first(high, low))
-        starts, high, low = starts[firsts], high[firsts], low[firsts]
+    def first_windows(self, hits: pa.Table) -> Addressed:
+        """The first occurrence of each distinct window around the hits."""
+        starts, hashes = self._windows_around(hits)
+        later, _ = _successive(hashes)
+        starts, hashes = np.delete(starts, later), np.delete(hashes, later)
         ids = self._docs["doc_id"].take(np.searchsorted(self._ends, starts, "right"))
-        bundle = np.full(len(starts), self._number)
-        records = [high, low.astype(np.uint32), ids, bundle, starts.astype(np.uint32)]
-        return pa.table(records, schema=_WINDOWS), self._address(low)
-
-    def cut(self, repeats: pa.Table) -> pa.Table:
-        """The result, given the first windows here that start earlier in another bundle."""
-        starts = self._starts(self._window)
-        own = starts[~_is_first(*self._window_hashes(starts))]
-        repeated = np.append(own, unpack(repeats, _REPEATS)["start"].to_numpy())
-        removed = np.split(self._covered(repeated, self._window), self._ends[:-1])
-        kept = map(_kept_text, utf8_texts(self._docs), removed)
+        records = [hashes, ids, np.full(len(starts), self._number), starts]
+        addresses = self._address(self._rolling_hash(self._window, seed=2)[starts])
+        return pa.table(records, schema=_WINDOWS), addresses
+
+    def quote(self, leads: pa.Table) -> Addressed:
+        """Send later occurrences, here or elsewhere, the words that they are to be compared with.
+
+        Windows that follow one another on both sides share one quote.
+        """
+        starts, hashes = self._windows_around(leads.filter(leads["is_hit"]))
+        later, earlier = _successive(hashes)
+        here = np.full(len(later), self._number)
+        own = pa.table([here, starts[later], starts[earlier]], schema=_PAIRS)
+        foreign = unpack(leads.filter(pc.invert(leads["is_hit"])), _PAIRS)
+        pairs = pa.concat_tables([own, foreign]).sort_by([(n, "ascending") for n in _PAIRS.names])
+        bundles, later, earlier = (column.to_numpy() for column in pairs.columns)
+        steps = np.arange(len(pairs))
+        is_last = _ends_run(bundles) | _ends_run(later - steps) | _ends_run(earlier - steps)
+        n_windows = np.diff(steps[is_last], prepend=-1)
+        firsts, lengths = steps[is_last] - n_windows + 1, n_windows + self._window - 1
+        _, words = self._words()
+        quoted = _joined(lengths, words.take(ranges(earlier[firsts], lengths)))
+        return pa.table([later[firsts], quoted], schema=_QUOTES), bundles[firsts]
+
+    def cut(self, quotes: pa.Table) -> pa.Table:
+        """The result, given the earlier words for each stretch that may be a repeat."""
+        rows, words = self._words()
+        removed = _in_maximal_repeats(words, unpack(quotes, _QUOTES), self._window)
+        n_words = np.bincount(rows, minlength=len(self._docs))
+        n_removed = np.bincount(rows[removed], minlength=len(self._docs))
+        per_text = np.split(removed, np.cumsum(n_words)[:-1])
         return pa.table(
             {
                 "doc_id": self._docs["doc_id"],
-                "n_words": self._lengths,
-                "n_removed": [np.count_nonzero(words) for words in removed],
-                "kept_text": pa.array(kept, pa.string()),
-                "removed_spans": pa.array(map(_spans, removed), _SPANS),
+                "n_words": n_words,
+                "n_removed": n_removed,
+                "kept_text": _joined(n_words - n_removed, words.filter(~removed)),
+                "removed_spans": pa.array(map(_spans, per_text), _SPANS),
             }
         )
 
+    def _words(self) -> tuple[np.ndarray, pa.Array]:
+        return split_words(self._docs["text"].combine_chunks())
+
+    def _windows_around(self, hits: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Start and hash of each window whose anchor could be one of the runs that hit."""
+        starts, keys = self._block_keys()
+        is_hit = pc.is_in(keys, unpack(hits, _HITS)["key"]).to_numpy(zero_copy_only=False)
+        # A window's first whole block starts at one of its first `block` words.
+        near_hit = self._covered(starts[is_hit] - self._block + 1, self._block)
+        starts = self._starts(self._window)
+        starts = starts[near_hit[starts]].astype(np.int32)
+        return starts, self._rolling_hash(self._window, seed=1)[starts]
+
     def _fitting(self, length: int) -> np.ndarray:
         return np.maximum(self._lengths - length + 1, 0)
 
     def _starts(self, length: int) -> np.ndarray:
         """Every position at which `length` words of one document start."""
-        counts = self._fitting(length)
-        skipped = self._ends - self._lengths - (np.cumsum(counts) - counts)
-        return np.arange(counts.sum()) + np.repeat(skipped, counts)
+        return ranges(self._ends - self._lengths, self._fitting(length))
 
     def _rolling_hash(self, length: int, seed: int) -> np.ndarray:
         """A random linear combination of the `length` words from each position."""
-        hashes = np.zeros(max(len(self._words) - length + 1, 0), np.uint64)
+        words = np.concatenate(self._hashes)
+        hashes = np.zeros(max(len(words) - length + 1, 0), np.uint64)
         for offset in range(length):
             factor = np.uint64(xxh3_64_intdigest(str(offset).encode(), seed) | 1)
-            hashes += factor * self._words[offset : offset + len(hashes)]
+            hashes += factor * words[offset : offset + len(hashes)]
         return hashes
 
     def _block_keys(self) -> tuple[np.ndarray, np.ndarray]:
@@ -159,15 +193,12 @@ class _Bundle:
         hashes = self._rolling_hash(self._block, seed=0)[starts]
         return starts, self._address(hashes) << 32 | hashes & (0xFFFFFFFF ^ _FLAGS)
 
-    def _window_hashes(self, starts: np.ndarray) -> Iterator[np.ndarray]:
-        return (self._rolling_hash(self._window, seed)[starts] for seed in (1, 2))
-
     def _address(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> 32) * np.uint64(self._n_addresses) >> 32
 
     def _covered(self, starts: np.ndarray, length: int) -> np.ndarray:
         """Which positions lie within `length` words from one of `starts`."""
-        reach = np.zeros(len(self._words), np.int64)
+        reach = np.zeros(self._ends[-1], np.int64)
         np.maximum.at(reach, np.maximum(starts, 0), starts + length)
         return np.maximum.accumulate(reach) > np.arange(len(reach))
 
@@ -186,11 +217,23 @@ def _match_anchors(address: int, parcels: pa.Table) -> Addressed:
     return pa.table([keys], schema=_HITS), records["bundle"].to_numpy()[found]
 
 
-def _find_later_windows(address: int, parcels: pa.Table) -> Addressed:
-    """Tell each bundle which of its windows are not the earliest of their kind."""
+def _pair_windows(address: int, parcels: pa.Table) -> Addressed:
+    """Tell each bundle where each of its windows seems to occur next."""
     windows = unpack(parcels, _WINDOWS).sort_by([("doc_id", "ascending"), ("bundle", "ascending")])
-    later = windows.filter(~_is_first(windows["high"].to_numpy(), windows["low"].to_numpy()))
-    return later.select(_REPEATS.names), later["bundle"].to_numpy()
+    later, earlier = map(windows.take, _successive(windows["hash"].to_numpy()))
+    pairs = pa.table([later["bundle"], later["start"], earlier["start"]], schema=_PAIRS)
+    return pairs, earlier["bundle"].to_numpy()
+
+
+def _in_maximal_repeats(words: pa.Array, quotes: pa.Table, window: int) -> np.ndarray:
+    """Which words lie in a run of at least `window` that equals its quote word for word."""
+    quoted = pc.split_pattern(quotes["words"].combine_chunks(), " ")
+    positions = ranges(quotes["start"].to_numpy(), quoted.value_lengths().to_numpy())
+    is_equal = pc.equal(words.take(positions), quoted.flatten()).to_numpy(zero_copy_only=False)
+    runs = (np.cumsum(~is_equal) + quoted.value_parent_indices().to_numpy())[is_equal]
+    removed = np.zeros(len(words), bool)
+    removed[positions[is_equal][np.bincount(runs)[runs] >= window]] = True
+    return removed
 
 
 def _ends_run(ordered: np.ndarray) -> np.ndarray:
@@ -199,18 +242,17 @@ def _ends_run(ordered: np.ndarray) -> np.ndarray:
     return ends
 
 
-def _is_first(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    """Which elements have no equal (high, low) before them."""
-    ordered = np.sort(high)
-    suspects = np.flatnonzero(pc.is_in(high, pa.array(ordered[~_ends_run(ordered)])))
-    suspects = suspects[np.lexsort((low[suspects], high[suspects]))]
-    first = np.ones(len(high), bool)
-    first[suspects[1:]] = (_ends_run(high[suspects]) | _ends_run(low[suspects]))[:-1]
-    return first
+def _successive(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each element that has an equal one before it, in order, and the nearest such."""
+    order = np.argsort(hashes, kind="stable")
+    followed = np.flatnonzero(~_ends_run(hashes[order]))
+    previous = np.full(len(hashes), -1)
+    previous[order[followed + 1]] = order[followed]
+    return np.flatnonzero(previous >= 0), previous[previous >= 0]
 
 
-def _kept_text(text: bytes, removed: np.ndarray) -> bytes:
-    return b" ".join(compress(chain.from_iterable(word_runs(text)), (~removed).tobytes()))
+def _joined(lengths: np.ndarray, words: pa.Array) -> pa.Array:
+    return pc.binary_join(as_lists(lengths, words), " ")
 
 
 def _spans(removed: np.ndarray) -> list[tuple[int, int]]:

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from chalkline.llm import parcels
+from chalkline.llm import parcels, substring_dedup
 from chalkline.llm.queries import repeated_passage_removal
 from chalkline.llm.substring_dedup import remove_repeated_passages
 from chalkline.statements import statement
@@ -47,6 +47,27 @@ def test_relayed_records_give_the_same_result(spark, monkeypatch):
     assert rows(result, *COLUMNS) == in_order(every_window(records, 20))
 
 
+def test_nothing_is_removed_without_anchor_hits(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_IS_ANCHOR", 0)
+    records = [(doc, f"{prose(1)} " * 3) for doc in range(40)]
+    result = remove_repeated_passages(documents(spark, records))
+    assert set(rows(result, "n_removed")) == {(0,)}
+
+
+def test_the_words_decide_where_their_hashes_collide(spark, monkeypatch):
+    hashes = substring_dedup.word_hashes
+
+    def blind_to_case(texts):
+        return hashes([text.lower() for text in texts])
+
+    monkeypatch.setattr(substring_dedup, "word_hashes", blind_to_case)
+    text = unique_words("w", 70)
+    records = [(1, text), (2, text.replace("w.25", "W.25").replace("w.40", "W.40"))]
+    result = remove_repeated_passages(documents(spark, records))
+    spans = [{"start": 0, "length": 25}, {"start": 41, "length": 29}]
+    assert keyed(result, "doc_id", "removed_spans") == {1: [], 2: spans}
+
+
 def test_twenty_words_repeat_at_every_alignment_and_nineteen_never(spark):
     records, expected = [], {}
     for size in (19, 20, 57):
