@@ -3,7 +3,6 @@
 import math
 import os
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -11,13 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
+from chalkline.llm.long_words import Stitcher
+
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# Folding a word's lattice takes quadratic time, so longer words are folded in parts of about this.
-MAX_WORD_CHARS = 256
 
 _SPACE_MARK = "▁"
-# A noncharacter, which no piece joins to its neighbours.
-_BARRIER = "\U0010ffff"
 _PIECES = pa.schema(
     {
         "piece": pa.string(),
@@ -29,25 +26,6 @@ _PIECES = pa.schema(
 )
 
 
-@dataclass(frozen=True)
-class LongWordCutter:
-    """Finds where a very long word can be cut without changing its tokens.
-
-    The parts on either side of a token boundary encode as they do in the whole. Where boundaries
-    lie may depend on all of the word, so the sentencepiece library is asked for a few of them.
-    """
-
-    serialized_model: bytes
-    chars_of_token: np.ndarray
-
-    def cuts(self, word: str) -> np.ndarray:
-        """The first token boundary after each multiple of `MAX_WORD_CHARS` characters."""
-        ids = _processor(self.serialized_model).encode(_BARRIER + word)
-        ends = np.cumsum(self.chars_of_token[ids])
-        ends += len(word) - ends[-1]
-        return ends[np.searchsorted(ends, np.arange(MAX_WORD_CHARS, len(word), MAX_WORD_CHARS))]
-
-
 @dataclass(frozen=True)
 class WordSplitter:
     """Cuts text between any two characters that no piece has side by side.
@@ -58,7 +36,6 @@ class WordSplitter:
     letter_of: np.ndarray
     joins: np.ndarray
     prefix: str
-    cutter: LongWordCutter
 
     def split(self, texts: pa.StringArray) -> pa.ListArray:
         """The words of each text; joined, they are `prefix` and the text. Empty texts have none."""
@@ -71,10 +48,6 @@ class WordSplitter:
         is_cut[1:-1] = ~self.joins.take(letters[:-1] * len(self.joins) + letters[1:])
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
-        if len(long_words := np.flatnonzero(np.diff(cuts) > MAX_WORD_CHARS)):
-            for start, stop in zip(cuts[long_words], cuts[long_words + 1], strict=True):
-                is_cut[start + self.cutter.cuts(whole[start:stop])] = True
-            cuts = np.flatnonzero(is_cut)
         data = whole.encode() + b" "
         offsets = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)[cuts]
         buffers = pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)
@@ -118,15 +91,26 @@ class PieceModel:
     pieces: pa.Table
     first_byte_id: int
     splitter: WordSplitter
+    stitcher: Stitcher
     speller: Speller
 
 
+def model_file(path: str | None = None) -> str:
+    """`path`, or else `DEFAULT_MODEL` in the folder that TOKENIZER_DIR names, if it is there."""
+    if not path and not os.environ.get("TOKENIZER_DIR"):
+        raise FileNotFoundError(f"set TOKENIZER_DIR to the folder that holds {DEFAULT_MODEL}")
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+    if not os.path.isfile(path):
+        raise FileNotFoundError(f"there is no SentencePiece model at {path}")
+    return path
+
+
 def load_piece_model(path: str | None = None) -> PieceModel:
-    """Read a model file, by default `DEFAULT_MODEL` in the folder that TOKENIZER_DIR names.
+    """Read the `model_file`. Only this function uses the sentencepiece library.
 
     Raises ValueError unless the model is lossless: with byte fallback and no normalisation.
     """
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+    path = model_file(path)
     source = SentencePieceProcessor(model_file=path)
     first_byte_id, sample = source.piece_to_id("<0x00>"), "A  ﬁ\tＡ "
     if not source.is_byte(first_byte_id) or source.decode(source.encode(sample)) != sample:
@@ -153,21 +137,18 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     prefix = " " if source.encode("a", out_type=str)[0].startswith(_SPACE_MARK) else ""
     # Of the bytes of one character, only the first counts.
     n_chars = [sum(byte & 0xC0 != 0x80 for byte in spelling) for spelling in spellings]
-    cutter = LongWordCutter(source.serialized_model_proto(), np.array(n_chars, np.int16))
+    by_id = np.zeros(len(spellings))
+    by_id[list(ids.values())] = list(scores.values())
     return PieceModel(
         is_byte_pair,
         pa.Table.from_pylist(rows, _PIECES),
         first_byte_id,
-        _splitter(list(ids), prefix, cutter),
+        _splitter(list(ids), prefix),
+        Stitcher(frozenset(ids), max(map(len, ids)), np.int16(n_chars), by_id, is_byte_pair),
         Speller(pa.array(spellings), prefix),
     )
 
 
-@lru_cache(maxsize=1)
-def _processor(serialized_model: bytes) -> SentencePieceProcessor:
-    return SentencePieceProcessor(model_proto=serialized_model)
-
-
 def _is_byte_pair(source: SentencePieceProcessor) -> bool:
     """Only a unigram model can list several segmentations."""
     try:
@@ -193,7 +174,7 @@ def _merge_history(piece: str, scores: dict[str, float]) -> dict | None:
     return {"heads": heads or None, "tails": tails or None}
 
 
-def _splitter(pieces: list[str], prefix: str, cutter: LongWordCutter) -> WordSplitter:
+def _splitter(pieces: list[str], prefix: str) -> WordSplitter:
     pairs = {pair for piece in pieces for pair in pairwise(map(ord, piece))}
     points = np.array(sorted(pairs), np.int32).reshape(-1, 2)
     # Letter 0 stands for every character that joins no other, as do all beyond the table's end.
@@ -202,4 +183,4 @@ def _splitter(pieces: list[str], prefix: str, cutter: LongWordCutter) -> WordSpl
     letter_of[alphabet] = np.arange(1, len(alphabet) + 1)
     joins = np.zeros((len(alphabet) + 1, len(alphabet) + 1), bool)
     joins[letter_of[points[:, 0]], letter_of[points[:, 1]]] = True
-    return WordSplitter(letter_of, joins, prefix, cutter)
+    return WordSplitter(letter_of, joins, prefix)

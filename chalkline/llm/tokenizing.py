@@ -16,6 +16,7 @@ from xxhash import xxh32_intdigest
 
 from chalkline.llm.batches import slices
 from chalkline.llm.lattice import segment_words
+from chalkline.llm.long_words import MAX_WORD_CHARS, Stitcher
 from chalkline.llm.parcels import (
     Addressed,
     at_each_address,
@@ -41,26 +42,29 @@ def encode_documents(docs: DataFrame, model: PieceModel, bundle_bytes: int = 2**
 
     The ids are those of the sentencepiece library, without begin and end tokens, for texts and
     words of any length. Only its space mark, U+2581, is spelled in bytes instead of being taken for
-    a space, so that it decodes exactly.
+    a space, so that it decodes exactly. Of equally ranked merges the leftmost comes first, and of
+    equally likely unigram paths the one with the longer last piece.
 
     Null and empty texts have no tokens. Repeated rows and null ids pass through, other columns are
     ignored, and an empty table gives no rows.
     """
     bundles, n_bundles = bundle_documents(docs, bundle_bytes)
     n_addresses = _SPREAD * n_bundles
-    ask = partial(_request_words, splitter=model.splitter, n_addresses=n_addresses)
+    tools = {"splitter": model.splitter, "stitcher": model.stitcher}
+    ask = partial(_request_words, n_addresses=n_addresses, **tools)
     requests = exchange(ask, bundles, n_addresses=n_addresses, spread=_SPREAD)
     words = at_each_address(_distinct_words, requests, returns="word string, address int")
     lexicon = segment_words(route(words, _SPREAD), model)
     answers = exchange(_answer, requests, lexicon, n_addresses=n_bundles)
-    assemble = partial(_assemble, splitter=model.splitter, speller=model.speller)
+    assemble = partial(_assemble, speller=model.speller, **tools)
     return at_each_address(assemble, bundles, answers, returns=_RESULT)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """Per row of (doc_id, token_ids): doc_id and the text, as `Speller.spell` gives it.
 
-    Nothing is shuffled. An id outside the vocabulary fails the job.
+    Nothing is shuffled. Lists may have any length, repeated rows pass through, other columns are
+    ignored, and an empty table gives no rows. An id outside the vocabulary fails the job.
     """
     speller = model.speller
 
@@ -74,12 +78,16 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _request_words(
-    bundle: int, texts: pa.Table, splitter: WordSplitter, n_addresses: int
+    bundle: int, texts: pa.Table, splitter: WordSplitter, stitcher: Stitcher, n_addresses: int
 ) -> Addressed:
     batches = slices(open_bundle(texts).to_batches())
     found = [splitter.split(batch["text"]).values.unique() for batch in batches]
+    words = pa.chunked_array(found).unique()
+    if long_ones := words.filter(_is_long(words)).to_pylist():
+        parts = pa.array(set().union(*map(stitcher.parts, long_ones)))
+        words = pa.chunked_array([words.filter(pc.invert(_is_long(words))), parts]).unique()
     # Sorted words compress better.
-    words = pa.chunked_array(found).unique().sort()
+    words = words.sort()
     hashes = np.fromiter(map(xxh32_intdigest, words.cast(pa.binary()).to_numpy(False)), np.uint32)
     senders = np.full(len(words), bundle, np.int32)
     return pa.table([words, senders], schema=_REQUESTS), hashes % n_addresses
@@ -97,13 +105,18 @@ def _answer(address: int, requests: pa.Table, lexicon: pa.Table) -> Addressed:
 
 
 def _assemble(
-    bundle: int, texts: pa.Table, answers: pa.Table, splitter: WordSplitter, speller: Speller
+    bundle: int,
+    texts: pa.Table,
+    answers: pa.Table,
+    splitter: WordSplitter,
+    stitcher: Stitcher,
+    speller: Speller,
 ) -> pa.Table:
-    lexicon = unpack(answers, _ANSWERS)
-    ids_of = lexicon["ids"].combine_chunks()
     batches = list(slices(open_bundle(texts).to_batches()))
     split = [splitter.split(batch["text"]) for batch in batches]
-    entries = pc.index_in(pa.chunked_array(words.values for words in split), lexicon["word"])
+    all_words = pa.chunked_array(words.values for words in split)
+    lexicon = _with_long_words(unpack(answers, _ANSWERS), all_words, stitcher)
+    entries, ids_of = pc.index_in(all_words, lexicon["word"]), lexicon["ids"].combine_chunks()
     encoded = []
     for batch, words in zip(batches, split, strict=True):
         own, entries = entries[: len(words.values)], entries[len(words.values) :]
@@ -117,3 +130,22 @@ def _assemble(
         }
         encoded.append(pa.record_batch(columns))
     return pa.Table.from_batches(encoded)
+
+
+def _with_long_words(lexicon: pa.Table, words: pa.ChunkedArray, stitcher: Stitcher) -> pa.Table:
+    """Add the long ones among `words` to a lexicon that has their parts."""
+    long_ones = words.filter(_is_long(words)).unique().to_pylist()
+    if not long_ones:
+        return lexicon
+    row_of = {word: row for row, word in enumerate(lexicon["word"].to_pylist())}
+    known = lexicon["ids"].combine_chunks()
+
+    def ids_of(part: str) -> np.ndarray:
+        return known[row_of[part]].values.to_numpy()
+
+    stitched = [stitcher.stitch(word, ids_of) for word in long_ones]
+    return pa.concat_tables([lexicon, pa.table([long_ones, stitched], schema=_ANSWERS)])
+
+
+def _is_long(words: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
+    return pc.greater(pc.utf8_length(words), MAX_WORD_CHARS)

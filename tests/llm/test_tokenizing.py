@@ -2,15 +2,22 @@
 
 import os
 import random
+import subprocess
+import sys
 from dataclasses import replace
 from itertools import combinations, pairwise, product
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+import chalkline
+from chalkline.llm import long_words
 from chalkline.llm.lattice import segment_words
-from chalkline.llm.pieces import DEFAULT_MODEL, MAX_WORD_CHARS, load_piece_model
+from chalkline.llm.long_words import MAX_WORD_CHARS, Stitcher
+from chalkline.llm.pieces import DEFAULT_MODEL, load_piece_model
 from chalkline.llm.queries import piece_encodings
 from chalkline.llm.tokenizing import decode_documents, encode_documents
 from tests.llm.support import corpus_database, documents, prose, runs_python
@@ -53,10 +60,69 @@ def test_very_long_words_get_the_librarys_ids(spark, model, library):
     ]
     encoded = encode_documents(documents(spark, enumerate(texts)), model)
     assert keyed(encoded, "doc_id", "token_ids") == dict(enumerate(library.encode(texts)))
-    parts = model.splitter.split(pa.array(texts)).values.to_pylist()
+    words = model.splitter.split(pa.array(texts)).values.to_pylist()
+    parts = set().union(*map(model.stitcher.parts, words))
     assert max(map(len, parts)) < 2 * MAX_WORD_CHARS
 
 
+def test_stitching_is_exact_when_the_last_character_decides_the_first_token(monkeypatch):
+    monkeypatch.setattr(long_words, "MAX_WORD_CHARS", 7)
+    letters = "".join(map(chr, range(200, 261)))
+    # Merges further right come first, so tokens pair off from the end of the word.
+    pieces = [*letters, *map("".join, pairwise(letters))]
+
+    def encode(word):
+        cuts = sorted({0, *range(len(word), 0, -2)})
+        return np.array([pieces.index(word[a:b]) for a, b in pairwise(cuts)])
+
+    sizes = np.array([*map(len, pieces)])
+    stitcher = Stitcher(frozenset(pieces), 2, sizes, np.arange(len(pieces)), is_byte_pair=True)
+    for word in (letters, letters[:-1]):
+        assert stitcher.stitch(word, encode).tolist() == encode(word).tolist()
+
+
+def test_stitching_finds_the_best_unigram_path(monkeypatch):
+    monkeypatch.setattr(long_words, "MAX_WORD_CHARS", 9)
+    draw, pieces = random.Random(9), "a b aa ab ba aab bab bbb abab".split()
+    scores = np.array([-draw.randint(1, 6) for _ in pieces], float)
+
+    def encode(word):
+        best = [[]]
+        for end in range(1, len(word) + 1):
+            fitting = (i for i, piece in enumerate(pieces) if word.endswith(piece, 0, end))
+            paths = ([*best[end - len(pieces[i])], i] for i in fitting)
+            best.append(max(paths, key=lambda ids: scores[ids].sum()))
+        return np.array(best[-1])
+
+    stitcher = Stitcher(frozenset(pieces), 4, np.array([*map(len, pieces)]), scores, False)
+    for word in ("".join(draw.choices("ab", k=size)) for size in range(1, 120)):
+        ids = stitcher.stitch(word, encode)
+        assert "".join(pieces[i] for i in ids) == word
+        assert scores[ids].sum() == scores[encode(word)].sum()
+
+
+def test_a_missing_model_is_named(monkeypatch, tmp_path):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(FileNotFoundError, match="set TOKENIZER_DIR"):
+        load_piece_model()
+    with pytest.raises(FileNotFoundError, match="absent.model"):
+        load_piece_model(str(tmp_path / "absent.model"))
+
+
+def test_workers_do_not_need_the_package(tmp_path):
+    program = [
+        f"import sys; sys.path.append({str(Path(chalkline.__file__).parents[1])!r})",
+        "from chalkline.llm import pieces, tokenizing",
+        "from chalkline.session import build_session",
+        "spark = build_session('local[1]', {'spark.sql.shuffle.partitions': '1'})",
+        "docs = spark.sql('SELECT 1 AS doc_id, repeat(chr(97), 999) AS text')",
+        "assert tokenizing.encode_documents(docs, pieces.load_piece_model()).first().round_trip",
+    ]
+    command, environment = [sys.executable, "-c", "\n".join(program)], dict(os.environ)
+    environment.pop("PYTHONPATH", None)
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=300)
+
+
 def test_odd_texts_come_back_exactly(spark, model):
     records = [
         (1, None),
