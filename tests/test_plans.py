@@ -5,13 +5,14 @@ from statistics import median
 
 import pytest
 
-from chalkline.operators.frames import project
+from chalkline.operators.frames import project, update
+from chalkline.operators.intervals import merge_intervals
 from chalkline.operators.ranking import with_percentiles
 from chalkline.plans.preview.jobs import preview_hs_target_grades
 from chalkline.rules import PREVIEW
 from chalkline.sources.schemas import DEMOGRAPHIC_FLAGS
 from chalkline.streaming.absence_alerts import find_alerts, first_reports
-from chalkline.students import attendance, bands, demographics, proficiency
+from chalkline.students import attendance, bands, corrections, demographics, proficiency
 from chalkline.vocabulary import SCHOOL
 from tests.support import physical_plan
 
@@ -76,7 +77,7 @@ def shuffle_sizes(plan):
         yield from shuffle_sizes(plan.children().apply(number))
 
 
-@pytest.mark.parametrize("result", ["enrolments", "alerts"])
+@pytest.mark.parametrize("result", ["enrolments", "alerts", "corrections", "intervals"])
 def test_a_placeholder_id_at_one_school_leaves_no_partition_large(spark, configure, result):
     configure({"spark.sql.shuffle.partitions": "64"})
     spans = project(
@@ -96,6 +97,13 @@ def test_a_placeholder_id_at_one_school_leaves_no_partition_large(spark, configu
     years = project(spark.range(100), system="1L", school="id", instructional_days="180")
     if result == "alerts":
         table = find_alerts(first_reports(attendance.graded_rows(spans)), years, 10)
+    elif result == "corrections":
+        # A key's task gets a row per hour, so the hours are scaled down like the rows.
+        spans = update(spans, received_at="timestamp_seconds(unix_seconds(received_at) DIV 24)")
+        table = corrections.status_history(corrections.span_versions(spans), PREVIEW.attendance)
+    elif result == "intervals":
+        dated = project(spans, "student_key", first_day="begin_date", last_day="end_date")
+        table = merge_intervals(dated, ["student_key"])
     else:
         table = attendance.collapse_enrolments(attendance.summarize_spans(spans))
     table.toArrow()
