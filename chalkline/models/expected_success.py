@@ -22,8 +22,8 @@ def success_coefficients(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/expected_success_model", schema)
 
 
-def student_mix(base: DataFrame, directory: DataFrame, rules: PreviewRules) -> DataFrame:
-    """This year's unsuppressed success rate of each pooled school, and its subgroups' shares."""
+def subgroup_tests(base: DataFrame, directory: DataFrame, rules: PreviewRules) -> DataFrame:
+    """This year's unsuppressed success rate of each pooled school, and its subgroups' tests."""
     tests = {
         f"tests_{code}": total(only_if(f"subgroup = '{STANDARD_NAMES[code]}'", "valid_tests"))
         for code in ("all", *UNDERSERVED)
@@ -39,13 +39,19 @@ def student_mix(base: DataFrame, directory: DataFrame, rules: PreviewRules) -> D
         success.with_pool(schools.filter(f"tests_all >= {rules.min_n}"), pooled),
         *SCHOOL,
         "pool",
+        *(f"tests_{code}" for code in UNDERSERVED),
         valid_tests="tests_all",
         success_rate="100D * successes / tests_all",
-        intercept="1D",
-        **{f"share_{code}": f"tests_{code} / tests_all" for code in UNDERSERVED},
     )
 
 
+def student_mix(base: DataFrame, directory: DataFrame, rules: PreviewRules) -> DataFrame:
+    """The schools of `subgroup_tests` with the model's `TERMS`."""
+    shares = {f"share_{code}": f"tests_{code} / valid_tests" for code in UNDERSERVED}
+    kept = (*SCHOOL, "pool", "valid_tests", "success_rate")
+    return project(subgroup_tests(base, directory, rules), *kept, intercept="1D", **shares)
+
+
 def fit_by_pool(schools: DataFrame) -> dict[str, dict[str, float]]:
     """Least squares weighted by tests, from one row of cross products for each of the two pools.
 
