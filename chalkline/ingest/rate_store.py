@@ -41,6 +41,11 @@ class SuccessRateStore:
         cells = success.subject_cells(delivered, self._rules)
         self._cells.upsert(cells, delivery, self._revise)
 
+    def compact(self) -> None:
+        """Fold the deliveries merged so far into one, which makes merging and reading faster."""
+        self._cells.compact()
+        self._rates.compact()
+
     def rates(self) -> DataFrame:
         """The rates as of now. They stay readable and unchanged for a day after a later merge."""
         return self._rates.read()

@@ -33,6 +33,10 @@ class SpanStore:
         """Insert the new spans of the `delivered` rows and update the known ones, once per name."""
         self._table.upsert(attendance.summarize_spans(delivered), batch)
 
+    def compact(self) -> None:
+        """Fold the batches merged so far into one, which makes reading faster."""
+        self._table.compact()
+
     def spans(self) -> DataFrame:
         """Each span's best values, its history and whether the absence job can use it."""
         return project(

@@ -1,6 +1,7 @@
-"""Keyed tables that are kept current batch by batch, each rewriting only the buckets it touches."""
+"""Keyed tables that are kept current batch by batch, each writing only its own rows."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -15,9 +16,10 @@ class MergingTable(StoredTable):
     """A table that takes inserts and updates in named batches, each exactly once.
 
     `merge` folds any rows of one key into a single row, in whatever order and grouping they come.
-    Rows are stored in hash buckets of `unit`, which is the key or part of it. A batch reads and
-    rewrites the buckets that it has rows for, and no others. The first batch fixes their number:
-    `n_buckets`, or else the session's shuffle partitions.
+    Rows are stored in hash buckets of `unit`, which is the key or part of it. The first batch fixes
+    their number: `n_buckets`, or else the session's shuffle partitions. A batch adds its rows to
+    their buckets and rewrites nothing. Readers fold what they find, so call `compact` when many
+    batches have piled up.
 
     All batch names are remembered unless `replays_last_only` is set, which suits a stream: it never
     offers an older batch again, and may run for very many.
@@ -44,7 +46,7 @@ class MergingTable(StoredTable):
 
     def read(self) -> DataFrame:
         """The table as of now, with one row per key."""
-        return super().read().drop("bucket")
+        return self._merged(self.manifest())
 
     def upsert(
         self,
@@ -62,19 +64,28 @@ class MergingTable(StoredTable):
         if batch in earlier.batches:
             return
         n_buckets = earlier.n_buckets or self._n_buckets
-        staged = self._by_partition([self._write_buckets(rows, n_buckets)])
-        touched = [
-            part for name, part in self._by_partition(earlier.parts).items() if name in staged
-        ]
-        stored = self._read(touched).drop("bucket")
-        incoming = self._read(list(staged.values())).drop("bucket")
+        version = self._write_buckets(rows, n_buckets)
         if revise:
+            buckets = tuple(f"/{name}" for name in self._by_partition([version]))
+            folders = (folder for part in earlier.parts for folder in self._partitions_in(part))
+            nearby = self._read([folder for folder in folders if folder.endswith(buckets)])
+            incoming = self._read([version]).drop("bucket")
             units = incoming.select(*self._unit).distinct()
-            revise(attach(stored, units, self._unit, "left_semi"), incoming)
-        version = self._write_buckets(self._merge(stored.unionByName(incoming)), n_buckets)
-        parts = sorted(self._by_partition([*earlier.parts, version]).values())
+            stored = attach(nearby.drop("bucket"), units, self._unit, "left_semi")
+            revise(self._merge(stored), incoming)
         batches = [batch] if self._replays_last_only else [*earlier.batches, batch]
-        self._commit(version, Manifest(parts, batches, n_buckets))
+        self._commit(version, Manifest([*earlier.parts, version], batches, n_buckets))
+
+    def compact(self) -> None:
+        """Rewrite the table with one row per key. What readers get stays the same."""
+        earlier = self.manifest()
+        if len(earlier.parts) > 1:
+            version = self._write_buckets(self._merged(earlier), earlier.n_buckets)
+            self._commit(version, replace(earlier, parts=[version]))
+
+    def _merged(self, manifest: Manifest) -> DataFrame:
+        rows = self._read(manifest.parts).drop("bucket")
+        return self._merge(rows).select(rows.columns)
 
     def _write_buckets(self, rows: DataFrame, n_buckets: int) -> str:
         bucket = f"int(pmod(xxhash64({', '.join(self._unit)}), {n_buckets}))"

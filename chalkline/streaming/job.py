@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chalkline.sources.schemas import SCHEMAS
+from chalkline.storage.merging import MergingTable
 from chalkline.storage.scratch import Iteration
 
+COMPACT_EVERY = 24
+
 
 def read_feed(
     spark: SparkSession, table: str, feed_dir: str, files_per_batch: int | None = None
@@ -24,6 +27,8 @@ class StreamJob(ABC):
     batch a second time, which `store` must take without counting it twice.
     """
 
+    OUTPUT_MODE = "update"
+
     def __init__(self, state_dir: str) -> None:
         self._checkpoint_dir = f"{state_dir}/checkpoint"
 
@@ -39,18 +44,31 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, feed: DataFrame, **trigger: object) -> StreamingQuery:
-        """Follow `feed` in the background; `trigger` is as for `DataStreamWriter.trigger`."""
+    def compact(self) -> None:
+        """Fold the batches in each of the job's tables into one. No batch may be under way."""
+        for table in vars(self).values():
+            if isinstance(table, MergingTable):
+                table.compact()
+
+    def start(
+        self, feed: DataFrame, compact_every: int = COMPACT_EVERY, **trigger: object
+    ) -> StreamingQuery:
+        """Follow `feed` in the background; `trigger` is as for `DataStreamWriter.trigger`.
+
+        The job calls `compact` after every `compact_every` batches, or never if that is 0.
+        """
         batches = Iteration(feed.sparkSession)
 
         def store(rows: DataFrame, batch_id: int) -> None:
             # Without adaptive execution, every task would write a file into every bucket.
             is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
             self.store(rows if is_adaptive else batches.settle(rows), str(batch_id))
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                self.compact()
 
         writer = (
             self.transform(feed)
-            .writeStream.outputMode("update")
+            .writeStream.outputMode(self.OUTPUT_MODE)
             .option("checkpointLocation", self._checkpoint_dir)
             .foreachBatch(store)
         )

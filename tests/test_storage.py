@@ -123,24 +123,38 @@ def test_batches_merge_once(spark, tmp_path):
     assert keyed(table.read(), "system", "n") == {1: 3, **{ord(batch): 5 for batch in "abc"}}
 
 
-def test_a_batch_of_one_key_reads_and_rewrites_only_its_bucket(spark, tmp_path):
-    merged_files = []
+def test_a_batch_of_one_key_reads_only_its_bucket(spark, tmp_path):
+    read_files = set()
 
-    def merge(counts):
-        merged_files.append(counts.inputFiles())
-        return add_up(counts)
+    def revise(stored, incoming):
+        read_files.update(stored.inputFiles() + incoming.inputFiles())
 
     everyone = project(spark.range(3000), system="id", n="1L")
-    MergingTable(spark, tmp_path, COUNTS, merge, ["system"], n_buckets=16).upsert(everyone, "first")
-    table = MergingTable(spark, tmp_path, COUNTS, merge, ["system"], n_buckets=5)
-    before = set(table.locations())
-    table.upsert(frame(spark, COUNTS, [(7, 10)]), "one")
-    assert len(before) == 16
-    assert len(before - set(table.locations())) == 1
-    assert len({Path(file).parent.name for file in merged_files[-1]}) == 1
+    MergingTable(spark, tmp_path, COUNTS, add_up, ["system"], n_buckets=16).upsert(everyone, "all")
+    table = MergingTable(spark, tmp_path, COUNTS, add_up, ["system"], n_buckets=5)
+    assert len(table.read().inputFiles()) == 16
+    table.upsert(frame(spark, COUNTS, [(7, 10)]), "one", revise)
+    assert len(table.read().inputFiles()) == 17
+    assert len(read_files) == 2 and len({Path(file).parent.name for file in read_files}) == 1
     assert keyed(table.read(), "system", "n") == {**dict.fromkeys(range(3000), 1), 7: 11}
 
 
+def test_a_broad_batch_writes_only_its_own_rows_until_the_table_is_compacted(spark, tmp_path):
+    def stored_bytes():
+        return sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+
+    table = MergingTable(spark, tmp_path, COUNTS, add_up, ["system"], n_buckets=4)
+    everyone, some = (project(spark.range(0, 200_000, n), system="id", n="1L") for n in (1, 100))
+    table.upsert(everyone, "all")
+    before = stored_bytes()
+    table.upsert(some, "some")
+    assert stored_bytes() - before < 0.02 * before
+    table.compact()
+    table.upsert(some, "some")
+    assert spark.read.parquet(*table.locations()).count() == 200_000
+    assert rows(table.read().groupBy("n").count()) == [(1, 198_000), (2, 2000)]
+
+
 def test_a_revision_sees_only_touched_rows_and_is_repeated_after_a_stop(spark, tmp_path):
     table = MergingTable(spark, tmp_path, COUNTS, add_up, ["system"], n_buckets=1)
     table.upsert(frame(spark, COUNTS, [(1, 1), (2, 2)]), "first")
@@ -166,6 +180,8 @@ def test_a_revision_sees_only_touched_rows_and_is_repeated_after_a_stop(spark, t
 def test_the_newest_revision_wins_even_with_nulls(spark, tmp_path):
     table = RevisedTable(spark, tmp_path, COUNTS, ["system"])
     table.revise(frame(spark, COUNTS, [(1, 9), (2, 9), (3, 9)]))
+    table.revise(frame(spark, COUNTS, [(1, 5)]))
+    table.compact()
     table.revise(frame(spark, COUNTS, [(1, 1), (2, None)]))
     assert rows(table.read()) == [(1, 1), (2, None), (3, 9)]
 
