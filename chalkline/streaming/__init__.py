@@ -1,5 +1,6 @@
 """Results that are kept current while deliveries arrive.
 
-Corrections come months late and must still count, so no job sets a watermark. State is bounded by
-the school year instead: each year gets a feed and a state folder of its own.
+Corrections come months late and must still count, so only `closed_weeks` sets a watermark. The
+state of the other jobs is bounded by the school year instead: each year gets a feed and a state
+folder of its own.
 """

@@ -1,19 +1,22 @@
 """Streaming jobs are current after every batch and count nothing twice after a stop."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chalkline.sources.tables import Sources
 from chalkline.streaming.absence_alerts import AbsenceAlerts
 from chalkline.streaming.chronic_absence import ChronicAbsence
+from chalkline.streaming.closed_weeks import ClosedWeeks
 from chalkline.streaming.elpa_growth import ElpaGrowth
 from chalkline.streaming.job import read_feed
 from chalkline.streaming.participation import ParticipationWatch
+from chalkline.streaming.silences import DistrictSilences
 from chalkline.streaming.timeliness import SubmissionTimeliness
-from tests.support import keyed, later, rows, source, write_source
+from tests.support import assert_same, keyed, later, rows, source, stated, write_source
 
 
 class Feed:
@@ -133,3 +136,60 @@ def test_a_stateful_stream_writes_one_file_per_bucket(spark, tmp_path):
     feed = Feed(spark, tmp_path, "attendance_spans", SubmissionTimeliness)
     files = feed.deliver(*(dict(district_no=number) for number in range(200))).inputFiles()
     assert len(files) == len({file.rpartition("/")[0] for file in files}) > 1
+
+
+def test_a_silence_is_alerted_once_and_withdrawn_when_a_straggler_fills_it(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "attendance_spans", DistrictSilences)
+
+    def bursts(*records, **stop):
+        return rows(feed.deliver(*records, **stop).filter("system = 1").drop("system"))
+
+    # Clocks go forward in the session's time zone between days 7 and 14.
+    exactly_a_week = [dict(received_at=later(7)), *[dict(received_at=later(14), school_no=2)] * 2]
+    first_burst = later(7), later(14), 3, 2
+    assert bursts(*exactly_a_week, dict(district_no=2, received_at=later(21))) == [
+        (*first_burst, None)
+    ]
+    just_after = dict(district_no=2, received_at=later(21) + timedelta(microseconds=1))
+    timed_out = bursts(just_after, stop_after=lambda job: (job._notices, "upsert"))
+    assert timed_out == [(*first_burst, later(21))]
+    filled = bursts(dict(received_at=later(20)), stop_after=lambda job: (job._districts, "revise"))
+    assert filled == [(later(7), later(20), 4, 2, None)]
+    notices = DistrictSilences(spark, f"{tmp_path}/state").notices()
+    assert rows(notices) == [(1, later(21), "raised", 1), (1, later(21), "withdrawn", 2)]
+
+
+def test_bursts_from_shuffled_and_compacted_batches_match_their_statement(
+    spark, tiny_dir, tmp_path
+):
+    Sources(spark, tiny_dir)["attendance_spans"].repartition(3).write.parquet(f"{tmp_path}/feed")
+    job = DistrictSilences(spark, f"{tmp_path}/state")
+    feed = read_feed(spark, "attendance_spans", f"{tmp_path}/feed", files_per_batch=1)
+    job.start(feed, compact_every=2, availableNow=True).awaitTermination()
+    assert len(job._cells.locations()) == 2
+    assert_same(job.result(), stated(tiny_dir, "district_bursts"))
+    raised, withdrawn = (
+        job.notices().filter(f"event = '{event}'").select("system", "alerted_at")
+        for event in ("raised", "withdrawn")
+    )
+    assert not withdrawn.isEmpty()
+    assert_same(raised.exceptAll(withdrawn), job.result().select(raised.columns).dropna())
+
+
+def test_closed_weeks_are_final_and_leave_the_state(spark, tmp_path):
+    def deliver(number, *records):
+        write_source(f"{tmp_path}/feed/{number}.parquet", "attendance_spans", records)
+        feed = read_feed(spark, "attendance_spans", f"{tmp_path}/feed")
+        query = ClosedWeeks(spark, f"{tmp_path}/state").start(feed, availableNow=True)
+        query.awaitTermination()
+        [state] = query.lastProgress["stateOperators"]
+        return rows(ClosedWeeks(spark, f"{tmp_path}/state").result()), state["numRowsTotal"]
+
+    # Day 0 is a Tuesday, so its week ends on day 6 and closes on day 20.
+    monday = date(2016, 2, 29)
+    assert deliver(0, {}, {}, dict(received_at=later(19.9))) == ([], 2)
+    assert deliver(1, {}, dict(received_at=later(20))) == ([(1, monday, 3, 0)], 2)
+    a_year = (dict(received_at=later(day)) for day in range(21, 400))
+    closed, n_open = deliver(2, {}, dict(district_no=2), *a_year)
+    assert [row for row in closed if row[3]] == [(1, monday, 3, 1), (2, monday, 0, 1)]
+    assert len(closed) > 50 and n_open == 3
