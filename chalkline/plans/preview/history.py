@@ -1,14 +1,15 @@
 """Preview grades year after year, and how long each school stays on targeted support."""
 
 import hashlib
+import logging
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.functions.expressions import only_if
+from chalkline.functions.expressions import one_of, only_if
 from chalkline.functions.rates import growth_targets
-from chalkline.operators.frames import project, stack, update
+from chalkline.operators.frames import aggregate, project, stack, update
 from chalkline.plans.preview import reported
 from chalkline.plans.preview.plan import PreviewRun
 from chalkline.plans.run import side_by_side, step
@@ -18,9 +19,12 @@ from chalkline.storage.scratch import output_or_scratch
 from chalkline.storage.tables import StoredTable
 from chalkline.vocabulary import SCHOOL
 
+log = logging.getLogger(__name__)
+
 # The bottom five are found from the results of this many years.
 POOLED_YEARS = 3
 
+_YEARLY_SOURCES = ("school_base", "value_added", "reported_rates")
 _GRADE_COLUMNS = (*SCHOOL, "final_average", "final_grade", "targeted_support")
 _SCHEMA = """
     year int, system bigint, school bigint, final_average double, final_grade string,
@@ -49,7 +53,7 @@ def sources_for(sources: Sources, year: int, rules: PreviewRules) -> Sources:
                 sources[f"later_{name}"].filter(f"year > {rules.year}"),
             ]
         ).filter(f"year BETWEEN {year - POOLED_YEARS + 1} AND {year}")
-        for name in ("school_base", "value_added", "reported_rates")
+        for name in _YEARLY_SOURCES
     }
     is_large = f"n_students >= {rules.min_n}"
     targets = growth_targets(only_if(is_large, "rate"), rules.targets)
@@ -85,28 +89,62 @@ def with_support_runs(grades: DataFrame) -> DataFrame:
     )
 
 
+def source_checksums(sources: Sources, rules: PreviewRules) -> dict[int, str]:
+    """For each year, a value that changes with any source row that it is the first to use."""
+
+    def hashes(rows: DataFrame, first_use: str) -> DataFrame:
+        values = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
+        return project(rows, first_use=first_use, checksum=f"xxhash64({values})")
+
+    hashed = []
+    for name in PreviewRun.SOURCES:
+        rows = sources[name]
+        if name in _YEARLY_SOURCES:
+            later = sources[f"later_{name}"].filter(f"year > {rules.year}")
+            hashed.append(hashes(later, "year"))
+            rows = rows.filter(f"year <= {rules.year}")
+        hashed.append(hashes(rows, str(rules.year)))
+    total = "string(sum(CAST(checksum AS decimal(20))))"
+    return dict(aggregate(stack(hashed), ["first_use"], total=total).collect())
+
+
 def multi_year_grade_history(
-    spark: SparkSession, source_dir: str, output_dir: str = "", rules: PreviewRules = PREVIEW
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str = "",
+    rules: PreviewRules = PREVIEW,
+    regrade_from: int | None = None,
 ) -> DataFrame:
     """Grade every school in every year, and keep its time on targeted support in a table by year.
 
-    Years that the table has are left as they are, and only later ones are added. Other rules, or a
-    new year before a stored one, have the whole history graded anew.
+    Years that the table has are left as they are, and only later ones are added. If the sources of
+    a stored year have been corrected since, a warning says so; `regrade_from` then grades that year
+    and all later ones anew. So does a new year before a stored one, and other rules regrade all.
     """
     sources = Sources(spark, source_dir)
     later = sources["later_school_base"].filter(f"year > {rules.year}").select("year").distinct()
     years = [rules.year, *sorted(row.year for row in later.collect())]
     rule_set = hashlib.sha256(repr(rules).encode()).hexdigest()
-    batches = [f"{year} {rule_set}" for year in years]
+    checksums = source_checksums(sources, rules)
+    batches = [f"{year} {rule_set} {checksums.get(year)}" for year in years]
 
     path = f"{output_or_scratch(spark, output_dir)}/grade_history"
     table = StoredTable(spark, path, _SCHEMA, partition_by="year")
-    stored = table.manifest().batches
-    n_kept = len(stored) if stored == batches[: len(stored)] else 0
-    if added := years[n_kept:]:
-        graded = side_by_side(spark, *(partial(grade_year, sources, year, rules) for year in added))
-        if not n_kept:
-            return table.replace(with_support_runs(stack(graded)), batches)
-        history = with_support_runs(stack([table.read().select("year", *_GRADE_COLUMNS), *graded]))
-        table.append(history.filter(f"year >= {added[0]}"), batches[n_kept:])
+    stored, kept = table.manifest().batches, []
+    for year, current, earlier in zip(years, batches, stored, strict=False):
+        if not earlier.startswith(f"{year} {rule_set}") or (regrade_from and year >= regrade_from):
+            break
+        if earlier != current:
+            log.warning("the sources of %d changed after it was graded; see regrade_from", year)
+        kept.append(earlier)
+    if len(kept) == len(stored) == len(years):
+        return table.read()
+
+    is_kept = one_of("year", years[: len(kept)])
+    jobs = (partial(grade_year, sources, year, rules) for year in years[len(kept) :])
+    unchanged = table.read().filter(is_kept).select("year", *_GRADE_COLUMNS)
+    history = with_support_runs(stack(side_by_side(spark, lambda: unchanged, *jobs)))
+    if not kept or len(kept) < len(stored):
+        return table.replace(history, kept + batches[len(kept) :])
+    table.append(history.filter(f"NOT {is_kept}"), batches[len(kept) :])
     return table.read()

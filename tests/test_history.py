@@ -87,6 +87,24 @@ def test_adding_a_year_leaves_the_earlier_ones_as_they_are(spark, tmp_path, monk
     assert support_years(2018, 2019, 2020, 2021)[2021] == 5
 
 
+def test_a_corrected_year_is_pointed_out_and_can_be_regraded(spark, tmp_path, monkeypatch, caplog):
+    def support_years(support, n_tests, **options):
+        def grade_year(sources, year, rules):
+            return frame(spark, GRADES, [(year, 1, 1, 1.0, "D", support)])
+
+        monkeypatch.setattr(history, "grade_year", grade_year)
+        counts = [dict(year=2018, valid_tests=n_tests), dict(year=2019)]
+        folder = write_sources(tmp_path, later_school_base=counts)
+        table = history.multi_year_grade_history(spark, folder, str(tmp_path / "out"), **options)
+        return [years for _, years in rows(table, "year", "support_years")]
+
+    assert support_years(1, 30) == support_years(0, 30) == [1, 2, 3]
+    assert "changed" not in caplog.text
+    assert support_years(0, 31) == [1, 2, 3]
+    assert support_years(0, 31, regrade_from=2018) == support_years(1, 31) == [1, 0, 0]
+    assert caplog.text.count("changed") == caplog.text.count("2018 changed") == 1
+
+
 def test_binomial_draws_follow_the_exact_distribution(spark):
     cases = [
         (1, 0.3),
