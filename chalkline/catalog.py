@@ -14,16 +14,29 @@ from chalkline.plans.modeling import jobs as modeling
 from chalkline.plans.preview import history, reliability
 from chalkline.plans.preview import jobs as preview
 from chalkline.reports import (
+    absence_cube,
     audits,
     districts,
     estimates,
     margins,
     outcomes,
+    peers,
+    placeholders,
     release,
     sensitivity,
     snapshots,
+    untested,
+)
+from chalkline.students import (
+    attendance,
+    bands,
+    concurrent,
+    corrections,
+    demographics,
+    panel,
+    proficiency,
+    transfers,
 )
-from chalkline.students import attendance, bands, demographics, proficiency, transfers
 
 JOBS = {
     job.__name__: job
@@ -79,6 +92,10 @@ JOBS = {
         proficiency.elpa_subgroup_counts,
         bands.student_band_moves,
         transfers.student_transfer_flows,
+        concurrent.concurrent_enrolment_days,
+        concurrent.concurrent_enrolment_periods,
+        corrections.attendance_correction_history,
+        panel.student_year_panel,
         span_store.upsert_attendance_spans,
         rate_store.refresh_success_rates,
         audits.audit_school_keys,
@@ -87,6 +104,10 @@ JOBS = {
         audits.audit_attendance_funnel,
         audits.audit_double_enrolment,
         audits.audit_delivered_targets,
+        untested.audit_untested_students,
+        placeholders.audit_placeholder_ids,
+        peers.demographic_peer_schools,
+        absence_cube.chronic_absence_cube,
         districts.district_state_chronic_absence,
         districts.district_state_success_gaps,
         districts.elpa_growth_by_absence,

@@ -20,9 +20,11 @@ from chalkline.storage.scratch import discard_scratch
 from chalkline.storage.tables import StoredTable
 from chalkline.streaming.absence_alerts import AbsenceAlerts
 from chalkline.streaming.chronic_absence import ChronicAbsence
+from chalkline.streaming.closed_weeks import ClosedWeeks
 from chalkline.streaming.elpa_growth import ElpaGrowth
-from chalkline.streaming.job import read_feed
+from chalkline.streaming.job import COMPACT_EVERY, read_feed
 from chalkline.streaming.participation import ParticipationWatch
+from chalkline.streaming.silences import DistrictSilences
 from chalkline.streaming.timeliness import SubmissionTimeliness
 
 # Each streaming job with the table that feeds it and the static tables that it needs.
@@ -36,6 +38,8 @@ STREAMS = {
     "participation_watch": (ParticipationWatch, "school_base", ("school_directory",)),
     "elpa_growth": (ElpaGrowth, "elpa_records", ()),
     "submission_timeliness": (SubmissionTimeliness, "attendance_spans", ()),
+    "closed_weeks": (ClosedWeeks, "attendance_spans", ()),
+    "district_silences": (DistrictSilences, "attendance_spans", ()),
 }
 
 
@@ -72,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rules", help="JSON rule set")
     run.add_argument("--run-date", type=date.fromisoformat, help="date to name outputs by")
     run.add_argument("--growth-file", help="CSV of delivered subgroup growth letters")
+    run.add_argument("--regrade-from", type=int, help="first stored year to grade again")
     run.set_defaults(handler=_run)
 
     _load_command(commands, "attendance", _load_attendance)
@@ -86,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--state", required=True, help="folder for the checkpoint and the result")
     follow.add_argument("--files-per-batch", type=int)
     follow.add_argument("--every", help='go on at this interval, such as "5 minutes"')
+    follow.add_argument("--compact-every", type=int, default=COMPACT_EVERY, metavar="BATCHES")
     follow.set_defaults(handler=_follow)
     return parser
 
@@ -105,6 +111,7 @@ def _job_options(args: argparse.Namespace) -> dict[str, object]:
         "rules": args.rules and load_rules(args.rules),
         "run_date": args.run_date,
         "growth_file": args.growth_file,
+        "regrade_from": args.regrade_from,
     }
     options = {name: value for name, value in given.items() if value}
     for name in options.keys() - parameters.keys():
@@ -142,5 +149,5 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = job_type(spark, args.state, *(sources[name] for name in static_tables))
     feed = read_feed(spark, feed_table, args.feed, args.files_per_batch)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job.start(feed, **trigger).awaitTermination()
+    job.start(feed, args.compact_every, **trigger).awaitTermination()
     return job.result()
