@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from chalkline.functions.expressions import first_match, literal
+from chalkline.llm.turn_parts import with_parts
 from chalkline.operators.frames import aggregate, project
 
 TRAINED_ROLE = "assistant"
@@ -83,29 +84,25 @@ class Template:
         return literal(f"({'|'.join(starts)}){then}")
 
 
-def part_number(turns_per_part: int = TURNS_PER_PART) -> str:
-    """SQL for the part of its conversation that `turn` belongs to."""
-    return f"coalesce(turn DIV {turns_per_part}, {2**63 - 1})"
-
-
 def format_conversations(
     turns: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """Render the result of `canonical_turns`: conv_id, part, formatted and loss_spans.
 
-    A conversation comes in parts of `turns_per_part` turn numbers, so that no task has to hold a
+    A conversation comes in parts of at most `turns_per_part` turns, so that no task has to hold a
     very long one; joined in order of `part` they are its text. `loss_spans` has the start (from 0)
     and length, in code points of the part, of every assistant text.
 
     Turns are ordered by number, nulls last, then by role and text; repeated turns are all kept.
     Null conv_ids form one conversation. Other columns are ignored, and no turns give no rows.
     """
-    rendered = project(
-        turns.select("conv_id", "turn", "role", "text"),
-        "conv_id",
-        part=part_number(turns_per_part),
-        entry=f"struct(turn, role, text, {template.opening('role')} AS opening)",
-    )
+    return format_parts(with_parts(turns, turns_per_part), template)
+
+
+def format_parts(turns: DataFrame, template: Template = Template()) -> DataFrame:
+    """Like `format_conversations`, for turns that `with_parts` has already cut."""
+    entry = f"struct(turn, role, text, {template.opening('role')} AS opening)"
+    rendered = project(turns, "conv_id", "part", entry=entry)
     parts = aggregate(rendered, ["conv_id", "part"], entries="sort_array(collect_list(entry))")
     pieces = f"""transform(entries, entry -> struct(
         entry.opening, {template.escape("entry.text")} AS body,

@@ -15,6 +15,9 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from chalkline.functions.expressions import first_match, literal, lookup, only_if
 from chalkline.operators.frames import aggregate, project
 
+# The role of the one turn that stands for a record in no known layout.
+UNMAPPED = "unmapped"
+
 _TURNS = "array<struct<turn:bigint,role:string,text:string>>"
 
 
@@ -46,25 +49,37 @@ class Fields:
 
 @dataclass(frozen=True)
 class Messages:
-    """A record with an array of messages. `roles` renames the speakers; others pass through."""
+    """A record with an array of messages. `roles` renames the speakers; others pass through.
+
+    If the table has the field `system` and the record fills it, that is a turn before the messages.
+    """
 
     name: str
     array: str
     role: str
     text: str
     roles: tuple[tuple[str, str], ...] = ()
-    optional = ()
+    system: str = "system"
+
+    @property
+    def optional(self) -> tuple[str, ...]:
+        return (self.system,)
 
     @property
     def paths(self) -> tuple[str, ...]:
-        return f"{self.array}[].{self.role}", f"{self.array}[].{self.text}"
+        return f"{self.array}[].{self.role}", f"{self.array}[].{self.text}", self.system
 
     def to_turns(self, available: set[str]) -> str:
         speaker = f"string({_column(self.role, 'message')})"
         role = lookup(speaker, dict(self.roles), otherwise=speaker)
         text = _column(self.text, "message")
         text = f"array_join({text}, '')" if "[]" in self.text else text
-        return f"transform({_column(self.array)}, (message, i) -> {_turn('i', role, text)})"
+        turns = f"transform({_column(self.array)}, (message, i) -> {_turn('i', role, text)})"
+        if self.system not in available:
+            return turns
+        prompt = _turn("-1", "'system'", _column(self.system))
+        opening = f"array_compact(array({only_if(_is_filled(self.system), prompt)}))"
+        return f"{opening} || coalesce({turns}, array())"
 
 
 @dataclass(frozen=True)
@@ -101,8 +116,8 @@ LAYOUTS: tuple[Layout, ...] = (
     ),
     Fields(
         "prompt",
-        (("system", "system"), ("user", "prompt"), ("assistant", "completion")),
-        optional=("system",),
+        (("system", "system"), ("user", "prompt", "input"), ("assistant", "completion")),
+        optional=("system", "input"),
     ),
 )
 
@@ -111,21 +126,25 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """One row per turn of every record: conv_id, turn (bigint), role and text.
 
     Null roles and texts become empty, and repeated records give repeated turns. Columns that
-    complete no layout are ignored. A record that fills nothing takes the table's first layout. One
-    that fills fields of two layouts takes the earlier; `layout_census` shows such mixtures.
-    Raises ValueError if the table's columns complete no layout.
+    complete no layout are ignored, and ValueError is raised if none is complete.
+
+    No record is lost. One that fills fields of two layouts, or of none, becomes a single `UNMAPPED`
+    turn that holds it as JSON and is never trained on; `layout_census` counts those. Only in a
+    table of nothing but turn rows is a record without any field an empty turn.
     """
     available = set(field_paths(records.schema))
     mappings = (
         (f"layout = {literal(layout.name)}", f"CAST({layout.to_turns(available)} AS {_TURNS})")
         for layout in _applicable(records, layouts)
     )
-    mapped = project(_with_layout(records, layouts), "record.conv_id", turns=first_match(*mappings))
+    as_json = f"array({_turn('0', literal(UNMAPPED), 'to_json(record)')})"
+    turns = first_match(*mappings, otherwise=as_json)
+    mapped = project(_with_layout(records, layouts), "record.conv_id", turns=turns)
     return mapped.selectExpr("conv_id", "inline(turns)")
 
 
 def layout_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """How many records fill each set of paths: fingerprint, paths, layout and n_records."""
+    """How many records fill each set of paths: fingerprint, paths, layout (or null), n_records."""
     keys = ["fingerprint", "paths", "layout"]
     return aggregate(_with_layout(records, layouts), keys, n_records="count(*)")
 
@@ -154,13 +173,11 @@ def _with_layout(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     paths_of = {layout.name: sorted(available.intersection(layout.paths)) for layout in layouts}
     # Any field may be null, so a layout answers to every subset of its paths.
     by_fingerprint: dict[str, str] = {}
+    fewest = 0 if all(isinstance(layout, TurnRows) for layout in layouts) else 1
     for name, paths in paths_of.items():
-        for count in range(len(paths) + 1):
+        for count in range(fewest, len(paths) + 1):
             for subset in combinations(paths, count):
                 by_fingerprint.setdefault(md5(",".join(subset).encode()).hexdigest(), name)
-    mixed = first_match(
-        *((" OR ".join(map(_is_filled, paths)), literal(name)) for name, paths in paths_of.items())
-    )
     known = sorted({path for paths in paths_of.values() for path in paths})
     filled = ", ".join(only_if(_is_filled(path), literal(path)) for path in known)
     return project(
@@ -168,7 +185,7 @@ def _with_layout(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
         "record",
         paths=f"concat_ws(',', {filled})",
         fingerprint="md5(paths)",
-        layout=lookup("fingerprint", by_fingerprint, otherwise=mixed),
+        layout=lookup("fingerprint", by_fingerprint),
     )
 
 

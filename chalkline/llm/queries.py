@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.llm.chat_format import format_conversations, part_number, read_back
+from chalkline.llm.chat_format import TURNS_PER_PART, format_parts, read_back
 from chalkline.llm.chat_layouts import canonical_turns
 from chalkline.llm.corpus import HELD_OUT, read_table, table_path
 from chalkline.llm.decontamination import find_leaks
@@ -16,7 +16,8 @@ from chalkline.llm.simhash import near_duplicate_classes
 from chalkline.llm.substring_dedup import remove_repeated_passages
 from chalkline.llm.tokenizing import encode_documents
 from chalkline.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity_model
-from chalkline.llm.url_filter import Rule, judge_urls
+from chalkline.llm.turn_parts import with_parts
+from chalkline.llm.url_filter import Rule, has_substance, judge_urls
 from chalkline.operators.frames import aggregate, project
 from chalkline.operators.joins import attach
 from chalkline.storage.scratch import scratch_dir, settle
@@ -35,15 +36,10 @@ URL_RULES = (
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Allow or block every page, by `URL_RULES` or else by the purity of its path template.
 
-    Pages have no labels of their own. A page whose path ends in a document's number shows that
-    document, and is wanted if the document is labelled as good and not toxic.
+    A page is labelled by its own content: it is wanted unless it has hardly any text.
     """
-    number = r"regexp_extract(url, '://[^?#]*/([0-9]+)(?:/|\\.html)?(?:[?#]|$)', 1)"
-    pages = read_table(spark, source_dir, "pages").select("page_id", "url")
-    pages = project(pages, "*", doc_id=f"try_cast({number} AS bigint)")
-    labels = read_table(spark, source_dir, "labels")
-    reviews = aggregate(labels, ["doc_id"], wanted="every(quality = 1 AND toxic = 0)")
-    return judge_urls(attach(pages, reviews.hint("merge"), ["doc_id"]), URL_RULES)
+    pages = read_table(spark, source_dir, "pages")
+    return judge_urls(project(pages, "page_id", "url", wanted=has_substance("html")), URL_RULES)
 
 
 def corpus_toxicity_model(spark: SparkSession, source_dir: str) -> ToxicityModel:
@@ -142,8 +138,8 @@ def chat_digests(records: DataFrame) -> DataFrame:
     A digest cannot be computed in pieces, so the parts of a long conversation meet here. The others
     are shuffled only once.
     """
-    turns, part = canonical_turns(records), part_number()
-    extents = aggregate(turns, ["conv_id"], is_long=f"min({part}) < max({part})")
+    turns = with_parts(canonical_turns(records), TURNS_PER_PART)
+    extents = aggregate(turns, ["conv_id"], is_long="min(part) < max(part)")
     long_ones = settle(extents.filter("is_long").select("conv_id"))
     gathered = aggregate(
         _as_read_back(attach(turns, long_ones, ["conv_id"], "left_semi")),
@@ -166,7 +162,7 @@ def chat_digests(records: DataFrame) -> DataFrame:
 
 def _as_read_back(turns: DataFrame) -> DataFrame:
     return project(
-        read_back(format_conversations(turns)),
+        read_back(format_parts(turns)),
         "conv_id",
         "part",
         n_turns="bigint(size(turns))",

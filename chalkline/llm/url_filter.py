@@ -1,7 +1,8 @@
 """Allowing and blocking URLs: by hand-written rules, and else by a tree of path templates.
 
 Each host has a tree of its paths' segments. Numbers and identifiers become wildcards, and siblings
-whose labelled pages look alike are merged, so that a few labels speak for many pages.
+whose labelled pages look alike are merged, so that a few labels speak for many pages. A node
+splits at the first level where its labelled branches differ, however deep that is.
 """
 
 from collections.abc import Sequence
@@ -12,14 +13,15 @@ from pyspark.sql import DataFrame
 
 from chalkline.functions.expressions import double, first_match, literal, lookup
 from chalkline.llm.corpus import ascii_lower
-from chalkline.operators.frames import aggregate, project
+from chalkline.operators.frames import aggregate, project, stack
 from chalkline.operators.joins import attach
-from chalkline.storage.scratch import settle
+from chalkline.storage.scratch import Iteration, settle
 
 _COUNTS = {"n_labelled": "sum(n_labelled)", "n_wanted": "sum(n_wanted)"}
-_NODE = ["host", "template"]
-# Kinds of branch besides the bands of purity, which count from 0.
-_PATH_ENDS, _LIKE_SIBLINGS = -2, -1
+# A node is named by the splits that lead to it: each one's level, and the band if it stood out.
+_NODE = ["host", "node"]
+# No path holds a question mark, so one can stand for its end, which is a branch like any other.
+_STEPS = "split(shape || '/?', '/')"
 
 
 class Rule(NamedTuple):
@@ -37,14 +39,19 @@ class TreeSettings:
     A branch stays apart from its siblings if its share of wanted pages differs from theirs by over
     `min_z` standard errors; such branches merge with each other within `n_bands` bands of that
     share. A template's purity is the share, smoothed by `smoothing` pages of its parent's purity.
-    Segments below `max_depth` are all matched by `**`.
     """
 
     min_purity: float = 0.5
     smoothing: float = 5.0
     min_z: float = 2.58
     n_bands: int = 5
-    max_depth: int = 6
+
+
+def has_substance(html: str, min_words: int = 75) -> str:
+    """SQL for a label from a page's own content: whether it shows at least `min_words` words."""
+    markup = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*+>"
+    visible = f"regexp_replace({html}, {literal(markup)}, ' ')"
+    return rf"regexp_count({visible}, r'\pL++') >= {min_words}"
 
 
 def judge_urls(
@@ -56,9 +63,9 @@ def judge_urls(
     fits decides, block before allow if equally long. Without one, a page is blocked if the purity
     of its template is below `settings.min_purity`.
 
-    A url that is null or lacks `://` has an empty host and path. Without labels every purity is
-    one half. Repeated rows each count and are each returned, other columns are ignored, and an
-    empty table gives no rows.
+    A url that is null or lacks `://` has an empty host and path. Paths of any length and depth are
+    read whole. Without labels every purity is one half. Repeated rows each count and are each
+    returned, other columns are ignored, and an empty table gives no rows.
     """
     located = project(
         pages.select("page_id", "url", "wanted"),
@@ -67,16 +74,8 @@ def judge_urls(
         authority="coalesce(regexp_extract(url, '://([^/?#]*)', 1), '')",
         path="coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '')",
     )
-    shaped = settle(
-        project(
-            located,
-            "page_id",
-            "wanted",
-            "path",
-            host=ascii_lower("authority"),
-            shape=_shape("path", settings.max_depth),
-        )
-    )
+    derived = {"host": ascii_lower("authority"), "shape": _shape("path")}
+    shaped = settle(project(located, "page_id", "wanted", "path", **derived))
     templates = learn_templates(shaped, settings).hint("merge")
     ruled = project(attach(shaped, templates, ["host", "shape"]), "*", rule=_longest_fit(rules))
     by_rule = {rule.host.lower() + rule.path: rule.verdict for rule in sorted(rules)}
@@ -86,68 +85,72 @@ def judge_urls(
 
 
 def learn_templates(shaped: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The template and purity of every (host, shape), grown one level at a time for all hosts."""
-    shapes = settle(
-        aggregate(
-            shaped, ["host", "shape"], n_labelled="count(wanted)", n_wanted="count_if(wanted)"
-        )
-    )
-    overall = aggregate(shapes, [], depth="max(regexp_count(shape, '/'))", **_COUNTS).first()
+    """The template and purity of every (host, shape). Each round splits all nodes that can be."""
+    counts = {"n_labelled": "count(wanted)", "n_wanted": "count_if(wanted)"}
+    shapes = settle(aggregate(shaped, ["host", "shape"], **counts))
+    overall = aggregate(shapes, [], **_COUNTS).first()
     prior = ((overall.n_wanted or 0) + 1) / ((overall.n_labelled or 0) + 2)
-    hosts = aggregate(shapes, ["host"], **_COUNTS)
-    roots = project(hosts, "host", template="''", purity=_smoothed(double(prior), settings))
-    shapes = attach(shapes, roots, ["host"])
-    for level in range(1, (overall.depth or 0) + 1):
-        walking = settle(project(shapes, "*", segment=f"get(split(shape, '/'), {level})"))
-        steps = _merge_branches(walking, settings)
-        shapes = project(
-            attach(walking, steps, [*_NODE, "segment"]),
-            "host",
-            "shape",
-            *_COUNTS,
-            template="child",
-            purity="child_purity",
+    roots = project(shapes, "*", node="''", depth="0", purity=double(prior))
+    iteration = Iteration(shaped.sparkSession)
+    shapes = iteration.settle(_with_own_purity(roots, settings))
+    while not (splits := settle(_first_splits(shapes.filter("is_new"), settings))).isEmpty():
+        placed = attach(shapes, splits.select(*_NODE, "level").distinct(), _NODE)
+        walking = project(placed.filter("level IS NOT NULL"), "*", segment=f"get({_STEPS}, level)")
+        children = project(
+            attach(walking, splits, [*_NODE, "level", "segment"]),
+            *("host", "shape", "purity", *_COUNTS),
+            node="node || '/' || concat_ws(':', string(level), string(band))",
+            depth="level",
         )
-    return shapes.select("host", "shape", "template", "purity")
+        leaves = project(placed.filter("level IS NULL"), "* EXCEPT (level, is_new)", is_new="false")
+        shapes = iteration.settle(stack([leaves, _with_own_purity(children, settings)]))
+    return attach(shapes, _templates(shapes), _NODE).select("host", "shape", "template", "purity")
 
 
-def _merge_branches(walking: DataFrame, settings: TreeSettings) -> DataFrame:
-    """For each node and next segment, the child template that it leads to and its purity."""
-    branches = aggregate(walking, [*_NODE, "segment"], purity="max(purity)", **_COUNTS)
-    families = aggregate(
-        branches, _NODE, all_labelled="sum(n_labelled)", all_wanted="sum(n_wanted)"
-    )
+def _with_own_purity(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The shapes of new nodes, with the node's purity in place of its parent's."""
+    nodes = aggregate(shapes, _NODE, inherited="max(purity)", **_COUNTS)
+    purities = project(nodes, *_NODE, purity=_smoothed("inherited", settings), is_new="true")
+    return attach(shapes.drop("purity"), purities, _NODE)
+
+
+def _first_splits(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The branches that stand out, with their `band`, at each node's first `level` with any."""
+    family = [*_NODE, "level"]
+    each_step = f"posexplode({_STEPS}) AS (level, segment)"
+    steps = project(shapes.filter("n_labelled > 0"), *_NODE, "depth", *_COUNTS, each_step)
+    branches = aggregate(steps.filter("level > depth"), [*family, "segment"], **_COUNTS)
+    sums = aggregate(branches, family, all_labelled="sum(n_labelled)", all_wanted="sum(n_wanted)")
     # The two-proportion test of a branch against the rest of its family, squared.
-    share, others = "all_wanted / all_labelled", "(1 - n_labelled / all_labelled)"
+    share, others = "(all_wanted / all_labelled)", "(1 - n_labelled / all_labelled)"
     variance = f"{share} * (1 - {share}) * n_labelled * {others}"
     stands_out = f"pow(n_wanted - {share} * n_labelled, 2) > {settings.min_z**2} * {variance}"
     band = f"least(int({settings.n_bands} * n_wanted / n_labelled), {settings.n_bands - 1})"
-    kind = first_match(
-        ("segment IS NULL", str(_PATH_ENDS)),
-        ("n_labelled IN (0, all_labelled)", str(_LIKE_SIBLINGS)),
-        (stands_out, band),
-        otherwise=str(_LIKE_SIBLINGS),
-    )
-    branches = settle(project(attach(branches, families, _NODE), "*", kind=kind))
-    merged = aggregate(
-        branches,
-        [*_NODE, "kind"],
-        purity="max(purity)",
-        all_labelled="max(all_labelled)",
-        example="min(segment)",
-        n_merged="count(*)",
-        **_COUNTS,
+    tested = attach(branches, sums, family).filter(f"n_labelled < all_labelled AND {stands_out}")
+    standing = project(tested, *family, "segment", band=band)
+    return attach(standing, aggregate(standing, _NODE, level="min(level)"), family, "left_semi")
+
+
+def _templates(shapes: DataFrame) -> DataFrame:
+    """What the shapes of each node have in common, with `**` for where only some go on."""
+    paths = project(shapes, *_NODE, segments="split(shape, '/')")
+    extents = aggregate(paths, _NODE, shortest="min(size(segments))", longest="max(size(segments))")
+    steps = project(
+        attach(paths, extents, _NODE),
+        *_NODE,
+        "posexplode(slice(segments, 1, shortest)) AS (level, segment)",
+        tail="IF(longest > shortest, '/**', '')",
     )
-    step = first_match(
-        (f"kind = {_PATH_ENDS}", "''"),
-        ("n_merged = 1", "'/' || example"),
-        (f"kind = {_LIKE_SIBLINGS}", "'/*'"),
-        otherwise="format_string('/{%s and %d more}', example, n_merged - 1)",
+    distinct = steps.distinct()
+    levels = aggregate(distinct, [*_NODE, "tail", "level"], example="min(segment)", n="count(*)")
+    name = first_match(
+        ("n = 1", "example"),
+        ("NOT contains(node, format_string('/%d:', level))", "'*'"),
+        otherwise="format_string('{%s and %d more}', example, n - 1)",
     )
-    # A child with all of its parent's labels has no new evidence.
-    purity = f"IF(n_labelled = all_labelled, purity, {_smoothed('purity', settings)})"
-    children = project(merged, *_NODE, "kind", child=f"template || {step}", child_purity=purity)
-    return attach(branches.select(*_NODE, "segment", "kind"), children, [*_NODE, "kind"])
+    names = f"sort_array(collect_list(struct(level, {name} AS name))).name"
+    named = aggregate(levels, [*_NODE, "tail"], names=names)
+    return project(named, *_NODE, template="concat_ws('/', names) || tail")
 
 
 def _smoothed(prior: str, settings: TreeSettings) -> str:
@@ -155,11 +158,10 @@ def _smoothed(prior: str, settings: TreeSettings) -> str:
     return f"(n_wanted + {weight} * {prior}) / (n_labelled + {weight})"
 
 
-def _shape(path: str, max_depth: int) -> str:
-    """`path` with {id} for long hexadecimal tokens, {n} for numbers and ** for its deep end."""
+def _shape(path: str) -> str:
+    """`path` with {id} for long hexadecimal tokens and {n} for numbers."""
     token = r"\b(?=[-a-fA-F]*+\d)(?=[-\d]*+[a-fA-F])[-\da-fA-F]{16,}+(?!\w)"
-    shallow = f"regexp_replace({path}, '(?s)^((?:/[^/]*+){{{max_depth}}})/.*', '$1/**')"
-    without_ids = f"regexp_replace({shallow}, {literal(f'(?<!-){token}')}, '{{id}}')"
+    without_ids = f"regexp_replace({path}, {literal(f'(?<!-){token}')}, '{{id}}')"
     return f"regexp_replace({without_ids}, '[0-9]+', '{{n}}')"
 
 

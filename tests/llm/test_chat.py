@@ -6,10 +6,12 @@ from hashlib import sha256
 import pytest
 
 from chalkline.llm.chat_format import Template, format_conversations, read_back
-from chalkline.llm.chat_layouts import canonical_turns, layout_census
+from chalkline.llm.chat_layouts import UNMAPPED, canonical_turns, layout_census
+from chalkline.llm.corpus import read_table
 from chalkline.llm.queries import chat_digests
-from tests.llm.support import runs_python, with_clashing_columns
-from tests.support import frame, in_order, keyed, physical_plan, rows
+from chalkline.statements import statement
+from tests.llm.support import corpus_database, runs_python, with_clashing_columns
+from tests.support import assert_same, frame, in_order, keyed, physical_plan, rows
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 MIXED = """conv_id bigint, system string, instruction string, input string, output string,
@@ -22,14 +24,19 @@ def mixed_record(conv_id, **fields):
     return conv_id, *map(fields.get, names)
 
 
+def digest(text):
+    return sha256(text.encode()).hexdigest()
+
+
 def test_each_record_is_mapped_by_its_own_fingerprint(spark):
     records = [
         mixed_record(1, instruction="Add", input="1 2", output="3"),
         mixed_record(2, system="Be brief", prompt="Hi", completion="Ho"),
         mixed_record(3, messages=[("user", "a"), ("tool", None)]),
         mixed_record(4, conversations=[("human", "b"), ("gpt", "c")]),
-        mixed_record(5, instruction="Go", input="", prompt="ignored"),
-        mixed_record(6),
+        mixed_record(5, instruction="Go", input=""),
+        mixed_record(6, prompt="Sum", input="2 2", completion="4"),
+        mixed_record(7, system="Be kind", messages=[("user", "d")]),
     ]
     table = with_clashing_columns(frame(spark, MIXED, records))
     assert rows(canonical_turns(table)) == [
@@ -43,10 +50,62 @@ def test_each_record_is_mapped_by_its_own_fingerprint(spark):
         (4, 0, "user", "b"),
         (4, 1, "assistant", "c"),
         (5, 1, "user", "Go"),
+        (6, 1, "user", "Sum\n\n2 2"),
+        (6, 2, "assistant", "4"),
+        (7, -1, "system", "Be kind"),
+        (7, 0, "user", "d"),
     ]
     census = keyed(layout_census(table), "paths", "layout")
     assert census["conversations[].from,conversations[].value"] == "speakers"
-    assert census["input,instruction,prompt"] == "instruction"
+    assert census["completion,input,prompt"] == "prompt"
+
+
+def test_a_record_in_no_known_layout_keeps_its_text(spark):
+    records = [(*mixed_record(1, instruction="Go", prompt="No"), None), (*mixed_record(2), "Why?")]
+    table = frame(spark, f"{MIXED}, question string", records)
+    assert rows(canonical_turns(table)) == [
+        (1, 0, UNMAPPED, '{"conv_id":1,"instruction":"Go","prompt":"No"}'),
+        (2, 0, UNMAPPED, '{"conv_id":2,"question":"Why?"}'),
+    ]
+    assert keyed(layout_census(table), "paths", "layout") == {"": None, "instruction,prompt": None}
+
+
+def test_the_corpus_in_mixed_layouts_has_the_plain_digests(spark, small_dir):
+    gathered = "SELECT conv_id, list((role, text) ORDER BY turn) FROM conversations GROUP BY ALL"
+    records, expected = [], {}
+    for conv_id, said in corpus_database(small_dir).sql(gathered).fetchall():
+        system = said[0][1] if said[0][0] == "system" else None
+        rest = said[system is not None :]
+        if [role for role, _ in rest] == ["user", "assistant"]:
+            names = (("prompt", "completion"), ("instruction", "output"))[conv_id % 2]
+            fields = {name: text for name, (_, text) in zip(names, rest, strict=True)}
+        elif conv_id % 2:
+            speakers = {"user": "human", "assistant": "gpt"}
+            fields = {"conversations": [(speakers[role], text) for role, text in rest]}
+        else:
+            fields = {"messages": rest}
+        records.append(mixed_record(conv_id, system=system, **fields))
+        trained = "".join(text for role, text in said if role == "assistant")
+        whole = "".join(f"{role}\n{text}\n" for role, text in said)
+        expected[conv_id] = len(said), digest(whole), digest(trained)
+    table = frame(spark, MIXED, records)
+    assert len(set(rows(layout_census(table), "layout"))) == 4
+    found = keyed(chat_digests(table), "conv_id", "n_turns", "turns_sha256", "loss_sha256")
+    assert found == expected
+
+
+def test_the_corpus_matches_its_statement(spark, small_dir):
+    expected = corpus_database(small_dir).sql(statement("chat_digests")).to_arrow_table()
+    assert_same(chat_digests(read_table(spark, small_dir, "conversations")), expected)
+
+
+def test_very_many_rows_under_one_turn_number_are_split(spark):
+    turns = [(1, 0, "system", "first"), *[(1, 5, "user", "same")] * 900, (1, 99, "user", "later")]
+    turns += [(1, None, "user", f"{n:04}") for n in range(900)]
+    table = frame(spark, TURNS, turns[::-1]).repartition(3)
+    parts = read_back(format_conversations(table)).orderBy("part").collect()
+    assert max(len(part.turns) for part in parts) == 64
+    assert [tuple(turn) for part in parts for turn in part.turns] == [turn[2:] for turn in turns]
 
 
 def test_deeper_nesting_selects_another_layout(spark):
@@ -95,10 +154,6 @@ def test_digests_of_odd_rows(spark):
         (None, None, None, None),
     ]
     result = chat_digests(with_clashing_columns(frame(spark, TURNS, turns)))
-
-    def digest(text):
-        return sha256(text.encode()).hexdigest()
-
     said = "user\n\nassistant\né\nassistant\né\nuser\nb\nassistant\nlast\n"
     expected = [
         (1, 5, digest(said), 6, digest("éélast"), 54),

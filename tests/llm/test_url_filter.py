@@ -1,16 +1,17 @@
 """Rules and path templates. All URLs are made up for the tests."""
 
+import random
+from collections import defaultdict
 from itertools import product
 
 import pytest
 
 from chalkline.llm.queries import URL_RULES, url_verdicts
-from chalkline.llm.url_filter import Rule, TreeSettings, judge_urls
+from chalkline.llm.url_filter import Rule, has_substance, judge_urls
 from tests.llm.support import corpus_database, with_clashing_columns
 from tests.support import frame, keyed, rows
 
 PAGES = "page_id bigint, url string, wanted boolean"
-SHALLOW = TreeSettings(max_depth=1)
 
 
 def judge(spark, labelled_urls, *options):
@@ -35,7 +36,7 @@ def test_the_longest_fitting_rule_decides(spark):
         None: ("", "", None, "allow"),
         "http://x.test" + "/a-" * 200_000: ("x.test", "/a-" * 200_000, None, "allow"),
     }
-    judged = judge(spark, [(url, None) for url in expected], URL_RULES, SHALLOW)
+    judged = judge(spark, [(url, None) for url in expected], URL_RULES)
     found = keyed(judged, "page_id", "host", "path", "rule", "verdict")
     assert found == dict(enumerate(expected.values()))
     assert set(judged["purity"].to_pylist()) == {0.5}
@@ -52,7 +53,7 @@ def test_labels_carry_over_to_unseen_pages_of_a_template(spark):
         "http://shop.test/films/ads/991": ("/*/{ads and 1 more}/{n}", "block"),
         "http://shop.test/films/item/991": ("/*/{item and 2 more}/*", "allow"),
         "http://shop.test/books/item/0a1b2c3d4e5f6a7b8c": ("/*/{item and 2 more}/*", "allow"),
-        "http://shop.test/books": ("/*", "allow"),
+        "http://shop.test/books": ("/books", "allow"),
         "http://other.test/books/ads/0a1b2c3d4e5f6a7b8c": ("/books/ads/{id}", "allow"),
     }
     judged = judge(spark, [(url, None) for url in unseen] + labelled)
@@ -62,6 +63,63 @@ def test_labels_carry_over_to_unseen_pages_of_a_template(spark):
     assert keyed(judged, "page_id", "purity")[0] == pytest.approx((0 + 5 * host) / (60 + 5))
 
 
+def test_a_bad_branch_is_blocked_at_any_depth(spark):
+    def url(depth, kind, number):
+        return f"http://d{depth}.test{f'/{chr(97 + number % 3)}' * (depth - 1)}/{kind}/{number}"
+
+    cases = list(product((7, 20, 3000), ("ads", "news")))
+    labelled = [(url(*case, n), case[1] == "news") for case in cases for n in range(12)]
+    judged = judge(spark, [(url(*case, 99), None) for case in cases] + labelled)
+    verdicts = keyed(judged, "page_id", "verdict")
+    assert [verdicts[page] for page in range(6)] == ["block", "allow"] * 3
+
+
+def plain_purities(pages, inherited, depth=0):
+    """The purity of each (page, segments, label) of one node, by recursion."""
+    labels = [label for *_, label in pages if label is not None]
+    purity = (sum(labels) + 5 * inherited) / (len(labels) + 5)
+    for level in range(depth, max(len(segments) for _, segments, _ in pages)):
+        branches, bands, children = defaultdict(list), {}, defaultdict(list)
+        for _, segments, label in pages:
+            if label is not None and level < len(segments):
+                branches[segments[level]].append(label)
+        family = sum(branches.values(), [])
+        for segment, own in branches.items():
+            share, n_others = sum(family) / len(family), len(family) - len(own)
+            if n_others and 0 < share < 1:
+                gap = sum(own) / len(own) - (sum(family) - sum(own)) / n_others
+                if gap**2 > 2.58**2 * share * (1 - share) * (1 / len(own) + 1 / n_others):
+                    bands[segment] = min(5 * sum(own) // len(own), 4)
+        if bands:
+            for page in pages:
+                children[bands.get("".join(page[1][level : level + 1]))].append(page)
+            below = (plain_purities(child, purity, level + 1) for child in children.values())
+            return {page: value for found in below for page, value in found.items()}
+    return {page: purity for page, *_ in pages}
+
+
+def test_purities_equal_those_of_a_plain_tree(spark):
+    draw, hosts, urls = random.Random(1), defaultdict(list), []
+    for page in range(3000):
+        host, segments = draw.choice("abc"), draw.choices("abcd", k=draw.randint(0, 4))
+        label = draw.random() < 0.9 - 0.35 * segments.count(host) if page % 3 else None
+        hosts[host].append((page, [*segments, "end"], label))
+        urls.append(("/".join([f"http://{host}.test", *segments]), label))
+    labels = [label for _, label in urls if label is not None]
+    expected = {}
+    for pages in hosts.values():
+        expected |= plain_purities(pages, (sum(labels) + 1) / (len(labels) + 2))
+    assert len(set(expected.values())) > 15
+    assert keyed(judge(spark, urls), "page_id", "purity") == pytest.approx(expected)
+
+
+def test_only_visible_words_give_a_page_substance(spark):
+    expected = {"<p>ä b</p>c": True, "<a b c>d<SCRIPT>e f</script><style>g h": False, None: None}
+    pages = frame(spark, "html string", zip(expected))
+    labelled = pages.selectExpr("html", f"{has_substance('html', 3)} AS wanted")
+    assert keyed(labelled, "html", "wanted") == expected
+
+
 def test_one_bad_label_does_not_block_a_host(spark):
     good = [(f"http://big.test/{number}", True) for number in range(20)]
     bad = [("http://once.test/a", False)] + [("http://often.test/a", False)] * 6
