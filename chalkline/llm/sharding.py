@@ -7,7 +7,7 @@ ranges' measured sizes then give every record its exact offset, and so its shard
 
 import json
 from bisect import bisect_right
-from itertools import accumulate, groupby
+from itertools import accumulate, count, groupby
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -24,7 +24,6 @@ RECORD_SIZE = "coalesce(bigint(octet_length(text)), 0) + 16"
 MAX_RANGES = 2**15
 SAMPLES_PER_RANGE = 16
 
-_MAX_DRAWS = 8
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
 
@@ -44,8 +43,12 @@ def assign_shards(
     from the mean by at most that share or the largest record. The result depends only on the
     records, not on how they are partitioned.
 
-    Null keys form one group, and a size that is null or below 1 counts as 1. Repeated rows each
-    get a slot, an empty table gives no rows, and input columns `shard` and `slot` are replaced.
+    Null keys form one group, and a size that is null or below 1 counts as 1. Repeated rows each get
+    a slot, an empty table gives no rows, and input columns `shard` and `slot` are replaced. A very
+    long text stays whole, and may leave the shards next to its own empty.
+
+    There are about `MAX_RANGES` ranges at most. Beyond 4 TB of records they therefore outgrow 128
+    MB, to 3 GB at 100 TB, and their sorts spill; to avoid that, shard only ids and sizes.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
@@ -84,11 +87,12 @@ def choose_splitters(
     """Splitters that cut (place, size) rows into ranges of about `target`, and the ranges' loads.
 
     A range over twice the target is overfull. It is cut between keys while it has several, and
-    within its one key if that weighs more than `whole_group`.
+    within its one key if that weighs more than `whole_group`. Every draw cuts every such range, at
+    its last place if the sample offers nothing better, until none is left.
     """
     splitters: list[tuple[int, int]] = []
     loads = _loads(sizes, splitters)
-    for draw in range(_MAX_DRAWS):
+    for draw in count():
         overfull = {
             load.range: load
             for load in loads
@@ -100,10 +104,11 @@ def choose_splitters(
             break
         crowded = sizes.filter(one_of(_range_of(splitters), overfull))
         sample = _sample(crowded, target / SAMPLES_PER_RANGE, draw)
-        cuts = set(splitters)
-        for number, drawn in groupby(sample, lambda row: bisect_right(splitters, tuple(row.place))):
-            cuts |= _quantiles(list(drawn), overfull[number], target)
-        splitters = sorted(cuts)
+        drawn: dict[int, list[Row]] = {number: [] for number in overfull}
+        for row in sample:
+            drawn[bisect_right(splitters, tuple(row.place))].append(row)
+        cuts = (_quantiles(drawn[number], load, target) for number, load in overfull.items())
+        splitters = sorted(set(splitters).union(*cuts))
         loads = _loads(sizes, splitters)
     return splitters, loads
 
@@ -127,7 +132,8 @@ def _quantiles(sample: list[Row], load: Row, target: float) -> set[tuple[int, in
             filled = weight
         if weight > target and not within_key:
             cuts.add((start[0], _HIGHEST))
-    return cuts
+    inside = {cut for cut in cuts if tuple(load.low) < cut <= tuple(load.high)}
+    return inside or {_start_of(load.high, within_key)}
 
 
 def _start_of(place: list[int], within_key: bool) -> tuple[int, int]:

@@ -1,10 +1,13 @@
 """Shards are balanced, gapless and independent of the input's partitioning."""
 
 from collections import Counter, defaultdict
+from itertools import groupby
 from zlib import crc32
 
 import pyarrow.parquet as pq
+from xxhash import xxh64_digest
 
+from chalkline.llm import sharding
 from chalkline.llm.queries import N_SHARDS, shard_assignments
 from chalkline.llm.sharding import assign_shards, choose_splitters, write_shards
 from tests.llm.support import corpus_database, documents, prose, runs_python
@@ -48,6 +51,33 @@ def test_overfull_ranges_are_subdivided(spark):
     assert max(load.size for load in loads) <= 10_000
 
 
+def test_ranges_are_cut_even_where_every_sample_is_empty(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_sample", lambda *arguments: [])
+    sizes = spark.range(12).selectExpr("array(id DIV 6, id) AS place", "10L AS size")
+    _, loads = choose_splitters(sizes, target=10, whole_group=10)
+    assert max(load.size for load in loads) <= 20
+
+
+def test_shards_equal_those_of_a_sort_with_prefix_sums(spark):
+    def hashes(doc):
+        keys = texts[doc].encode(), doc.to_bytes(8, "little")
+        return [int.from_bytes(xxh64_digest(key, 42), signed=True) for key in keys]
+
+    texts = [prose(n % 300, 5 + n % 300 % 70) for n in range(800)] + [prose("hot")] * 400
+    per_shard, filled, slots, expected = sum(map(size_of, texts)) / 9, 0, Counter(), {}
+    for text, copies in groupby(sorted(range(len(texts)), key=hashes), texts.__getitem__):
+        copies, size = list(copies), size_of(text)
+        is_whole = len(copies) * size <= 0.02 * per_shard
+        for place, doc in enumerate(copies):
+            middle = len(copies) / 2 if is_whole else place + 0.5
+            shard = int((filled + size * middle) / per_shard)
+            expected[doc] = shard, slots[shard]
+            slots[shard] += 1
+        filled += len(copies) * size
+    found = assign_shards(documents(spark, enumerate(texts)), 9)
+    assert keyed(found, "doc_id", "shard", "slot") == expected
+
+
 def test_odd_rows(spark):
     records = [(1, None), (2, ""), (None, "é"), (3, "x" * 2_000_000), *[(4, "again")] * 50]
     placed = rows(assign_shards(documents(spark, records), 4), "shard", "slot", "text")
