@@ -34,9 +34,10 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the n-grams of all whole texts of `examples` (text, lang), by language.
 
-    Each language's distribution is mixed with the share `smoothing` of the average one, so that
-    an n-gram which no language has seen favours none of them. Rows with a null lang or no text
-    teach nothing, repeated rows count again, and other columns are ignored.
+    Each language's distribution is mixed with the share `smoothing` of the average one, so that an
+    n-gram which no language has seen favours none of them. Rows with a null lang or no text teach
+    nothing, repeated rows count again, and other columns are ignored. Raises ValueError for more
+    than `MAX_LANGUAGES`.
     """
     examples = project(examples, text="string(text)", lang="string(lang)")
     examples = examples.filter("lang IS NOT NULL AND text != ''")
@@ -74,7 +75,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Whole texts are scored, without a shuffle. A text that is null or has no letter is `und` with
     score 0, and so is every text if the model knows no language. Ties go to the first language in
-    alphabetical order. Repeated rows and null ids pass through; other columns are ignored.
+    alphabetical order. Repeated rows and null ids pass through, other columns are ignored, and an
+    empty table gives no rows.
     """
     hasher, log_priors, names = model.hasher, model.log_priors, [*model.languages, UNDETERMINED]
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)

@@ -25,21 +25,24 @@ from chalkline.storage.scratch import settle
 
 THRESHOLD = 0.5
 
+# However few examples a task has, it reports a count per n-gram and a gradient per iteration.
+_MAX_TRAINING_TASKS = 16
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """How the classifier is fitted.
 
-    It learns from at most `max_examples` labelled documents, chosen by a hash of their ids. It
-    uses the `max_features` n-grams that go with toxic texts most clearly, if their G statistic
-    reaches `min_evidence`. `smoothing` documents, split as the classes are, are added to the counts
-    of each n-gram. `penalty` weighs an elastic net of which `l1_share` is the lasso.
+    It learns from at most `max_examples` labelled documents, chosen by a hash of their ids. It uses
+    every n-gram whose G statistic for or against toxicity reaches `min_evidence`. `smoothing`
+    documents, split as the classes are, are added to the counts of each n-gram. Both classes weigh
+    the same in the loss, however rare toxic texts are. `penalty` weighs an elastic net of which
+    `l1_share` is the lasso.
     """
 
     hasher: NgramHasher = NgramHasher((3, 4, 5, 6, 7, 8), 22)
     max_examples: int = 100_000
-    max_features: int = 20_000
-    min_evidence: float = 11.0
+    min_evidence: float = 15.0
     smoothing: float = 10.0
     penalty: float = 0.001
     l1_share: float = 0.1
@@ -65,23 +68,25 @@ def train_toxicity_model(
     Without both classes or any telling n-gram, all texts score the smoothed share of toxic
     examples, which is one in three if there are none.
     """
-    examples = _examples(texts_of(docs), labels, settings.max_examples)
+    examples = settle(_examples(texts_of(docs), labels, settings.max_examples))
     n_toxic, n_clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
     buckets, ratios = np.empty(0, np.int64), np.empty(0)
     if n_toxic and n_clean:
-        buckets, ratios = _log_count_ratios(examples, n_toxic, n_clean, settings)
+        buckets, ratios = _log_count_ratios(examples, settings)
     if not len(buckets):
         return ToxicityModel(
             settings.hasher, buckets, ratios, np.log((n_toxic + 1) / (n_clean + 2))
         )
 
+    features = _in_few_tasks(settle(_features(examples, settings.hasher, buckets, ratios)))
     fit = LogisticRegression(
         labelCol="toxic",
+        weightCol="weight",
         regParam=settings.penalty,
         elasticNetParam=settings.l1_share,
         standardization=False,
         maxIter=settings.max_iterations,
-    ).fit(settle(_features(examples, settings.hasher, buckets, ratios)))
+    ).fit(project(features, "*", weight=f"IF(toxic = 1, {double(n_clean / n_toxic)}, 1D)"))
     return ToxicityModel(
         settings.hasher, buckets, fit.coefficients.toArray() * ratios, fit.intercept
     )
@@ -90,14 +95,16 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row of `docs`: doc_id and score, the probability that the whole text is toxic.
 
-    Null and empty texts score as a text without any telling n-gram. Repeated rows and null ids
-    pass through, other columns are ignored, and nothing is shuffled.
+    That is the probability if both classes were equally common. Null and empty texts score as a
+    text without any telling n-gram, and very long ones are read to their end. Repeated rows and
+    null ids pass through, other columns are ignored, an empty table gives no rows, and nothing is
+    shuffled.
     """
     return texts_of(docs).select("doc_id", _score(F.col("text"), model).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of `docs`, unchanged, that `score_toxicity` puts below `threshold`."""
+    """The rows of `docs`, unchanged, that `score_toxicity` puts below `threshold`; a tie goes."""
     return docs.filter(_score(docs["text"].cast("string"), model) < threshold)
 
 
@@ -125,10 +132,15 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
+def _in_few_tasks(examples: DataFrame) -> DataFrame:
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    return examples.coalesce(min(cores, _MAX_TRAINING_TASKS))
+
+
 def _log_count_ratios(
-    examples: DataFrame, n_toxic: int, n_clean: int, settings: TrainingSettings
+    examples: DataFrame, settings: TrainingSettings
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The most telling buckets in order, and the log of how much likelier toxic texts have each."""
+    """The telling buckets in order, and the log of how much likelier toxic texts have each."""
     hasher = settings.hasher
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,9 +152,12 @@ def _log_count_ratios(
         seen = np.flatnonzero(clean | toxic)
         yield pa.record_batch({"bucket": seen, "toxic": toxic[seen], "clean": clean[seen]})
 
-    counts = examples.mapInArrow(count, "bucket bigint, toxic int, clean int")
-    counts = aggregate(counts, ["bucket"], toxic="sum(toxic)", clean="sum(clean)")
-    share = n_toxic / (n_toxic + n_clean)
+    counts = _in_few_tasks(examples).mapInArrow(count, "bucket bigint, toxic int, clean int")
+    # A task's buckets are distinct already, so folding them before the shuffle only costs memory.
+    counts = counts.repartition("bucket")
+    counts = settle(aggregate(counts, ["bucket"], toxic="sum(toxic)", clean="sum(clean)"))
+    # Going by n-grams, not documents, keeps a difference in length from making all of them telling.
+    share = counts.selectExpr("(sum(toxic) + 1) / (sum(toxic + clean) + 2)").first()[0] or 0.5
     evidence = " + ".join(
         f"IF({seen} = 0, 0, 2 * {seen} * ln({seen} / (toxic + clean) / {double(expected)}))"
         for seen, expected in (("toxic", share), ("clean", 1 - share))
@@ -150,10 +165,10 @@ def _log_count_ratios(
     added = double(settings.smoothing)
     ratio = f"ln((toxic / {double(share)} + {added}) / (clean / {double(1 - share)} + {added}))"
     rated = project(counts, "bucket", evidence=evidence, ratio=ratio)
-    telling = rated.filter(f"ratio > 0 AND evidence >= {double(settings.min_evidence)}")
-    best = telling.orderBy(F.desc("evidence"), "bucket").limit(settings.max_features)
-    best = best.toArrow().sort_by("bucket")
-    return best["bucket"].to_numpy(), best["ratio"].to_numpy()
+    # The number of buckets bounds what is collected.
+    telling = rated.filter(f"evidence >= {double(settings.min_evidence)}").toArrow()
+    telling = telling.sort_by("bucket")
+    return telling["bucket"].to_numpy(), telling["ratio"].to_numpy()
 
 
 def _features(
@@ -167,9 +182,8 @@ def _features(
         for batch in slices(batches):
             rows, buckets, _ = hasher.count(batch["text"].to_pylist())
             hits = np.flatnonzero(index_of[buckets] >= 0)
-            indices, lengths = index_of[buckets[hits]], np.bincount(
-                rows[hits], minlength=len(batch)
-            )
+            indices = index_of[buckets[hits]]
+            lengths = np.bincount(rows[hits], minlength=len(batch))
             # The fields of a sparse MLlib vector.
             vectors = {
                 "type": np.zeros(len(batch), np.int8),

@@ -6,28 +6,37 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from chalkline.llm.corpus import HELD_OUT, read_table
 from chalkline.llm.language import identify_languages, train_language_model
 from chalkline.llm.ngrams import NgramHasher
 from chalkline.llm.queries import language_predictions, toxicity_scores
 from chalkline.llm.toxicity import (
+    ToxicityModel,
     TrainingSettings,
     drop_toxic,
     score_toxicity,
     train_toxicity_model,
 )
+from chalkline.operators.frames import update
+from tests.conftest import source_folder
 from tests.llm.support import corpus_database, documents, prose, with_clashing_columns
-from tests.support import frame, keyed, physical_plan, rows
+from tests.support import assert_same, frame, keyed, physical_plan, rows
 
 LABELS = "doc_id bigint, toxic int"
 # Made up to stand in for insults.
 INSULTS = ("xyqxor", "qoxjyc", "cyjqax")
 
 
+def plain_ngrams(text, orders):
+    padded = " " * max(orders) + text.lower().replace("\t", " ") + " "
+    ends = range(max(orders) + 1, len(padded) + 1)
+    grams = (padded[end - n : end] for n in orders for end in ends)
+    return Counter(gram for gram in grams if " " not in gram[1:-1])
+
+
 @pytest.mark.parametrize("text", ["a", "Über\tdas  Maß 🙂", prose(1, 50), "ab cde " * 90_000])
 def test_hashed_counts_equal_plain_counts(text):
-    padded = "   " + text.lower().replace("\t", " ") + " "
-    grams = (padded[end - n : end] for n in (1, 2, 4) for end in range(4, len(padded) + 1))
-    expected = Counter(gram for gram in grams if " " not in gram[1:-1])
+    expected = plain_ngrams(text, (1, 2, 4))
     counted = NgramHasher((1, 2, 4), 24).count([None, text, ""])
     assert set(counted.rows) == {1}
     assert sorted(counted.counts) == sorted(expected.values())
@@ -75,6 +84,30 @@ def test_the_score_is_the_posterior(spark, language_model):
     assert np.exp(language_model.log_probabilities).sum(axis=1) == pytest.approx(1, abs=1e-3)
 
 
+def test_languages_equal_a_plainly_trained_naive_bayes(spark):
+    draw, hasher = random.Random(3), NgramHasher((1, 2), 20)
+    letters = {"xx": "aabc ", "yy": "abbc ", "zz": "abccd "}
+    langs = draw.choices(list(letters), [3, 2, 1], k=60)
+    examples = [("".join(draw.choices(letters[lang], k=30)), lang) for lang in langs]
+    counts = {lang: Counter() for lang in letters}
+    for text, lang in examples:
+        counts[lang] += plain_ngrams(text, hasher.orders)
+
+    def likelihood(gram, lang):
+        shares = {name: own[gram] / own.total() for name, own in counts.items()}
+        return 0.99 * shares[lang] + 0.01 * (sum(shares.values()) / 3 + 1 / hasher.n_buckets) / 2
+
+    texts, expected = ["a" + "".join(draw.choices("abcde ", k=5)) for _ in range(50)], {}
+    for doc, text in enumerate(texts):
+        grams = list(plain_ngrams(text, hasher.orders).elements())
+        joint = {n: langs.count(n) * np.prod([likelihood(g, n) for g in grams]) for n in letters}
+        best = max(joint, key=joint.get)
+        expected[doc] = best, pytest.approx(joint[best] / sum(joint.values()), abs=1e-4)
+    model = train_language_model(frame(spark, "text string, lang string", examples), hasher)
+    found = identify_languages(documents(spark, enumerate(texts)), model)
+    assert keyed(found, "doc_id", "lang_pred", "score") == expected
+
+
 def test_tied_languages_go_by_name_and_none_gives_und(spark):
     docs = documents(spark, [(1, "same")])
     for examples, expected in (([("same", "b"), ("same", "a")], ("a", 0.5)), ([], ("und", 0))):
@@ -122,6 +155,48 @@ def test_toxicity_of_odd_texts(spark, toxicity_model):
     assert rows(score_toxicity(documents(spark, []), toxicity_model)) == []
 
 
+def test_toxicity_equals_plain_ratios_and_a_plain_regression(spark):
+    draw, hasher = random.Random(4), NgramHasher((3,), 22)
+    toxic = np.array([n % 4 == 0 for n in range(200)])
+    texts = ["".join(draw.choices("abcx ", [3, 3, 1, 1 + 2 * bad, 2], k=25)) for bad in toxic]
+    grams = [plain_ngrams(text, hasher.orders) for text in texts]
+    sizes, columns = np.array([*map(len, grams)]), [np.ones(200)]
+    shares = (np.array([sizes[toxic].sum(), sizes[~toxic].sum()]) + 1) / (sizes.sum() + 2)
+    for gram in set().union(*grams):
+        has = np.array([gram in own for own in grams])
+        seen = np.array([has[toxic].sum(), has[~toxic].sum()])
+        if 2 * seen @ np.log(np.maximum(seen, 1) / has.sum() / shares) >= 5:
+            columns.append(has * np.log(np.divide(*(seen / shares + 10))))
+    features, weights = np.transpose(columns), np.zeros(len(columns))
+    assert (features < 0).any()
+    for _ in range(5000):
+        scores = 1 / (1 + np.exp(-features @ weights))
+        errors = (scores - toxic) * np.where(toxic, 3, 1) / 300
+        weights -= (errors @ features + 0.05 * np.append(0, weights[1:])) / 4
+
+    docs = documents(spark, enumerate(texts))
+    labels = frame(spark, LABELS, enumerate(toxic.astype(int).tolist()))
+    settings = TrainingSettings(hasher, min_evidence=5, penalty=0.05, l1_share=0)
+    found = score_toxicity(docs, train_toxicity_model(docs, labels, settings))
+    assert keyed(found, "doc_id", "score") == pytest.approx(dict(enumerate(scores)), abs=2e-3)
+
+
+def test_a_score_of_exactly_one_half_is_toxic(spark):
+    model = ToxicityModel(NgramHasher((3,), 8), np.empty(0, int), np.empty(0), 0.0)
+    docs = documents(spark, [(1, "any")])
+    assert rows(score_toxicity(docs, model)) == [(1, 0.5)]
+    assert rows(drop_toxic(docs, model)) == []
+
+
+def test_held_out_labels_change_no_score(spark, tiny_dir, tmp_path):
+    for name, label, other in (("documents", "lang", "'xx'"), ("labels", "toxic", "1 - toxic")):
+        change = {label: f"IF({HELD_OUT}, {other}, {label})"}
+        changed = update(read_table(spark, tiny_dir, name), **change)
+        changed.write.parquet(f"{tmp_path}/{name}.parquet")
+    for query in (language_predictions, toxicity_scores):
+        assert_same(query(spark, str(tmp_path)), query(spark, tiny_dir))
+
+
 def test_too_few_examples_give_a_constant_score(spark, toxicity_examples):
     docs, labels = toxicity_examples
     only_clean = labels.filter("doc_id % 5 = 3")
@@ -131,9 +206,10 @@ def test_too_few_examples_give_a_constant_score(spark, toxicity_examples):
         assert rows(scores) == [(pytest.approx(share),)]
 
 
-def test_held_out_toxicity_of_the_corpus(spark, small_dir):
-    truth = dict(corpus_database(small_dir).sql("SELECT doc_id, toxic FROM labels").fetchall())
-    held_out = rows(toxicity_scores(spark, small_dir).filter("held_out"), "doc_id", "predicted")
+def test_held_out_toxicity_of_the_corpus(spark):
+    folder = source_folder("sf0.1")
+    truth = dict(corpus_database(folder).sql("SELECT doc_id, toxic FROM labels").fetchall())
+    held_out = rows(toxicity_scores(spark, folder).filter("held_out"), "doc_id", "predicted")
     outcomes = Counter((truth[doc], predicted) for doc, predicted in held_out if doc in truth)
-    assert outcomes[1, 1] > outcomes[1, 0]
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] <= 0.02 * outcomes[0, 0]
