@@ -16,8 +16,8 @@ def frequent_candidates(rows: DataFrame, keys: Sequence[str], value: str, one_in
     """Per key, a short list that has every non-null `value` of at least one row in `one_in`.
 
     Returns the keys, `value`, its `estimate` and the key's `n_total`. An estimate is off by less
-    than half of n_total / `one_in`, and a key has at most 8 * `one_in` candidates. Each task keeps
-    one mergeable sketch per key, and only those are shuffled.
+    than half of n_total / `one_in`, and a key has at most 8 * `one_in` candidates; one without any
+    has a row of nulls. Each task keeps one mergeable sketch per key, and only those are shuffled.
     """
     counters = _COUNTERS_PER_SHARE * one_in
     if not 0 < counters <= _MAX_COUNTERS:
@@ -28,5 +28,5 @@ def frequent_candidates(rows: DataFrame, keys: Sequence[str], value: str, one_in
         n_total="count(*)",
         found=f"approx_top_k({value}, {counters}, {counters})",
     )
-    listed = project(sketched, *keys, f"inline(found) AS ({value}, estimate)", "n_total")
-    return listed.filter(f"2 * estimate * {one_in} >= n_total")
+    likely = f"filter(found, it -> 2 * it.count * {one_in} >= n_total)"
+    return project(sketched, *keys, f"inline_outer({likely}) AS ({value}, estimate)", "n_total")

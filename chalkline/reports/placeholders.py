@@ -45,7 +45,7 @@ def audit_placeholder_ids(
     candidates = settle(frequent_candidates(records, ["source"], "student_key", one_in))
     suspects = records.join(candidates.hint("broadcast"), key, "left_semi")
     counted = aggregate(suspects, key, n_rows="count(*)", n_schools="count(DISTINCT place)")
-    limit = f"greatest((count(*) + {one_in - 1}) DIV {one_in}, {min_rows})"
-    totals = settle(aggregate(records, ["source"], n_identified="count(*)", suspect_from=limit))
+    limit = f"greatest((max(n_total) + {one_in - 1}) DIV {one_in}, {min_rows})"
+    totals = aggregate(candidates, ["source"], n_identified="max(n_total)", suspect_from=limit)
     confirmed = counted.join(totals, "source").filter("n_rows >= suspect_from")
     return totals.join(confirmed.select(counted.columns), "source", "left")
