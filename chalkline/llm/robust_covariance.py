@@ -32,6 +32,8 @@ REWEIGHTED_SHARE = 0.975
 _SHELLS_PER_DOUBLING = 16
 # A cohort has converged when a step lowers its log determinant by less.
 _TOLERANCE = 0.005
+# A fit is a few hundred bytes, so this many can be broadcast or be made by one task.
+_FEW_FITS = 100_000
 _FIT = "struct<center:array<double>,whitener:array<double>,log_det:double>"
 
 
@@ -44,7 +46,7 @@ def fit_cohorts(points: DataFrame, n_features: int, coverage: float = 0.75) -> D
     limit = double(chi_square_quantile(REWEIGHTED_SHARE, n_features))
     inliers = attach(points, raw, ["cohort"]).filter(f"{squared_distance(n_features)} <= {limit}")
     moments = aggregate(inliers, ["cohort"], **_moments(n_features))
-    return _with_fit(moments, n_features, REWEIGHTED_SHARE)
+    return _with_fit(moments, n_features, REWEIGHTED_SHARE, _count_cohorts(points))
 
 
 def tightest_subsets(points: DataFrame, n_features: int, coverage: float) -> DataFrame:
@@ -57,8 +59,15 @@ def tightest_subsets(points: DataFrame, n_features: int, coverage: float) -> Dat
         raise ValueError("coverage must be at least 0.5 and below 1")
     iteration = Iteration(points.sparkSession)
     fits = iteration.settle(_starts(points, n_features))
-    while not (moving := fits.filter("is_moving")).isEmpty():
-        stepped = _concentrate(points, moving, n_features, coverage)
+    while n_moving := (moving := fits.filter("is_moving")).count():
+        moving = moving.hint("broadcast" if n_moving <= _FEW_FITS else "merge")
+        nearest = _nearest_moments(points, moving, n_features, coverage)
+        stepped = project(
+            _with_fit(nearest, n_features, coverage, n_moving),
+            "* EXCEPT (before)",
+            reached="fit.log_det",
+            is_moving=f"reached < before - {double(_TOLERANCE)}",
+        )
         fits = iteration.settle(stack([fits.filter("NOT is_moving"), stepped]))
     return aggregate(fits, ["cohort"], fit="min_by(fit, struct(reached, origin))")
 
@@ -89,6 +98,10 @@ def _chi_square_share(value: float, degrees: int) -> float:
     return sum(math.exp(n * math.log(half) - half - math.lgamma(n + 1)) for n in orders)
 
 
+def _count_cohorts(points: DataFrame) -> int:
+    return points.selectExpr("approx_count_distinct(cohort)").first()[0]
+
+
 def _starts(points: DataFrame, n_features: int) -> DataFrame:
     classical = aggregate(points, ["cohort"], **_moments(n_features))
     quartiles = {
@@ -104,10 +117,14 @@ def _starts(points: DataFrame, n_features: int) -> DataFrame:
     }
     robust = project(aggregate(points, ["cohort"], **quartiles), "cohort", **moments)
     both = stack(project(start, "*", origin=str(i)) for i, start in enumerate([classical, robust]))
-    return project(_with_fit(both, n_features, 1), "*", reached="double('inf')", is_moving="true")
+    fits = _with_fit(both, n_features, 1, 2 * _count_cohorts(points))
+    return project(fits, "*", reached="double('inf')", is_moving="true")
 
 
-def _concentrate(points: DataFrame, fits: DataFrame, n_features: int, coverage: float) -> DataFrame:
+def _nearest_moments(
+    points: DataFrame, fits: DataFrame, n_features: int, coverage: float
+) -> DataFrame:
+    """The moments of the share `coverage` of its cohort that is nearest to each fit."""
     attempt, moments = ["cohort", "origin"], _moments(n_features)
     shell = f"floor({_SHELLS_PER_DOUBLING} * log2(1 + {squared_distance(n_features)}))"
     placed = project(attach(points, fits, ["cohort"], "inner"), "*", shell=shell)
@@ -117,14 +134,7 @@ def _concentrate(points: DataFrame, fits: DataFrame, n_features: int, coverage:
     nearer = f"(sum(m0_0) OVER ({whole} ORDER BY shell) - m0_0)"
     taken = project(shells, "*", share=f"least(({wanted} - {nearer}) / m0_0, 1)")
     sums = {name: f"sum(share * {name})" for name in moments}
-    nearest = aggregate(taken.filter("share > 0"), attempt, before="max(reached)", **sums)
-    return project(
-        _with_fit(nearest, n_features, coverage),
-        *attempt,
-        "fit",
-        reached="fit.log_det",
-        is_moving=f"reached < before - {double(_TOLERANCE)}",
-    )
+    return aggregate(taken.filter("share > 0"), attempt, before="max(reached)", **sums)
 
 
 def _moments(n_features: int) -> dict[str, str]:
@@ -134,7 +144,7 @@ def _moments(n_features: int) -> dict[str, str]:
     return {f"m{i}_{j}": f"sum({factors[i]} * {factors[j]})" for i, j in cells}
 
 
-def _with_fit(moments: DataFrame, n_features: int, share: float) -> DataFrame:
+def _with_fit(moments: DataFrame, n_features: int, share: float, n_rows: int) -> DataFrame:
     """Replace the moments of the inner `share` of a cohort by a `fit` for all of it."""
     inflation = share / _chi_square_share(chi_square_quantile(share, n_features), n_features + 2)
     upper, lower = np.triu_indices(n_features + 1)
@@ -155,4 +165,6 @@ def _with_fit(moments: DataFrame, n_features: int, share: float) -> DataFrame:
         return pa.record_batch(fields).to_struct_array()
 
     names = list(_moments(n_features))
-    return moments.withColumn("fit", fit(F.array(*names))).drop(*names)
+    # Every task starts a Python worker, which a handful of matrices would not repay.
+    gathered = moments.repartition(1) if n_rows <= _FEW_FITS else moments
+    return gathered.withColumn("fit", fit(F.array(*names))).drop(*names)
