@@ -8,6 +8,8 @@ each to the next. The result does not depend on the cuts.
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,9 +24,10 @@ from chalkline.llm.edit_weights import (
     SOUND,
     TRUNCATED,
     cheapest_audit,
+    crossing_states,
     crossing_weights,
     edited_turns,
-    entry_states,
+    joined_weights,
 )
 from chalkline.llm.turn_parts import with_parts
 from chalkline.operators.frames import aggregate, project, stack
@@ -32,8 +35,13 @@ from chalkline.operators.joins import attach
 from chalkline.storage.scratch import settle
 
 COUNTS = ("blank", "duplicate", "truncated", "illegal", "cost")
+PARTS_PER_STRETCH = 4096
 
 _PART = ["conv_id", "part"]
+_ENDS = {"entry": str(NOBODY), "leave": str(END), "initial_before": "''"}
+_CROSSINGS = """
+    conv_id bigint, part array<bigint>, stretch bigint, entry int, leave int,
+    initial_before string"""
 _PLAN = "struct<cost:bigint,audit:string,turns:array<struct<row:int,role:string>>>"
 _PLAN_TYPE = pa.struct(
     {
@@ -68,8 +76,7 @@ def repair_conversations(turns: DataFrame, turns_per_part: int = 256) -> DataFra
     long_ones = settle(extents.filter("first_part < last_part").drop("first_part"))
 
     short = project(attach(rows, long_ones, ["conv_id"], "left_anti"), "*", is_echo="false")
-    ends = dict(entry=str(NOBODY), leave=str(END), initial_before="''")
-    whole = project(_outlined(short), "*", is_whole="true", **ends)
+    whole = project(_outlined(short), "*", is_whole="true", **_ENDS)
     if long_ones.isEmpty():
         return _repaired(whole)
     long_rows = settle(attach(rows, long_ones, ["conv_id"], "left_semi"))
@@ -119,31 +126,45 @@ def _outlined(rows: DataFrame) -> DataFrame:
 
 
 def _crossings(outlines: DataFrame) -> DataFrame:
-    """Per part, the states in which the best path enters and leaves, and the role before it."""
+    """Per part, the states in which the best path enters and leaves, and the role before it.
+
+    The path is first found from stretch to stretch, and then within each. So a conversation's own
+    task gets only one small row per million turns.
+    """
 
     @F.arrow_udf("array<array<bigint>>")
     def weigh(initials: pa.Array, faults: pa.Array, is_last: pa.Array) -> pa.Array:
         columns = (column.to_pylist() for column in (initials, faults, is_last))
         return pa.array(map(crossing_weights, *columns), pa.list_(pa.list_(pa.int64())))
 
-    def cross(parts: pa.Table) -> pa.Table:
-        numbers = parts["part"].to_pylist()
-        parts = parts.take(sorted(range(len(parts)), key=numbers.__getitem__))
-        entries = entry_states(parts["weights"].to_pylist())
-        columns = {
-            "entry": pa.array(entries, pa.int32()),
-            "leave": pa.array([*entries[1:], END], pa.int32()),
-            "initial_before": ["", *parts["last_initial"].to_pylist()[:-1]],
-        }
-        return pa.table({name: parts[name] for name in _PART} | columns)
-
     weighed = outlines.select(
         *_PART,
         F.expr("right(initials, 1) AS last_initial"),
         weigh("initials", "faults", F.expr("part = last_part")).alias("weights"),
     )
-    schema = "conv_id bigint, part array<bigint>, entry int, leave int, initial_before string"
-    return weighed.groupBy("conv_id").applyInArrow(cross, schema)
+    stretch, key = f"monotonically_increasing_id() DIV {PARTS_PER_STRETCH}", ["conv_id", "stretch"]
+    parts = settle(project(settle(weighed).orderBy(*_PART), "*", stretch=stretch))
+    stretches = project(parts.groupBy(key).applyInArrow(_join, parts.schema), "*", **_ENDS)
+    ends = stretches.groupBy("conv_id").applyInArrow(_cross, _CROSSINGS).drop("part")
+    return attach(parts, ends, key).groupBy(key).applyInArrow(_cross, _CROSSINGS).drop("stretch")
+
+
+def _join(parts: pa.Table) -> pa.Table:
+    """The last of consecutive parts, with the weights of them all."""
+    rows = sorted(parts.to_pylist(), key=itemgetter("part"))
+    weights = joined_weights([row["weights"] for row in rows])
+    return pa.Table.from_pylist([rows[-1] | {"weights": weights}], parts.schema)
+
+
+def _cross(parts: pa.Table) -> pa.Table:
+    """Give consecutive parts, which all carry the ends of their run, each its own."""
+    rows = sorted(parts.to_pylist(), key=itemgetter("part"))
+    states = crossing_states([row["weights"] for row in rows], rows[0]["entry"], rows[0]["leave"])
+    before = rows[0]["initial_before"]
+    for row, (entry, leave) in zip(rows, pairwise(states), strict=True):
+        row.update(entry=entry, leave=leave, initial_before=before)
+        before = row["last_initial"]
+    return pa.Table.from_pylist(rows, parts.drop_columns(["weights", "last_initial"]).schema)
 
 
 def _repaired(parts: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ back-pointers.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 # Who spoke last. `END` stands for either state in which a conversation may stop.
 STATES = NOBODY, SYSTEM, USER, ASSISTANT = range(4)
@@ -27,6 +28,9 @@ _ROLES = {USER: "user", ASSISTANT: "assistant"}
 _KEPT = {(NOBODY, "s"): SYSTEM} | {(at, _ROLES[_NEXT[at]][0]): _NEXT[at] for at in STATES}
 _UNREACHABLE = 2**56
 
+# The weights of a run of turns from each state before it to each after it.
+Crossing = Sequence[Sequence[int]]
+
 
 def cheapest_audit(initials: str, faults: str, entry: int, leave: int) -> tuple[int, str]:
     """Cost and letters of the best edits that lead from `entry` through the rows to `leave`."""
@@ -47,32 +51,47 @@ def edited_turns(audit: str, initials: str, state: int) -> Iterator[tuple[int |
         row += letter != "I"
 
 
-def crossing_weights(initials: str, faults: str, is_last: bool) -> list[list[int]]:
-    """A part's weight from each state to each, with the letters shortened to one digit, their rank.
+def crossing_weights(initials: str, faults: str, is_last: bool) -> Crossing:
+    """A part's weights, with the letters of each shortened to one digit, their rank.
 
     The letters of a part end with its last row, so two choices always differ within the part and
     later parts cannot overturn their order. A last part leads only to `END`.
     """
-    unit = 1 << _width(faults)
     columns = [_weights(initials, faults, leave) for leave in ([END] if is_last else STATES)]
-    table = []
-    for weights in zip(*columns, strict=True):
-        ranked = sorted(weight % unit for weight in weights)
-        table.append([weight // unit * 8 + ranked.index(weight % unit) for weight in weights])
-    return table
+    return [_shortened(weights, _width(faults)) for weights in zip(*columns, strict=True)]
+
+
+def joined_weights(crossings: Sequence[Crossing]) -> Crossing:
+    """The `crossing_weights` of consecutive parts, as if they were one."""
+
+    def chain(one: int, other: int) -> int:
+        return (one // 8 + other // 8) * 64 + one % 8 * 8 + other % 8
 
+    def join(first: Crossing, second: Crossing) -> Crossing:
+        columns = list(zip(*second, strict=True))
+        return [_shortened([min(map(chain, row, to)) for to in columns], 6) for row in first]
 
-def entry_states(crossings: Sequence[Sequence[Sequence[int]]]) -> list[int]:
-    """The state in which the best path enters each part, given their `crossing_weights`."""
-    remaining, choices = [0], []
+    return reduce(join, crossings)
+
+
+def crossing_states(crossings: Sequence[Crossing], entry: int, leave: int) -> list[int]:
+    """The states of the best path from `entry` to `leave` before, between and after the parts."""
+    remaining = [0] if leave == END else [_UNREACHABLE * (state != leave) for state in STATES]
+    choices = []
     for table in reversed(crossings):
         totals = [[own + 8 * remaining[to] for to, own in enumerate(row)] for row in table]
-        choices.append(bytes(row.index(min(row)) for row in totals))
+        choices.append([row.index(min(row)) for row in totals])
         remaining = [min(row) // 8 for row in totals]
-    states = [NOBODY]
+    states = [entry]
     for choice in choices[:0:-1]:
         states.append(choice[states[-1]])
-    return states
+    return [*states, leave]
+
+
+def _shortened(weights: Sequence[int], width: int) -> list[int]:
+    costs, letters = zip(*(divmod(weight, 1 << width) for weight in weights), strict=True)
+    ranks = map(sorted(letters).index, letters)
+    return [min(cost, _UNREACHABLE) * 8 + rank for cost, rank in zip(costs, ranks, strict=True)]
 
 
 def _width(faults: str) -> int:

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from chalkline.llm import chat_repair
 from chalkline.llm.chat_repair import repair_conversations
 from chalkline.llm.repair_digests import repair_digests
 from tests.llm.plain_repair import plain_repairs
@@ -13,6 +14,11 @@ from tests.support import frame, in_order, keyed, rows
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
+@pytest.fixture(autouse=True)
+def short_stretches(monkeypatch):
+    monkeypatch.setattr(chat_repair, "PARTS_PER_STRETCH", 3)
+
+
 def table(spark, turns):
     return with_clashing_columns(frame(spark, TURNS, turns)).repartition(3)
 
