@@ -39,23 +39,3 @@ def ascii_lower(text: str) -> str:
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of partitions that the frame's session gives a shuffle."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows of `docs`, unchanged, whose doc_id and text_hash are not in `listed`."""
-    return _match(docs, listed, "left_anti").select("record.*")
-
-
-def once_each(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """One row of `docs`, unchanged, for each doc_id and text_hash in `listed`."""
-    # The window is partitioned as the join is, so the texts are shuffled only once.
-    copy = "row_number() OVER (PARTITION BY identity ORDER BY xxhash64(record))"
-    numbered = project(_match(docs, listed, "left_semi"), "record", copy=copy)
-    return numbered.filter("copy = 1").select("record.*")
-
-
-def _match(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    records = project(docs, record="struct(*)", identity=f"array(bigint(doc_id), {TEXT_HASH})")
-    identities = project(listed, identity="array(doc_id, text_hash)")
-    # The list grows with the corpus, so it is never broadcast.
-    return records.join(identities.hint("shuffle_hash"), "identity", how)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from chalkline.llm.corpus import ascii_lower
 from chalkline.llm.salting import attach_salted
+from chalkline.llm.sieve import sift
 from chalkline.operators.frames import aggregate, project, stack
 from chalkline.storage.scratch import Iteration, scratch_dir, settle
 from chalkline.storage.tables import StoredTable
@@ -41,9 +42,10 @@ _MEMBERS = f"{_ARRIVALS}, digest binary, variant string"
 class ExactDeduplicator:
     """Groups the equal texts in `feed`, a Parquet file or folder with doc_id and text.
 
-    Texts are equal if identical after lower-casing A-Z; null counts as empty. Files may be added
-    to the feed but must then stay as they are, because the state points into them. Started again
-    on the same `state_dir`, the deduplicator goes on where it stopped.
+    Texts are equal if identical after lower-casing A-Z; null counts as empty, and very long texts
+    are compared whole. Files may be added to the feed but must then stay as they are, because the
+    state points into them. Started again on the same `state_dir`, the deduplicator goes on where it
+    stopped.
 
     The state is keyed by the first `digest_bytes` of a text's SHA-256. Fewer bytes shrink it and
     cause more comparisons, but never change the result.
@@ -85,10 +87,13 @@ class ExactDeduplicator:
         )
 
     def survivors(self) -> DataFrame:
-        """The kept rows of the feed, with all their columns."""
+        """The kept rows of the feed, with all their columns. Hardly any of them is shuffled."""
         rows = self._spark.read.parquet(_literally(self._feed))
-        kept = self.groups().filter("kept").select("locator").hint("shuffle_hash")
-        return rows.join(kept, _locator(rows) == kept["locator"], "left_semi")
+        records = rows.select(F.struct("*").alias("record"), _locator(rows).alias("locator"))
+        dropped = settle(self.groups().filter("NOT kept").select("locator"))
+        suspects, others = sift(records, dropped, "locator")
+        cleared = suspects.join(dropped.hint("shuffle_hash"), "locator", "left_anti")
+        return stack([others, cleared]).select("record.*")
 
     def _log_arrivals(self) -> None:
         # A stream takes a plain path for a folder; as a pattern, the path may also name a file.
@@ -160,12 +165,12 @@ def _compared(hits: DataFrame) -> DataFrame:
 
 
 def _fetch(wanted: DataFrame) -> DataFrame:
-    """Add the text at each row's locator, reading only the files that are named."""
+    """Add the text at each row's locator, reading only those files and shuffling few others."""
     per_file = aggregate(wanted, ["locator.file"], n_rows="count(*)").collect()
     if not per_file:
         return project(wanted, "*", text="''")
     stored = wanted.sparkSession.read.parquet(*(_literally(unquote(row.file)) for row in per_file))
-    texts = _located(stored).select("locator", "text")
+    texts, _ = sift(_located(stored).select("locator", "text"), wanted, "locator")
     fetched = settle(texts.join(wanted.hint("shuffle_hash"), "locator"))
     if fetched.count() != sum(row.n_rows for row in per_file):
         raise RuntimeError("a file of the feed has changed since it was read")

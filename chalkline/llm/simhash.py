@@ -6,6 +6,7 @@ has an equal half. A key is therefore a codeword near one segment, which forgive
 with two exact halves of the others. Fingerprints that share a key are verified bit by bit.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -18,13 +19,16 @@ from xxhash import xxh64_intdigest
 
 from chalkline.llm.batches import slices, utf8_texts, word_runs
 from chalkline.llm.components import connected_components
-from chalkline.llm.corpus import TEXT_HASH, once_each, shuffle_partitions, texts_of
+from chalkline.llm.corpus import TEXT_HASH, shuffle_partitions, texts_of
 from chalkline.llm.golay import INDEX_BITS, nearby_codewords
 from chalkline.llm.parcels import at_each_address, route
+from chalkline.llm.sieve import sift
 from chalkline.operators.frames import aggregate, project
 from chalkline.operators.joins import attach
 from chalkline.storage.scratch import settle
 
+log = logging.getLogger(__name__)
+
 SHINGLE_SEED = 42
 MAX_DISTANCE = 3
 
@@ -47,7 +51,8 @@ def simhash_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     A-Z are lower-cased, words lie between ASCII white space, and a shingle is `shingle_words` of
     them, or all of a shorter text. A bit is set if it is in the XXH64 of over half the shingles, so
-    ties give 0, and a text that is null or has no words has the fingerprint 0.
+    ties give 0, and a text that is null or has no words has the fingerprint 0. A very long text
+    counts whole, a megabyte at a time.
     """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,11 +87,24 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row, unchanged, of each class of `near_duplicate_classes`: one with its component_id."""
+    """One row, unchanged, of each class of `near_duplicate_classes`: one with its component_id.
+
+    Rows that are alone in their class, which are most, are not shuffled.
+    """
     classes = near_duplicate_classes(docs, shingle_words, max_distance)
-    candidates = classes.filter("doc_id <=> component_id")
-    keepers = aggregate(candidates, ["class_key", "doc_id"], text_hash="min(text_hash)")
-    return once_each(docs, settle(keepers))
+    members = settle(project(classes, "class_key", identity="array(doc_id, text_hash)"))
+    first = "min(struct(identity[0] IS NULL, identity)).identity"
+    keepers = aggregate(members, ["class_key"], n_members="count(*)", keeper=first)
+    rivals = attach(members, keepers.filter("n_members > 1"), ["class_key"], "inner")
+    rivals = settle(project(rivals, "identity", is_kept="identity = keeper").distinct())
+
+    records = project(docs, record="struct(*)", identity=f"array(bigint(doc_id), {TEXT_HASH})")
+    suspects, others = sift(records, rivals, "identity")
+    # The window is partitioned as the join is, so the suspects are shuffled only once.
+    copy = "row_number() OVER (PARTITION BY identity ORDER BY xxhash64(string(record)))"
+    distinct = project(suspects, "*", copy=copy).filter("copy = 1")
+    judged = distinct.join(rivals.hint("shuffle_hash"), "identity", "left")
+    return others.select("record.*").union(judged.filter("is_kept IS NOT FALSE").select("record.*"))
 
 
 def link_fingerprints(
@@ -108,6 +126,7 @@ def link_fingerprints(
     if crowded.isEmpty():
         return links
     crowd = settle(keyed.join(crowded, "key", "left_semi").select("fingerprint").distinct())
+    log.info("%d fingerprints have crowded keys and are matched on exact ones", crowd.count())
     n_groups = _count_groups(crowd, len(_BLIND_SPOTS))
     return links.union(_verify(_with_keys(crowd, _blind_spot_keys), n_groups, max_distance))
 

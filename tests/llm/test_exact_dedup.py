@@ -1,5 +1,8 @@
 """The streaming deduplicator: its groups, its state and its byte comparison."""
 
+import random
+from collections import defaultdict
+
 import pytest
 
 from chalkline.llm.exact_dedup import ExactDeduplicator, drop_exact_duplicates
@@ -47,6 +50,17 @@ def test_one_row_of_each_text_stays(spark):
     assert rows(result, "doc_id", "text") == in_order(kept)
 
 
+def test_groups_equal_those_of_a_dictionary(spark, tmp_path):
+    draw, groups = random.Random(1), defaultdict(list)
+    texts = ["".join(draw.choices("aAbäÄ ", k=draw.randint(0, 4))) or None for _ in range(3000)]
+    for doc, text in enumerate(texts):
+        groups[(text or "").encode().lower()].append(doc)
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/feed")
+    found = ExactDeduplicator(spark, f"{tmp_path}/feed", f"{tmp_path}/state").catch_up()
+    expected = ((doc, ids[-1], len(ids), doc == ids[-1]) for ids in groups.values() for doc in ids)
+    assert rows(found, *COLUMNS) == in_order(expected)
+
+
 def test_empty_table(spark):
     assert rows(drop_exact_duplicates(documents(spark, []))) == []
 
