@@ -8,11 +8,14 @@ WITH best AS (
     SELECT *, (score - avg(score) OVER test) / nullif(stddev_pop(score) OVER test, 0) AS z
     FROM best
     WINDOW test AS (PARTITION BY year, subject, grade)
+), priors AS (
+    SELECT student_key, years.year, avg(z) AS prior
+    FROM (SELECT DISTINCT student_key, year FROM standardised) years
+    JOIN standardised earlier USING (student_key)
+    WHERE earlier.year < years.year
+    GROUP BY ALL
 ), histories AS (
-    SELECT *, avg(z) OVER (PARTITION BY student_key ORDER BY year
-                           RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
-    FROM standardised
-    WHERE z IS NOT NULL
+    SELECT * FROM standardised JOIN priors USING (student_key, year) WHERE z IS NOT NULL
 ), residuals AS (
     SELECT *,
            z - regr_intercept(z, prior) OVER test - prior * regr_slope(z, prior) OVER test AS gain
