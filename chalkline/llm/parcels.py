@@ -8,7 +8,7 @@ a row (address, payload), and let Spark group the parcels by address.
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -75,22 +75,31 @@ def at_each_address(
 
 
 def exchange(
-    handle: Callable[..., Addressed], *inputs: DataFrame, n_addresses: int, spread: int = 1
+    handle: Callable[..., Addressed], *inputs: DataFrame, spread: int = 1, **sending: int
 ) -> DataFrame:
-    """Like `at_each_address`, where `handle` gives records and their addresses: the routed parcels.
+    """The parcels of `send`, routed."""
+    return route(send(handle, *inputs, **sending), spread)
+
+
+def send(
+    handle: Callable[..., Addressed], *inputs: DataFrame, n_addresses: int, bulk: int = 1
+) -> DataFrame:
+    """Like `at_each_address`, where `handle` gives records and their addresses: their parcels.
 
     Records reach one of a thousand addresses directly. For each further factor of a thousand they
-    are first gathered near their address, with those of other senders, and packed again.
+    are first gathered near their address, with those of other senders, and packed again; all hops
+    then fan out equally. Senders with enough records to fill `bulk` times as many parcels need a
+    relay that much later.
     """
-    strides = [1]
-    while strides[0] * MAX_FAN_OUT < n_addresses:
-        strides.insert(0, strides[0] * MAX_FAN_OUT)
+    n_hops = next(n for n in count(1) if (bulk * MAX_FAN_OUT) ** n >= n_addresses)
+    fan_out = math.ceil(n_addresses ** (1 / n_hops))
+    strides = [fan_out**hop for hop in reversed(range(n_hops))]
     parcels = at_each_address(
         lambda here, *rows: _forward(*handle(here, *rows), here, strides[0]), *inputs
     )
     for stride in strides[1:]:
         parcels = at_each_address(partial(_relay, stride=stride), route(parcels))
-    return route(parcels, spread)
+    return parcels
 
 
 def bundle_documents(docs: DataFrame, bundle_bytes: int) -> tuple[DataFrame, int]:
@@ -104,13 +113,13 @@ def bundle_documents(docs: DataFrame, bundle_bytes: int) -> tuple[DataFrame, int
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_bundles = max(math.ceil(total / bundle_bytes), cores)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             records = pa.table(batch.select(_DOCUMENTS.names)).cast(_DOCUMENTS)
             yield from pack(records, batch["bundle"].to_numpy()).to_batches()
 
     addressed = project(docs, "*", bundle=f"pmod(xxhash64(doc_id, text), {n_bundles})")
-    return route(addressed.mapInArrow(send, PARCELS)), n_bundles
+    return route(addressed.mapInArrow(wrap, PARCELS)), n_bundles
 
 
 def open_bundle(parcels: pa.Table) -> pa.Table:

@@ -28,6 +28,7 @@ from chalkline.llm.parcels import (
     exchange,
     open_bundle,
     route,
+    send,
     unpack,
 )
 from chalkline.operators.frames import project, stack
@@ -71,10 +72,12 @@ def remove_repeated_passages(
     def in_bundle(method: Callable) -> Callable:
         return lambda number, docs, *more: method(_Bundle(number, docs, window, n_checkers), *more)
 
-    probes = exchange(in_bundle(_Bundle.probes), bundles, n_addresses=n_checkers)
+    # Probes and windows far outnumber the other records, so a relay pays off later for them.
+    to_checkers = {"n_addresses": n_checkers, "bulk": 8}
+    probes = exchange(in_bundle(_Bundle.probes), bundles, **to_checkers)
     hits = exchange(_match_anchors, probes, n_addresses=n_bundles)
-    windows = exchange(in_bundle(_Bundle.first_windows), bundles, hits, n_addresses=n_checkers)
-    pairs = exchange(_pair_windows, windows, n_addresses=n_bundles)
+    windows = exchange(in_bundle(_Bundle.first_windows), bundles, hits, **to_checkers)
+    pairs = send(_pair_windows, windows, n_addresses=n_bundles)
     leads = route(stack([project(hits, "*", is_hit="true"), project(pairs, "*", is_hit="false")]))
     quotes = exchange(in_bundle(_Bundle.quote), bundles, leads, n_addresses=n_bundles)
     return at_each_address(in_bundle(_Bundle.cut), bundles, quotes, returns=_RESULT)

@@ -41,7 +41,7 @@ def test_random_texts_over_a_small_alphabet(spark, window, alphabet):
 
 
 def test_relayed_records_give_the_same_result(spark, monkeypatch):
-    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 3)
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 2)
     records = [(doc, f"{prose(doc, doc % 17)} {prose(-(doc % 50), 30)}") for doc in range(150)]
     result = remove_repeated_passages(documents(spark, records), bundle_bytes=2000)
     assert rows(result, *COLUMNS) == in_order(every_window(records, 20))
