@@ -8,13 +8,14 @@ Intervals are rows with `first_day` and `last_day`, both included. One that lack
 before it begins, covers nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from chalkline.functions.expressions import only_if, rows_of
-from chalkline.operators.frames import aggregate, project
+from chalkline.operators.frames import aggregate, project, stack
 from chalkline.operators.joins import attach
+from chalkline.storage.scratch import settle
 
 _EVENTS = rows_of(
     [{"day": "first_day", "change": "1"}, {"day": "date_add(last_day, 1)", "change": "-1"}]
@@ -78,6 +79,74 @@ def with_overlaps(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def interval_join(
+    intervals: DataFrame, others: DataFrame, keys: Sequence[str], /, **weights: str
+) -> DataFrame:
+    """Join each interval to the `others` of its key that it overlaps, and sum over those.
+
+    Each name=weight gives a whole number per row of `others`, null adding 0. It adds a struct of
+    that name with the weight of the others that the interval `met`, of those that have `begun` and
+    that have `ended` within it, and the `days` in common, each times its weight.
+
+    Every row is kept, with zeros if it meets nothing. Null keys are equal. No pair is ever formed:
+    the sums are differences of running totals at the two ends of each distinct interval.
+    `intervals` is read twice.
+    """
+    if not weights:
+        raise ValueError("name at least one weight")
+    extent = [*keys, "first_day", "last_day"]
+    asked = settle(intervals.filter("first_day <= last_day").select(*extent).distinct())
+    ends = {"_opening": "unix_date(first_day) - 1L", "_closing": "bigint(unix_date(last_day))"}
+    probes = project(asked, *keys, _day=f"explode(array({', '.join(ends.values())}))")
+    marks = settle(_totals_up_to(probes, others, keys, weights))
+    for end, day in ends.items():
+        reading = project(marks, *keys, "_day", **{end: f"struct({', '.join(weights)})"})
+        asked = attach(project(asked, "*", _day=day), reading.hint("merge"), [*keys, "_day"])
+        asked = asked.drop("_day")
+
+    def sums(name: str) -> str:
+        def gain(closing: str, opening: str) -> str:
+            return f"coalesce(_closing.{name}.{closing} - _opening.{name}.{opening}, 0)"
+
+        gains = (f"{gain(field, field)} AS {field}" for field in ("begun", "ended", "days"))
+        return f"struct({gain('begun', 'ended')} AS met, {', '.join(gains)})"
+
+    found = attach(intervals, asked.hint("merge"), extent)
+    return project(found, *intervals.columns, **{name: sums(name) for name in weights})
+
+
+def _totals_up_to(
+    probes: DataFrame, intervals: DataFrame, keys: Sequence[str], weights: Mapping[str, str]
+) -> DataFrame:
+    """By the end of each probed `_day`: the weight begun and ended, and the days that it covered."""
+    ends = project(
+        intervals.filter("first_day <= last_day"),
+        *keys,
+        "posexplode(array(first_day, last_day)) AS (_end, _date)",
+        **{f"_{name}_weight": f"bigint({weight})" for name, weight in weights.items()},
+    )
+    changes, totals, so_far = {}, {}, f"OVER ({_by_key(keys)} ORDER BY _day)"
+    for name in weights:
+        own = {
+            f"_{name}_begun": f"IF(_end = 0, _{name}_weight, 0)",
+            f"_{name}_ended": f"IF(_end = 1, _{name}_weight, 0)",
+            # By day d, an open interval has covered d - first + 1 days, and then last replaces d.
+            f"_{name}_offset": f"_{name}_weight * IF(_end = 0, 1 - _day, _day)",
+        }
+        begun, ended, offset = (f"coalesce(sum({change}) {so_far}, 0)" for change in own)
+        days = f"({begun} - {ended}) * _day + {offset}"
+        totals[name] = f"struct({begun} AS begun, {ended} AS ended, {days} AS days)"
+        changes |= own
+    events = project(ends, *keys, _day="bigint(unix_date(_date))", **changes)
+    per_day = aggregate(
+        stack([events, project(probes, "*", _is_probed="true")]),
+        [*keys, "_day"],
+        _is_probed="bool_or(_is_probed)",
+        **{change: f"sum({change})" for change in changes},
+    )
+    return project(per_day, *keys, "_day", "_is_probed", **totals).filter("_is_probed")
+
+
 def _sweep(intervals: DataFrame, keys: Sequence[str], every_event: bool = False) -> DataFrame:
     """The days on which a key's `depth` makes a `change`; with `every_event`, also one of 0."""
     events = project(intervals.filter("first_day <= last_day"), *keys, _EVENTS)

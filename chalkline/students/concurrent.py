@@ -19,14 +19,15 @@ from chalkline.vocabulary import SCHOOL, STUDENT_AT_SCHOOL
 YEAR_END = date(2016, 5, 31)
 
 
+def with_days(spans: DataFrame, year_end: date = YEAR_END) -> DataFrame:
+    """Add the `first_day` and `last_day` that make spans intervals."""
+    last_day = f"coalesce(end_date, DATE '{year_end}')"
+    return project(spans, "*", first_day="begin_date", last_day=last_day)
+
+
 def contested_stays(spans: DataFrame, year_end: date = YEAR_END) -> DataFrame:
     """The unbroken runs of days on which a school holds a student who has several schools."""
-    dated = project(
-        spans,
-        *STUDENT_AT_SCHOOL,
-        first_day="begin_date",
-        last_day=f"coalesce(end_date, DATE '{year_end}')",
-    )
+    dated = with_days(spans, year_end).select(*STUDENT_AT_SCHOOL, "first_day", "last_day")
     dated = settle(dated.filter("first_day <= last_day"))
     school = f"struct({', '.join(SCHOOL)})"
     students = aggregate(dated, ["student_key"], has_several=f"min({school}) < max({school})")

@@ -7,8 +7,9 @@ from itertools import groupby
 
 import pytest
 
-from chalkline.operators.intervals import coverage, merge_intervals, with_overlaps
+from chalkline.operators.intervals import coverage, interval_join, merge_intervals, with_overlaps
 from chalkline.students.concurrent import concurrent_enrolment_days
+from chalkline.students.membership import classmate_absence_exposure, monthly_membership
 from tests.support import frame, in_order, keyed, rows, write_sources
 
 INTERVALS = "id int, key int, first_day date, last_day date"
@@ -57,6 +58,54 @@ def test_overlaps_equal_a_count_of_every_day(intervals):
     assert keyed(with_overlaps(table, ["key"]), "id", *columns) == expected
 
 
+def test_the_interval_join_equals_a_nested_loop(intervals):
+    table, days = intervals
+    others = [(key, covered, n % 7 - 2) for n, (key, covered) in enumerate(days) if n % 3 and n % 5]
+    expected = {}
+    for number, (key, own) in enumerate(days):
+        met = [(them, weight) for at, them, weight in others if at == key and {*own} & {*them}]
+        expected[number] = {
+            "met": sum(weight for _, weight in met),
+            "begun": sum(weight for them, weight in met if them[0] in own),
+            "ended": sum(weight for them, weight in met if them[-1] in own),
+            "days": sum(weight * len({*own} & {*them}) for them, weight in met),
+        }
+    weight = "IF(id % 5 > 0, id % 7 - 2, NULL)"
+    found = interval_join(table, table.filter("id % 3 > 0"), ["key"], sums=weight)
+    assert keyed(found, "id", "sums") == expected
+
+
+def test_the_interval_join_forms_no_pairs(spark):
+    n_rows, n_days = 200_000, (date.max - date(1960, 1, 1)).days + 1
+    extent = ("1 AS key", "DATE '1960-01-01' AS first_day", f"DATE '{date.max}' AS last_day")
+    crowd = spark.range(n_rows).selectExpr(*extent)
+    found = interval_join(crowd, crowd, ["key"], crowd="1").select("crowd.met", "crowd.days")
+    assert rows(found.groupBy("met", "days").count()) == [(n_rows, n_rows * n_days, n_rows)]
+
+
+def test_membership_and_classmates_worked_by_hand(spark, tmp_path):
+    spans = [
+        dict(begin_date=day(0), end_date=day(19)),
+        dict(begin_date=day(10), end_date=day(39)),
+        dict(student_key=2, begin_date=day(30), end_date=day(34), isp_days=5, cnt_total=1),
+        dict(student_key=2, begin_date=day(38), isp_days=5),
+        dict(student_key=3, begin_date=day(0), end_date=day(4), grade="06", isp_days=0),
+        dict(student_key=4, begin_date=None),
+    ]
+    folder = write_sources(tmp_path, attendance_spans=spans)
+    assert rows(monthly_membership(spark, folder, year_start=day(1), year_end=day(50))) == [
+        (1, 1, "05", day(0), 2, 1, 0, 31, 31 / 30),
+        (1, 1, "05", day(31), 3, 1, 3, 26, 26 / 20),
+        (1, 1, "06", day(0), 1, 0, 1, 4, 4 / 30),
+        (1, 1, "06", day(31), 0, 0, 0, 0, 0),
+    ]
+    assert rows(classmate_absence_exposure(spark, folder, year_end=day(50))) == [
+        (1, 1, "05", 1, False, 40, 7, 7, 7 / 40, 1),
+        (1, 1, "05", 2, True, 18, 7, 0, 7 / 18, 0),
+        (1, 1, "06", 3, None, 5, 0, 0, 0, None),
+    ]
+
+
 def test_shared_days_worked_by_hand(spark, tmp_path):
     may = [None, *(date(2016, 5, number) for number in range(1, 32))]
     spans = [
