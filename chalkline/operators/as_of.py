@@ -2,14 +2,16 @@
 
 Time is cut into hours. Each hour of a key is folded into one row, the running aggregate is taken
 over those, and its value is handed to the next hour as that hour's earliest row. A key with a third
-of all rows thus spreads over as many tasks as it has hours.
+of all rows thus spreads over as many tasks as it has hours. Times are timestamps or dates.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from chalkline.operators.frames import aggregate, project, stack
+from chalkline.functions.expressions import only_if
+from chalkline.operators.frames import aggregate, project, stack, update
 
 _BUCKET_MICROS = 3600 * 10**6
 _FOLDS = ("sum", "min", "max")
@@ -22,19 +24,22 @@ def with_running(
     /,
     *,
     strict: bool = False,
+    reverse: bool = False,
     **measures: tuple[str, str],
 ) -> DataFrame:
     """Add, for each name=(fold, value), the sum, min or max over the key's rows so far.
 
     Rows of one time all count, or with `strict` none of them. Null keys are equal. A row without a
-    time counts for no other and gets nulls. `rows` is read twice.
+    time counts for no other and gets nulls. With `reverse`, the rows still to come count instead.
+    `rows` is read twice.
     """
     if unknown := {fold for fold, _ in measures.values()}.difference(_FOLDS):
         raise ValueError(f"cannot carry {sorted(unknown)} from hour to hour")
     values = {f"_{name}": f"nvl2({time}, {value}, NULL)" for name, (_, value) in measures.items()}
     folds = {name: f"{fold}(_{name})" for name, (fold, _) in measures.items()}
     hour = f"_at - pmod(_at, {_BUCKET_MICROS})"
-    timed = project(rows, "*", **values, _at=f"unix_micros({time})", _hour=hour, _is_row="true")
+    at = f"{-1 if reverse else 1} * {_in_micros(rows, time)}"
+    timed = project(rows, "*", **values, _at=at, _hour=hour, _is_row="true")
 
     hours = aggregate(timed, [*keys, "_hour"], **{f"_{name}": fold for name, fold in folds.items()})
     by_key = f"PARTITION BY {', '.join(keys)}"
@@ -57,14 +62,28 @@ def as_of_join(
     name: str,
     *,
     strict: bool = False,
+    forward: bool = False,
+    tolerance: timedelta | None = None,
 ) -> DataFrame:
     """Add `name`: the latest row of `history` with the row's key and no later time, or null.
 
     With `strict` its time must be earlier. It comes as a struct of `time` and the other columns
-    that are no keys; of several at one time, the greatest is taken.
+    that are no keys; of several at one time, the greatest is taken. With `forward` all is mirrored:
+    the match is the least of the next rows. One further away than `tolerance` is no match.
     """
     fields = ", ".join([time, *(other for other in history.columns if other not in (*keys, time))])
     entries = project(history, *keys, time, _entry=f"struct({fields})")
-    both = stack([rows, entries])
-    matched = with_running(both, keys, time, strict=strict, **{name: ("max", "_entry")})
-    return matched.filter("_entry IS NULL").drop("_entry")
+    both, closest = stack([rows, entries]), {name: ("min" if forward else "max", "_entry")}
+    matched = with_running(both, keys, time, strict=strict, reverse=forward, **closest)
+    matched = matched.filter("_entry IS NULL").drop("_entry")
+    if tolerance is None:
+        return matched
+    apart = f"abs({_in_micros(matched, time)} - {_in_micros(matched, f'{name}.{time}')})"
+    is_near = f"{apart} <= {tolerance // timedelta(microseconds=1)}"
+    return update(matched, **{name: only_if(is_near, name)})
+
+
+def _in_micros(rows: DataFrame, time: str) -> str:
+    """A time as a number. Dates are 24 hours apart, even where the clocks change."""
+    [(_, kind)] = rows.selectExpr(time).dtypes
+    return f"(unix_date({time}) * {86_400 * 10**6})" if kind == "date" else f"unix_micros({time})"

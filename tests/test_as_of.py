@@ -9,7 +9,8 @@ import pytest
 from chalkline.operators.as_of import as_of_join, with_running
 from chalkline.rules import PREVIEW
 from chalkline.students.corrections import correction_history
-from tests.support import frame, keyed, later, rows, source
+from chalkline.students.withdrawals import withdrawal_follow_ups
+from tests.support import frame, keyed, later, rows, source, write_sources
 
 EVENTS = "id int, key int, time timestamp, value int"
 
@@ -53,6 +54,55 @@ def test_the_as_of_join_equals_a_nested_loop(spark, strict):
     assert keyed(found.selectExpr("id", "match.id AS matched"), "id", "matched") == expected
 
 
+@pytest.mark.parametrize(
+    ("forward", "strict", "hours"), [(True, False, None), (True, True, 1), (False, False, 1)]
+)
+def test_direction_and_tolerance_equal_a_nested_loop(spark, forward, strict, hours):
+    asking, history, tolerance = events(4), events(5), hours and timedelta(hours=hours)
+    sign, closest = (1, min) if forward else (-1, max)
+    least, most, expected = timedelta(microseconds=strict), tolerance or timedelta.max, {}
+    for number, key, time, _ in asking:
+        timed = [(row[2], row[0]) for row in history if row[1] == key and time and row[2]]
+        near = [match for match in timed if least <= sign * (match[0] - time) <= most]
+        expected[number] = closest(near)[1] if near else None
+    tables = (frame(spark, EVENTS, records) for records in (asking, history))
+    options = {"strict": strict, "forward": forward, "tolerance": tolerance}
+    found = as_of_join(*tables, ["key"], "time", "match", **options)
+    assert keyed(found.selectExpr("id", "match.id AS matched"), "id", "matched") == expected
+
+
+def test_withdrawals_worked_by_hand(spark, tmp_path):
+    # The clocks go back within the thirty days.
+    left = date(2015, 10, 15)
+
+    def entering(student, school, days_later, **others):
+        begin = left + timedelta(days_later)
+        return dict(student_key=student, school_no=school, begin_date=begin, **others)
+
+    spans = [
+        *(dict(student_key=student, end_date=left) for student in range(1, 8)),
+        entering(1, 3, 1),
+        entering(1, 2, 1),
+        entering(2, 1, 30),
+        entering(3, 2, 31),
+        entering(4, 2, 0),
+        entering(4, 3, 5),
+        entering(5, 1, 1, grade="06"),
+        entering(6, 2, -9, end_date=left),
+        dict(student_key=8, end_date=date(2016, 5, 2)),
+    ]
+    found = withdrawal_follow_ups(spark, write_sources(tmp_path, attendance_spans=spans))
+    assert rows(found, "student_key", "school", "outcome", "next_school", "days_away") == [
+        (1, 1, "moved", 2, 0),
+        (2, 1, "returned", 1, 29),
+        (3, 1, "unaccounted", None, None),
+        (4, 1, "held_elsewhere", None, None),
+        (6, 1, "unaccounted", None, None),
+        (6, 2, "unaccounted", None, None),
+        (7, 1, "unaccounted", None, None),
+    ]
+
+
 def test_corrections_worked_by_hand(spark):
     spring = dict(begin_date=date(2016, 1, 4))
     reports = [
