@@ -33,9 +33,11 @@ from chalkline.students import (
     concurrent,
     corrections,
     demographics,
+    membership,
     panel,
     proficiency,
     transfers,
+    withdrawals,
 )
 
 JOBS = {
@@ -94,6 +96,9 @@ JOBS = {
         transfers.student_transfer_flows,
         concurrent.concurrent_enrolment_days,
         concurrent.concurrent_enrolment_periods,
+        membership.monthly_membership,
+        membership.classmate_absence_exposure,
+        withdrawals.withdrawal_follow_ups,
         corrections.attendance_correction_history,
         panel.student_year_panel,
         span_store.upsert_attendance_spans,
