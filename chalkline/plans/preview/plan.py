@@ -44,6 +44,10 @@ class PreviewRun(Run):
     def directory(self) -> DataFrame:
         return self.sources["school_directory"]
 
+    def reports_of(self, measure: str) -> DataFrame:
+        """This year's reports of a measure beside last year's."""
+        return reported.paired_reports(self.sources["reported_rates"], measure, self.rules)
+
     @step
     def subject_cells(self) -> DataFrame:
         return success.subject_cells(self.sources["school_base"], self.rules)
@@ -104,15 +108,15 @@ class PreviewRun(Run):
 
     @output_step(outputs.GRAD_GRADES)
     def grad_grades(self) -> DataFrame:
-        return reported.grad_grades(self.sources["reported_rates"], self.rules)
+        return reported.grad_grades(self.reports_of("graduation"), self.rules)
 
     @output_step(outputs.READY_GRAD_GRADES)
     def ready_grad_grades(self) -> DataFrame:
-        return reported.ready_grad_grades(self.sources["reported_rates"], self.rules)
+        return reported.ready_grad_grades(self.reports_of("ready_graduate"), self.rules)
 
     @output_step(outputs.ELPA_GRADES)
     def elpa_grades(self) -> DataFrame:
-        return reported.elpa_grades(self.sources["reported_rates"], self.rules)
+        return reported.elpa_grades(self.reports_of("elpa_growth"), self.rules)
 
     @step
     def subgroup_averages(self) -> DataFrame:

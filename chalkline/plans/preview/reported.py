@@ -1,4 +1,7 @@
-"""Indicators whose rates other offices report: graduation, readiness, ELPA and absenteeism."""
+"""Indicators whose rates other offices report: graduation, readiness, ELPA and absenteeism.
+
+The first three are graded from the `paired_reports` of their measure.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -16,11 +19,11 @@ from chalkline.rules import PreviewRules
 from chalkline.vocabulary import SCHOOL, SCHOOL_SUBGROUP, STANDARD_NAMES, names_by_label
 
 
-def grad_grades(reported: DataFrame, rules: PreviewRules) -> DataFrame:
+def grad_grades(pairs: DataFrame, rules: PreviewRules) -> DataFrame:
     """Grade graduation rates on their level and against the targets set last year."""
     too_few = f"latest.n_students < {rules.min_n}"
     return project(
-        _two_years(reported, "graduation", rules),
+        pairs,
         *SCHOOL_SUBGROUP,
         grad_rate_prior=only_if(f"earlier.n_students >= {rules.min_n}", "earlier.rate"),
         grad_rate="latest.rate",
@@ -35,10 +38,10 @@ def grad_grades(reported: DataFrame, rules: PreviewRules) -> DataFrame:
     )
 
 
-def ready_grad_grades(reported: DataFrame, rules: PreviewRules) -> DataFrame:
+def ready_grad_grades(pairs: DataFrame, rules: PreviewRules) -> DataFrame:
     """Grade the share of college-ready graduates on its level and against last year's targets."""
     return project(
-        _two_years(reported, "ready_graduate", rules),
+        pairs,
         *SCHOOL_SUBGROUP,
         act_grad_prior=only_if("earlier.eligible = 1", "earlier.rate"),
         act_grad="latest.rate",
@@ -50,12 +53,11 @@ def ready_grad_grades(reported: DataFrame, rules: PreviewRules) -> DataFrame:
     )
 
 
-def elpa_grades(reported: DataFrame, rules: PreviewRules) -> DataFrame:
+def elpa_grades(pairs: DataFrame, rules: PreviewRules) -> DataFrame:
     """Grade the share of English learners who met the language growth standard."""
-    identified = reported.filter(f"year = {rules.year} AND subgroup <> 'Unidentified'")
     too_few = f"latest.n_students < {rules.elpa_min_n}"
     return project(
-        _two_years(identified, "elpa_growth", rules),
+        pairs.filter("subgroup <> 'Unidentified'"),
         *SCHOOL_SUBGROUP,
         pct_met_growth_standard="latest.rate",
         grade_elpa=unless(too_few, letter("latest.rate", rules.elpa_growth_scale)),
@@ -103,7 +105,7 @@ def absenteeism_grades(
     )
 
 
-def _two_years(reported: DataFrame, measure: str, rules: PreviewRules) -> DataFrame:
+def paired_reports(reported: DataFrame, measure: str, rules: PreviewRules) -> DataFrame:
     """One row per school and subgroup reported this year, with structs `latest` and `earlier`.
 
     Complements ("Non-...") are dropped and unknown labels kept. Where a school reports a subgroup

@@ -50,7 +50,7 @@ def two_years(spark, measure, cases, **last_year):
     for school, (n_students, rate) in enumerate(cases):
         records.append(dict(measure_name=measure, school=school, n_students=n_students, rate=rate))
         records.append(dict(last_year, measure_name=measure, school=school, year=2016))
-    return source(spark, "reported_rates", records)
+    return reported.paired_reports(source(spark, "reported_rates", records), measure, PREVIEW)
 
 
 def test_graduation(spark):

@@ -116,7 +116,10 @@ def test_of_two_labels_for_a_subgroup_the_first_wins(spark):
         dict(measure_name="elpa_growth", subgroup=label, n_students=n, rate=rate)
         for label, (n, rate) in labels.items()
     ]
-    graded = reported.elpa_grades(source(spark, "reported_rates", reports), PREVIEW)
+    pairs = reported.paired_reports(
+        source(spark, "reported_rates", reports), "elpa_growth", PREVIEW
+    )
+    graded = reported.elpa_grades(pairs, PREVIEW)
     assert keyed(graded, "subgroup", "grade_elpa") == {"English Learners": "A", "Migrant": None}
 
 
