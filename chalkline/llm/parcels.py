@@ -89,7 +89,7 @@ def send(
     Records reach one of a thousand addresses directly. For each further factor of a thousand they
     are first gathered near their address, with those of other senders, and packed again; all hops
     then fan out equally. Senders with enough records to fill `bulk` times as many parcels need a
-    relay that much later.
+    relay that much later. A sender's records for one address arrive together and in their order.
     """
     n_hops = next(n for n in count(1) if (bulk * MAX_FAN_OUT) ** n >= n_addresses)
     fan_out = math.ceil(n_addresses ** (1 / n_hops))

@@ -1,7 +1,7 @@
 """Encoding documents as SentencePiece token ids, and decoding them.
 
 The lattice is built once for each distinct word of the corpus. Bundles of documents ask for their
-distinct words, the words are segmented where the requests meet, and the answers go back to the
+distinct words, the words are segmented where the requests meet, and just the tokens go back to the
 bundles. A frequent word therefore costs one request per bundle, and no vocabulary is broadcast.
 """
 
@@ -33,7 +33,7 @@ from chalkline.operators.frames import project
 _SPREAD = 4
 
 _REQUESTS = pa.schema({"word": pa.string(), "bundle": pa.int32()})
-_ANSWERS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
+_LEXICON = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 _RESULT = "doc_id bigint, token_ids array<int>, n_tokens bigint, round_trip boolean"
 
 
@@ -55,7 +55,8 @@ def encode_documents(docs: DataFrame, model: PieceModel, bundle_bytes: int = 2**
     requests = exchange(ask, bundles, n_addresses=n_addresses, spread=_SPREAD)
     words = at_each_address(_distinct_words, requests, returns="word string, address int")
     lexicon = segment_words(route(words, _SPREAD), model)
-    answers = exchange(_answer, requests, lexicon, n_addresses=n_bundles)
+    answer = partial(_answer, schema=_token_schema(model.speller))
+    answers = exchange(answer, requests, lexicon, n_addresses=n_bundles)
     assemble = partial(_assemble, speller=model.speller, **tools)
     return at_each_address(assemble, bundles, answers, returns=_RESULT)
 
@@ -98,10 +99,26 @@ def _distinct_words(address: int, requests: pa.Table) -> pa.Table:
     return pa.table({"word": words, "address": np.full(len(words), address, np.int32)})
 
 
-def _answer(address: int, requests: pa.Table, lexicon: pa.Table) -> Addressed:
+def _token_schema(speller: Speller) -> pa.Schema:
+    narrowest = pa.from_numpy_dtype(np.min_scalar_type(len(speller.spellings)))
+    return pa.schema({"id": narrowest, "begins_word": pa.bool_()})
+
+
+def _answer(address: int, requests: pa.Table, lexicon: pa.Table, schema: pa.Schema) -> Addressed:
+    """A record per token of each request. The words need not go back, as the tokens spell them."""
     asked = unpack(requests, _REQUESTS)
     ids = lexicon["ids"].take(pc.index_in(asked["word"], lexicon["word"])).combine_chunks()
-    return pa.table([asked["word"], ids], schema=_ANSWERS), asked["bundle"].to_numpy()
+    owners = ids.value_parent_indices().to_numpy()
+    tokens = pa.table([ids.flatten(), np.diff(owners, prepend=-1) > 0], schema=schema)
+    return tokens, asked["bundle"].to_numpy()[owners]
+
+
+def _read_answers(answers: pa.Table, speller: Speller) -> pa.Table:
+    tokens = unpack(answers, _token_schema(speller))
+    ids = tokens["id"].combine_chunks()
+    starts = np.flatnonzero(np.append(tokens["begins_word"].to_numpy(), True)).astype(np.int32)
+    words = pc.binary_join(pa.ListArray.from_arrays(starts, speller.spellings.take(ids)), b"")
+    return pa.table([words, pa.ListArray.from_arrays(starts, ids)], schema=_LEXICON)
 
 
 def _assemble(
@@ -115,7 +132,7 @@ def _assemble(
     batches = list(slices(open_bundle(texts).to_batches()))
     split = [splitter.split(batch["text"]) for batch in batches]
     all_words = pa.chunked_array(words.values for words in split)
-    lexicon = _with_long_words(unpack(answers, _ANSWERS), all_words, stitcher)
+    lexicon = _with_long_words(_read_answers(answers, speller), all_words, stitcher)
     entries, ids_of = pc.index_in(all_words, lexicon["word"]), lexicon["ids"].combine_chunks()
     encoded = []
     for batch, words in zip(batches, split, strict=True):
@@ -144,7 +161,7 @@ def _with_long_words(lexicon: pa.Table, words: pa.ChunkedArray, stitcher: Stitch
         return known[row_of[part]].values.to_numpy()
 
     stitched = [stitcher.stitch(word, ids_of) for word in long_ones]
-    return pa.concat_tables([lexicon, pa.table([long_ones, stitched], schema=_ANSWERS)])
+    return pa.concat_tables([lexicon, pa.table([long_ones, stitched], schema=_LEXICON)])
 
 
 def _is_long(words: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:

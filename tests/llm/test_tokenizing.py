@@ -14,7 +14,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 import chalkline
-from chalkline.llm import long_words
+from chalkline.llm import long_words, parcels
 from chalkline.llm.lattice import segment_words
 from chalkline.llm.long_words import MAX_WORD_CHARS, Stitcher
 from chalkline.llm.pieces import DEFAULT_MODEL, load_piece_model
@@ -50,6 +50,13 @@ def test_ids_equal_the_librarys(spark, model, library):
     assert found == {i: (ids, len(ids), True) for i, ids in enumerate(library.encode(texts))}
 
 
+def test_relayed_tokens_stay_with_their_words(spark, model, library, monkeypatch):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 4)
+    texts = [f"{prose(doc, 40)} 🙂{doc}" for doc in range(200)]
+    encoded = encode_documents(documents(spark, enumerate(texts)), model, bundle_bytes=3000)
+    assert keyed(encoded, "doc_id", "token_ids") == dict(enumerate(library.encode(texts)))
+
+
 def test_very_long_words_get_the_librarys_ids(spark, model, library):
     draw = random.Random(8)
     lengths = (MAX_WORD_CHARS - 1, MAX_WORD_CHARS, MAX_WORD_CHARS + 1, 2 * MAX_WORD_CHARS, 3001)
