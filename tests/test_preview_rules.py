@@ -50,7 +50,11 @@ def two_years(spark, measure, cases, **last_year):
     for school, (n_students, rate) in enumerate(cases):
         records.append(dict(measure_name=measure, school=school, n_students=n_students, rate=rate))
         records.append(dict(last_year, measure_name=measure, school=school, year=2016))
-    return reported.paired_reports(source(spark, "reported_rates", records), measure, PREVIEW)
+    return source(spark, "reported_rates", records)
+
+
+def paired(spark, measure, cases, **last_year):
+    return reported.paired_reports(two_years(spark, measure, cases, **last_year), measure, PREVIEW)
 
 
 def test_graduation(spark):
@@ -72,7 +76,7 @@ def test_graduation(spark):
         (30, None): (None, None, None),
     }
     last_year = dict(n_students=30, rate=80.0, amo_target=81.25, amo_target_double=82.4999)
-    graded = reported.grad_grades(two_years(spark, "graduation", expected, **last_year), PREVIEW)
+    graded = reported.grad_grades(paired(spark, "graduation", expected, **last_year), PREVIEW)
     found = keyed(graded, "school", "grade_grad_abs", "grade_grad_target", "grade_grad")
     assert found == dict(enumerate(expected.values()))
 
@@ -92,10 +96,10 @@ def test_readiness(spark):
     }
     last_year = dict(rate=20.0, amo_target=25.0, amo_target_double=30.0)
     letters = ("grade_ready_grad_abs", "grade_ready_grad_target", "grade_ready_grad")
-    rates = two_years(spark, "ready_graduate", expected, eligible=1, **last_year)
+    rates = paired(spark, "ready_graduate", expected, eligible=1, **last_year)
     found = keyed(reported.ready_grad_grades(rates, PREVIEW), "school", *letters)
     assert found == dict(enumerate(expected.values()))
-    no_baseline = two_years(spark, "ready_graduate", [(1, 24.9)], eligible=0, **last_year)
+    no_baseline = paired(spark, "ready_graduate", [(1, 24.9)], eligible=0, **last_year)
     assert rows(reported.ready_grad_grades(no_baseline, PREVIEW), *letters) == [("D", None, None)]
 
 
