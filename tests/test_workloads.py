@@ -1,6 +1,7 @@
 """What the jobs shuffle, sort and broadcast, which decides how large their input may be."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,7 +11,8 @@ from chalkline.plans.preview import reliability
 from chalkline.plans.preview.plan import PreviewRun
 from chalkline.rules import PREVIEW
 from chalkline.sources.tables import Sources
-from tests.support import physical_plan, write_sources
+from chalkline.students import attendance
+from tests.support import in_order, physical_plan, rows, write_sources
 
 
 @pytest.fixture
@@ -41,3 +43,30 @@ def test_copies_of_the_state_are_never_broadcast(spark, tmp_path):
     assert "Broadcast" not in physical_plan(run.success_rates)
     ranked = with_rank(run.settle_for_ranking(run.directory), run.RANKED_WITHIN, "school", "place")
     assert "Broadcast" not in physical_plan(ranked)
+
+
+def sorted_columns(result):
+    """The columns of the rows that the map side sorts to fold spans."""
+    plan = result._jdf.queryExecution().executedPlan().executedPlan()
+    while plan.children().size():
+        if plan.nodeName() == "Sort":
+            columns = list(plan.schema().fieldNames())
+        plan = plan.children().head()
+    return columns
+
+
+def test_spans_are_sorted_narrow_and_come_back_unchanged(spark, tmp_path):
+    days = (None, date.min, date(1969, 12, 31), date(1970, 1, 1), date.max)
+    numbers = (None, 1 - 2**31, -1, 0, 2**31 - 1)
+    columns = ("grade", "begin_date", "end_date", "isp_days", "instructional_program_num")
+    expected = [
+        (grade, begin, end, first, second, second or 0)
+        for grade in ("K", "12")
+        for begin, first in zip(days, numbers, strict=True)
+        for end, second in zip(days, numbers, strict=True)
+    ]
+    delivered = [dict(zip((*columns, "cnt_total"), row, strict=True)) for row in expected]
+    folder = write_sources(tmp_path, attendance_spans=delivered)
+    spans = attendance.attendance_span_dedup(spark, folder)
+    assert len(sorted_columns(spans)) == 9
+    assert rows(spans, *columns, "n_absences") == in_order(expected)
