@@ -11,6 +11,9 @@ from chalkline.operators.frames import aggregate, project
 from chalkline.operators.joins import attach
 from chalkline.storage.tables import RETENTION, Manifest, StoredTable
 
+# The keys of a batch with at most so many rows are broadcast.
+SMALL_BATCH_ROWS = 100_000
+
 
 class MergingTable(StoredTable):
     """A table that takes inserts and updates in named batches, each exactly once.
@@ -66,13 +69,8 @@ class MergingTable(StoredTable):
         n_buckets = earlier.n_buckets or self._n_buckets
         version = self._write_buckets(rows, n_buckets)
         if revise:
-            buckets = tuple(f"/{name}" for name in self._by_partition([version]))
-            folders = (folder for part in earlier.parts for folder in self._partitions_in(part))
-            nearby = self._read([folder for folder in folders if folder.endswith(buckets)])
             incoming = self._read([version]).drop("bucket")
-            units = incoming.select(*self._unit).distinct()
-            stored = attach(nearby.drop("bucket"), units, self._unit, "left_semi")
-            revise(self._merge(stored), incoming)
+            revise(self._stored_beside(incoming, version, earlier), incoming)
         batches = [batch] if self._replays_last_only else [*earlier.batches, batch]
         self._commit(version, Manifest([*earlier.parts, version], batches, n_buckets))
 
@@ -83,6 +81,13 @@ class MergingTable(StoredTable):
             version = self._write_buckets(self._merged(earlier), earlier.n_buckets)
             self._commit(version, replace(earlier, parts=[version]))
 
+    def _stored_beside(self, incoming: DataFrame, version: str, earlier: Manifest) -> DataFrame:
+        buckets = tuple(f"/{name}" for name in self._by_partition([version]))
+        folders = (folder for part in earlier.parts for folder in self._partitions_in(part))
+        nearby = self._read([folder for folder in folders if folder.endswith(buckets)])
+        units = incoming.select(*self._unit).distinct()
+        return self._merge(attach(nearby.drop("bucket"), units, self._unit, "left_semi"))
+
     def _merged(self, manifest: Manifest) -> DataFrame:
         rows = self._read(manifest.parts).drop("bucket")
         return self._merge(rows).select(rows.columns)
@@ -93,6 +98,24 @@ class MergingTable(StoredTable):
         return self._write(project(rows, "*", bucket=bucket).hint("rebalance", "bucket"))
 
 
+class LoggedTable(MergingTable):
+    """A table for batches that would touch every bucket: it stores them as they are, unshuffled.
+
+    `revise` gets the stored rows unfolded and, unless the batch is small, those of all units. It
+    can then fold and compare both in a single shuffle.
+    """
+
+    def _stored_beside(self, incoming: DataFrame, version: str, earlier: Manifest) -> DataFrame:
+        stored = self._read(earlier.parts).drop("bucket")
+        if not earlier.parts or incoming.count() > SMALL_BATCH_ROWS:
+            return stored
+        units = incoming.select(*self._unit).hint("broadcast")
+        return attach(stored, units, self._unit, "left_semi")
+
+    def _write_buckets(self, rows: DataFrame, n_buckets: int) -> str:
+        return self._write(project(rows, "*", bucket="0"))
+
+
 class RevisedTable(MergingTable):
     """A table in which a newer row replaces the older one of its key."""
 

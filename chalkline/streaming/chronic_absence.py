@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.operators.frames import aggregate, project
+from chalkline.operators.frames import aggregate, project, stack
+from chalkline.operators.gathering import gather
 from chalkline.rules import PREVIEW, AttendanceRules
-from chalkline.sources.schemas import schema_of
-from chalkline.storage.merging import MergingTable
+from chalkline.sources.schemas import column_types, schema_of
+from chalkline.storage.merging import LoggedTable, MergingTable
 from chalkline.storage.tables import StoredTable
 from chalkline.streaming.job import StreamJob
 from chalkline.students import attendance
@@ -20,9 +21,9 @@ _SCHEMA = """
 class ChronicAbsence(StreamJob):
     """Follows an `attendance_spans` feed; the result equals the batch rates over all rows so far.
 
-    Only the students in a batch are judged again: what they added to their school's counts before
-    is withdrawn, and what they add now is put in its place. Both must be judged alike, so the job
-    keeps the calendars and status flags of its first start, and `rules` must not change.
+    Only the students whom a batch changes are judged again: what they added to their school's
+    counts is withdrawn, and what they add now takes its place. Both must be judged alike, so the
+    job keeps the calendars and status flags of its first start, and `rules` must not change.
     """
 
     def __init__(
@@ -37,10 +38,10 @@ class ChronicAbsence(StreamJob):
         self._calendars = _as_first_seen(calendars, f"{state_dir}/calendars")
         self._flagged = _as_first_seen(flagged_students(demographics), f"{state_dir}/flags")
         self._rules = rules
-        self._spans = MergingTable(
+        self._spans = LoggedTable(
             spark,
             f"{state_dir}/spans",
-            attendance.SPAN_SUMMARY_SCHEMA,
+            _span_schema(),
             attendance.merge_spans,
             attendance.ENROLMENT,
             replays_last_only=True,
@@ -51,7 +52,7 @@ class ChronicAbsence(StreamJob):
 
     def store(self, rows: DataFrame, batch: str) -> None:
         self._spans.upsert(
-            attendance.summarize_spans(rows),
+            attendance.summarize_rows(rows),
             batch,
             lambda stored, incoming: self._rates.upsert(self._changes(stored, incoming), batch),
         )
@@ -61,17 +62,34 @@ class ChronicAbsence(StreamJob):
 
     def _changes(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         """By how much a batch moves each count. Sign -1 is a student before it and +1 after it."""
-        signed = project(stored, "*", sign="explode(array(-1, 1))").unionByName(
-            project(incoming, "*", sign="1")
-        )
-        spans = attendance.merge_spans(signed, within=["sign"])
-        enrolments = attendance.judge_enrolments(spans, self._calendars, self._rules, ["sign"])
+        rows = stack([project(stored, "*", is_new="false"), project(incoming, "*", is_new="true")])
+        changed = stack(map(_changed_enrolments, gather(rows, ["student_key"])))
+        enrolments = attendance.judge_collapsed(changed, self._calendars, self._rules, ["sign"])
         students = attendance.counted_students(with_status_flags(enrolments, self._flagged))
         return _add_counts(
             project(students, "*", n_students="sign", n_chronically_absent="IF(chronic, sign, 0)")
         )
 
 
+def _span_schema() -> str:
+    """A span's summary without its first and last receipt, on which no rate depends."""
+    columns = column_types(attendance.SPAN_SUMMARY_SCHEMA)
+    unused = ("first_received_at", "last_received_at")
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items() if name not in unused)
+
+
+def _changed_enrolments(rows: DataFrame) -> DataFrame:
+    """The enrolments without and with the new rows, by `sign`, where the two differ."""
+    signed = project(rows, "*", sign="explode(IF(is_new, array(1), array(-1, 1)))")
+    spans = attendance.merge_spans(signed, within=["sign"]).filter(attendance.IS_USABLE)
+    net = aggregate(
+        attendance.collapse_enrolments(spans, ["sign"]),
+        [*attendance.ENROLMENT, "race", "isp_days", "n_absences"],
+        sign="sum(sign)",
+    )
+    return net.filter("sign <> 0")
+
+
 def _as_first_seen(rows: DataFrame, path: str) -> DataFrame:
     table = StoredTable(rows.sparkSession, path, schema_of(rows))
     return table.read() if table.locations() else table.replace(rows)

@@ -11,8 +11,10 @@ from chalkline.plans.preview import reliability
 from chalkline.plans.preview.plan import PreviewRun
 from chalkline.rules import PREVIEW
 from chalkline.sources.tables import Sources
+from chalkline.storage import merging
+from chalkline.streaming.chronic_absence import ChronicAbsence
 from chalkline.students import attendance
-from tests.support import in_order, physical_plan, rows, write_sources
+from tests.support import in_order, physical_plan, rows, source, write_sources
 
 
 @pytest.fixture
@@ -70,3 +72,19 @@ def test_spans_are_sorted_narrow_and_come_back_unchanged(spark, tmp_path):
     spans = attendance.attendance_span_dedup(spark, folder)
     assert len(sorted_columns(spans)) == 9
     assert rows(spans, *columns, "n_absences") == in_order(expected)
+
+
+@pytest.mark.parametrize("small_batch_rows", [0, 100])
+def test_a_batch_of_spans_is_shuffled_once_and_once_more_for_flags(
+    spark, tmp_path, written_plans, monkeypatch, small_batch_rows
+):
+    monkeypatch.setattr(merging, "SMALL_BATCH_ROWS", small_batch_rows)
+    tables = source(spark, "school_calendars", [{}]), source(spark, "student_demographics", [])
+    job = ChronicAbsence(spark, str(tmp_path), *tables)
+    job.store(source(spark, "attendance_spans", [{}, dict(student_key=2)]), "0")
+    written_plans.clear()
+    job.store(source(spark, "attendance_spans", [dict(cnt_total=18)]), "1")
+    # The join to the flags has two sides.
+    assert len(student_shuffles(*written_plans)) == 3
+    job.compact()
+    assert rows(job.result(), "n_students", "n_chronically_absent") == [(2, 1)] * 2
