@@ -4,6 +4,9 @@ The grid has cells of width 1, 2, 4 and so on. A point's search widens to the sm
 cells that holds enough others, and their distances bound how far its neighbours can be. It then
 joins just the cells that this ball touches, in the grid whose cells are about as wide as the ball.
 Dense and sparse regions thus get about equally many candidates, and all steps are equi-joins.
+
+A point multiplies into levels, cells and candidates, which Spark's size estimates do not foresee.
+So rows are spread over the shuffle partitions around these steps, and no join side is broadcast.
 """
 
 from collections.abc import Sequence
@@ -40,11 +43,12 @@ def nearest_neighbours(
     grid = _Grid(sites, len(coordinates))
 
     balls = settle(grid.enclosing_balls(n_wanted))
-    nearest = _first(grid.sites_in(balls), _SPOT, "squared_distance, neighbour", n_wanted)
+    candidates = _spread(grid.sites_in(balls), _SPOT)
+    nearest = _first(candidates, _SPOT, "squared_distance, neighbour", n_wanted)
     listed = "sort_array(collect_list(struct(squared_distance, neighbour)))"
     is_self = " AND ".join(f"it.neighbour.{name} <=> member.{name}" for name in ids)
     others = f"posexplode(slice(filter(nearest, it -> NOT ({is_self})), 1, {k})) AS (place, found)"
-    paired = project(attach(located, aggregate(nearest, _SPOT, nearest=listed), _SPOT), "*", others)
+    paired = project(_join(located, aggregate(nearest, _SPOT, nearest=listed), _SPOT), "*", others)
     return project(paired, "member.*", "found.*", rank="place + 1")
 
 
@@ -56,8 +60,8 @@ class _Grid:
         self._origin, self._axes = low or 0, range(n_axes)
         self._top = ((high or 0) - self._origin).bit_length()
         self._wide = "bigint" if n_axes * 4 ** (self._top + 1) < 2**63 else "decimal(18)"
-        self._points = sites.filter("place = 1").select(*_SPOT)
-        self._sites = project(sites, "realm", site="point", neighbour="member")
+        self._points = _spread(sites.filter("place = 1").select(*_SPOT), _SPOT)
+        self._sites = project(_spread(sites, _SPOT), "realm", site="point", neighbour="member")
 
     def enclosing_balls(self, n_wanted: int) -> DataFrame:
         """For each point a squared radius, `reach`, with `n_wanted` sites inside, and its level."""
@@ -68,10 +72,10 @@ class _Grid:
         cells = settle(cells.filter(f"size(sites) >= {n_wanted} OR level = {self._top}"))
 
         own = self._in_cells(project(self._points, "*", level=levels), "point")
-        smallest = aggregate(attach(own, cells, _CELL, "left_semi"), _SPOT, level="min(level)")
+        smallest = aggregate(_join(own, cells, _CELL, "left_semi"), _SPOT, level="min(level)")
         distances = f"sort_array(transform(sites, site -> {self._squared_distance()}))"
         return project(
-            attach(self._in_cells(smallest, "point"), cells, _CELL).drop("level"),
+            _join(self._in_cells(smallest, "point"), cells, _CELL).drop("level"),
             *_SPOT,
             reach=f"array_max(slice({distances}, 1, {n_wanted}))",
             level=f"least(int(round(log2(greatest(reach, 1)) / 2)), {self._top})",
@@ -79,7 +83,7 @@ class _Grid:
 
     def sites_in(self, balls: DataFrame) -> DataFrame:
         """Each point with every `neighbour` in its ball and their `squared_distance`."""
-        probes, radius = balls, "ceil(sqrt(reach))"
+        probes, radius = _spread(balls, _SPOT), "ceil(sqrt(reach))"
         for axis in self._axes:
             low, high = (self._index(f"point[{axis}] {sign} {radius}") for sign in "-+")
             probes = project(probes, "*", **{f"c{axis}": f"explode(sequence({low}, {high}))"})
@@ -95,7 +99,7 @@ class _Grid:
         in_use = [level for (level,) in balls.select("level").distinct().collect()] or [0]
         levels = f"explode(array({', '.join(map(str, in_use))}))"
         filed = self._in_cells(project(self._sites, "*", level=levels), "site")
-        met = attach(touched.select(*_CELL, "point", "reach"), filed, _CELL, "inner")
+        met = _join(touched.select(*_CELL, "point", "reach"), filed, _CELL, "inner")
         measured = project(met, "*", squared_distance=self._squared_distance())
         inside = measured.filter("squared_distance <= reach")
         return inside.select(*_SPOT, "squared_distance", "neighbour")
@@ -115,6 +119,14 @@ class _Grid:
         return "(" + " + ".join(f"{value} * {value}" for value in exact) + ")"
 
 
+def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    return attach(rows, table.hint("merge"), keys, how)
+
+
 def _first(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
     """The first `count` rows of each key, with their `place`. Most others go before the shuffle."""
     place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"

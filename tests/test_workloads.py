@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from chalkline.operators.neighbours import nearest_neighbours
 from chalkline.operators.ranking import with_rank
 from chalkline.plans.preview import reliability
 from chalkline.plans.preview.plan import PreviewRun
@@ -88,3 +89,11 @@ def test_a_batch_of_spans_is_shuffled_once_and_once_more_for_flags(
     assert len(student_shuffles(*written_plans)) == 3
     job.compact()
     assert rows(job.result(), "n_students", "n_chronically_absent") == [(2, 1)] * 2
+
+
+def test_neighbours_are_ranked_in_many_tasks_without_broadcasts(spark, written_plans):
+    points = spark.range(30).selectExpr("id", "0 AS pool", "id * id AS x")
+    plan = physical_plan(nearest_neighbours(points, "pool", ["id"], ["x"], 2))
+    assert not any("Broadcast" in each for each in [*written_plans, plan])
+    below_ranking = plan[plan.rindex("WindowGroupLimit") :]
+    assert "REPARTITION_BY_NUM" in re.search("Exchange.*", below_ranking)[0]
