@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.functions.expressions import utc_date
 from chalkline.functions.rates import share_rounded_up
-from chalkline.operators.frames import aggregate, project
+from chalkline.operators.frames import aggregate, project, stack
+from chalkline.operators.gathering import gather
+from chalkline.operators.joins import attach
 from chalkline.rules import PREVIEW, AttendanceRules
-from chalkline.storage.merging import MergingTable, RevisedTable
+from chalkline.storage.merging import LoggedTable, RevisedTable
+from chalkline.storage.scratch import Iteration
 from chalkline.streaming.job import StreamJob
 from chalkline.students.attendance import SPAN, graded_rows, school_years
 from chalkline.vocabulary import SCHOOL, STUDENT_AT_SCHOOL
@@ -37,7 +40,8 @@ class AbsenceAlerts(StreamJob):
         super().__init__(state_dir)
         self._school_years = school_years(calendars).filter("instructional_days > 0")
         self._absent_pct = rules.absent_pct
-        self._reports = MergingTable(
+        self._scratch = Iteration(spark)
+        self._reports = LoggedTable(
             spark,
             f"{state_dir}/reports",
             _REPORT_SCHEMA,
@@ -48,16 +52,26 @@ class AbsenceAlerts(StreamJob):
         self._alerts = RevisedTable(spark, f"{state_dir}/result", _SCHEMA, STUDENT_AT_SCHOOL)
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        reports = first_reports(graded_rows(rows).filter("n_absences > 0"))
-        self._reports.upsert(reports, batch, self._revise)
+        self._reports.upsert(graded_rows(rows).filter("n_absences > 0"), batch, self._revise)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
     def _revise(self, stored: DataFrame, incoming: DataFrame) -> None:
-        reports = stored.unionByName(incoming)
+        together, *apart = gather(stored.unionByName(incoming), ["student_key"])
+        deciding = stack([self._of_alerted_students(together), *map(first_reports, apart)])
+        reports = self._scratch.settle(deciding)
         self._alerts.revise(find_alerts(reports, self._school_years, self._absent_pct))
 
+    def _of_alerted_students(self, reports: DataFrame) -> DataFrame:
+        """The reports that add absences for a student whose total reaches the school's limit."""
+        limits = _limits(self._school_years, self._absent_pct)
+        lowest = limits.selectExpr("coalesce(min(needed), 0)").first()[0]
+        total = f"sum(rise) OVER (PARTITION BY {', '.join(STUDENT_AT_SCHOOL)})"
+        near = project(_rises(reports), "*", absences=total).filter(f"absences >= {lowest}")
+        reached = attach(near, limits, SCHOOL, "inner").filter("absences >= needed")
+        return reached.select(reports.columns)
+
 
 def first_reports(rows: DataFrame) -> DataFrame:
     """When each span first reported each number of absences."""
@@ -81,10 +95,7 @@ def find_alerts(reports: DataFrame, school_years: DataFrame, absent_pct: int) ->
         before_day=f"sum(in_day) OVER ({by_student} ORDER BY day) - in_day",
         absences_final=f"sum(in_day) OVER ({by_student})",
     )
-    limits = project(
-        school_years, *SCHOOL, needed=share_rounded_up("instructional_days", absent_pct)
-    )
-    crossings = days.join(limits, list(SCHOOL)).filter(
+    crossings = days.join(_limits(school_years, absent_pct), list(SCHOOL)).filter(
         "before_day < needed AND before_day + in_day >= needed"
     )
     running = project(
@@ -101,10 +112,14 @@ def find_alerts(reports: DataFrame, school_years: DataFrame, absent_pct: int) ->
     )
 
 
+def _limits(school_years: DataFrame, absent_pct: int) -> DataFrame:
+    return project(school_years, *SCHOOL, needed=share_rounded_up("instructional_days", absent_pct))
+
+
 def _rises(reports: DataFrame) -> DataFrame:
     """The reports that raised their span's absences, with the `rise` and the `day`.
 
-    Resent rows are already folded away, so the calendar limits how many reports a span can have.
+    One task sorts a span's reports, so a hot span's must have been through `first_reports`.
     """
     earlier_in_span = (
         f"OVER (PARTITION BY {', '.join(SPAN)} ORDER BY received_at, n_absences"

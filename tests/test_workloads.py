@@ -13,6 +13,7 @@ from chalkline.plans.preview.plan import PreviewRun
 from chalkline.rules import PREVIEW
 from chalkline.sources.tables import Sources
 from chalkline.storage import merging
+from chalkline.streaming import absence_alerts
 from chalkline.streaming.chronic_absence import ChronicAbsence
 from chalkline.students import attendance
 from tests.support import in_order, physical_plan, rows, source, write_sources
@@ -97,3 +98,18 @@ def test_neighbours_are_ranked_in_many_tasks_without_broadcasts(spark, written_p
     assert not any("Broadcast" in each for each in [*written_plans, plan])
     below_ranking = plan[plan.rindex("WindowGroupLimit") :]
     assert "REPARTITION_BY_NUM" in re.search("Exchange.*", below_ranking)[0]
+
+
+def test_only_reports_that_bear_on_an_alert_are_dated(spark, tmp_path, monkeypatch):
+    find_alerts, dated = absence_alerts.find_alerts, []
+
+    def record(reports, *arguments):
+        dated.extend(rows(reports, "student_key", "n_absences"))
+        return find_alerts(reports, *arguments)
+
+    monkeypatch.setattr(absence_alerts, "find_alerts", record)
+    calendars = source(spark, "school_calendars", [{}, dict(school_no=2, instructional_days=10)])
+    job = absence_alerts.AbsenceAlerts(spark, str(tmp_path), calendars)
+    delivered = [dict(cnt_total=18), dict(cnt_total=18), dict(student_key=2, cnt_total=17)]
+    job.store(source(spark, "attendance_spans", delivered), "0")
+    assert dated == rows(job.result(), "student_key", "absences_final") == [(1, 18)]
