@@ -11,6 +11,7 @@ from chalkline.operators.ranking import with_rank
 from chalkline.plans.preview import reliability
 from chalkline.plans.preview.plan import PreviewRun
 from chalkline.rules import PREVIEW
+from chalkline.sources.delimited import read_delimited
 from chalkline.sources.tables import Sources
 from chalkline.storage import merging
 from chalkline.streaming import absence_alerts
@@ -113,3 +114,15 @@ def test_only_reports_that_bear_on_an_alert_are_dated(spark, tmp_path, monkeypat
     delivered = [dict(cnt_total=18), dict(cnt_total=18), dict(student_key=2, cnt_total=17)]
     job.store(source(spark, "attendance_spans", delivered), "0")
     assert dated == rows(job.result(), "student_key", "absences_final") == [(1, 18)]
+
+
+@pytest.mark.parametrize("name", ['Río, "A" ', "two\nlines", 'x"\n1,"y'])
+def test_a_file_is_split_over_tasks_unless_a_name_spans_lines(spark, tmp_path, name):
+    session, path = spark.newSession(), tmp_path / "schools.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    quoted = name.replace('"', '""')
+    lines = "".join(f'{number},"{quoted}"\n' for number in range(1000))
+    path.write_text(f"school,school_name\n{lines}", encoding="utf-8")
+    table = read_delimited(session, str(path), "school bigint, school_name string")
+    assert (table.rdd.getNumPartitions() > 1) == ("\n" not in name)
+    assert rows(table) == in_order((number, name) for number in range(1000))
