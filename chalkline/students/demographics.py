@@ -33,9 +33,14 @@ def flagged_students(demographics: DataFrame) -> DataFrame:
     return status_flags(demographics.filter(" OR ".join(_HAS_STATUS.values())))
 
 
-def with_status_flags(rows: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Add the three flags to rows with a `student_key`; false for students not in `flagged`."""
-    return attach(rows, per_student(flagged), ["student_key"]).fillna(False, list(STATUS_COLUMNS))
+def with_status_flags(rows: DataFrame, flagged: DataFrame, *, gathered: bool = False) -> DataFrame:
+    """Add the three flags to rows with a `student_key`; false for students not in `flagged`.
+
+    Rows that are `gathered` by student have no hot or null key, and are joined where they lie.
+    """
+    flags, key = per_student(flagged), ["student_key"]
+    joined = rows.join(flags, key, "left") if gathered else attach(rows, flags, key)
+    return joined.fillna(False, list(STATUS_COLUMNS))
 
 
 def student_subgroup_flags(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.functions.expressions import only_if
 from chalkline.operators.frames import aggregate, project, stack
+from chalkline.operators.gathering import gather
 from chalkline.sources.tables import Sources
-from chalkline.storage.scratch import output_or_scratch
+from chalkline.storage.scratch import output_or_scratch, settle
 from chalkline.storage.tables import StoredTable
 from chalkline.students import attendance, proficiency
 from chalkline.students.demographics import flagged_students, with_status_flags
@@ -15,6 +16,7 @@ from chalkline.vocabulary import SCHOOL, STUDENT_AT_SCHOOL
 ATTENDANCE_YEAR = 2016
 
 _KEY = ("student_key", "year")
+_DAYS = ("isp_days", "n_absences")
 _SCORES = ("math_score", "ela_score", "science_score")
 _BANDS = ("math_band", "ela_band")
 _SCHEMA = """
@@ -35,22 +37,28 @@ def link_records(sources: Sources, attendance_year: int = ATTENDANCE_YEAR) -> Da
     lowest number. The sources are stacked and folded, not joined, so retests never multiply.
     """
     spans = attendance.summarize_spans(sources["attendance_spans"]).filter(attendance.IS_USABLE)
-    days = {name: f"coalesce({name}, 0L)" for name in ("isp_days", "n_absences")}
+    days = {name: f"coalesce({name}, 0L)" for name in _DAYS}
     records = stack(
         [
-            project(spans, *STUDENT_AT_SCHOOL, **days, year=str(attendance_year)),
+            settle(project(spans, *STUDENT_AT_SCHOOL, **days, year=str(attendance_year))),
             sources["student_scores"].select(*_KEY, *SCHOOL, *_SCORES),
             sources["student_bands"].select(*_KEY, *SCHOOL, *_BANDS),
             proficiency.parse_records(sources["elpa_records"]).select(*_KEY, "composite"),
         ]
     )
-    folds = {name: f"sum({name})" for name in days}
+    together, *apart = map(_student_years, gather(records, ["student_key"]))
+    flagged = flagged_students(sources["student_demographics"])
+    others = (with_status_flags(part, flagged) for part in apart)
+    return stack([with_status_flags(together, flagged, gathered=True), *others])
+
+
+def _student_years(records: DataFrame) -> DataFrame:
+    folds = {name: f"sum({name})" for name in _DAYS}
     folds |= {name: f"max({name})" for name in (*_SCORES, *_BANDS, "composite")}
     claim = only_if("school IS NOT NULL", "struct(isp_days IS NULL, -isp_days, system, school)")
     schools = aggregate(records, [*_KEY, *SCHOOL], **folds)
     years = aggregate(schools, _KEY, main=f"min({claim})", **folds)
-    history = project(years, *_KEY, "main.system", "main.school", *folds)
-    return with_status_flags(history, flagged_students(sources["student_demographics"]))
+    return project(years, *_KEY, "main.system", "main.school", *folds)
 
 
 def student_year_panel(spark: SparkSession, source_dir: str, output_dir: str = "") -> DataFrame:

@@ -17,6 +17,7 @@ from chalkline.storage import merging
 from chalkline.streaming import absence_alerts
 from chalkline.streaming.chronic_absence import ChronicAbsence
 from chalkline.students import attendance
+from chalkline.students.panel import link_records
 from tests.support import in_order, physical_plan, rows, source, write_sources
 
 
@@ -126,3 +127,9 @@ def test_a_file_is_split_over_tasks_unless_a_name_spans_lines(spark, tmp_path, n
     table = read_delimited(session, str(path), "school bigint, school_name string")
     assert (table.rdd.getNumPartitions() > 1) == ("\n" not in name)
     assert rows(table) == in_order((number, name) for number in range(1000))
+
+
+def test_the_panel_shuffles_its_records_once(spark, tmp_path):
+    panel = link_records(Sources(spark, write_sources(tmp_path, attendance_spans=[{}])))
+    # The second shuffle is that of the demographics.
+    assert student_shuffles(physical_plan(panel)) == ["REPARTITION_BY_NUM", "ENSURE_REQUIREMENTS"]
