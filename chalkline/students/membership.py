@@ -10,9 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.functions.expressions import total
-from chalkline.operators.frames import aggregate, project
+from chalkline.operators.frames import aggregate, project, stack, update
+from chalkline.operators.gathering import gather_with_totals
 from chalkline.operators.intervals import interval_join, merge_intervals
-from chalkline.operators.joins import attach, per_student
 from chalkline.rules import PREVIEW, PreviewRules
 from chalkline.storage.scratch import settle
 from chalkline.students.attendance import ENROLMENT, attendance_span_dedup, is_chronic
@@ -64,10 +64,13 @@ def classmate_absence_exposure(
     who left before the student came does not count at all. `chronic` is judged on all of a
     student's spans in the class. The `exposure` is null for a student without classmates.
     """
-    spans = settle(with_days(attendance_span_dedup(spark, source_dir), year_end))
-    totals = aggregate(spans, ENROLMENT, isp_days=total("isp_days"), n_absences=total("n_absences"))
-    statuses = project(totals, *ENROLMENT, chronic=is_chronic(rules.attendance.absent_pct))
-    stays = settle(attach(merge_intervals(spans, ENROLMENT), per_student(statuses), ENROLMENT))
+    spans = with_days(attendance_span_dedup(spark, source_dir), year_end)
+    spans = settle(spans.select(*ENROLMENT, "first_day", "last_day", "isp_days", "n_absences"))
+    parts = gather_with_totals(spans, ENROLMENT, days=total("isp_days"), missed=total("n_absences"))
+    totalled = (update(part, isp_days="days", n_absences="missed") for part in parts)
+    chronic = is_chronic(rules.attendance.absent_pct)
+    judged = (project(part, "*", chronic=chronic) for part in totalled)
+    stays = settle(stack(merge_intervals(part, [*ENROLMENT, "chronic"]) for part in judged))
     # A student's stays in a class are disjoint, so each meets just one of them: itself.
     students = aggregate(
         interval_join(stays, stays, CLASS, everyone="1", absentees="int(chronic)"),

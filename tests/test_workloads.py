@@ -17,6 +17,7 @@ from chalkline.storage import merging
 from chalkline.streaming import absence_alerts
 from chalkline.streaming.chronic_absence import ChronicAbsence
 from chalkline.students import attendance
+from chalkline.students.membership import classmate_absence_exposure
 from chalkline.students.panel import link_records
 from tests.support import in_order, physical_plan, rows, source, write_sources
 
@@ -133,3 +134,8 @@ def test_the_panel_shuffles_its_records_once(spark, tmp_path):
     panel = link_records(Sources(spark, write_sources(tmp_path, attendance_spans=[{}])))
     # The second shuffle is that of the demographics.
     assert student_shuffles(physical_plan(panel)) == ["REPARTITION_BY_NUM", "ENSURE_REQUIREMENTS"]
+
+
+def test_spans_become_judged_stays_in_one_shuffle(spark, tmp_path, written_plans):
+    classmate_absence_exposure(spark, write_sources(tmp_path, attendance_spans=[{}]))
+    assert student_shuffles(written_plans[1]) == ["REPARTITION_BY_NUM"]
