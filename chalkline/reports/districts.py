@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.functions.expressions import first_match, only_if, value_where
 from chalkline.functions.rates import from_tenths, percent, to_tenths
-from chalkline.operators.frames import aggregate, project
+from chalkline.operators.frames import aggregate, project, stack
+from chalkline.operators.gathering import gather
 from chalkline.operators.joins import attach, per_student
 from chalkline.operators.scopes import UNIT, in_district_and_state
 from chalkline.operators.subgroups import STUDENT_MEMBERSHIP, fan_out
 from chalkline.plans.preview import success
 from chalkline.rules import MODELING, PREVIEW, AttendanceRules, ModelingRules, PreviewRules
 from chalkline.sources.tables import Sources
+from chalkline.storage.scratch import settle
 from chalkline.students import attendance, proficiency
 from chalkline.vocabulary import IS_ALL_STUDENTS, STANDARD_NAMES, SUMMED_COUNTS, UNDERSERVED
 
@@ -27,12 +29,17 @@ def district_state_chronic_absence(
     """
     codes = ("all", *UNDERSERVED)
     enrolments = attendance.read_students(Sources(spark, source_dir), rules.attendance)
-    students = aggregate(
-        in_district_and_state(enrolments),
-        ["student_key", *UNIT],
-        **_SUMMED_DAYS,
-        instructional_days="max(instructional_days)",
-        **{f"in_{code}": f"bool_or({STUDENT_MEMBERSHIP[code]})" for code in codes},
+    memberships = {f"in_{code}": STUDENT_MEMBERSHIP[code] for code in codes}
+    kept = ("student_key", "system", *_SUMMED_DAYS, "instructional_days")
+    students = stack(
+        aggregate(
+            in_district_and_state(part),
+            ["student_key", *UNIT],
+            **_SUMMED_DAYS,
+            instructional_days="max(instructional_days)",
+            **{name: f"bool_or({name})" for name in memberships},
+        )
+        for part in gather(settle(project(enrolments, *kept, **memberships)), ["student_key"])
     )
     counted = project(
         students.filter(attendance.is_enrolled_enough(rules.attendance.min_enrolled_pct)),

@@ -10,6 +10,7 @@ from chalkline.operators.neighbours import nearest_neighbours
 from chalkline.operators.ranking import with_rank
 from chalkline.plans.preview import reliability
 from chalkline.plans.preview.plan import PreviewRun
+from chalkline.reports.districts import district_state_chronic_absence
 from chalkline.rules import PREVIEW
 from chalkline.sources.delimited import read_delimited
 from chalkline.sources.tables import Sources
@@ -139,3 +140,10 @@ def test_the_panel_shuffles_its_records_once(spark, tmp_path):
 def test_spans_become_judged_stays_in_one_shuffle(spark, tmp_path, written_plans):
     classmate_absence_exposure(spark, write_sources(tmp_path, attendance_spans=[{}]))
     assert student_shuffles(written_plans[1]) == ["REPARTITION_BY_NUM"]
+
+
+def test_students_are_doubled_for_the_state_only_in_tasks_of_bounded_size(spark, tmp_path):
+    folder = write_sources(tmp_path, attendance_spans=[{}], school_calendars=[{}])
+    plan = physical_plan(district_state_chronic_absence(spark, folder))
+    assert student_shuffles(plan) == ["REPARTITION_BY_NUM"]
+    assert plan.rindex("Generate") < plan.rindex("Exchange")
