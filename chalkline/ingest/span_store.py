@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.functions.expressions import utc_midnight
 from chalkline.operators.frames import project
 from chalkline.sources.tables import Sources
-from chalkline.storage.merging import MergingTable
+from chalkline.storage.merging import LoggedTable
 from chalkline.storage.scratch import output_or_scratch
 from chalkline.students import attendance
 
@@ -21,7 +21,7 @@ class SpanStore:
     """One row per span, whatever the cut and the order of the batches that it was built from."""
 
     def __init__(self, spark: SparkSession, table_dir: str) -> None:
-        self._table = MergingTable(
+        self._table = LoggedTable(
             spark,
             table_dir,
             attendance.SPAN_SUMMARY_SCHEMA,

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from chalkline.ingest.span_store import SpanStore
 from chalkline.operators.neighbours import nearest_neighbours
 from chalkline.operators.ranking import with_rank
 from chalkline.plans.preview import reliability
@@ -147,3 +148,8 @@ def test_students_are_doubled_for_the_state_only_in_tasks_of_bounded_size(spark,
     plan = physical_plan(district_state_chronic_absence(spark, folder))
     assert student_shuffles(plan) == ["REPARTITION_BY_NUM"]
     assert plan.rindex("Generate") < plan.rindex("Exchange")
+
+
+def test_a_batch_enters_the_span_store_in_one_shuffle(spark, tmp_path, written_plans):
+    SpanStore(spark, str(tmp_path)).merge(source(spark, "attendance_spans", [{}, {}]), "first")
+    assert [plan.count("Exchange") for plan in written_plans] == [1]
