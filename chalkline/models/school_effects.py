@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.functions.expressions import double, first_match, only_if, row_total, rows_of
 from chalkline.models.sparse import solve
-from chalkline.operators.frames import aggregate, project
-from chalkline.operators.joins import attach, per_student
+from chalkline.operators.frames import aggregate, project, stack
+from chalkline.operators.gathering import gather, gather_with_totals
 from chalkline.sources.tables import Sources
 from chalkline.storage.scratch import settle
 from chalkline.students.bands import BAND_COLUMNS
@@ -54,22 +54,26 @@ def school_effects(bands: DataFrame, tolerance: float = 1e-8, max_steps: int = 2
 def _stays(bands: DataFrame) -> DataFrame:
     """Per student and school, the best results and their summed deviation from the yearly mean."""
     greatest = {band: f"max({band})" for band in _BANDS}
-    best = aggregate(bands, [*STUDENT_AT_SCHOOL, "year"], **greatest)
-    means = aggregate(best, ["year"], **{f"mean_{band}": f"avg({band})" for band in _BANDS})
+    parts = gather(bands, ["student_key"])
+    best = [aggregate(part, [*STUDENT_AT_SCHOOL, "year"], **greatest) for part in parts]
+    means = aggregate(stack(best), ["year"], **{f"mean_{band}": f"avg({band})" for band in _BANDS})
     # The means are one row per school year.
-    return aggregate(
-        best.join(means.hint("broadcast"), "year"),
-        STUDENT_AT_SCHOOL,
-        n_results=row_total(*(f"count({band})" for band in _BANDS)),
-        band_sum=row_total(*(f"sum({band})" for band in _BANDS)),
-        deviation=row_total(*(f"sum({band} - mean_{band})" for band in _BANDS)),
+    return stack(
+        aggregate(
+            part.join(means.hint("broadcast"), "year"),
+            STUDENT_AT_SCHOOL,
+            n_results=row_total(*(f"count({band})" for band in _BANDS)),
+            band_sum=row_total(*(f"sum({band})" for band in _BANDS)),
+            deviation=row_total(*(f"sum({band} - mean_{band})" for band in _BANDS)),
+        )
+        for part in best
     ).filter("n_results > 0")
 
 
 def _normal_equations(stays: DataFrame) -> DataFrame:
     """The matrix entries and right-hand sides, after eliminating the students that can be."""
     # With two schools, the exclusive or of both numbers and one's own gives the other's.
-    students = aggregate(
+    parts = gather_with_totals(
         stays,
         ["student_key"],
         n_schools="count(*)",
@@ -78,7 +82,7 @@ def _normal_equations(stays: DataFrame) -> DataFrame:
         **{f"{name}_xor": f"bit_xor({name})" for name in SCHOOL},
     )
     rows = project(
-        attach(stays, per_student(students), ["student_key"]),
+        stack(parts),
         "*",
         absorbed=f"IF(n_schools <= 2, n_results / (all_results + {STUDENT_PENALTY}), 0)",
         kept=only_if("n_schools > 2", "double(n_results)"),

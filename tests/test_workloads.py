@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from chalkline.ingest.span_store import SpanStore
+from chalkline.models.school_effects import school_effects
 from chalkline.operators.neighbours import nearest_neighbours
 from chalkline.operators.ranking import with_rank
 from chalkline.plans.preview import reliability
@@ -153,3 +154,10 @@ def test_students_are_doubled_for_the_state_only_in_tasks_of_bounded_size(spark,
 def test_a_batch_enters_the_span_store_in_one_shuffle(spark, tmp_path, written_plans):
     SpanStore(spark, str(tmp_path)).merge(source(spark, "attendance_spans", [{}, {}]), "first")
     assert [plan.count("Exchange") for plan in written_plans] == [1]
+
+
+def test_school_effects_hold_students_only_in_tasks_of_bounded_size(spark, written_plans):
+    results = [dict(student_key=n, year=2016, system=1, school=1, math_band=n) for n in (1, 3)]
+    effects = school_effects(source(spark, "student_bands", results))
+    assert set(student_shuffles(*written_plans)) == {"REPARTITION_BY_NUM"}
+    assert rows(effects) == [(1, 1, 2, 2, 2.0)]
