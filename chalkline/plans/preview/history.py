@@ -104,8 +104,17 @@ def source_checksums(sources: Sources, rules: PreviewRules) -> dict[int, str]:
             hashed.append(hashes(later, "year"))
             rows = rows.filter(f"year <= {rules.year}")
         hashed.append(hashes(rows, str(rules.year)))
-    total = "string(sum(CAST(checksum AS decimal(20))))"
-    return dict(aggregate(stack(hashed), ["first_use"], total=total).collect())
+    # Sums of 22-bit pieces fit into 64 bits, and take far less time than one sum of wide decimals.
+    sums = aggregate(
+        stack(hashed),
+        ["first_use"],
+        high="sum(shiftright(checksum, 44))",
+        middle=f"sum(shiftright(checksum, 22) & {2**22 - 1})",
+        low=f"sum(checksum & {2**22 - 1})",
+    )
+    return {
+        year: str((high << 44) + (middle << 22) + low) for year, high, middle, low in sums.collect()
+    }
 
 
 def multi_year_grade_history(

@@ -10,7 +10,7 @@ from chalkline.ingest.span_store import SpanStore
 from chalkline.models.school_effects import school_effects
 from chalkline.operators.neighbours import nearest_neighbours
 from chalkline.operators.ranking import with_rank
-from chalkline.plans.preview import reliability
+from chalkline.plans.preview import history, reliability
 from chalkline.plans.preview.plan import PreviewRun
 from chalkline.reports.districts import district_state_chronic_absence
 from chalkline.rules import PREVIEW
@@ -161,3 +161,18 @@ def test_school_effects_hold_students_only_in_tasks_of_bounded_size(spark, writt
     effects = school_effects(source(spark, "student_bands", results))
     assert set(student_shuffles(*written_plans)) == {"REPARTITION_BY_NUM"}
     assert rows(effects) == [(1, 1, 2, 2, 2.0)]
+
+
+def test_checksums_keep_their_value_without_decimal_sums(spark, tmp_path, monkeypatch):
+    aggregate, seen = history.aggregate, []
+
+    def record(hashes, keys, **sums):
+        seen.extend([hashes, aggregate(hashes, keys, **sums)])
+        return seen[-1]
+
+    monkeypatch.setattr(history, "aggregate", record)
+    folder = write_sources(tmp_path, attendance_spans=[dict(student_key=n) for n in range(99)])
+    checksums = history.source_checksums(Sources(spark, folder), PREVIEW)
+    hashes, sums = seen
+    assert checksums == {2017: str(sum(value for (value,) in rows(hashes, "checksum")))}
+    assert "decimal" not in physical_plan(sums)
