@@ -19,7 +19,7 @@ from chalkline.sources.tables import Sources
 from chalkline.storage import merging
 from chalkline.streaming import absence_alerts
 from chalkline.streaming.chronic_absence import ChronicAbsence
-from chalkline.students import attendance
+from chalkline.students import attendance, concurrent
 from chalkline.students.membership import classmate_absence_exposure
 from chalkline.students.panel import link_records
 from tests.support import in_order, physical_plan, rows, source, write_sources
@@ -176,3 +176,8 @@ def test_checksums_keep_their_value_without_decimal_sums(spark, tmp_path, monkey
     hashes, sums = seen
     assert checksums == {2017: str(sum(value for (value,) in rows(hashes, "checksum")))}
     assert "decimal" not in physical_plan(sums)
+
+
+def test_shared_days_sort_no_receipt_times_or_ethnic_codes(spark, tmp_path, written_plans):
+    concurrent.concurrent_enrolment_days(spark, write_sources(tmp_path, attendance_spans=[{}]))
+    assert not re.search("received_at|ethnic_origin", written_plans[0])
