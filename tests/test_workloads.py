@@ -181,3 +181,8 @@ def test_checksums_keep_their_value_without_decimal_sums(spark, tmp_path, monkey
 def test_shared_days_sort_no_receipt_times_or_ethnic_codes(spark, tmp_path, written_plans):
     concurrent.concurrent_enrolment_days(spark, write_sources(tmp_path, attendance_spans=[{}]))
     assert not re.search("received_at|ethnic_origin", written_plans[0])
+
+
+def test_shared_periods_sort_no_receipt_times_or_ethnic_codes(spark, tmp_path, written_plans):
+    concurrent.concurrent_enrolment_periods(spark, write_sources(tmp_path, attendance_spans=[{}]))
+    assert not re.search("received_at|ethnic_origin", written_plans[0])
