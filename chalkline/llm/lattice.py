@@ -10,13 +10,17 @@ rightwards before the text to its left can claim it.
 
 import json
 
+import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import literal
 from chalkline.llm.pieces import PieceModel
 from chalkline.operators.frames import aggregate, project
+from chalkline.storage.scratch import settle
+
+_PIECES = "piece string, id int, score float, heads array<float>, tails array<float>"
 
 # In a fold, `last[n]` is the last edge of the best path over the first n characters.
 _TOTAL = "coalesce(last[edge.start].score, 0F) + edge.score"
@@ -49,7 +53,7 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     spans = project(stops, "*", start=f"explode(sequence(greatest(stop - {longest}, 0), {latest}))")
     substrings = project(spans, "*", piece="substring(word, start + 1, stop - start)")
     # The piece table is as large as the model's vocabulary, whatever the corpus.
-    pieces = F.broadcast(words.sparkSession.createDataFrame(model.pieces))
+    pieces = F.broadcast(_stored_pieces(words.sparkSession, model.pieces))
     matched = substrings.join(pieces, "piece", "left").filter("id IS NOT NULL OR stop = start + 1")
 
     edges = f"sort_array(collect_list(struct(stop, start, id, {weights})))"
@@ -58,6 +62,17 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     return project(aggregate(matched, words.columns, edges=edges), *words.columns, ids=fold)
 
 
+def _stored_pieces(spark: SparkSession, pieces: pa.Table) -> DataFrame:
+    """The pieces as a scratch table, which an executor writes.
+
+    Rows given to `createDataFrame` become part of the plan, and the driver copies them all several
+    times while it optimises that.
+    """
+    batches = pieces.to_batches()
+    one_row = spark.range(1, numPartitions=1)
+    return settle(one_row.mapInArrow(lambda row: (each for _ in row for each in batches), _PIECES))
+
+
 def _trace_back(model: PieceModel) -> str:
     singles = model.pieces.filter(pc.equal(pc.utf8_length(model.pieces["piece"]), 1))
     ids = dict(zip(singles["piece"].to_pylist(), singles["id"].to_pylist(), strict=True))

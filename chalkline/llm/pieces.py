@@ -3,7 +3,7 @@
 import math
 import os
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from chalkline.llm.long_words import Stitcher
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
+_ROWS_AT_ONCE = 1024
 _PIECES = pa.schema(
     {
         "piece": pa.string(),
@@ -128,12 +129,13 @@ def load_piece_model(path: str | None = None) -> PieceModel:
             ids[piece], scores[piece] = number, source.get_score(number)
 
     is_byte_pair = _is_byte_pair(source)
-    histories = {piece: _merge_history(piece, scores) if is_byte_pair else {} for piece in ids}
-    rows = [
+    rows = (
         {"piece": piece, "id": ids[piece], "score": scores[piece], **history}
-        for piece, history in histories.items()
-        if history is not None
-    ]
+        for piece in ids
+        if (history := _merge_history(piece, scores) if is_byte_pair else {}) is not None
+    )
+    # As Python objects the rows are many times as large, so only a few exist at once.
+    batches = [pa.RecordBatch.from_pylist(some, _PIECES) for some in batched(rows, _ROWS_AT_ONCE)]
     prefix = " " if source.encode("a", out_type=str)[0].startswith(_SPACE_MARK) else ""
     # Of the bytes of one character, only the first counts.
     n_chars = [sum(byte & 0xC0 != 0x80 for byte in spelling) for spelling in spellings]
@@ -141,7 +143,7 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     by_id[list(ids.values())] = list(scores.values())
     return PieceModel(
         is_byte_pair,
-        pa.Table.from_pylist(rows, _PIECES),
+        pa.Table.from_batches(batches, _PIECES),
         first_byte_id,
         _splitter(list(ids), prefix),
         Stitcher(frozenset(ids), max(map(len, ids)), np.int16(n_chars), by_id, is_byte_pair),

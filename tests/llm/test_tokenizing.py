@@ -4,6 +4,7 @@ import os
 import random
 import subprocess
 import sys
+import tracemalloc
 from dataclasses import replace
 from itertools import combinations, pairwise, product
 from pathlib import Path
@@ -158,6 +159,23 @@ def test_tables_without_words(spark, model):
     assert rows(encode_documents(documents(spark, [(1, None)]), model)) == [(1, [], 0, True)]
 
 
+def test_the_plan_holds_no_copy_of_the_vocabulary(spark, model, library):
+    segmented = segment_words(spark.range(1).selectExpr("' unheard' || id AS word"), model)
+    assert "LocalTableScan" not in physical_plan(segmented)
+    assert rows(segmented) == [(" unheard0", library.encode("unheard0"))]
+
+
+def test_loading_never_holds_all_pieces_as_python_rows(model):
+    tracemalloc.start()
+    try:
+        loaded = load_piece_model()
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert loaded.pieces == model.pieces
+    assert peak - kept < 500 * len(model.pieces)
+
+
 def test_a_unigram_model_takes_the_best_of_all_segmentations(spark, model):
     draw = random.Random(4)
     strings = ["".join(chars) for size in range(1, 8) for chars in product("ab", repeat=size)]
