@@ -4,15 +4,15 @@ The absence rules add up the days of all spans, so a day in two of them counts t
 find such days exactly, for clearing up the records and for dividing funding among the schools.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.operators.frames import aggregate, project
+from chalkline.operators.frames import aggregate, project, stack
+from chalkline.operators.gathering import gather, settle_parts, with_totals
 from chalkline.operators.intervals import coverage, merge_intervals, with_overlaps
-from chalkline.operators.joins import attach, per_student
-from chalkline.storage.scratch import settle
-from chalkline.students.attendance import attendance_span_dedup
+from chalkline.students.attendance import spans_by_student
 from chalkline.vocabulary import SCHOOL, STUDENT_AT_SCHOOL
 
 # The day on which a span without an end date ends.
@@ -25,20 +25,23 @@ def with_days(spans: DataFrame, year_end: date = YEAR_END) -> DataFrame:
     return project(spans, "*", first_day="begin_date", last_day=last_day)
 
 
-def contested_stays(spans: DataFrame, year_end: date = YEAR_END) -> DataFrame:
-    """The unbroken runs of days on which a school holds a student who has several schools."""
-    dated = with_days(spans, year_end).select(*STUDENT_AT_SCHOOL, "first_day", "last_day")
-    dated = settle(dated.filter("first_day <= last_day"))
+def contested_stays(spans: Sequence[DataFrame], year_end: date = YEAR_END) -> DataFrame:
+    """The unbroken runs of days on which a school holds a student who has several schools.
+
+    `spans` are the parts that `gather` makes by student. The result is stored.
+    """
+    dated = [with_days(part, year_end).filter("first_day <= last_day") for part in spans]
     school = f"struct({', '.join(SCHOOL)})"
-    students = aggregate(dated, ["student_key"], has_several=f"min({school}) < max({school})")
-    movers = per_student(students.filter("has_several").select("student_key"))
-    return merge_intervals(attach(dated, movers, ["student_key"], "left_semi"), STUDENT_AT_SCHOOL)
+    marked = with_totals(dated, ["student_key"], lowest=f"min({school})", highest=f"max({school})")
+    movers = (part.filter("lowest < highest") for part in marked)
+    return settle_parts(merge_intervals(part, STUDENT_AT_SCHOOL) for part in movers)
 
 
-def shared_enrolments(spans: DataFrame, year_end: date = YEAR_END) -> DataFrame:
+def shared_enrolments(spans: Sequence[DataFrame], year_end: date = YEAR_END) -> DataFrame:
     """Per school and student with a day that another school holds too, the days and shares."""
+    stays = gather(contested_stays(spans, year_end), ["student_key"])
     schools = aggregate(
-        with_overlaps(settle(contested_stays(spans, year_end)), ["student_key"]),
+        stack(with_overlaps(part, ["student_key"]) for part in stays),
         [*SCHOOL, "student_key"],
         enrolled_days="sum(datediff(last_day, first_day) + 1)",
         shared_days="sum(shared_days)",
@@ -53,13 +56,13 @@ def concurrent_enrolment_days(
     spark: SparkSession, source_dir: str, year_end: date = YEAR_END
 ) -> DataFrame:
     """Count the days on which several schools hold a student, and divide them among those."""
-    return shared_enrolments(attendance_span_dedup(spark, source_dir), year_end)
+    return shared_enrolments(spans_by_student(spark, source_dir), year_end)
 
 
 def concurrent_enrolment_periods(
     spark: SparkSession, source_dir: str, year_end: date = YEAR_END
 ) -> DataFrame:
     """List from when to when each student is held by two, three or more schools at once."""
-    stays = contested_stays(attendance_span_dedup(spark, source_dir), year_end)
+    stays = contested_stays(spans_by_student(spark, source_dir), year_end)
     shared = coverage(stays, ["student_key"]).filter("depth > 1")
     return project(shared, "student_key", "first_day", "last_day", n_schools="depth")

@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.functions.expressions import total
 from chalkline.operators.frames import aggregate, project, stack, update
-from chalkline.operators.gathering import gather_with_totals
+from chalkline.operators.gathering import gather_with_totals, settle_parts
 from chalkline.operators.intervals import interval_join, merge_intervals
 from chalkline.rules import PREVIEW, PreviewRules
 from chalkline.storage.scratch import settle
-from chalkline.students.attendance import ENROLMENT, attendance_span_dedup, is_chronic
+from chalkline.students.attendance import (
+    ENROLMENT,
+    attendance_span_dedup,
+    is_chronic,
+    spans_by_student,
+)
 from chalkline.students.concurrent import YEAR_END, with_days
 from chalkline.vocabulary import SCHOOL
 
@@ -33,8 +38,8 @@ def monthly_membership(
     Every class with a stay has a row for every month of the year, whose first and last months are
     cut to it. An exit is the last day of a stay, so the year's last day counts as one.
     """
-    stays = with_days(attendance_span_dedup(spark, source_dir), year_end)
-    stays = settle(merge_intervals(stays, ENROLMENT))
+    spans = (with_days(part, year_end) for part in spans_by_student(spark, source_dir))
+    stays = settle_parts(merge_intervals(part, ENROLMENT) for part in spans)
     start, end = f"DATE '{year_start}'", f"DATE '{year_end}'"
     months = f"explode(sequence(trunc({start}, 'month'), {end}, INTERVAL 1 MONTH))"
     periods = project(

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.functions.expressions import first_match, unless
 from chalkline.operators.as_of import as_of_join
 from chalkline.operators.frames import project, update
+from chalkline.operators.gathering import settle_parts
 from chalkline.operators.intervals import interval_join, merge_intervals
 from chalkline.operators.joins import attach, per_student
 from chalkline.storage.scratch import settle
-from chalkline.students.attendance import attendance_span_dedup
+from chalkline.students.attendance import spans_by_student
 from chalkline.students.concurrent import YEAR_END, with_days
 from chalkline.vocabulary import SCHOOL, STUDENT_AT_SCHOOL
 
@@ -31,8 +32,9 @@ def withdrawal_follow_ups(
     does the next day. Otherwise the first entry within that many days decides, the smallest school
     on ties: `returned`, `moved`, or without one `unaccounted`. `days_away` lie between the two.
     """
-    spans = with_days(attendance_span_dedup(spark, source_dir), year_end)
-    stays, patience = settle(merge_intervals(spans, STUDENT_AT_SCHOOL)), timedelta(within_days)
+    spans = (with_days(part, year_end) for part in spans_by_student(spark, source_dir))
+    stays = settle_parts(merge_intervals(part, STUDENT_AT_SCHOOL) for part in spans)
+    patience = timedelta(within_days)
     exits = stays.filter(f"last_day <= DATE '{year_end - patience}'")
     leavers = per_student(exits.select(*_STUDENT).distinct())
     stays = settle(attach(stays, leavers, _STUDENT, "left_semi"))

@@ -13,3 +13,16 @@ def test_tasks_are_bounded_and_totals_exact_with_hot_and_null_keys(spark, monkey
     tasks = rows(together.selectExpr("spark_partition_id() AS id", "n").groupBy("id", "n").count())
     assert len(tasks) == 12 and all(n == 3 and size < 3000 for _, n, size in tasks)
     assert sum(size for *_, size in tasks) == 23_997
+
+
+def test_parts_are_scanned_in_small_splits_and_the_session_is_left_as_it_was(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(gathering, "SPLIT_BYTES", 20_000)
+    writer = spark.range(0, 50_000, 1, 1).write.option("parquet.block.size", 10_000)
+    writer.parquet(f"{tmp_path}/ids", compression="none")
+    tasks = spark.read.parquet(f"{tmp_path}/ids").selectExpr("spark_partition_id() AS task")
+    earlier = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    sizes = [size for _, size in rows(gathering.settle_parts([tasks]).groupBy("task").count())]
+    assert sum(sizes) == 50_000 and max(sizes) < 5000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == earlier

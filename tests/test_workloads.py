@@ -20,8 +20,9 @@ from chalkline.storage import merging
 from chalkline.streaming import absence_alerts
 from chalkline.streaming.chronic_absence import ChronicAbsence
 from chalkline.students import attendance, concurrent
-from chalkline.students.membership import classmate_absence_exposure
+from chalkline.students.membership import classmate_absence_exposure, monthly_membership
 from chalkline.students.panel import link_records
+from chalkline.students.withdrawals import withdrawal_follow_ups
 from tests.support import in_order, physical_plan, rows, source, write_sources
 
 
@@ -186,3 +187,27 @@ def test_shared_days_sort_no_receipt_times_or_ethnic_codes(spark, tmp_path, writ
 def test_shared_periods_sort_no_receipt_times_or_ethnic_codes(spark, tmp_path, written_plans):
     concurrent.concurrent_enrolment_periods(spark, write_sources(tmp_path, attendance_spans=[{}]))
     assert not re.search("received_at|ethnic_origin", written_plans[0])
+
+
+@pytest.mark.parametrize(
+    "job", [concurrent.concurrent_enrolment_days, monthly_membership, withdrawal_follow_ups]
+)
+def test_spans_become_stays_in_tasks_of_bounded_size(spark, tmp_path, written_plans, job):
+    job(spark, write_sources(tmp_path, attendance_spans=[{}]))
+    assert student_shuffles(written_plans[0]) == ["REPARTITION_BY_NUM"]
+    assert "Window" in written_plans[0]
+
+
+def test_students_that_are_not_gathered_keep_their_shared_days(spark, tmp_path):
+    first, second, last = date(2016, 5, 1), date(2016, 5, 22), date(2016, 5, 31)
+    spans = [
+        dict(student_key=student, school_no=school, begin_date=begin)
+        for student in [None, 1, *[0] * 6000]
+        for school, begin in ((1, first), (2, second))
+    ]
+    folder = write_sources(tmp_path, attendance_spans=spans)
+    assert rows(concurrent.concurrent_enrolment_days(spark, folder)) == in_order(
+        (1, school, student, days, 10, second, last, days - 5.0)
+        for student in (None, 0, 1)
+        for school, days in ((1, 31), (2, 10))
+    )
