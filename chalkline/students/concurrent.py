@@ -63,6 +63,6 @@ def concurrent_enrolment_periods(
     spark: SparkSession, source_dir: str, year_end: date = YEAR_END
 ) -> DataFrame:
     """List from when to when each student is held by two, three or more schools at once."""
-    stays = contested_stays(spans_by_student(spark, source_dir), year_end)
-    shared = coverage(stays, ["student_key"]).filter("depth > 1")
+    stays = gather(contested_stays(spans_by_student(spark, source_dir), year_end), ["student_key"])
+    shared = stack(coverage(part, ["student_key"]) for part in stays).filter("depth > 1")
     return project(shared, "student_key", "first_day", "last_day", n_schools="depth")

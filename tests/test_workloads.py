@@ -211,3 +211,11 @@ def test_students_that_are_not_gathered_keep_their_shared_days(spark, tmp_path):
         for student in (None, 0, 1)
         for school, days in ((1, 31), (2, 10))
     )
+
+
+def test_shared_periods_hold_students_only_in_tasks_of_bounded_size(spark, tmp_path, written_plans):
+    spans = [dict(school_no=school, begin_date=date(2016, 5, school)) for school in (1, 2)]
+    folder = write_sources(tmp_path, attendance_spans=spans)
+    periods = concurrent.concurrent_enrolment_periods(spark, folder)
+    assert student_shuffles(*written_plans, physical_plan(periods)) == ["REPARTITION_BY_NUM"] * 2
+    assert rows(periods) == [(1, date(2016, 5, 2), date(2016, 5, 31), 2)]
